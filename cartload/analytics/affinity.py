@@ -30,11 +30,13 @@ def _similarity() -> Column:
     return jaccard(F.col("together"), F.col("orders_a"), F.col("orders_b"))
 
 
-def association_rules(fact: DataFrame, min_orders: int = 3, min_confidence: float = 0.1) -> DataFrame:
-    """Rules "who buys the antecedent also buys the consequent", with support, confidence and lift."""
+def association_rules(
+    fact: DataFrame, min_orders: int = 3, min_confidence: float = 0.1
+) -> DataFrame:
+    """Rules "who buys this also buys that", with their support, confidence and lift."""
     baskets = Baskets.of(fact, "order_id", "product_id")
-    directed = both_directions(baskets.pair_counts(min_orders))
-    rules = with_item_counts(directed, checkpointed(baskets.item_counts())).select(
+    pairs, products = baskets.counts(min_orders)
+    rules = with_item_counts(both_directions(pairs), products).select(
         F.col("a").alias("antecedent_id"),
         F.col("b").alias("consequent_id"),
         F.col("together").alias("pair_orders"),
@@ -47,9 +49,8 @@ def association_rules(fact: DataFrame, min_orders: int = 3, min_confidence: floa
 
 def bought_together(fact: DataFrame, min_orders: int = 3, limit: int = 5) -> DataFrame:
     """Each product's closest companions by Jaccard similarity, which best sellers cannot swamp."""
-    baskets = Baskets.of(fact, "order_id", "product_id")
-    directed = both_directions(baskets.pair_counts(min_orders))
-    scored = with_item_counts(directed, checkpointed(baskets.item_counts())).select(
+    pairs, products = Baskets.of(fact, "order_id", "product_id").counts(min_orders)
+    scored = with_item_counts(both_directions(pairs), products).select(
         F.col("a").alias("product_id"),
         F.col("b").alias("companion_id"),
         F.col("together").alias("pair_orders"),
@@ -61,19 +62,18 @@ def bought_together(fact: DataFrame, min_orders: int = 3, limit: int = 5) -> Dat
 
 def aisle_affinity(fact: DataFrame, min_orders: int = 3) -> DataFrame:
     """Pairs of aisles that orders visit together, with their lift and which one comes first."""
-    visits = checkpointed(
-        fact.groupBy("order_id", "aisle_id").agg(F.min("add_to_cart_order").alias("place"))
-    )
-    baskets = Baskets.of(visits, "order_id", F.struct("aisle_id", "place"))
-    pairs = (
-        baskets.pairs()
+    visits = fact.groupBy("order_id", "aisle_id").agg(F.min("add_to_cart_order").alias("place"))
+    baskets = Baskets.of(visits, "order_id", F.struct("aisle_id", "place"), source=fact)
+    counts = checkpointed(
+        baskets.pairs(with_self=True)
         .select("a.aisle_id", "b.aisle_id", F.col("a.place") < F.col("b.place"))
         .toDF("a", "b", "a_first")
         .groupBy("a", "b")
         .agg(F.count("*").alias("together"), F.count_if("a_first").alias("a_first_orders"))
         .where(F.col("together") >= min_orders)
     )
-    return with_item_counts(pairs, checkpointed(visits.groupBy("aisle_id").count())).select(
+    aisles = counts.where(F.col("a") == F.col("b")).select("a", "together")
+    return with_item_counts(counts.where(F.col("a") < F.col("b")), aisles).select(
         F.col("a").alias("aisle_a"),
         F.col("b").alias("aisle_b"),
         F.col("together").alias("pair_orders"),
@@ -90,14 +90,16 @@ def frequent_pairs(fact: DataFrame, min_support: float = 0.005, min_orders: int
     Only products that are themselves that common can form such a pair, and they are few at any
     scale. Counting among them alone is cheap, so the estimates carry no error at all.
     """
-    threshold = _support_threshold(fact, min_support, min_orders)
+    threshold = max(min_orders, _share_of(_basket_count(fact), min_support))
     common = keep_common_items(fact.select("order_id", "product_id"), "product_id", threshold)
     pairs = Baskets.of(common, "order_id", "product_id").pairs()
     counts = pairs.groupBy("a", "b").count().where(F.col("count") >= threshold)
     return counts.toDF("product_id_a", "product_id_b", "estimated_orders")
 
 
-def frequent_bundles(fact: DataFrame, min_support: float = 0.002, min_orders: int = 20) -> DataFrame:
+def frequent_bundles(
+    fact: DataFrame, min_support: float = 0.002, min_orders: int = 20
+) -> DataFrame:
     """Every set of two or more products that enough baskets hold in full."""
     basket_count = _basket_count(fact)
     threshold = max(min_orders, _share_of(basket_count, min_support))
@@ -109,10 +111,6 @@ def frequent_bundles(fact: DataFrame, min_support: float = 0.002, min_orders: in
     )
 
 
-def _support_threshold(fact: DataFrame, min_support: float, min_orders: int) -> int:
-    return max(min_orders, _share_of(_basket_count(fact), min_support))
-
-
 def _basket_count(fact: DataFrame) -> int:
     return fact.select("order_id").distinct().count()
 
@@ -124,14 +122,13 @@ def _share_of(count: int, share: float) -> int:
 
 def product_groups(fact: DataFrame, min_orders: int = 3, min_similarity: float = 0.1) -> DataFrame:
     """Every product with the group that chains of strong co-purchase links put it in."""
-    baskets = Baskets.of(fact, "order_id", "product_id")
-    products = checkpointed(baskets.item_counts())
-    pairs = with_item_counts(baskets.pair_counts(min_orders), products)
-    links = checkpointed(pairs.where(_similarity() >= min_similarity).select("a", "b"))
+    pairs, products = Baskets.of(fact, "order_id", "product_id").counts(min_orders)
+    strong = with_item_counts(pairs, products).where(_similarity() >= min_similarity)
+    links = checkpointed(strong.select("a", "b"))
 
     components = connected_components(links)
     sizes = components.groupBy("component").agg(F.count("*").alias("size"))
-    degrees = both_directions(links).groupBy(F.col("a").alias("node")).agg(F.count("*").alias("links"))
+    degrees = both_directions(links).groupBy("a").count().toDF("node", "links")
     linked = components.join(sizes, "component").join(degrees, "node")
     return products.join(linked, F.col("item") == F.col("node"), "left").select(
         F.col("item").alias("product_id"),
@@ -143,5 +140,5 @@ def product_groups(fact: DataFrame, min_orders: int = 3, min_similarity: float =
 
 def product_centrality(fact: DataFrame, min_orders: int = 3, iterations: int = 20) -> DataFrame:
     """PageRank of the products in the co-purchase network, weighted by shared baskets."""
-    links = Baskets.of(fact, "order_id", "product_id").pair_counts(min_orders)
+    links = Baskets.of(fact, "order_id", "product_id").counts(min_orders).pairs
     return weighted_pagerank(links, "together", iterations).withColumnRenamed("node", "product_id")

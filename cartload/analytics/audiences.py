@@ -1,6 +1,6 @@
 """Groups of shoppers to address: the active ones and the look-alikes."""
 
-import datetime
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,11 +16,12 @@ def daily_shopper_sketches(lines: DataFrame) -> DataFrame:
     """Per department and fetch date, the lines and a mergeable sketch of the ``shoppers``."""
     known = lines.where(F.col("user_id").isNotNull() & F.col("department_id").isNotNull())
     return known.groupBy("department_id", F.to_date("fetched_at").alias("fetched_on")).agg(
-        F.count("*").alias("line_count"), F.theta_sketch_agg("user_id", SKETCH_BITS).alias("shoppers")
+        F.count("*").alias("line_count"),
+        F.theta_sketch_agg("user_id", SKETCH_BITS).alias("shoppers"),
     )
 
 
-def active_users_between(sketches: DataFrame, first: datetime.date, last: datetime.date) -> DataFrame:
+def active_users_between(sketches: DataFrame, first: date, last: date) -> DataFrame:
     """Each department's estimated distinct shoppers from ``first`` to ``last``, inclusive."""
     span = sketches.where(F.col("fetched_on").between(first, last))
     return span.groupBy("department_id").agg(_distinct_shoppers().alias("users"))

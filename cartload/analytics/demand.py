@@ -4,7 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartload.functions.ratios import rounded_percent
+from cartload.operators.cumulative import WHOLE_GROUP, Cumulative, magnitude_block, with_cumulative
 from cartload.operators.ranking import top_per_group
+from cartload.operators.skew import lookup_join
+from cartload.workspace import checkpointed
 
 DAYS_PER_WEEK = 7
 HOURS_PER_DAY = 24
@@ -28,7 +31,7 @@ def day_hour_heatmap(fact: DataFrame) -> DataFrame:
 
 
 def category_rollup(fact: DataFrame) -> DataFrame:
-    """Lines, exact distinct orders and shoppers, and reorder rate per aisle, department and in all."""
+    """Lines, distinct orders and shoppers, and reorder rate per aisle, department and in all."""
     level = (
         F.when(F.grouping("department") == 1, "total")
         .when(F.grouping("aisle") == 1, "department")
@@ -57,3 +60,58 @@ def top_products_per_aisle(fact: DataFrame, limit: int = 20) -> DataFrame:
         "total_purchases",
         (covered / F.col("aisle_lines")).alias("cumulative_share"),
     )
+
+
+def stock_classes(fact: DataFrame, share_a: float = 0.8, share_b: float = 0.95) -> DataFrame:
+    """Rank all products by lines, and class them A, B or C by the demand that they cover.
+
+    Class A is the fewest best sellers that cover ``share_a`` of all lines. Together with class B
+    they cover ``share_b``.
+    """
+    lines, covered = F.col("total_purchases"), F.col("covered")
+    ranked = with_cumulative(
+        checkpointed(fact.groupBy("product_id").agg(F.count("*").alias("total_purchases"))),
+        keys=[],
+        order_by=[lines.desc(), "product_id"],
+        block=-magnitude_block(lines),
+        rank=Cumulative(F.sum, F.lit(1)),
+        covered=Cumulative(F.sum, lines),
+        all_lines=Cumulative(F.sum, lines, WHOLE_GROUP),
+    )
+    before = (covered - lines) / F.col("all_lines")
+    stock_class = F.when(before < share_a, "A").when(before < share_b, "B").otherwise("C")
+    return ranked.select(
+        "product_id",
+        "rank",
+        lines,
+        (covered / F.col("all_lines")).alias("cumulative_share"),
+        stock_class.alias("stock_class"),
+    )
+
+
+def demand_spikes(
+    lines: DataFrame, min_orders: int = 8, min_lift: float = 2.0, min_deviations: float = 5.0
+) -> DataFrame:
+    """Products that sold far better in one batch than in the others, as in a promotion.
+
+    A product counts once per order. It is expected to have the share of the batch that it has of
+    all other batches, with one purchase added so that a new product is expected too.
+    ``deviations`` is the excess in standard deviations of a Poisson count.
+    """
+    bought = lines.groupBy("batch_id", "product_id")
+    sales = checkpointed(bought.agg(F.count_distinct("order_id").alias("orders")))
+    batches = checkpointed(sales.groupBy("batch_id").agg(F.sum("orders").alias("batch_total")))
+    batch_count, total = batches.agg(F.count("*"), F.sum("batch_total")).first()
+
+    orders, expected = F.col("orders"), F.col("expected_orders")
+    in_all_batches = F.sum(orders).over(Window.partitionBy("product_id"))
+    common = sales.withColumn("elsewhere", in_all_batches - orders).where(orders >= min_orders)
+    share = F.try_divide(F.col("elsewhere") + 1, F.lit(total) - F.col("batch_total"))
+    return (
+        lookup_join(common, batches, ["batch_id"], lookup_rows=batch_count)
+        .withColumn("expected_orders", share * F.col("batch_total"))
+        .select("batch_id", "product_id", orders, expected)
+        .withColumn("lift", orders / expected)
+        .withColumn("deviations", (orders - expected) / F.sqrt(expected))
+        .where((F.col("lift") >= min_lift) & (F.col("deviations") >= min_deviations))
+    )

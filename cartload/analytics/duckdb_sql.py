@@ -248,6 +248,32 @@ WINDOW ranking AS (PARTITION BY aisle_id ORDER BY total_purchases DESC, product_
 QUALIFY rank <= 20
 """
 
+PRODUCT_STOCK_CLASSES = """
+SELECT product_id, row_number() OVER ranking AS rank, total_purchases,
+       sum(total_purchases) OVER ranking / sum(total_purchases) OVER () AS cumulative_share,
+       CASE WHEN 100 * (sum(total_purchases) OVER ranking - total_purchases)
+                 < 80 * sum(total_purchases) OVER () THEN 'A'
+            WHEN 100 * (sum(total_purchases) OVER ranking - total_purchases)
+                 < 95 * sum(total_purchases) OVER () THEN 'B'
+            ELSE 'C' END AS stock_class
+FROM (SELECT product_id, count(*) AS total_purchases FROM orders_fact GROUP BY ALL)
+WINDOW ranking AS (ORDER BY total_purchases DESC, product_id)
+"""
+
+DEMAND_SPIKES = f"""
+WITH {CLEAN_LINES},
+sales AS (SELECT batch_id, product_id, count(DISTINCT order_id) AS orders FROM clean GROUP BY ALL),
+expectations AS (
+    SELECT *, (sum(orders) OVER product - orders + 1)
+              / nullif(sum(orders) OVER () - sum(orders) OVER batch, 0)
+              * sum(orders) OVER batch AS expected_orders
+    FROM sales WINDOW product AS (PARTITION BY product_id), batch AS (PARTITION BY batch_id)
+)
+SELECT *, orders / expected_orders AS lift,
+       (orders - expected_orders) / sqrt(expected_orders) AS deviations
+FROM expectations WHERE orders >= 8 AND lift >= 2 AND deviations >= 5
+"""
+
 PRODUCT_ASSOCIATION_RULES = f"""
 WITH {_LINKS}
 SELECT a AS antecedent_id, b AS consequent_id, together AS pair_orders,

@@ -6,11 +6,11 @@ ranking must reach, so every name with a lower ceiling is provably out. If some
 the first choice is not, the count is repeated with all the names that are still in.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartload.operators.cooccurrence import Baskets
-from cartload.operators.skew import broadcast_if_small, lookup_join
+from cartload.operators.skew import lookup_join
 from cartload.workspace import checkpointed
 
 FIRST_CHOICE = 256
@@ -24,41 +24,41 @@ def top_name_pairs(fact: DataFrame, min_count: int, limit: int) -> DataFrame:
     lines = fact.select("order_id", "product_id", "product_name").withColumn(
         "name_code", F.xxhash64("product_name")
     )
-    ceilings = _ceilings(lines).where(F.col("ceiling") >= min_count)
-    leaders = ceilings.orderBy(F.desc("ceiling")).take(FIRST_CHOICE + 1)
-    chosen = [leader.name_code for leader in leaders[:FIRST_CHOICE]]
-    ranking = _rank_pairs(lines.where(F.col("name_code").isin(chosen)), min_count, limit)
-    if len(leaders) <= FIRST_CHOICE:
-        return ranking
-
-    ranking = checkpointed(ranking)
+    ceilings = checkpointed(_ceilings(lines))
+
+    def rank_among(names: DataFrame, name_count: int) -> DataFrame:
+        chosen = lookup_join(lines, names, ["name_code"], "left_semi", name_count)
+        return _rank_pairs(chosen, min_count, limit)
+
+    leaders = ceilings.orderBy(F.desc("ceiling"), "name_code").limit(FIRST_CHOICE)
+    ranking = checkpointed(rank_among(leaders, FIRST_CHOICE))
     counts = [row.co_occurrence for row in ranking.take(limit)]
     to_reach = min(counts, default=min_count) if len(counts) == limit else min_count
-    if leaders[-1].ceiling < to_reach:
-        return ranking.orderBy(*_best_first()).limit(limit)
 
-    still_in = checkpointed(ceilings.where(F.col("ceiling") >= to_reach).select("name_code"))
-    still_in = broadcast_if_small(still_in, still_in.count())
-    return _rank_pairs(lookup_join(lines, still_in, ["name_code"], "left_semi"), min_count, limit)
+    still_in = ceilings.where(F.col("ceiling") >= to_reach)
+    if (name_count := still_in.count()) > FIRST_CHOICE:
+        return rank_among(still_in, name_count)
+    return ranking.orderBy(*_best_first()).limit(limit)
 
 
 def _ceilings(lines: DataFrame) -> DataFrame:
     """Per name, the count it would reach if it always met its order's most repeated name.
 
-    Names are shuffled as hashes. A collision adds two ceilings up, which keeps them valid.
+    The window sees one row per name, however many lines an order has. Names are shuffled as
+    hashes: a collision adds two ceilings up, which keeps them valid.
     """
-    copies = lines.groupBy("order_id", "name_code").agg(F.count("*").alias("copies"))
-    repeats = copies.where(F.col("copies") > 1).groupBy("order_id").agg(F.max("copies").alias("most"))
-    with_repeats = lookup_join(copies, repeats, ["order_id"], "left", key_source=lines)
-    ceiling = F.sum(F.col("copies") * F.coalesce("most", F.lit(1)).cast("double"))
-    return with_repeats.groupBy("name_code").agg(ceiling.alias("ceiling"))
+    copies = lines.groupBy("order_id", "name_code").count()
+    most = F.max("count").over(Window.partitionBy("order_id")).cast("double")
+    at_best = copies.withColumn("pairs", F.col("count") * most)
+    return at_best.groupBy("name_code").agg(F.sum("pairs").alias("ceiling"))
 
 
 def _rank_pairs(lines: DataFrame, min_count: int, limit: int) -> DataFrame:
     products = lines.groupBy("order_id", "product_id", "product_name").count()
-    baskets = Baskets.of(products, "order_id", F.struct("product_id", "product_name", "count"))
+    item = F.struct("product_id", "product_name", "count")
     return (
-        baskets.pairs()
+        Baskets.of(products, "order_id", item, source=lines)
+        .pairs()
         .where(F.col("a.product_id") < F.col("b.product_id"))
         .groupBy(
             F.col("a.product_name").alias("product_a"), F.col("b.product_name").alias("product_b")

@@ -127,6 +127,16 @@ def top_products_per_aisle(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.top_products_per_aisle(ORDERS_FACT.read(spark, data_dir))
 
 
+def product_stock_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The few products that make up most of the demand, and the long tail."""
+    return demand.stock_classes(ORDERS_FACT.read(spark, data_dir))
+
+
+def demand_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nights on which a product sold far above its usual share, as in a promotion."""
+    return demand.demand_spikes(clean_lines(RAW_LINES.read(spark, data_dir)))
+
+
 def product_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bundling rules between two products."""
     return affinity.association_rules(ORDERS_FACT.read(spark, data_dir))

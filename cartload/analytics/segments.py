@@ -19,7 +19,8 @@ def _count_by_shopper(rows: DataFrame, key: str, segments: Segments) -> DataFram
         F.count("*").alias("count"), F.max("order_number").alias("highest")
     )
     highest = F.max("highest").over(Window.partitionBy("user_id"))
-    return counts.withColumn("highest", highest).withColumn("segment", segments.label(F.col("highest")))
+    labelled = counts.withColumn("highest", highest)
+    return labelled.withColumn("segment", segments.label(F.col("highest")))
 
 
 def _total(measure: str, *keys: str) -> Column:
@@ -82,7 +83,8 @@ def segment_migration(
 ) -> DataFrame:
     """Shoppers by their segment before and after the clean ``new_lines`` join the fact table."""
     published = fact.select("user_id", "order_number", F.col("order_number").alias("published"))
-    both = published.unionByName(new_lines.select("user_id", "order_number"), allowMissingColumns=True)
+    arrived = new_lines.select("user_id", "order_number")
+    both = published.unionByName(arrived, allowMissingColumns=True)
     shoppers = both.groupBy("user_id").agg(
         F.max("published").alias("before"), F.max("order_number").alias("after")
     )

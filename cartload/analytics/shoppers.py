@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartload.analytics.visits import VISIT, along_purchases
+from cartload.analytics.visits import VISIT, along_purchases, purchases
 from cartload.functions.columns import most_frequent
 from cartload.functions.loyalty import DEFAULT_SEGMENTS, Segments
-from cartload.operators.cumulative import EARLIER, Cumulative
+from cartload.operators.cumulative import EARLIER, WHOLE_GROUP, Cumulative
 from cartload.schemas import GAP
 
 
@@ -59,25 +59,27 @@ def reorder_reminders(fact: DataFrame, lead_days: int = 1) -> DataFrame:
         .agg(most_frequent(F.col("hour"), F.col("count")).alias("usual_hour"))
     )
     wait = F.greatest(F.floor("median_gap") - lead_days, F.lit(0)).cast("int")
-    return rhythm.where(F.col("gap_count") > 0).withColumn("remind_after_days", wait).join(hours, "user_id")
+    reminders = rhythm.where(F.col("gap_count") > 0).withColumn("remind_after_days", wait)
+    return reminders.join(hours, "user_id")
 
 
 def subscription_candidates(fact: DataFrame, min_streak: int = 3) -> DataFrame:
     """Shoppers and products that came together in at least ``min_streak`` visits in a row."""
-    counted = along_purchases(fact, times_bought=Cumulative(F.sum, F.lit(1)))
+    counted = along_purchases(
+        purchases(fact),
+        times_bought=Cumulative(F.sum, F.lit(1)),
+        product_visits=Cumulative(F.sum, F.lit(1), WHOLE_GROUP),
+    ).where(F.col("product_visits") >= min_streak)
     # The number of visits without the product stays the same for exactly as long as a streak.
     visits_without = (F.col("visit") - F.col("times_bought")).alias("visits_without")
-    streaks = counted.groupBy("user_id", "product_id", "user_visits", visits_without).agg(
+    habit = ["user_id", "product_id", "user_visits", "product_visits"]
+    streaks = counted.groupBy(*habit, visits_without).agg(
         F.count("*").alias("length"), F.max("visit").alias("last_visit")
     )
     ongoing = F.when(F.col("last_visit") == F.col("user_visits"), F.col("length")).otherwise(0)
     return (
-        streaks.groupBy("user_id", "product_id", "user_visits")
-        .agg(
-            F.sum("length").alias("product_visits"),
-            F.max("length").alias("longest_streak"),
-            F.max(ongoing).alias("current_streak"),
-        )
+        streaks.groupBy(*habit)
+        .agg(F.max("length").alias("longest_streak"), F.max(ongoing).alias("current_streak"))
         .where(F.col("longest_streak") >= min_streak)
     )
 
@@ -87,7 +89,8 @@ def product_repurchase_interval(fact: DataFrame, min_intervals: int = 5) -> Data
 
     Days are sums of recorded gaps, so they are lower bounds where visits are missing.
     """
-    dated = along_purchases(fact, previous_day=Cumulative(F.max, F.col("day"), EARLIER))
+    previous_day = Cumulative(F.max, F.col("day"), EARLIER)
+    dated = along_purchases(purchases(fact, "day"), previous_day=previous_day)
     intervals = dated.where(F.col("previous_day").isNotNull())
     days = F.col("day") - F.col("previous_day")
     return (

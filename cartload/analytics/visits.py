@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartload.operators.cumulative import WHOLE_GROUP, Cumulative, position_block, with_cumulative
+from cartload.operators.skew import lookup_join
 from cartload.schemas import GAP
 from cartload.workspace import checkpointed
 
@@ -33,16 +34,20 @@ def visit_timeline(fact: DataFrame) -> DataFrame:
     )
 
 
-def purchases(fact: DataFrame) -> DataFrame:
-    """One row per visit and distinct product, with the columns of ``visit_timeline``."""
-    products = fact.select(*VISIT, "product_id").distinct()
-    return products.join(checkpointed(visit_timeline(fact)), list(VISIT))
+def purchases(fact: DataFrame, *visit_columns: str) -> DataFrame:
+    """One row per visit and distinct product.
+
+    It has ``visit``, ``user_visits`` and the other named columns of ``visit_timeline``.
+    """
+    timeline = visit_timeline(fact).select(*VISIT, "visit", "user_visits", *visit_columns)
+    # Repeats are dropped after the join, whose partitioning then serves both.
+    return lookup_join(fact.select(*VISIT, "product_id"), checkpointed(timeline), VISIT).distinct()
 
 
-def along_purchases(fact: DataFrame, **columns: Cumulative) -> DataFrame:
-    """``purchases`` with running aggregates over each shopper's purchases of each product."""
+def along_purchases(bought: DataFrame, **columns: Cumulative) -> DataFrame:
+    """Add running aggregates over each shopper's ``purchases`` of each product."""
     return with_cumulative(
-        purchases(fact),
+        bought,
         keys=["user_id", "product_id"],
         order_by=["visit"],
         block=position_block(F.col("visit")),

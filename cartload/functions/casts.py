@@ -26,7 +26,8 @@ def lenient_cast(value: Column, source: DataType, target: DataType) -> Column:
         return value.try_cast(target)
     text = value.cast("string")
     read = _read_integer if isinstance(target, IntegralType) else _read_fraction
-    return read(text, target).when(spells(text, "true"), 1).when(spells(text, "false"), 0).cast(target)
+    number = read(text, target).when(spells(text, "true"), 1).when(spells(text, "false"), 0)
+    return number.cast(target)
 
 
 def _read_integer(text: Column, target: DataType) -> Column:

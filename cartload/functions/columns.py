@@ -35,8 +35,8 @@ def _columns_of_type(
 
 def most_frequent(value: Column, count: Column) -> Column:
     """Aggregate counted values to the commonest one. Ties go to the lowest, null last."""
-    standing = F.struct((-count).alias("rarity"), value.isNull().alias("null"), value.alias("value"))
-    return F.min(standing)["value"]
+    standing = [(-count).alias("rarity"), value.isNull().alias("null"), value.alias("value")]
+    return F.min(F.struct(*standing))["value"]
 
 
 def row_hash(names: Sequence[str], seed: int) -> Column:

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartload.operators.skew import broadcast_if_small
+from cartload.operators.skew import lookup_join
 from cartload.workspace import checkpointed
 
 # If there are ever more departments than this, some share a dimension while the clusters are
@@ -61,23 +61,26 @@ def _assign(shares: DataFrame, clusters: int, seed: int) -> DataFrame:
     else:
         dimension = F.pmod(F.xxhash64("department_id"), F.lit(width)) + 1
 
-    entries = shares.groupBy("user_id", dimension.alias("dimension")).agg(F.sum("share").alias("share"))
+    entries = shares.groupBy("user_id", dimension.alias("dimension")).agg(
+        F.sum("share").alias("share")
+    )
     sparse = entries.groupBy("user_id").agg(
         F.map_from_entries(F.collect_list(F.struct("dimension", "share"))).alias("sparse")
     )
     dense = F.array(*[F.coalesce(F.col("sparse")[place + 1], F.lit(0.0)) for place in range(width)])
     points = checkpointed(sparse.select("user_id", array_to_vector(dense).alias("features")))
-    model = KMeans(k=clusters, seed=seed, maxIter=25, tol=1e-3, predictionCol="cluster_id").fit(points)
-    return model.transform(points).drop("features")
+    k_means = KMeans(k=clusters, seed=seed, maxIter=25, tol=1e-3, predictionCol="cluster_id")
+    return k_means.fit(points).transform(points).drop("features")
 
 
 def _distances(assigned: DataFrame, profiles: DataFrame) -> DataFrame:
     """Start from a shopper who buys nothing, and correct for the departments they do buy from."""
     share, mean = F.col("share"), F.col("mean_share")
-    means = profiles.withColumn("from_nothing", F.sum(mean**2).over(Window.partitionBy("cluster_id")))
+    from_nothing = F.sum(mean**2).over(Window.partitionBy("cluster_id"))
+    means = profiles.withColumn("from_nothing", from_nothing)
     distance = F.max("from_nothing") + F.sum((share - mean) ** 2 - mean**2)
     return (
-        assigned.join(broadcast_if_small(means, profiles.count()), ["cluster_id", "department_id"])
+        lookup_join(assigned, means, ["cluster_id", "department_id"], lookup_rows=profiles.count())
         .groupBy("user_id", "line_count", "cluster_id")
         .agg(F.greatest(distance, F.lit(0.0)).alias("squared_distance"))
     )

@@ -18,65 +18,83 @@ from cartload.workspace import checkpointed, run_concurrently
 FOLDS = 3
 MIN_TRAINING_ROWS = 30
 RIDGE = 0.001
+# Inputs are rounded to this step for training, so features should vary by much more.
+INPUT_STEP = 0.05
 
 
 def out_of_fold_probability(rows: DataFrame, features: Sequence[Column], label: str) -> DataFrame:
     """Add ``probability``: the chance, by logistic regression, that the 0/1 ``label`` is 1."""
 
     def estimator() -> Estimator:
-        return LogisticRegression(regParam=RIDGE, maxIter=30, tol=1e-4)
+        return LogisticRegression(regParam=RIDGE, maxIter=30, tol=1e-4, weightCol="count")
 
     def logistic(margin: Column) -> Column:
         return 1 / (1 + F.exp(-margin))
 
-    return _out_of_fold(rows, features, label, "probability", estimator, logistic, prior=0.5)
+    rows = checkpointed(rows)
+    scores = _held_out_scores(rows, features, label, estimator, logistic, prior=0.5)
+    return rows.withColumn("probability", scores)
 
 
 def out_of_fold_estimate(
     rows: DataFrame, features: Sequence[Column], label: str, prior: float
 ) -> DataFrame:
-    """Add ``estimate``: the ``label`` by ridge regression, or ``prior`` with nobody to learn from."""
+    """Add ``estimate``: ``label`` by ridge regression, or ``prior`` with nobody to learn from."""
 
     def estimator() -> Estimator:
-        return LinearRegression(regParam=RIDGE, solver="normal")
+        return LinearRegression(regParam=RIDGE, solver="normal", weightCol="count")
 
-    return _out_of_fold(rows, features, label, "estimate", estimator, lambda margin: margin, prior)
+    rows = checkpointed(rows)
+    scores = _held_out_scores(rows, features, label, estimator, lambda margin: margin, prior)
+    return rows.withColumn("estimate", scores)
 
 
-def _out_of_fold(
+def _held_out_scores(
     rows: DataFrame,
     features: Sequence[Column],
     label: str,
-    output: str,
     estimator: Callable[[], Estimator],
     link: Callable[[Column], Column],
     prior: float,
-) -> DataFrame:
-    inputs = F.array(*[F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features])
+) -> Column:
+    """Fit one model per fold, and return an expression that gives each row its own fold's."""
+    inputs = [F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features]
     fold = F.pmod(F.xxhash64("user_id"), F.lit(FOLDS)).cast("int")
-    examples = checkpointed(rows.withColumns({"_inputs": inputs, "_fold": fold}))
+    examples = checkpointed(_weighted_examples(rows, fold, inputs, label))
     folds = (
-        examples.groupBy("_fold")
+        examples.groupBy("fold")
         .agg(
-            F.count("*").alias("rows"),
-            F.sum(label).alias("total"),
-            F.array(F.min(label), F.max(label)).alias("extremes"),
+            F.sum("count").alias("rows"),
+            F.sum(F.col("label") * F.col("count")).alias("total"),
+            F.array(F.min("label"), F.max("label")).alias("extremes"),
         )
         .collect()
     )
 
     def scorer(held_out: int) -> Column:
-        others = [summary for summary in folds if summary["_fold"] != held_out]
+        others = [summary for summary in folds if summary.fold != held_out]
         size = sum(summary.rows for summary in others)
         labels = {value for summary in others for value in summary.extremes}
         if size < MIN_TRAINING_ROWS or len(labels) < 2:
             return F.lit((sum(summary.total for summary in others) + prior) / (size + 1))
-        training = examples.where(F.col("_fold") != held_out).select(
-            array_to_vector(F.col("_inputs")).alias("features"), F.col(label).alias("label")
-        )
-        model = estimator().fit(training)
-        terms = [F.col("_inputs")[place] * float(weight) for place, weight in enumerate(model.coefficients)]
+        model = estimator().fit(examples.where(F.col("fold") != held_out))
+        weights = model.coefficients.toArray().tolist()
+        terms = [value * weight for value, weight in zip(inputs, weights, strict=True)]
         return link(sum(terms, F.lit(model.intercept)))
 
     scorers = run_concurrently(rows.sparkSession, scorer, range(FOLDS))
-    return examples.withColumn(output, F.array(*scorers)[F.col("_fold")]).drop("_inputs", "_fold")
+    return F.coalesce(*[F.when(fold == place, score) for place, score in enumerate(scorers)])
+
+
+def _weighted_examples(
+    rows: DataFrame, fold: Column, inputs: Sequence[Column], label: str
+) -> DataFrame:
+    """Merge rows with nearly equal inputs into one example that weighs their ``count``.
+
+    Every row counts, yet the optimiser's many passes run over a table that hardly grows.
+    """
+    steps = {f"step_{place}": F.rint(value / INPUT_STEP) for place, value in enumerate(inputs)}
+    keys = {"fold": fold, "label": F.col(label), **steps}
+    merged = rows.groupBy(*[key.alias(name) for name, key in keys.items()]).count()
+    vector = array_to_vector(F.array(*[F.col(name) * INPUT_STEP for name in steps]))
+    return merged.select("fold", "label", "count", vector.alias("features"))

@@ -55,10 +55,12 @@ def forecast_department_demand(lines: DataFrame, horizon: int = 7) -> Evaluated:
 
 def _department_shares(history: DataFrame, last: datetime.date) -> DataFrame:
     """Each department's ``past_lines``, and its ``share`` of all lines with recent days first."""
-    weighted = F.col("lines") * F.pow(F.lit(0.5), F.datediff(F.lit(last), "date") / SHARE_HALF_LIFE_DAYS)
+    half_lives = F.datediff(F.lit(last), "date") / SHARE_HALF_LIFE_DAYS
+    weighted = F.col("lines") * F.pow(F.lit(0.5), half_lives)
     overall = history.agg(F.sum(weighted)).first()[0]
     return history.groupBy("department_id").agg(
-        F.sum("lines").alias("past_lines"), F.try_divide(F.sum(weighted), F.lit(overall)).alias("share")
+        F.sum("lines").alias("past_lines"),
+        F.try_divide(F.sum(weighted), F.lit(overall)).alias("share"),
     )
 
 

@@ -53,7 +53,7 @@ def predict_reorders(fact: DataFrame) -> Evaluated:
 
 
 def predict_next_gap(fact: DataFrame, min_visits: int = 3) -> Evaluated:
-    """The days that each shopper waited before their last visit, predicted from the earlier ones."""
+    """The days that each shopper waited before their last visit, predicted from earlier ones."""
     earlier_gap = F.when(_visits_ago() > 0, F.col("gap"))
     weight = F.when(earlier_gap.isNotNull(), F.pow(F.lit(MEMORY), _visits_ago()))
     shoppers = (

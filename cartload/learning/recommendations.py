@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cartload.learning.evaluation import Evaluated
 from cartload.operators.cumulative import Cumulative, magnitude_block, with_cumulative
-from cartload.operators.skew import broadcast_if_small
+from cartload.operators.skew import lookup_join
 from cartload.session import shuffle_partitions
 from cartload.workspace import checkpointed
 
@@ -27,12 +27,13 @@ def recommend_products(fact: DataFrame, later_lines: DataFrame, limit: int = 10)
     ``later_lines`` only tell which recommendations were ``bought_later``. The quality compares
     those hits with the hits of recommending the products that have the most buyers.
     """
-    by_shopper = Window.partitionBy("user_id")
+
+    def rank_by(measure: str) -> Column:
+        best_first = Window.partitionBy("user_id").orderBy(F.desc(measure), "product_id")
+        return F.row_number().over(best_first)
+
     ranked = _candidates(fact, limit).withColumns(
-        {
-            "rank": F.row_number().over(by_shopper.orderBy(F.desc("score"), "product_id")),
-            "baseline_rank": F.row_number().over(by_shopper.orderBy(F.desc("buyers"), "product_id")),
-        }
+        {"rank": rank_by("score"), "baseline_rank": rank_by("buyers")}
     )
     later = later_lines.select("user_id", "product_id").distinct()
     judged = checkpointed(
@@ -46,7 +47,8 @@ def recommend_products(fact: DataFrame, later_lines: DataFrame, limit: int = 10)
         F.count_if(hit & (F.col("baseline_rank") <= limit)).alias("baseline_hits"),
     )
     best = judged.where(F.col("rank") <= limit)
-    return Evaluated(best.select("user_id", "rank", "product_id", "score", hit), quality.first().asDict())
+    predictions = best.select("user_id", "rank", "product_id", "score", hit)
+    return Evaluated(predictions, quality.first().asDict())
 
 
 def _candidates(fact: DataFrame, limit: int) -> DataFrame:
@@ -55,19 +57,21 @@ def _candidates(fact: DataFrame, limit: int) -> DataFrame:
         fact.groupBy("user_id", "product_id").agg(F.min("department_id").alias("shelf"))
     )
     products = checkpointed(
-        bought.groupBy("product_id").agg(F.min("shelf").alias("shelf"), F.count("*").alias("buyers"))
+        bought.groupBy("product_id").agg(
+            F.min("shelf").alias("shelf"), F.count("*").alias("buyers")
+        )
     )
     product_count, all_buyers = products.agg(F.count("*"), F.sum("buyers")).first()
     popularity = F.col("buyers") / (all_buyers or 1)
-    catalogue = broadcast_if_small(products.drop("buyers"), product_count)
     shares = products.groupBy("shelf").agg((F.sum("buyers") / (all_buyers or 1)).alias("share"))
 
-    walks = _shelf_walks(bought.drop("shelf").join(catalogue, "product_id"), shares)
+    shelved = lookup_join(bought.drop("shelf"), products, ["product_id"], lookup_rows=product_count)
     depth = F.least(F.col("owned") + limit, F.lit(product_count))
-    offers = (
-        walks.withColumn("place", F.explode(F.sequence(F.lit(1), depth)))
-        .join(broadcast_if_small(_shelves(products), 2 * product_count), ["overall", "shelf", "place"])
-        .select("user_id", "product_id", "buyers", (popularity * F.col("boost")).alias("score"))
+    places = F.explode(F.sequence(F.lit(1), depth))
+    steps = _shelf_walks(shelved, shares).withColumn("place", places)
+    spot = ["overall", "shelf", "place"]
+    offers = lookup_join(steps, _shelves(products), spot, lookup_rows=2 * product_count).select(
+        "user_id", "product_id", "buyers", (popularity * F.col("boost")).alias("score")
     )
     return (
         offers.unionByName(bought.select("user_id", "product_id"), allowMissingColumns=True)
@@ -110,7 +114,8 @@ def _shelf_walks(bought: DataFrame, shares: DataFrame) -> DataFrame:
         .count()
         .join(shares, "shelf")
         .repartition(shuffle_partitions(bought.sparkSession), "user_id")
-        .withColumns({"total": F.sum("count").over(by_shopper), "first": F.min("shelf").over(by_shopper)})
+        .withColumn("total", F.sum("count").over(by_shopper))
+        .withColumn("first", F.min("shelf").over(by_shopper))
     )
     own = walk(False, F.col("shelf"), F.col("count"), F.col("count") / F.col("share"))
     overall = walk(True, F.lit(0), F.col("total"), F.lit(0.0))

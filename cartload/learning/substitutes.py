@@ -22,25 +22,25 @@ def product_substitutes(
 ) -> DataFrame:
     """Each product's best replacements from its own aisle.
 
-    ``context_similarity`` is the cosine of the two products' company, and ``pair_orders`` their
-    shared baskets (0 if below ``min_orders``). ``score`` is the similarity, reduced for products
-    that are bought together more often than chance explains: those are complements.
+    ``context_similarity`` is the cosine of the two products' company. ``score`` is the same,
+    reduced for products that are bought together more often than chance explains: those are
+    complements. A product that is too rare to have any company gets no row.
     """
     baskets = Baskets.of(fact, "order_id", "product_id")
-    pairs = with_item_counts(baskets.pair_counts(min_orders), checkpointed(baskets.item_counts()))
     # One standard deviation is taken off each count, so that rare pairs do not look strong.
     sure_lift = lift(baskets.count) * (1 - 1 / F.sqrt("together"))
-    pairs = checkpointed(pairs.select("a", "b", "together", (sure_lift / min_lift).alias("excess")))
+    attractions = checkpointed(
+        with_item_counts(*baskets.counts(min_orders))
+        .select("a", "b", (sure_lift / min_lift).alias("excess"))
+        .where(F.col("excess") > 1)
+    )
 
-    company = both_directions(pairs.where(F.col("excess") > 1).select("a", "b", F.log("excess")))
+    company = both_directions(attractions.select("a", "b", F.log("excess")))
     aisles = usual_values(fact, "product_id", ["aisle_id"]).toDF("product_id", "aisle_id")
     similar = _similar_within_aisle(company.toDF("product_id", "companion", "weight"), aisles)
 
-    scored = similar.join(pairs, ["a", "b"], "left").select(
-        *similar.columns,
-        F.coalesce("together", F.lit(0)).alias("pair_orders"),
-        (F.col("context_similarity") / F.greatest("excess", F.lit(1.0))).alias("score"),
-    )
+    score = F.col("context_similarity") / F.coalesce("excess", F.lit(1.0))
+    scored = similar.join(attractions, ["a", "b"], "left").withColumn("score", score).drop("excess")
     best = top_per_group(both_directions(scored), ["a"], [F.desc("score"), "b"], limit)
     return best.select(
         F.col("a").alias("product_id"),
@@ -51,17 +51,18 @@ def product_substitutes(
 
 
 def _similar_within_aisle(company: DataFrame, aisles: DataFrame) -> DataFrame:
-    """The cosine of products ``a`` below ``b`` of one aisle, summed over their shared companions."""
+    """The cosine of products ``a`` below ``b`` of one aisle, summed over shared companions."""
     norms = company.groupBy("product_id").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
     products = checkpointed(norms.join(aisles, "product_id"))
     entries = company.join(broadcast_if_small(products, products.count()), "product_id")
     entry = F.struct("product_id", (F.col("weight") / F.col("norm")).alias("weight"))
+    term = F.col("a.weight") * F.col("b.weight")
     # Rounding hides the order in which the terms were added, so equal products stay tied.
     cosine = F.round(F.sum("term"), 9)
     return (
         Baskets.of(entries, F.struct("aisle_id", "companion"), entry)
         .pairs()
-        .select("a.product_id", "b.product_id", "basket.aisle_id", F.col("a.weight") * F.col("b.weight"))
+        .select("a.product_id", "b.product_id", "basket.aisle_id", term)
         .toDF("a", "b", "aisle_id", "term")
         .groupBy("a", "b", "aisle_id")
         .agg(F.count("*").alias("shared_companions"), cosine.alias("context_similarity"))

@@ -5,7 +5,7 @@ blocks. Each block gets two extra rows, which sum up all the blocks before and a
 then windowed on its own. A task sees one block, or one summary row per block.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -56,7 +56,8 @@ def with_cumulative(
     values = {name: column.value for name, column in columns.items()}
     inside = rows.withColumns({**values, "_block": block, "_place": F.lit(_INSIDE)})
     to_summarise = inside if spans_blocks is None else inside.where(spans_blocks)
-    padded = inside.unionByName(_surroundings(to_summarise, keys, columns), allowMissingColumns=True)
+    summaries = _surroundings(to_summarise, keys, columns)
+    padded = inside.unionByName(summaries, allowMissingColumns=True)
 
     in_block = Window.partitionBy(*keys, "_block").orderBy("_place", *order_by)
     results = {
@@ -66,7 +67,9 @@ def with_cumulative(
     return padded.withColumns(results).where(F.col("_place") == _INSIDE).drop("_block", "_place")
 
 
-def _surroundings(rows: DataFrame, keys: Sequence[str], columns: dict[str, Cumulative]) -> DataFrame:
+def _surroundings(
+    rows: DataFrame, keys: Sequence[str], columns: Mapping[str, Cumulative]
+) -> DataFrame:
     """For each block, one row for the blocks before it and one for those after it, if any."""
     blocks = rows.groupBy(*keys, "_block").agg(
         *[column.aggregate(name).alias(name) for name, column in columns.items()]
@@ -74,8 +77,9 @@ def _surroundings(rows: DataFrame, keys: Sequence[str], columns: dict[str, Cumul
 
     def side(place: int, order: Column) -> Column:
         others = Window.partitionBy(*keys).orderBy(order).rowsBetween(*EARLIER)
-        merged = [column.aggregate(name).over(others).alias(name) for name, column in columns.items()]
-        return F.when(F.count("*").over(others) > 0, F.struct(F.lit(place).alias("_place"), *merged))
+        merged = [columns[name].aggregate(name).over(others).alias(name) for name in columns]
+        summary = F.struct(F.lit(place).alias("_place"), *merged)
+        return F.when(F.count("*").over(others) > 0, summary)
 
     sides = F.array(side(_BEFORE, F.asc("_block")), side(_AFTER, F.desc("_block")))
     return (

@@ -60,24 +60,25 @@ def weighted_pagerank(
 ) -> DataFrame:
     """Each ``node`` with its ``link_count``, ``total_weight`` and PageRank ``score``.
 
-    The edges are partitioned once. An iteration then shuffles only partial sums per node.
+    The links are partitioned once, and an iteration shuffles only partial sums per node. Links
+    run both ways, so the weight that arrives at a node is also the weight that leaves it.
+    ``edges`` are read twice, so pass stored ones.
     """
-    links = both_directions(checkpointed(edges.select("a", "b", weight)))
-    nodes = checkpointed(
-        links.groupBy("a").agg(F.count("*").alias("link_count"), F.sum(weight).alias("total_weight"))
-    )
-    node_count, link_count = nodes.agg(F.count("*"), F.sum("link_count")).first()
-    even_share = 1 / max(node_count, 1)
-    tasks = min(shuffle_partitions(edges.sparkSession), 1 + (link_count or 0) // EDGES_PER_TASK)
-
-    share = (F.col(weight) / F.col("total_weight")).alias("share")
-    transitions = links.join(nodes, "a").select("a", "b", share).repartition(tasks, "a")
-    next_score = (1 - damping) * even_share + damping * F.sum(F.col("score") * F.col("share"))
-    scores = nodes.select("a", F.lit(even_share).alias("score"))
-    with cached(transitions):
+    edges = edges.select("a", "b", F.col(weight).alias("weight"))
+    tasks = min(shuffle_partitions(edges.sparkSession), 1 + edges.count() // EDGES_PER_TASK)
+    degree = [F.count("*").alias("link_count"), F.sum("weight").alias("total_weight")]
+
+    with cached(both_directions(edges).repartition(tasks, "a")) as links:
+        nodes = links.groupBy("a").agg(*degree)
+        even_share = 1 / max(nodes.count(), 1)
+        per_weight = (F.col("score") / F.col("total_weight")).alias("per_weight")
+        inflow = F.sum(F.col("per_weight") * F.col("weight"))
+        next_score = ((1 - damping) * even_share + damping * inflow).alias("score")
+        nodes = nodes.withColumn("score", F.lit(even_share))
         for done in range(1, iterations + 1):
-            received = transitions.join(scores.hint("shuffle_hash"), "a").groupBy("b")
-            scores = received.agg(next_score).toDF("a", "score")
+            senders = nodes.select("a", per_weight)
+            received = links.join(senders.hint("shuffle_hash"), "a").groupBy("b")
+            nodes = received.agg(*degree, next_score).withColumnRenamed("b", "a")
             if done % ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
-                scores = checkpointed(scores)
-    return nodes.join(scores, "a").withColumnRenamed("a", "node")
+                nodes = checkpointed(nodes)
+    return nodes.withColumnRenamed("a", "node")

@@ -10,13 +10,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartload.operators.skew import broadcast_if_small
+from cartload.operators.skew import lookup_join
 from cartload.session import shuffle_partitions
 from cartload.workspace import checkpointed
 
 
 def frequent_itemsets(rows: DataFrame, basket: str, item: str, min_count: int) -> DataFrame:
-    """Every sorted ``itemset`` of two or more items that at least ``min_count`` ``baskets`` hold."""
+    """Each sorted ``itemset`` of two or more items that ``min_count`` or more ``baskets`` hold."""
     frequent = keep_common_items(rows.select(basket, item), item, min_count)
     # However large a basket is, its list holds only the few items that are common.
     lists = frequent.groupBy(basket).agg(F.sort_array(F.collect_set(item)).alias("rest"))
@@ -26,16 +26,17 @@ def frequent_itemsets(rows: DataFrame, basket: str, item: str, min_count: int) -
     levels = []
     while True:
         grown = _grow(checkpointed(in_play.where(F.size("rest") > 1)))
-        extensions = grown.select("prefix", F.explode("rest").alias("item")).groupBy("prefix", "item")
-        level = checkpointed(extensions.count().where(F.col("count") >= min_count))
+        extensions = grown.select("prefix", F.explode("rest").alias("item"))
+        counts = extensions.groupBy("prefix", "item").count()
+        level = checkpointed(counts.where(F.col("count") >= min_count))
         levels.append(level)
         found = level.count()
         if found < 2:
             break
         allowed = level.groupBy("prefix").agg(F.collect_list("item").alias("allowed"))
-        in_play = grown.join(broadcast_if_small(allowed, found), "prefix").select(
-            "prefix", F.filter("rest", lambda later: F.array_contains("allowed", later)).alias("rest")
-        )
+        promising = F.filter("rest", lambda later: F.array_contains("allowed", later))
+        extendable = lookup_join(grown, allowed, ["prefix"], lookup_rows=found)
+        in_play = extendable.select("prefix", promising.alias("rest"))
     return reduce(DataFrame.unionByName, levels).select(
         F.array_append("prefix", F.col("item")).alias("itemset"), F.col("count").alias("baskets")
     )
@@ -43,8 +44,9 @@ def frequent_itemsets(rows: DataFrame, basket: str, item: str, min_count: int) -
 
 def keep_common_items(rows: DataFrame, item: str, min_count: int) -> DataFrame:
     """Drop the items on fewer than ``min_count`` rows: they are in no itemset that frequent."""
-    common = checkpointed(rows.groupBy(item).count().where(F.col("count") >= min_count).select(item))
-    return rows.join(broadcast_if_small(common, common.count()), item, "left_semi")
+    counts = rows.groupBy(item).count()
+    common = checkpointed(counts.where(F.col("count") >= min_count).select(item))
+    return lookup_join(rows, common, [item], "left_semi", common.count())
 
 
 def _grow(in_play: DataFrame) -> DataFrame:

@@ -57,18 +57,20 @@ def lookup_join(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    key_source: DataFrame | None = None,
+    lookup_rows: int | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``lookup`` with few rows per key.
 
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
-        key_source: A table in which the same keys are hot and that is cheaper to scan than
-            ``rows``, such as the one they are aggregated from.
+        lookup_rows: The size of a narrow lookup, if it has been counted. A small one is
+            broadcast, which leaves ``rows`` where they are.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the unmatched rows of a salted lookup")
-    hot_keys = find_hot_keys(rows if key_source is None else key_source, keys)
+    if lookup_rows is not None and lookup_rows <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    hot_keys = find_hot_keys(rows, keys)
     if hot_keys is None:
         return rows.join(lookup, list(keys), how)
     every_salt = F.coalesce(F.sequence(F.lit(0), F.col("salts") - 1), F.lit([UNSALTED]))

@@ -15,6 +15,7 @@ from cartload.sources.reports import read_report, write_report
 from cartload.workspace import run_concurrently
 
 NULLS = "profile_nulls"
+TIME_PATTERNS = {"lines_by_day": "order_dow", "lines_by_hour": "order_hour_of_day"}
 
 
 class Report(NamedTuple):
@@ -63,7 +64,7 @@ class Profiler:
                 Report("profile_top_values", categories.top_values, **per_column),
                 Report("profile_low_cardinality", categories.low_cardinality_values, **per_column),
             ]
-        for name, slot in {"lines_by_day": "order_dow", "lines_by_hour": "order_hour_of_day"}.items():
+        for name, slot in TIME_PATTERNS.items():
             if slot in table.columns:
                 reports.append(Report(name, partial(categories.lines_by, name=slot), "line_count"))
         return reports

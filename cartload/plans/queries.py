@@ -16,7 +16,13 @@ from cartload.quality.responses import body_digests
 from cartload.schemas import RAW_LINE, SOURCE_FIELDS
 from cartload.sources.drifted import read_drifted
 from cartload.sources.lake import Lake
-from cartload.sources.tables import API_RESPONSES, NESTED_ORDERS, ORDERS_FACT, RAW_LINES, UNTYPED_LINES
+from cartload.sources.tables import (
+    API_RESPONSES,
+    NESTED_ORDERS,
+    ORDERS_FACT,
+    RAW_LINES,
+    UNTYPED_LINES,
+)
 from cartload.workspace import scratch_folder, scratch_table
 
 _BATCH_LINE = ("batch_id", *SOURCE_FIELDS)
@@ -69,8 +75,8 @@ def backfill_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the raw zone into monthly folders, and account for what each one holds."""
-    lake = Lake(scratch_folder(spark))
-    return compact.monthly_inventory(compact.compact_by_month(RAW_LINES.read(spark, data_dir), lake))
+    raw, lake = RAW_LINES.read(spark, data_dir), Lake(scratch_folder(spark))
+    return compact.monthly_inventory(compact.compact_by_month(raw, lake))
 
 
 def validate_and_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,8 @@ def top_values(table: DataFrame, limit: int = 20, max_distinct: int | None = Non
     # Looking one value past each bound decides it, without counting a column's other values.
     horizon = max(limit, (max_distinct or 1) + 1)
     order = [F.desc("value_count"), F.asc_nulls_last("value")]
-    leaders = top_per_group(value_counts(table, text_columns(table)), ["column_name"], order, horizon)
+    counts = value_counts(table, text_columns(table))
+    leaders = top_per_group(counts, ["column_name"], order, horizon)
     return (
         leaders.withColumn("seen", F.count("*").over(Window.partitionBy("column_name")))
         .where(F.col("seen").between(2, max_distinct or horizon) & (F.col("rank") <= limit))

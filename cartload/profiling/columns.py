@@ -18,7 +18,10 @@ SCHEMA_REPORT = struct_of(
     kind=StringType(),
 )
 NULL_REPORT = struct_of(
-    column_name=StringType(), null_count=LongType(), null_rate=DoubleType(), non_null_count=LongType()
+    column_name=StringType(),
+    null_count=LongType(),
+    null_rate=DoubleType(),
+    non_null_count=LongType(),
 )
 
 # HyperLogLog sketches with 2**15 registers have a standard error of 0.6 percent.
@@ -27,7 +30,8 @@ SKETCH_BITS = 15
 
 def schema_report(table: DataFrame) -> DataFrame:
     """Each column's position, type and nullability, and whether it is numeric, text or other."""
-    kinds = dict.fromkeys(numeric_columns(table), "numeric") | dict.fromkeys(text_columns(table), "string")
+    kinds = dict.fromkeys(numeric_columns(table), "numeric")
+    kinds |= dict.fromkeys(text_columns(table), "string")
     rows = [
         (field.name, position, repr(field.dataType), field.nullable, kinds.get(field.name, "other"))
         for position, field in enumerate(table.schema, start=1)
@@ -58,9 +62,9 @@ def distinct_report(table: DataFrame) -> DataFrame:
     """Each column's exact number of distinct values, null being one, the highest first."""
     names = literal_table(
         table.sparkSession, [(name,) for name in table.columns], struct_of(column_name=StringType())
-    )
+    ).coalesce(1)
     # The bare names give the columns of an empty table their rows.
-    values = value_counts(table, table.columns).unionByName(names.coalesce(1), allowMissingColumns=True)
+    values = value_counts(table, table.columns).unionByName(names, allowMissingColumns=True)
     distinct = F.count("value_count")
     report = values.groupBy("column_name").agg(
         distinct.alias("distinct_count"),

@@ -9,7 +9,6 @@ from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType
 
 from cartload.functions.casts import is_finite
 from cartload.functions.columns import column, numeric_columns
@@ -138,12 +137,15 @@ def _finite_values(table: DataFrame, columns: Columns, *keep: Column) -> DataFra
     """The ``keep`` columns, ``column_name`` and ``value``, for every finite value."""
     measures = [column(name).cast("double").alias(name) for name in numeric_columns(table, columns)]
     if not measures:
-        nothing = {"column_name": StringType(), "value": DoubleType()}
-        return table.select(*keep, *[F.lit(None).cast(kind).alias(name) for name, kind in nothing.items()]).limit(0)
-    return table.unpivot(list(keep), measures, "column_name", "value").where(is_finite(F.col("value")))
+        # Unpivoting needs a column, so it gets one without any finite value.
+        measures = [F.lit(None).cast("double").alias("nothing")]
+    values = table.unpivot(list(keep), measures, "column_name", "value")
+    return values.where(is_finite(F.col("value")))
 
 
-def _summarise(table: DataFrame, columns: Columns, figures: Callable[[Column], list[Column]]) -> DataFrame:
+def _summarise(
+    table: DataFrame, columns: Columns, figures: Callable[[Column], list[Column]]
+) -> DataFrame:
     """One row of ``figures`` per column, even one without values, all from a single scan."""
     names = numeric_columns(table, columns)
     if not names:

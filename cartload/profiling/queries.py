@@ -87,4 +87,5 @@ def profile_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def chart_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fair and repeatable sample of 10,000 values per measure, for plotting."""
     place_in_files = F.struct("_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
-    return measures.fair_sample(RAW_LINES.read(spark, data_dir), place_in_files, CHARTED_ORDER_COLUMNS)
+    lines = RAW_LINES.read(spark, data_dir)
+    return measures.fair_sample(lines, place_in_files, CHARTED_ORDER_COLUMNS)

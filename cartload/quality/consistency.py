@@ -1,4 +1,4 @@
-"""Contradictions between the lines of an order, which no check of single lines can see."""
+"""Contradictions between lines, which no check of single lines can see."""
 
 import operator
 from functools import reduce
@@ -6,24 +6,72 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartload.functions.ratios import rounded_percent
 from cartload.schemas import GAP
 
 HEADER_FIELDS = ("user_id", "order_number", "order_dow", "order_hour_of_day", GAP)
+FLAGS = ("conflicting_header", "repeated_product", "broken_positions", "impossible_first_order")
+
+_PLACES_PER_MASK = 64
 
 
 def inconsistent_orders(fact: DataFrame) -> DataFrame:
     """The orders with at least one contradiction, and one flag for each kind."""
-    lines, gaps = F.count("*"), F.count(GAP)
-    disagreements = [~F.min(name).eqNullSafe(F.max(name)) for name in HEADER_FIELDS]
+    products = fact.groupBy("order_id").agg(F.count_distinct("product_id").alias("products"))
+    orders = _headers_and_places(fact).join(products, "order_id")
+    flagged = orders.withColumn("repeated_product", F.col("products") < F.col("line_count"))
+    any_flag = reduce(operator.or_, map(F.col, FLAGS))
+    return flagged.where(any_flag).select("order_id", "line_count", *FLAGS)
+
+
+def _headers_and_places(fact: DataFrame) -> DataFrame:
+    """Check all but the products. Cart places travel as bit masks, so most orders are one row."""
+    place = F.col("add_to_cart_order")
+    place_bit = F.call_function("shiftleft", F.lit(1).cast("long"), place % _PLACES_PER_MASK)
     has_history = (F.col("reordered") == 1) | F.isnotnull(GAP)
-    flags = {
-        "conflicting_header": reduce(operator.or_, disagreements, (gaps > 0) & (gaps < lines)),
-        "repeated_product": F.count_distinct("product_id") < lines,
+    stretches = fact.groupBy("order_id", F.floor(place / _PLACES_PER_MASK)).agg(
+        F.count("*").alias("lines"),
+        F.count(GAP).alias("gaps"),
+        F.bit_count(F.bit_or(place_bit)).alias("places"),
+        F.max(place).alias("last_place"),
+        F.bool_or((F.col("order_number") == 1) & has_history).alias("impossible"),
+        *[F.min(name).alias(f"low_{name}") for name in HEADER_FIELDS],
+        *[F.max(name).alias(f"high_{name}") for name in HEADER_FIELDS],
+    )
+
+    lines, gaps = F.sum("lines"), F.sum("gaps")
+    differs = [~F.min(f"low_{name}").eqNullSafe(F.max(f"high_{name}")) for name in HEADER_FIELDS]
+    return stretches.groupBy("order_id").agg(
+        lines.alias("line_count"),
+        reduce(operator.or_, differs, (gaps > 0) & (gaps < lines)).alias("conflicting_header"),
         # Validated places start at 1, so they are complete exactly if the last is their count.
-        "broken_positions": F.max("add_to_cart_order") != F.count_distinct("add_to_cart_order"),
-        "impossible_first_order": F.bool_or((F.col("order_number") == 1) & has_history),
-    }
-    orders = fact.groupBy("order_id").agg(
-        lines.alias("line_count"), *[flag.alias(name) for name, flag in flags.items()]
+        (F.max("last_place") != F.sum("places")).alias("broken_positions"),
+        F.bool_or("impossible").alias("impossible_first_order"),
+    )
+
+
+def reorder_flag_audit(fact: DataFrame) -> DataFrame:
+    """Per product, how the source's ``reordered`` flag compares with the shoppers' histories.
+
+    A flag of 0 is a ``missed_reorder`` if the shopper has the product at a lower order number.
+    A flag of 1 on their first visit with it is only unconfirmed: the history may have holes.
+    """
+    visits = fact.groupBy("user_id", "product_id", "order_number").agg(
+        F.count("*").alias("lines"), F.sum("reordered").alias("flagged")
+    )
+    unflagged = F.col("lines") - F.col("flagged")
+    shoppers = visits.groupBy("user_id", "product_id").agg(
+        F.sum("lines").alias("lines"),
+        F.sum("flagged").alias("flagged"),
+        (F.sum(unflagged) - F.min_by(unflagged, "order_number")).alias("missed"),
+        F.min_by("flagged", "order_number").alias("unconfirmed"),
+    )
+    lines, flagged, missed = F.sum("lines"), F.sum("flagged"), F.sum("missed")
+    return shoppers.groupBy("product_id").agg(
+        lines.alias("line_count"),
+        flagged.alias("flagged_reorders"),
+        missed.alias("missed_reorders"),
+        F.sum("unconfirmed").alias("unconfirmed_reorders"),
+        rounded_percent(flagged, lines).alias("reported_rate_pct"),
+        rounded_percent(flagged + missed, lines).alias("corrected_rate_pct"),
     )
-    return orders.where(reduce(operator.or_, map(F.col, flags)))

@@ -1,6 +1,14 @@
 """What the audits return, as DuckDB SQL over the input tables."""
 
-from cartload.duckdb_sql import IS_CLEAN, IS_PLACEHOLDER, PAYLOAD_LINES, SOURCE_COLUMNS
+from cartload.duckdb_sql import (
+    CLEAN_LINES,
+    IS_CLEAN,
+    IS_PLACEHOLDER,
+    PAYLOAD_LINES,
+    SOURCE_COLUMNS,
+    half_even,
+)
+from cartload.schemas import ORDER_TYPES, PRODUCT_TYPES
 
 
 def _rule(name: str, bounds: str | None = None) -> str:
@@ -165,3 +173,83 @@ SELECT product_id, (row_number() OVER in_time)::INT AS version, product_name, ai
        department_id, batch_id AS valid_from_batch, lead(batch_id) OVER in_time AS valid_to_batch
 FROM changes WINDOW in_time AS (PARTITION BY product_id ORDER BY batch_id)
 """
+
+PAYLOAD_FIELD_CENSUS = f"""
+WITH {PAYLOAD_LINES},
+objects AS (
+    SELECT batch_id, 'order' AS level, order_json AS object FROM fetched
+    UNION ALL
+    SELECT batch_id, 'product', unnest(json_extract(order_json, '$.products[*]')) FROM fetched
+),
+fields AS (
+    SELECT batch_id, level, field, json_type(object, '/' || field) AS kind
+    FROM (SELECT *, unnest(json_keys(object)) AS field FROM objects)
+)
+SELECT level, field,
+       CASE WHEN kind = 'VARCHAR' THEN 'string'
+            WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number' ELSE lower(kind)
+       END AS json_type,
+       count(*) AS occurrences, min(batch_id) AS first_batch, max(batch_id) AS last_batch,
+       field IN if(level = 'order', {[*ORDER_TYPES, "products"]}, {[*PRODUCT_TYPES]}) AS is_known
+FROM fields GROUP BY level, field, json_type
+"""
+
+RUN_CALENDAR = f"""
+WITH dates AS (
+    SELECT unnest(generate_series(min(fetched_at::DATE), max(fetched_at::DATE), INTERVAL 1 DAY))
+               ::DATE AS run_date
+    FROM raw_lines
+),
+calendar AS (
+    SELECT run_date, count(DISTINCT batch_id) AS runs, count(batch_id) AS line_count,
+           count(batch_id) FILTER (NOT {IS_CLEAN}) AS rejected_lines
+    FROM dates LEFT JOIN raw_lines ON fetched_at::DATE = run_date GROUP BY ALL
+)
+SELECT *, line_count / median(nullif(line_count, 0)) OVER (PARTITION BY weekday(run_date))
+           AS volume_ratio,
+       CASE WHEN runs = 0 THEN 'missed' WHEN 5 * rejected_lines > line_count THEN 'damaged'
+            WHEN runs > 1 THEN 'repeated' ELSE 'ok' END AS status
+FROM calendar
+"""
+
+MISSING_ORDER_RANGES = f"""
+WITH {CLEAN_LINES},
+visits AS (
+    SELECT user_id, order_number FROM orders_fact UNION SELECT user_id, order_number::INT FROM clean
+)
+SELECT user_id, lag(order_number) OVER history + 1 AS first_missing,
+       order_number - 1 AS last_missing, order_number - lag(order_number) OVER history - 1
+           AS missing_orders
+FROM visits WINDOW history AS (PARTITION BY user_id ORDER BY order_number)
+QUALIFY missing_orders > 0
+"""
+
+SPELLING_VARIANTS = r"""
+WITH counts AS (
+    SELECT column_name, value, count(*) AS value_count,
+           lower(trim(regexp_replace(value, '[ \t\r\n]+', ' ', 'g'), ' ')) AS plain
+    FROM raw_lines UNPIVOT (value FOR column_name IN (eval_set, product_name, aisle, department))
+    GROUP BY column_name, value
+),
+usual AS (
+    SELECT column_name, plain, first(value ORDER BY value_count DESC, value) AS usual_value,
+           max(value_count) AS usual_count
+    FROM counts GROUP BY ALL
+)
+SELECT column_name, value, value_count, usual_value, usual_count
+FROM counts JOIN usual USING (column_name, plain) WHERE value <> usual_value
+"""
+
+REORDER_FLAG_AUDIT = f"""
+WITH lines AS (
+    SELECT product_id, reordered = 1 AS flagged,
+           order_number > min(order_number) OVER (PARTITION BY user_id, product_id) AS seen_before
+    FROM orders_fact
+)
+SELECT product_id, count(*) AS line_count, count(*) FILTER (flagged) AS flagged_reorders,
+       count(*) FILTER (seen_before AND NOT flagged) AS missed_reorders,
+       count(*) FILTER (flagged AND NOT seen_before) AS unconfirmed_reorders,
+       {half_even("100 * flagged_reorders", "line_count")} AS reported_rate_pct,
+       {half_even("100 * (flagged_reorders + missed_reorders)", "line_count")} AS corrected_rate_pct
+FROM lines GROUP BY product_id
+"""

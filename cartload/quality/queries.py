@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartload.quality import consistency, deliveries, drift, rejections, responses
+from cartload.operators.validation import clean_lines
+from cartload.quality import consistency, deliveries, drift, rejections, responses, runs, spelling
+from cartload.schemas import SOURCE_FIELDS
 from cartload.sources.tables import API_RESPONSES, ORDERS_FACT, RAW_LINES
 from cartload.sources.warehouse import as_scratch_table
 
@@ -12,6 +14,16 @@ def payload_envelope_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.envelope_audit(API_RESPONSES.read(spark, data_dir))
 
 
+def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys and JSON types that the service sends, including those that landing drops."""
+    return responses.field_census(API_RESPONSES.read(spark, data_dir))
+
+
+def run_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nights on which the job was missed, ran twice or landed damaged data."""
+    return runs.run_calendar(RAW_LINES.read(spark, data_dir))
+
+
 def run_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's row counts at every stage, for reconciliation."""
     return responses.run_row_counts(API_RESPONSES.read(spark, data_dir))
@@ -37,6 +49,24 @@ def late_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.late_orders(RAW_LINES.read(spark, data_dir))
 
 
+def missing_order_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that are neither published nor among the clean raw lines, to fetch again."""
+    visit = ["user_id", "order_number"]
+    published = ORDERS_FACT.read(spark, data_dir).select(*visit)
+    landed = clean_lines(RAW_LINES.read(spark, data_dir)).select(*visit)
+    return deliveries.missing_order_ranges(published.unionByName(landed))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names in the raw zone that are another spelling of a more frequent name."""
+    return spelling.spelling_variants(RAW_LINES.read(spark, data_dir), SOURCE_FIELDS)
+
+
+def reorder_flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each product's reorder rate can be trusted, going by the shoppers' histories."""
+    return consistency.reorder_flag_audit(ORDERS_FACT.read(spark, data_dir))
+
+
 def order_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published orders whose lines contradict each other."""
     return consistency.inconsistent_orders(ORDERS_FACT.read(spark, data_dir))

@@ -34,7 +34,8 @@ def read_drifted(spark: SparkSession, paths: Sequence[str], schema: StructType)
     groups = [[uri] for uri in uris] if len(uris) <= FEW_FILES else _group_by_footer(spark, uris)
     groups = [[files.escape_glob(unquote(uri)) for uri in group] for group in groups]
 
-    stored_schemas = run_concurrently(spark, lambda group: spark.read.parquet(group[0]).schema, groups)
+    samples = [group[0] for group in groups]
+    stored_schemas = run_concurrently(spark, lambda path: spark.read.parquet(path).schema, samples)
     paths_by_schema = defaultdict(list)
     for stored, group in zip(stored_schemas, groups, strict=True):
         paths_by_schema[stored] += group
@@ -60,4 +61,5 @@ def _group_by_footer(spark: SparkSession, uris: Sequence[str]) -> list[list[str]
 
     names = literal_table(spark, [(uri,) for uri in uris], struct_of(uri=StringType()))
     described = names.withColumn("stored", F.udf(footer_schema, useArrow=True)("uri"))
-    return [row.uris for row in described.groupBy("stored").agg(F.collect_list("uri").alias("uris")).collect()]
+    groups = described.groupBy("stored").agg(F.collect_list("uri").alias("uris"))
+    return [group.uris for group in groups.collect()]

@@ -42,7 +42,7 @@ class BatchZone:
         # Spark replaces only the folders it has a row for, so an empty batch gets a marker row.
         emptied = [(batch_id,) for batch_id in set(batch_ids).difference(written)]
         if emptied:
-            ids = literal_table(rows.sparkSession, emptied, schemas.struct_of(batch_id=StringType()))
+            ids = literal_table(rows.sparkSession, emptied, StructType([self.schema["batch_id"]]))
             self._write(ids.to(self.schema).withColumn(_EMPTY_MARK, F.lit(True)))
         return written
 

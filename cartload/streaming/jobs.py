@@ -7,10 +7,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from cartload.session import default_settings
 from cartload.sources import files
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State is never expired, so it belongs on disk. Counting its rows would cost a read per write.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -48,7 +54,7 @@ class StreamJob:
         read: Callable[[], DataFrame],
         output_mode: str = "update",
     ) -> "StreamJob":
-        """Hand each arrival's changed ``rows`` and its number to ``store``, which may see it twice."""
+        """Hand each arrival's changed ``rows`` and number to ``store``, which may see it twice."""
         return cls(rows, rows.writeStream.outputMode(output_mode).foreachBatch(store), folder, read)
 
     def catch_up(self) -> DataFrame:
@@ -63,15 +69,9 @@ class StreamJob:
     def _start(self, **trigger) -> StreamingQuery:
         writer = self.writer.trigger(**trigger)
         writer = writer.option("checkpointLocation", files.join(self.folder, "checkpoint"))
-        settings = self.rows.sparkSession.conf
-        if settings.get(_STATE_STORE, None) is not None:
+        # A query copies the session's settings as it starts.
+        with default_settings(self.rows.sparkSession, _STATE_SETTINGS):
             return writer.start()
-        # State is never expired, so it belongs on disk. A query copies the setting as it starts.
-        settings.set(_STATE_STORE, _ROCKSDB)
-        try:
-            return writer.start()
-        finally:
-            settings.unset(_STATE_STORE)
 
 
 def first_seen(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -82,5 +82,5 @@ def first_seen(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     is new exactly if its first and last sightings agree.
     """
     stamped = rows.withColumn("_arrival", F.current_timestamp())
-    sightings = stamped.groupBy(*keys).agg((F.min("_arrival") == F.max("_arrival")).alias("_is_new"))
-    return sightings.where("_is_new").drop("_is_new")
+    is_new = (F.min("_arrival") == F.max("_arrival")).alias("_is_new")
+    return stamped.groupBy(*keys).agg(is_new).where("_is_new").drop("_is_new")
