@@ -1,19 +1,31 @@
 """Compare a Spark result with what DuckDB makes of the same tables."""
 
 import math
+from importlib import import_module
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = ("api_responses", "nested_orders", "untyped_lines", "raw_lines", "orders_fact")
+from cartload.catalogue import all_queries
+from tests.builders import SCHEMAS
+
+
+def exact_queries() -> dict[str, str]:
+    """The SQL of each query that has some: the constant of its name in its own package."""
+    statements = {}
+    for name, query in all_queries().items():
+        package = query.__module__.rpartition(".")[0]
+        if package != "cartload.learning":
+            statements[name] = getattr(import_module(f"{package}.duckdb_sql"), name.upper(), None)
+    return {name: sql for name, sql in statements.items() if sql}
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run ``sql`` in an in-process DuckDB that sees the folder's tables as views."""
     with duckdb.connect() as connection:
-        for table in TABLES:
+        for table in SCHEMAS:
             path = Path(data_dir) / f"{table}.parquet"
             if path.exists():
                 pattern = path / "*.parquet" if path.is_dir() else path
@@ -21,6 +33,11 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    """The rows that ``sql`` returns, as tuples."""
+    return [tuple(row.values()) for row in run_sql(sql, data_dir).to_pylist()]
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The same column names, types and rows, in any row order."""
     actual, expected = result.toArrow(), run_sql(sql, data_dir)
