@@ -7,7 +7,7 @@ from cartload.functions.ratios import rounded_percent
 from cartload.operators.cumulative import WHOLE_GROUP, Cumulative, magnitude_block, with_cumulative
 from cartload.operators.ranking import top_per_group
 from cartload.operators.skew import lookup_join
-from cartload.workspace import checkpointed
+from cartload.workspace import checkpointed, staged
 
 DAYS_PER_WEEK = 7
 HOURS_PER_DAY = 24
@@ -99,7 +99,7 @@ def demand_spikes(
     ``deviations`` is the excess in standard deviations of a Poisson count.
     """
     bought = lines.groupBy("batch_id", "product_id")
-    sales = checkpointed(bought.agg(F.count_distinct("order_id").alias("orders")))
+    sales = staged(bought.agg(F.count_distinct("order_id").alias("orders")))
     batches = checkpointed(sales.groupBy("batch_id").agg(F.sum("orders").alias("batch_total")))
     batch_count, total = batches.agg(F.count("*"), F.sum("batch_total")).first()
 

@@ -210,6 +210,19 @@ SELECT *, users_reached / (SELECT count(*) FROM shoppers) AS reach_rate,
 FROM curve
 """
 
+FIRST_BASKET_RETENTION = f"""
+WITH {_SHOPPERS},
+first_baskets AS (
+    SELECT DISTINCT user_id, product_id, highest > 5 AS stayed
+    FROM orders_fact JOIN shoppers USING (user_id) WHERE order_number = 1
+),
+newcomers AS (SELECT DISTINCT user_id, stayed FROM first_baskets)
+SELECT product_id, count(*) AS new_shoppers, count(*) FILTER (stayed) AS became_regular,
+       became_regular / new_shoppers AS stay_rate,
+       stay_rate / (SELECT nullif(avg(stayed::INT), 0) FROM newcomers) AS lift
+FROM first_baskets GROUP BY product_id HAVING count(*) >= 5
+"""
+
 SEGMENT_MIGRATION = f"""
 WITH {_SHOPPERS}, {CLEAN_LINES},
 arrived AS (SELECT user_id, max(order_number) AS newest FROM clean GROUP BY ALL)

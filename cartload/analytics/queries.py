@@ -106,6 +106,11 @@ def retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.retention_curve(ORDERS_FACT.read(spark, data_dir))
 
 
+def first_basket_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products in a first order after which shoppers tend to stay, for welcome offers."""
+    return segments.first_basket_retention(ORDERS_FACT.read(spark, data_dir))
+
+
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How loading the raw zone would move shoppers between loyalty segments."""
     new_lines = clean_lines(RAW_LINES.read(spark, data_dir))

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from cartload.analytics.cards import basket_sizes
 from cartload.functions.loyalty import DEFAULT_SEGMENTS, Segments
 from cartload.operators.cumulative import WHOLE_GROUP, Cumulative, position_block, with_cumulative
+from cartload.operators.skew import lookup_join
+from cartload.workspace import staged
 
 UNSEEN = "Unseen"
 
@@ -78,6 +80,38 @@ def retention_curve(fact: DataFrame) -> DataFrame:
     )
 
 
+def first_basket_retention(
+    fact: DataFrame, min_shoppers: int = 5, segments: Segments = DEFAULT_SEGMENTS
+) -> DataFrame:
+    """Per product, how many of the shoppers who had it in their first order became regulars.
+
+    ``lift`` compares that share with the one among all shoppers whose first order is known, so
+    it points to the products that belong in a welcome offer.
+    """
+    is_first = F.col("order_number") == 1
+    became_regular = F.max("order_number") > segments.returning
+    newcomers = staged(
+        fact.groupBy("user_id")
+        .agg(F.bool_or(is_first).alias("started_here"), became_regular.alias("stayed"))
+        .where("started_here")
+    )
+    newcomer_count, regulars = newcomers.agg(F.count("*"), F.count_if("stayed")).first()
+
+    first_baskets = fact.where(is_first).select("user_id", "product_id").distinct()
+    stay_rate = F.count_if("stayed") / F.count("*")
+    return (
+        lookup_join(first_baskets, newcomers, ["user_id"], lookup_rows=newcomer_count)
+        .groupBy("product_id")
+        .agg(
+            F.count("*").alias("new_shoppers"),
+            F.count_if("stayed").alias("became_regular"),
+            stay_rate.alias("stay_rate"),
+            F.try_divide(stay_rate * newcomer_count, F.lit(regulars)).alias("lift"),
+        )
+        .where(F.col("new_shoppers") >= min_shoppers)
+    )
+
+
 def segment_migration(
     fact: DataFrame, new_lines: DataFrame, segments: Segments = DEFAULT_SEGMENTS
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cartload.operators.cumulative import WHOLE_GROUP, Cumulative, position_block, with_cumulative
 from cartload.operators.skew import lookup_join
 from cartload.schemas import GAP
-from cartload.workspace import checkpointed
+from cartload.workspace import staged
 
 VISIT = ("user_id", "order_number")
 
@@ -24,7 +24,7 @@ def visit_timeline(fact: DataFrame) -> DataFrame:
         F.max(GAP).cast("double").alias("gap"), F.count("*").alias("lines")
     )
     return with_cumulative(
-        checkpointed(visits),
+        staged(visits),
         keys=["user_id"],
         order_by=["order_number"],
         block=position_block(F.col("order_number")),
@@ -39,9 +39,10 @@ def purchases(fact: DataFrame, *visit_columns: str) -> DataFrame:
 
     It has ``visit``, ``user_visits`` and the other named columns of ``visit_timeline``.
     """
-    timeline = visit_timeline(fact).select(*VISIT, "visit", "user_visits", *visit_columns)
+    timeline = staged(visit_timeline(fact).select(*VISIT, "visit", "user_visits", *visit_columns))
+    lines = fact.select(*VISIT, "product_id")
     # Repeats are dropped after the join, whose partitioning then serves both.
-    return lookup_join(fact.select(*VISIT, "product_id"), checkpointed(timeline), VISIT).distinct()
+    return lookup_join(lines, timeline, VISIT, lookup_rows=timeline.count()).distinct()
 
 
 def along_purchases(bought: DataFrame, **columns: Cumulative) -> DataFrame:

@@ -3,19 +3,20 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartload.catalogue import all_queries
-from cartload.plans import daily, ingest, publish, validate
+from cartload.functions.batches import new_batch_id
+from cartload.plans import compact, daily, ingest, publish, validate
 from cartload.plans.dashboard import Dashboard
 from cartload.plans.profile import Profiler
-from cartload.schemas import FACT_LINE, RESPONSE
+from cartload.schemas import FACT_LINE, NESTED_ORDER, RESPONSE
 from cartload.session import build_session
 from cartload.sources.http import Fetcher
 from cartload.sources.lake import Lake
+from cartload.sources.run_files import read_line_files, read_payload_files
 from cartload.streaming import pairs, summaries, zones
 
 Arguments = argparse.Namespace
@@ -42,12 +43,21 @@ def _responses(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Responses that are already on storage, or those of a new fetch."""
     if arguments.responses:
         return spark.read.schema(RESPONSE).parquet(arguments.responses)
-    batch_id = arguments.batch_id or datetime.now(UTC).strftime("%Y%m%d_%H%M%S")
+    if arguments.payloads:
+        return read_payload_files(spark, arguments.payloads)
+    batch_id = arguments.batch_id or new_batch_id()
     urls = spark.read.text(arguments.urls).select(F.trim("value").alias("url")).where("url <> ''")
-    endpoints = urls.withColumn("batch_id", F.lit(batch_id))
+    endpoints = urls.distinct().repartition(arguments.tasks).withColumn("batch_id", F.lit(batch_id))
     return ingest.fetch_responses(endpoints, Lake(arguments.lake), Fetcher())
 
 
+def _fact(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """The fact table, from a folder if one is given and otherwise from the catalog."""
+    if arguments.fact:
+        return spark.read.schema(FACT_LINE).parquet(arguments.fact)
+    return spark.table(arguments.table)
+
+
 def _land(spark: SparkSession, arguments: Arguments) -> object:
     """Archive responses and land their lines in the raw zone."""
     lake = Lake(arguments.lake)
@@ -71,12 +81,39 @@ def _refresh(spark: SparkSession, arguments: Arguments) -> object:
     return daily.refresh_orders(responses, arguments.lake, arguments.table, strict=arguments.strict)
 
 
+def _import(spark: SparkSession, arguments: Arguments) -> object:
+    """Add lines that were kept as one Parquet file per run to the raw zone."""
+    return ingest.import_raw_lines(read_line_files(spark, arguments.lines), Lake(arguments.lake))
+
+
+def _backfill(spark: SparkSession, arguments: Arguments) -> object:
+    """Land re-fetched, nested orders over their batches in the raw zone."""
+    orders = spark.read.schema(NESTED_ORDER).parquet(arguments.orders)
+    return ingest.backfill_batches(orders, Lake(arguments.lake))
+
+
+def _compact(spark: SparkSession, arguments: Arguments) -> object:
+    """Copy the raw zone into monthly folders of few files."""
+    lake = Lake(arguments.lake)
+    return compact.monthly_inventory(compact.compact_by_month(lake.raw.read(spark), lake))
+
+
+def _repair(spark: SparkSession, arguments: Arguments) -> object:
+    """Save the rejected lines that are clean once product attributes are filled in."""
+    lake = Lake(arguments.lake)
+    return validate.repair_rejected(lake.raw.read(spark), lake)
+
+
+def _merge(spark: SparkSession, arguments: Arguments) -> object:
+    """Merge batches of the raw zone into the fact table, replacing whole orders."""
+    lake = Lake(arguments.lake)
+    raw = lake.raw.read(spark, arguments.batches)
+    return publish.upsert_fact(_fact(spark, arguments), raw, lake, arguments.table)
+
+
 def _dashboard(spark: SparkSession, arguments: Arguments) -> object:
     """Save the eleven dashboard cards."""
-    if arguments.table:
-        return Dashboard().refresh(spark.table(arguments.table), arguments.output)
-    fact = spark.read.schema(FACT_LINE).parquet(arguments.fact)
-    return Dashboard().refresh(fact, arguments.output)
+    return Dashboard().refresh(_fact(spark, arguments), arguments.output)
 
 
 def _profile(spark: SparkSession, arguments: Arguments) -> object:
@@ -122,9 +159,19 @@ def _parser() -> argparse.ArgumentParser:
         source = options.add_mutually_exclusive_group(required=True)
         source.add_argument("--urls", help="text file with one endpoint per line")
         source.add_argument("--responses", help="Parquet data of responses fetched elsewhere")
+        source.add_argument("--payloads", help="folder with one JSON document per run")
+        options.add_argument("--tasks", type=int, default=4, help="tasks that call the service")
         options.add_argument("--batch-id", help="pass a run's id to retry it; default: the time")
         options.add_argument("--strict", action="store_true", help="fail on an unusable response")
 
+    command("import", _import, "--lake", "--lines")
+    command("backfill", _backfill, "--lake", "--orders")
+    command("compact", _compact, "--lake")
+    command("repair", _repair, "--lake")
+    merge = command("merge", _merge, "--lake", "--table")
+    merge.add_argument("--batches", nargs="+", help="the batch ids to merge; default: all")
+    merge.add_argument("--fact", help="start from this Parquet folder instead of the table")
+
     dashboard = command("dashboard", _dashboard, "--output")
     source = dashboard.add_mutually_exclusive_group(required=True)
     source.add_argument("--table", help="the fact table's name in the catalog")

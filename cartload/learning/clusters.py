@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartload.operators.skew import lookup_join
-from cartload.workspace import checkpointed
+from cartload.workspace import checkpointed, staged
 
 # If there are ever more departments than this, some share a dimension while the clusters are
 # being formed. The reported profiles and distances always keep every department apart.
@@ -31,12 +31,12 @@ class Clustering:
 def cluster_shoppers(fact: DataFrame, clusters: int = 8, seed: int = 0) -> Clustering:
     """Group shoppers by k-means on their department shares. Equal profiles share a cluster."""
     line_count = F.sum("count").over(Window.partitionBy("user_id"))
-    shares = checkpointed(
+    shares = staged(
         fact.groupBy("user_id", "department_id")
         .count()
         .withColumns({"line_count": line_count, "share": F.col("count") / line_count})
     )
-    assigned = checkpointed(shares.join(_assign(shares, clusters, seed), "user_id"))
+    assigned = staged(shares.join(_assign(shares, clusters, seed), "user_id"))
 
     # A shopper's shares add up to 1, so a cluster's shares add up to its size.
     size = F.round(F.sum("shares").over(Window.partitionBy("cluster_id"))).cast("long")

@@ -13,7 +13,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartload.workspace import checkpointed, run_concurrently
+from cartload.workspace import checkpointed, run_concurrently, staged
 
 FOLDS = 3
 MIN_TRAINING_ROWS = 30
@@ -31,7 +31,7 @@ def out_of_fold_probability(rows: DataFrame, features: Sequence[Column], label:
     def logistic(margin: Column) -> Column:
         return 1 / (1 + F.exp(-margin))
 
-    rows = checkpointed(rows)
+    rows = staged(rows)
     scores = _held_out_scores(rows, features, label, estimator, logistic, prior=0.5)
     return rows.withColumn("probability", scores)
 
@@ -44,7 +44,7 @@ def out_of_fold_estimate(
     def estimator() -> Estimator:
         return LinearRegression(regParam=RIDGE, solver="normal", weightCol="count")
 
-    rows = checkpointed(rows)
+    rows = staged(rows)
     scores = _held_out_scores(rows, features, label, estimator, lambda margin: margin, prior)
     return rows.withColumn("estimate", scores)
 

@@ -54,5 +54,5 @@ def forecast_department_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_substitutes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to five replacements to offer when a product runs out."""
+    """Up to five replacements to offer when a popular product runs out."""
     return substitutes.product_substitutes(ORDERS_FACT.read(spark, data_dir))

@@ -15,7 +15,7 @@ from cartload.learning.evaluation import Evaluated
 from cartload.operators.cumulative import Cumulative, magnitude_block, with_cumulative
 from cartload.operators.skew import lookup_join
 from cartload.session import shuffle_partitions
-from cartload.workspace import checkpointed
+from cartload.workspace import checkpointed, staged
 
 # Everybody's taste weighs as much as this many of a shopper's own products.
 PRIOR_PRODUCTS = 50
@@ -36,7 +36,7 @@ def recommend_products(fact: DataFrame, later_lines: DataFrame, limit: int = 10)
         {"rank": rank_by("score"), "baseline_rank": rank_by("buyers")}
     )
     later = later_lines.select("user_id", "product_id").distinct()
-    judged = checkpointed(
+    judged = staged(
         ranked.where(F.least("rank", "baseline_rank") <= limit)
         .join(later.withColumn("bought_later", F.lit(True)), later.columns, "left")
         .fillna({"bought_later": False})
@@ -53,7 +53,7 @@ def recommend_products(fact: DataFrame, later_lines: DataFrame, limit: int = 10)
 
 def _candidates(fact: DataFrame, limit: int) -> DataFrame:
     """Unbought products per shopper, including the top ``limit`` by ``score`` and by ``buyers``."""
-    bought = checkpointed(
+    bought = staged(
         fact.groupBy("user_id", "product_id").agg(F.min("department_id").alias("shelf"))
     )
     products = checkpointed(

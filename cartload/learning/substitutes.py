@@ -1,9 +1,12 @@
-"""Learn which products can stand in for each other.
+"""Learn which products can stand in for a popular product that has run out.
 
 Substitutes keep the same company without keeping each other's. A product's company is its
-vector of shifted positive mutual information with the products it shares baskets with (Levy
-and Goldberg, 2014). Chance encounters weigh nothing in it, so it stays sparse at any scale, and
-two products of an aisle are compared only if they have a companion in common.
+vector of shifted positive mutual information with the popular products that it shares baskets
+with (Levy and Goldberg, 2014). Chance encounters weigh nothing in it, so it is sparse, and two
+products of an aisle are compared only if they have a companion in common.
+
+At most ``1 / min_share`` products can be popular, so the work grows in step with the range of
+products and not with its square.
 """
 
 from pyspark.sql import DataFrame
@@ -13,57 +16,75 @@ from cartload.analytics.affinity import lift, with_item_counts
 from cartload.operators.cooccurrence import Baskets
 from cartload.operators.graph import both_directions
 from cartload.operators.ranking import top_per_group, usual_values
-from cartload.operators.skew import broadcast_if_small
-from cartload.workspace import checkpointed
+from cartload.operators.skew import broadcast_if_small, lookup_join
+from cartload.session import shuffle_partitions
+from cartload.workspace import checkpointed, staged
 
 
 def product_substitutes(
-    fact: DataFrame, limit: int = 5, min_orders: int = 3, min_lift: float = 1.5
+    fact: DataFrame,
+    limit: int = 5,
+    min_share: float = 0.0001,
+    min_orders: int = 3,
+    min_lift: float = 1.5,
 ) -> DataFrame:
-    """Each product's best replacements from its own aisle.
+    """The best replacements, from its own aisle, for each product with ``min_share`` of all sales.
 
     ``context_similarity`` is the cosine of the two products' company. ``score`` is the same,
     reduced for products that are bought together more often than chance explains: those are
-    complements. A product that is too rare to have any company gets no row.
+    complements. Any product can be a replacement if it has some company.
     """
     baskets = Baskets.of(fact, "order_id", "product_id")
+    pairs, products = baskets.counts(min_orders)
+    popular_from = min_share * (products.agg(F.sum("baskets")).first()[0] or 0)
+
     # One standard deviation is taken off each count, so that rare pairs do not look strong.
-    sure_lift = lift(baskets.count) * (1 - 1 / F.sqrt("together"))
-    attractions = checkpointed(
-        with_item_counts(*baskets.counts(min_orders))
-        .select("a", "b", (sure_lift / min_lift).alias("excess"))
-        .where(F.col("excess") > 1)
+    excess = lift(baskets.count) * (1 - 1 / F.sqrt("together")) / min_lift
+    company = staged(
+        with_item_counts(both_directions(pairs), products)
+        .where((excess > 1) & (F.col("orders_b") >= popular_from))
+        .select(
+            F.col("a").alias("product_id"),
+            (F.col("orders_a") >= popular_from).alias("is_popular"),
+            F.col("b").alias("companion"),
+            F.log(excess).alias("weight"),
+        )
     )
-
-    company = both_directions(attractions.select("a", "b", F.log("excess")))
     aisles = usual_values(fact, "product_id", ["aisle_id"]).toDF("product_id", "aisle_id")
-    similar = _similar_within_aisle(company.toDF("product_id", "companion", "weight"), aisles)
-
-    score = F.col("context_similarity") / F.coalesce("excess", F.lit(1.0))
-    scored = similar.join(attractions, ["a", "b"], "left").withColumn("score", score).drop("excess")
-    best = top_per_group(both_directions(scored), ["a"], [F.desc("score"), "b"], limit)
-    return best.select(
-        F.col("a").alias("product_id"),
+    attractions = company.drop("is_popular").toDF("substitute_id", "product_id", "attraction")
+    score = F.col("context_similarity") / F.exp(F.coalesce("attraction", F.lit(0.0)))
+    scored = (
+        _similar_within_aisle(company, aisles)
+        .join(attractions, ["product_id", "substitute_id"], "left")
+        .withColumn("score", score)
+    )
+    return top_per_group(scored, ["product_id"], [F.desc("score"), "substitute_id"], limit).select(
+        "product_id",
         "rank",
-        F.col("b").alias("substitute_id"),
-        *scored.drop("a", "b").columns,
+        "substitute_id",
+        "aisle_id",
+        "shared_companions",
+        "context_similarity",
+        "score",
     )
 
 
 def _similar_within_aisle(company: DataFrame, aisles: DataFrame) -> DataFrame:
-    """The cosine of products ``a`` below ``b`` of one aisle, summed over shared companions."""
+    """The cosine of each popular product with the others of its aisle, over shared companions."""
     norms = company.groupBy("product_id").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
     products = checkpointed(norms.join(aisles, "product_id"))
     entries = company.join(broadcast_if_small(products, products.count()), "product_id")
-    entry = F.struct("product_id", (F.col("weight") / F.col("norm")).alias("weight"))
-    term = F.col("a.weight") * F.col("b.weight")
+
+    context, unit_weight = ["aisle_id", "companion"], F.col("weight") / F.col("norm")
+    wanted = entries.where("is_popular").select(*context, "product_id", unit_weight.alias("own"))
+    offered = entries.select(
+        *context, F.col("product_id").alias("substitute_id"), unit_weight.alias("other")
+    ).repartition(shuffle_partitions(company.sparkSession), *context)
     # Rounding hides the order in which the terms were added, so equal products stay tied.
-    cosine = F.round(F.sum("term"), 9)
+    cosine = F.round(F.sum(F.col("own") * F.col("other")), 9)
     return (
-        Baskets.of(entries, F.struct("aisle_id", "companion"), entry)
-        .pairs()
-        .select("a.product_id", "b.product_id", "basket.aisle_id", term)
-        .toDF("a", "b", "aisle_id", "term")
-        .groupBy("a", "b", "aisle_id")
+        lookup_join(offered, wanted, context)
+        .where(F.col("product_id") != F.col("substitute_id"))
+        .groupBy("product_id", "substitute_id", "aisle_id")
         .agg(F.count("*").alias("shared_companions"), cosine.alias("context_similarity"))
     )

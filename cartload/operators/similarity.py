@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cartload.functions.ratios import jaccard
 from cartload.operators.cooccurrence import Baskets
 from cartload.session import shuffle_partitions
-from cartload.workspace import checkpointed
+from cartload.workspace import staged
 
 MISS_RATE = 0.01
 MIN_HASHES_PER_BAND = 3
@@ -32,14 +32,14 @@ def similar_sets(
 
     ``rows`` holds each owner and element once. Sets stay rows throughout, so any size will do.
     """
-    members = checkpointed(rows.select(owner, element).toDF("owner", "element"))
+    members = staged(rows.select(owner, element).toDF("owner", "element"))
     sizes = members.groupBy("owner").agg(F.count("*").alias("size"))
-    sizes = checkpointed(sizes.where(F.col("size") >= min_size))
+    sizes = staged(sizes.where(F.col("size") >= min_size))
     buckets = _buckets(members.join(sizes, "owner"), *banding(sizes.count(), threshold))
 
     size_a, size_b = F.col("size_a"), F.col("size_b")
     candidates = (
-        Baskets.of(checkpointed(buckets), "bucket", F.struct("owner", "size"))
+        Baskets.of(staged(buckets), "bucket", F.struct("owner", "size"))
         .pairs()
         .select("a.*", "b.*")
         .toDF("a", "size_a", "b", "size_b")

@@ -70,10 +70,11 @@ def lookup_join(
         raise ValueError(f"a {how} join would repeat the unmatched rows of a salted lookup")
     if lookup_rows is not None and lookup_rows <= BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), list(keys), how)
+    # Without the hints, Spark may take well-compressed rows for a small table and broadcast them.
     hot_keys = find_hot_keys(rows, keys)
     if hot_keys is None:
-        return rows.join(lookup, list(keys), how)
+        return rows.join(lookup.hint("merge"), list(keys), how)
     every_salt = F.coalesce(F.sequence(F.lit(0), F.col("salts") - 1), F.lit([UNSALTED]))
     copies = lookup.join(hot_keys, list(keys), "left").withColumn("salt", F.explode(every_salt))
     salted = with_salt(rows, keys, hot_keys)
-    return salted.join(copies.drop("salts"), [*keys, "salt"], how).drop("salt")
+    return salted.join(copies.drop("salts").hint("merge"), [*keys, "salt"], how).drop("salt")

@@ -7,14 +7,14 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType
+from pyspark.sql.types import DataType, IntegerType, NumericType
 
 from cartload.functions.casts import lenient_cast, spells
 from cartload.schemas import FACT_LINE, GAP, GAP_MISSING, SOURCE_FIELDS, VALIDATED_TYPES
 
 CLEAN = "clean"
 REJECTED = "rejected"
-INT_MAX = 2**31 - 1
+INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -48,10 +48,19 @@ class Rules:
 
     def passes(self, name: str) -> Column:
         """Whether one column satisfies its rules."""
-        value = self.normalised(name)
+        if name in self.required:
+            return F.isnotnull(name) & self._is_acceptable(name)
+        return F.isnull(name) | self._is_acceptable(name)
+
+    def _is_acceptable(self, name: str) -> Column:
+        """Judge a value that is present, in plain comparisons that can reach the Parquet scan."""
         if name not in self.ranges:
-            return value.isNotNull()
-        return F.coalesce(value.between(*self.ranges[name]), F.lit(name not in self.required))
+            return self.normalised(name).isNotNull()
+        low, high = self.ranges[name]
+        if isinstance(self.types.get(name), IntegerType):
+            return (F.col(name) >= max(low, INT_MIN)) & (F.col(name) <= min(high, INT_MAX))
+        value = self.normalised(name)
+        return value.isNotNull() & (value >= low) & (value <= high)
 
     def broken_rule(self, name: str) -> Column:
         """``required``, ``placeholder`` or ``range``; null where the column passes."""

@@ -1,4 +1,8 @@
-"""Write every profile report of one table as CSV."""
+"""Write every profile report of one table as CSV.
+
+The values of all columns are counted once. Distinct counts, top values, histograms and box
+plots are then read from those counts, and only the cheap reports go back to the table.
+"""
 
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
@@ -8,11 +12,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartload.functions.casts import is_finite
 from cartload.functions.columns import numeric_columns, text_columns
 from cartload.profiling import categories, columns, measures
 from cartload.sources import files
 from cartload.sources.reports import read_report, write_report
-from cartload.workspace import run_concurrently
+from cartload.workspace import run_concurrently, staged
 
 NULLS = "profile_nulls"
 TIME_PATTERNS = {"lines_by_day": "order_dow", "lines_by_hour": "order_hour_of_day"}
@@ -22,7 +27,7 @@ class Report(NamedTuple):
     """How a report is computed, the figure that the index adds up, and what splits its files."""
 
     name: str
-    compute: Callable[[DataFrame], DataFrame]
+    compute: Callable[[], DataFrame]
     figure: str | None = None
     split_by: Sequence[str] = ()
 
@@ -41,55 +46,84 @@ class Profiler:
     measured: Collection[str] | None = measures.ORDER_MEASURES
     charted: Collection[str] | None = measures.CHARTED_ORDER_COLUMNS
 
-    def reports(self, table: DataFrame) -> list[Report]:
-        """The reports for which the table has the columns."""
+    def profile_folder(self, spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+        """``profile`` for the Parquet data in ``input_dir``."""
+        return self.profile(spark.read.parquet(input_dir), output_dir)
+
+    def profile(self, table: DataFrame, output_dir: str) -> DataFrame:
+        """Save each report in a folder of its name, and return an index of the saved reports.
+
+        Reports for which the table lacks the columns are skipped.
+        """
+        table = table.drop(*self.ignored)
+        counts = staged(categories.value_counts(table, table.columns))
         reports = [
-            Report("profile_distinct", columns.distinct_report, "distinct_count"),
-            Report(NULLS, columns.null_report, "null_count"),
-            Report("profile_schema", columns.schema_report),
+            *self._number_reports(table, counts),
+            *_text_reports(table, counts),
+            *_column_reports(table, counts),
+            *_time_reports(table),
         ]
+        stored = run_concurrently(table.sparkSession, partial(_save, output_dir), reports)
+        saved = dict(zip([report.name for report in reports], stored, strict=True))
+
+        ranking = Report("null_rate_ranking", partial(columns.null_rate_ranking, saved[NULLS]))
+        saved[ranking.name] = _save(output_dir, ranking)
+        entries = [_index_entry(report, saved[report.name]) for report in [*reports, ranking]]
+        return reduce(DataFrame.unionByName, entries)
+
+    def _number_reports(self, table: DataFrame, counts: DataFrame) -> list[Report]:
+        def numbers_of(names: Sequence[str]) -> DataFrame:
+            wanted = counts.where(F.col("column_name").isin(*names) & is_finite(F.col("number")))
+            return wanted.drop("value").toDF("column_name", "value", "count")
+
+        reports = []
         if measured := numeric_columns(table, self.measured):
-            summary = partial(measures.numeric_summary, columns=measured)
+            box_stats = partial(measures.box_stats_from_counts, numbers_of(measured))
+            summary = partial(measures.numeric_summary, table, measured)
             reports += [
-                Report("profile_box_stats", partial(measures.box_stats, columns=measured)),
+                Report("profile_box_stats", box_stats),
                 Report("profile_numeric", summary, "value_count"),
-                Report("profile_quantiles", partial(measures.quantile_report, columns=measured)),
+                Report("profile_quantiles", partial(measures.quantile_report, table, measured)),
             ]
         if charted := numeric_columns(table, self.charted):
-            histogram = partial(measures.histogram, columns=charted)
+            histogram = partial(measures.histogram_from_counts, numbers_of(charted))
             reports.append(Report("profile_histogram", histogram, "value_count"))
-        if text_columns(table):
-            per_column = {"figure": "value_count", "split_by": ["column_name"]}
-            reports += [
-                Report("profile_top_values", categories.top_values, **per_column),
-                Report("profile_low_cardinality", categories.low_cardinality_values, **per_column),
-            ]
-        for name, slot in TIME_PATTERNS.items():
-            if slot in table.columns:
-                reports.append(Report(name, partial(categories.lines_by, name=slot), "line_count"))
         return reports
 
-    def profile_folder(self, spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-        """``profile`` for the Parquet data in ``input_dir``."""
-        return self.profile(spark.read.parquet(input_dir), output_dir)
 
-    def profile(self, table: DataFrame, output_dir: str) -> DataFrame:
-        """Save each report in a folder of its name, and return an index of the saved reports."""
-        table = table.drop(*self.ignored)
-        reports = self.reports(table)
-        stored = run_concurrently(table.sparkSession, partial(_save, table, output_dir), reports)
-        saved = dict(zip([report.name for report in reports], stored, strict=True))
+def _text_reports(table: DataFrame, counts: DataFrame) -> list[Report]:
+    if not (names := text_columns(table)):
+        return []
+    texts = counts.where(F.col("column_name").isin(*names))
+    top = partial(categories.top_values_from_counts, texts)
+    charted = partial(top, max_distinct=categories.FEW_CATEGORIES)
+    return [
+        Report("profile_top_values", top, "value_count", split_by=["column_name"]),
+        Report("profile_low_cardinality", charted, "value_count", split_by=["column_name"]),
+    ]
 
-        ranking = Report("null_rate_ranking", columns.null_rate_ranking)
-        saved[ranking.name] = _save(saved[NULLS], output_dir, ranking)
-        entries = [_index_entry(report, saved[report.name]) for report in [*reports, ranking]]
-        return reduce(DataFrame.unionByName, entries)
+
+def _column_reports(table: DataFrame, counts: DataFrame) -> list[Report]:
+    distinct = partial(columns.distinct_report_from_counts, counts, table.columns)
+    return [
+        Report(NULLS, partial(columns.null_report, table), "null_count"),
+        Report("profile_distinct", distinct, "distinct_count"),
+        Report("profile_schema", partial(columns.schema_report, table)),
+    ]
+
+
+def _time_reports(table: DataFrame) -> list[Report]:
+    return [
+        Report(name, partial(categories.lines_by, table, slot), "line_count")
+        for name, slot in TIME_PATTERNS.items()
+        if slot in table.columns
+    ]
 
 
-def _save(table: DataFrame, output_dir: str, report: Report) -> DataFrame:
-    rows, path = report.compute(table), files.join(output_dir, report.name)
+def _save(output_dir: str, report: Report) -> DataFrame:
+    rows, path = report.compute(), files.join(output_dir, report.name)
     write_report(rows, path, *report.split_by)
-    return read_report(table.sparkSession, path, rows.schema)
+    return read_report(rows.sparkSession, path, rows.schema)
 
 
 def _index_entry(report: Report, saved: DataFrame) -> DataFrame:

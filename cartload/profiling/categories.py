@@ -4,47 +4,63 @@ from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType
+from pyspark.sql.types import DataType, DoubleType, LongType, NumericType, StringType
 
 from cartload.functions.columns import column, text_columns
 from cartload.operators.ranking import top_per_group
 from cartload.schemas import struct_of
 from cartload.sources.tables import literal_table
 
-VALUE_COUNTS = struct_of(column_name=StringType(), value=StringType(), value_count=LongType())
+VALUE_COUNTS = struct_of(
+    column_name=StringType(), value=StringType(), number=DoubleType(), value_count=LongType()
+)
+LISTED_VALUES = 20
+FEW_CATEGORIES = 50
 
 
 def value_counts(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per column and distinct value, with the value as text.
+    """One row per column and distinct value: as text in ``value``, and as a ``number`` if it is.
 
     Columns of one type are counted together in that type, so each column is read only once.
     """
     by_type = defaultdict(list)
     for name in columns:
         by_type[table.schema[name].dataType].append(column(name))
-    counts = [
-        table.unpivot([], same_type, "column_name", "value")
-        .groupBy("column_name", "value")
-        .agg(F.count("*").alias("value_count"))
-        .withColumn("value", F.col("value").cast("string"))
-        for same_type in by_type.values()
-    ]
-    if not counts:
+
+    def count(data_type: DataType, same_type: list[Column]) -> DataFrame:
+        number = F.col("value") if isinstance(data_type, NumericType) else F.lit(None)
+        values = table.unpivot([], same_type, "column_name", "value")
+        return (
+            values.groupBy("column_name", "value")
+            .count()
+            .select("column_name", F.col("value").cast("string"), number.cast("double"), "count")
+            .toDF(*VALUE_COUNTS.names)
+        )
+
+    if not by_type:
         return literal_table(table.sparkSession, [], VALUE_COUNTS)
-    return reduce(DataFrame.unionByName, counts)
+    return reduce(DataFrame.unionByName, [count(*group) for group in by_type.items()])
 
 
-def top_values(table: DataFrame, limit: int = 20, max_distinct: int | None = None) -> DataFrame:
+def top_values(
+    table: DataFrame, limit: int = LISTED_VALUES, max_distinct: int | None = None
+) -> DataFrame:
     """The most frequent values of each text column that has more than one value.
 
     With ``max_distinct``, columns with more distinct values than that are skipped too.
     """
+    return top_values_from_counts(value_counts(table, text_columns(table)), limit, max_distinct)
+
+
+def top_values_from_counts(
+    counts: DataFrame, limit: int = LISTED_VALUES, max_distinct: int | None = None
+) -> DataFrame:
+    """``top_values`` of the columns whose ``value_counts`` are given."""
     # Looking one value past each bound decides it, without counting a column's other values.
     horizon = max(limit, (max_distinct or 1) + 1)
     order = [F.desc("value_count"), F.asc_nulls_last("value")]
-    counts = value_counts(table, text_columns(table))
     leaders = top_per_group(counts, ["column_name"], order, horizon)
     return (
         leaders.withColumn("seen", F.count("*").over(Window.partitionBy("column_name")))
@@ -53,7 +69,9 @@ def top_values(table: DataFrame, limit: int = 20, max_distinct: int | None = Non
     )
 
 
-def low_cardinality_values(table: DataFrame, limit: int = 20, max_distinct: int = 50) -> DataFrame:
+def low_cardinality_values(
+    table: DataFrame, limit: int = LISTED_VALUES, max_distinct: int = FEW_CATEGORIES
+) -> DataFrame:
     """Bar chart data for the text columns that have few categories."""
     return top_values(table, limit, max_distinct)
 

@@ -1,5 +1,7 @@
 """Reports with one row for every column of a table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType, StringType
@@ -36,7 +38,7 @@ def schema_report(table: DataFrame) -> DataFrame:
         (field.name, position, repr(field.dataType), field.nullable, kinds.get(field.name, "other"))
         for position, field in enumerate(table.schema, start=1)
     ]
-    return literal_table(table.sparkSession, rows, SCHEMA_REPORT)
+    return literal_table(table.sparkSession, rows, SCHEMA_REPORT).coalesce(1)
 
 
 def null_report(table: DataFrame) -> DataFrame:
@@ -60,11 +62,16 @@ def null_rate_ranking(nulls: DataFrame) -> DataFrame:
 
 def distinct_report(table: DataFrame) -> DataFrame:
     """Each column's exact number of distinct values, null being one, the highest first."""
+    return distinct_report_from_counts(value_counts(table, table.columns), table.columns)
+
+
+def distinct_report_from_counts(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``distinct_report`` of the ``columns`` whose ``value_counts`` are given."""
     names = literal_table(
-        table.sparkSession, [(name,) for name in table.columns], struct_of(column_name=StringType())
+        counts.sparkSession, [(name,) for name in columns], struct_of(column_name=StringType())
     ).coalesce(1)
     # The bare names give the columns of an empty table their rows.
-    values = value_counts(table, table.columns).unionByName(names, allowMissingColumns=True)
+    values = counts.unionByName(names, allowMissingColumns=True)
     distinct = F.count("value_count")
     report = values.groupBy("column_name").agg(
         distinct.alias("distinct_count"),
@@ -78,7 +85,9 @@ def approx_distinct_report(table: DataFrame) -> DataFrame:
 
     def estimate(name: str) -> Column:
         # Hashing first lets the sketch take any type, and count null and empty text as values.
-        sketch = F.hll_sketch_agg(F.xxhash64(column(name), column(name).isNull()), SKETCH_BITS)
+        is_nested = table.schema[name].dataType.typeName() in ("array", "map", "struct", "variant")
+        value = F.to_json(column(name)) if is_nested else column(name)
+        sketch = F.hll_sketch_agg(F.xxhash64(value, value.isNull()), SKETCH_BITS)
         return F.hll_sketch_estimate(sketch).alias("distinct_estimate")
 
     figures = {name: [estimate(name), _non_null_count(name)] for name in table.columns}

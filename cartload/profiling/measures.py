@@ -14,7 +14,7 @@ from cartload.functions.casts import is_finite
 from cartload.functions.columns import column, numeric_columns
 from cartload.operators.cumulative import WHOLE_GROUP, Cumulative, magnitude_block, with_cumulative
 from cartload.operators.ranking import top_per_group
-from cartload.workspace import checkpointed
+from cartload.workspace import checkpointed, staged
 
 # The columns of an order line that measure something, and those that are worth a histogram.
 ORDER_MEASURES = ("order_number", "days_since_prior_order", "add_to_cart_order")
@@ -49,7 +49,12 @@ def quantile_report(table: DataFrame, columns: Columns = None, accuracy: int = 1
 
 def histogram(table: DataFrame, columns: Columns = None, bins: int = 50) -> DataFrame:
     """Equal-width bins from each column's minimum to its maximum, the empty ones included."""
-    values = _finite_values(table, columns)
+    values = _finite_values(table, columns).withColumn("count", F.lit(1))
+    return histogram_from_counts(values, bins)
+
+
+def histogram_from_counts(values: DataFrame, bins: int = 50) -> DataFrame:
+    """``histogram`` from rows of ``column_name``, a finite ``value`` and its ``count``."""
     low, high, value = F.col("low"), F.col("high"), F.col("value")
     margin = F.when(F.min(value) == F.max(value), 0.5).otherwise(0.0)
     ranges = values.groupBy("column_name").agg(
@@ -61,7 +66,7 @@ def histogram(table: DataFrame, columns: Columns = None, bins: int = 50) -> Data
     counts = (
         values.join(F.broadcast(ranges), "column_name")
         .groupBy("column_name", F.least(position, F.lit(bins - 1)).cast("int").alias("bin"))
-        .count()
+        .agg(F.sum("count").alias("count"))
     )
     every_bin = ranges.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
     return every_bin.join(counts, ["column_name", "bin"], "left").select(
@@ -78,8 +83,13 @@ def box_stats(table: DataFrame, columns: Columns = None) -> DataFrame:
 
     Works on counts per distinct value, which are ranked in blocks, so no task holds a column.
     """
+    counts = _finite_values(table, columns).groupBy("column_name", "value").count()
+    return box_stats_from_counts(staged(counts))
+
+
+def box_stats_from_counts(counts: DataFrame) -> DataFrame:
+    """``box_stats`` from stored rows of ``column_name``, a finite ``value`` and its ``count``."""
     value, count = F.col("value"), F.col("count")
-    counts = checkpointed(_finite_values(table, columns).groupBy("column_name", "value").count())
     ranked = with_cumulative(
         counts,
         keys=["column_name"],

@@ -5,9 +5,11 @@ from cartload.duckdb_sql import (
     IS_CLEAN,
     IS_PLACEHOLDER,
     PAYLOAD_LINES,
+    RESPONSE_OUTCOMES,
     SOURCE_COLUMNS,
     half_even,
 )
+from cartload.quality.dependencies import CATALOGUE_DEPENDENCIES
 from cartload.schemas import ORDER_TYPES, PRODUCT_TYPES
 
 
@@ -253,3 +255,33 @@ SELECT product_id, count(*) AS line_count, count(*) FILTER (flagged) AS flagged_
        {half_even("100 * (flagged_reorders + missed_reorders)", "line_count")} AS corrected_rate_pct
 FROM lines GROUP BY product_id
 """
+
+FETCH_RELIABILITY = f"""
+WITH {RESPONSE_OUTCOMES},
+pages AS (
+    SELECT batch_id, url, count(*) FILTER (outcome = 'ok') AS usable,
+           bool_or(outcome = 'ok' AND attempt <= 1) AS at_once
+    FROM outcomes GROUP BY ALL
+)
+SELECT batch_id, count(*) AS pages, count(*) FILTER (usable > 0 AND NOT at_once) AS recovered_pages,
+       count(*) FILTER (usable = 0) AS lost_pages, count(*) FILTER (usable > 1) AS repeated_pages,
+       1 - lost_pages / count(*) AS completeness
+FROM pages GROUP BY batch_id
+"""
+
+CATALOGUE_CONFLICTS = " UNION ALL ".join(
+    f"""
+    SELECT '{key}' AS key_column, '{dependent}' AS dependent_column,
+           count(DISTINCT {key}) AS key_count, count(*) FILTER (place = 2) AS conflicting_keys,
+           sum(if(place > 1, lines, 0))::BIGINT AS dissenting_rows,
+           dissenting_rows / sum(lines) AS dissent_rate
+    FROM (
+        SELECT {key}, count(*) AS lines,
+               row_number() OVER (PARTITION BY {key} ORDER BY count(*) DESC) AS place
+        FROM orders_fact WHERE {key} IS NOT NULL AND {dependent} IS NOT NULL
+        GROUP BY {key}, {dependent}
+    )
+    HAVING count(*) > 0
+    """
+    for key, dependent in CATALOGUE_DEPENDENCIES
+)

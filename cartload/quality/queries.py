@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartload.operators.validation import clean_lines
 from cartload.quality import consistency, deliveries, drift, rejections, responses, runs, spelling
+from cartload.quality.dependencies import dependency_conflicts
 from cartload.schemas import SOURCE_FIELDS
 from cartload.sources.tables import API_RESPONSES, ORDERS_FACT, RAW_LINES
 from cartload.sources.warehouse import as_scratch_table
@@ -19,6 +20,11 @@ def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.field_census(API_RESPONSES.read(spark, data_dir))
 
 
+def fetch_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of its pages each run lost, saved by a retry or received twice."""
+    return responses.fetch_reliability(API_RESPONSES.read(spark, data_dir))
+
+
 def run_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nights on which the job was missed, ran twice or landed damaged data."""
     return runs.run_calendar(RAW_LINES.read(spark, data_dir))
@@ -62,6 +68,11 @@ def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return spelling.spelling_variants(RAW_LINES.read(spark, data_dir), SOURCE_FIELDS)
 
 
+def catalogue_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far ids and names of products, aisles and departments disagree in the fact table."""
+    return dependency_conflicts(ORDERS_FACT.read(spark, data_dir))
+
+
 def reorder_flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each product's reorder rate can be trusted, going by the shoppers' histories."""
     return consistency.reorder_flag_audit(ORDERS_FACT.read(spark, data_dir))

@@ -15,7 +15,7 @@ def spelling_variants(table: DataFrame, columns: Collection[str] | None = None)
     The usual spelling is the most frequent, and of those the lowest. Values are counted first,
     so the window holds only the spellings of one text.
     """
-    counts = value_counts(table, text_columns(table, columns)).where(F.isnotnull("value"))
+    counts = value_counts(table, text_columns(table, columns)).drop("number").dropna()
     plain = F.lower(F.trim(F.regexp_replace("value", r"[ \t\r\n]+", " ")))
     usual_first = Window.partitionBy("column_name", plain).orderBy(F.desc("value_count"), "value")
     return counts.withColumns(

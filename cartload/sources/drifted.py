@@ -11,7 +11,7 @@ from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -24,10 +24,13 @@ from cartload.workspace import run_concurrently
 FEW_FILES = 16
 
 
-def read_drifted(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
+def read_drifted(
+    spark: SparkSession, paths: Sequence[str], schema: StructType, **derived: Column
+) -> DataFrame:
     """All rows of the files or folders in ``paths``, matched to ``schema`` by column name.
 
-    Absent columns and values that cannot take the wanted type become null.
+    Absent columns and values that cannot take the wanted type become null. Columns given as
+    keywords are computed instead of read, and may draw on the file's ``_metadata``.
     """
     listing = spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
     uris = sorted(listing.inputFiles())
@@ -41,10 +44,10 @@ def read_drifted(spark: SparkSession, paths: Sequence[str], schema: StructType)
         paths_by_schema[stored] += group
 
     wanted = {field.name: field.dataType for field in schema}
-    scans = [
-        cast_columns(spark.read.schema(stored).parquet(*group), wanted).select(*wanted)
-        for stored, group in paths_by_schema.items()
-    ]
+    scans = []
+    for stored, group in paths_by_schema.items():
+        rows = spark.read.schema(stored).parquet(*group).withColumns(derived)
+        scans.append(cast_columns(rows, wanted).select(*wanted))
     return reduce(DataFrame.unionByName, scans) if scans else literal_table(spark, [], schema)
 
 

@@ -1,23 +1,31 @@
 """The folders of the data lake, and how each one is read and replaced."""
 
+import hashlib
+import re
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from cartload import schemas
 from cartload.sources import files
 from cartload.sources.tables import literal_table
 
 _FOLDER = "batch"
-_EMPTY_MARK = "_empty_batch"
+_PLAIN_NAME = "[0-9a-z][0-9a-z_-]{0,62}"
 
 
-def _folder_name(batch_id: Column) -> Column:
+def _folder_name(batch_id: str) -> str:
     """A batch's id where that is safe as a folder name on any file system, else its digest."""
-    is_plain = batch_id.rlike(r"\A[0-9a-z][0-9a-z_-]{0,62}\z")
+    is_plain = re.fullmatch(_PLAIN_NAME, batch_id)
+    return batch_id if is_plain else hashlib.sha256(batch_id.encode()).hexdigest()
+
+
+def _folder_column(batch_id: Column) -> Column:
+    """``_folder_name`` for every row."""
+    is_plain = batch_id.rlike(rf"\A{_PLAIN_NAME}\z")
     return F.when(is_plain, batch_id).otherwise(F.sha2(batch_id, 256))
 
 
@@ -36,14 +44,15 @@ class BatchZone:
         Those of ``batch_ids`` that have no row end up empty. All other batches are untouched.
         """
         seen = Observation()
-        self._write(rows.to(self.schema).observe(seen, F.collect_set("batch_id").alias("batches")))
+        observed = rows.to(self.schema).observe(seen, F.collect_set("batch_id").alias("batches"))
+        writer = self._writer(observed.withColumn(_FOLDER, _folder_column(F.col("batch_id"))))
+        writer.partitionBy(_FOLDER).option("partitionOverwriteMode", "dynamic").save(self.path)
         written = sorted(seen.get["batches"])
 
-        # Spark replaces only the folders it has a row for, so an empty batch gets a marker row.
-        emptied = [(batch_id,) for batch_id in set(batch_ids).difference(written)]
-        if emptied:
-            ids = literal_table(rows.sparkSession, emptied, StructType([self.schema["batch_id"]]))
-            self._write(ids.to(self.schema).withColumn(_EMPTY_MARK, F.lit(True)))
+        # Spark has replaced only the folders that it had a row for.
+        for batch_id in set(batch_ids).difference(written):
+            nothing = literal_table(rows.sparkSession, [], self.schema)
+            self._writer(nothing).save(files.join(self.path, f"{_FOLDER}={_folder_name(batch_id)}"))
         return written
 
     def read(self, spark: SparkSession, batch_ids: Collection[str] | None = None) -> DataFrame:
@@ -52,33 +61,21 @@ class BatchZone:
             return literal_table(spark, [], self.schema)
         stored = spark.read.load(self.path, self.file_format, self._stored_schema(), **self.options)
         if batch_ids is not None:
-            wanted = F.transform(F.lit(list(batch_ids)).cast("array<string>"), _folder_name)
-            stored = stored.where(F.array_contains(wanted, F.col(_FOLDER)))
-        return self._without_bookkeeping(stored)
+            stored = stored.where(F.col(_FOLDER).isin(*map(_folder_name, batch_ids)))
+        return stored.drop(_FOLDER)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The zone's files as they appear. A batch that is replaced arrives a second time."""
         stored = spark.readStream.load(
             self.path, self.file_format, self._stored_schema(), **self.options
         )
-        return self._without_bookkeeping(stored)
+        return stored.drop(_FOLDER)
 
     def _stored_schema(self) -> StructType:
-        bookkeeping = [StructField(_EMPTY_MARK, BooleanType()), StructField(_FOLDER, StringType())]
-        return StructType([*self.schema, *bookkeeping])
-
-    def _without_bookkeeping(self, stored: DataFrame) -> DataFrame:
-        return stored.where(F.isnull(_EMPTY_MARK)).select(*self.schema.names)
-
-    def _write(self, rows: DataFrame) -> None:
-        rows.withColumn(_FOLDER, _folder_name(F.col("batch_id"))).write.save(
-            self.path,
-            self.file_format,
-            mode="overwrite",
-            partitionBy=_FOLDER,
-            partitionOverwriteMode="dynamic",
-            **self.options,
-        )
+        return StructType([*self.schema, StructField(_FOLDER, StringType())])
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.format(self.file_format).mode("overwrite").options(**self.options)
 
 
 def gather_batches(rows: DataFrame) -> DataFrame:

@@ -45,11 +45,21 @@ def scratch_table(name: str) -> str:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, store them on shared storage and cut their lineage."""
+    """Compute a small result once, store it on shared storage and cut its lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+def staged(rows: DataFrame) -> DataFrame:
+    """The same for a result that grows with the data, which is stored as Parquet.
+
+    Later steps then read only the columns they need, and are planned with the true size.
+    """
+    path = files.join(scratch_folder(rows.sparkSession), "staged")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. Lost partitions are recomputed."""

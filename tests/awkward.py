@@ -16,7 +16,10 @@ from tests.builders import line, nested, response
 NAMES = ["tea", "Tea", " tea", "tea\t", "", 'a, "b"\\', "café", "café", "茶", "😀", "￮", "a\nb"]
 DEPARTMENTS = ["produce", "Produce", "", "dairy eggs", "\tmissing"]
 PRODUCTS = [-5, 0, *range(1, 22), 2**40, 2**63 - 1]
-BATCHES = ["20250130_000000", "20250131_000000", "20250131_120000", "20250203_000000", "A/b", "a/B", ""]
+BATCHES = [
+    *["20250130_000000", "20250131_000000", "20250131_120000", "20250203_000000"],
+    *["A/b", "a/B", ""],
+]
 DAMAGE = [
     *[{name: None} for name in SOURCE_FIELDS],
     *[{"department": spelling} for spelling in ("missing", " MISSING ")],
@@ -44,7 +47,11 @@ ODD_ORDERS = [
     {"order_id": 9, "products": None},
     {"order_id": 9, "products": [], "coupon": {"code": "x"}},
     {"order_id": "9", "Products": [{}]},
-    {"order_id": 9.9, "order_dow": True, "products": [None, {}, {"reordered": False, "price": 1.5}]},
+    {
+        "order_id": 9.9,
+        "order_dow": True,
+        "products": [None, {}, {"reordered": False, "price": 1.5}],
+    },
 ]
 
 
@@ -62,9 +69,10 @@ def _orders(rng: random.Random) -> list[list[dict]]:
             GAP: rng.choice([None, 0.0, 2.5, 7.0, 7.0, 30.0]),
             "eval_set": rng.choice(["prior", "train", None]),
         }
-        favourites = [product for product in (1, 2, 3, 4, 5, 6) if rng.random() < 0.9 - product / 12]
+        favourites = [product for product in range(1, 7) if rng.random() < 0.9 - product / 12]
         products = PRODUCTS * 3 if index == 0 else favourites + rng.choices(PRODUCTS, k=index % 4)
-        lines = [_line(rng, header, product, place) for place, product in enumerate(products or [1], 1)]
+        cart = enumerate(products or [1], start=1)
+        lines = [_line(rng, header, product, place) for place, product in cart]
         orders.append(lines)
         if index % 10 == 1:
             changed = rng.choice([{}, {"order_hour_of_day": 5}, {"user_id": 3}, {GAP: None}])
@@ -89,7 +97,8 @@ def _line(rng: random.Random, header: dict, product: int, place: int) -> dict:
 
 def _landed(rng: random.Random, lines: list[dict]) -> list[dict]:
     batch = rng.randrange(len(BATCHES))
-    run = {"batch_id": BATCHES[batch], "fetched_at": datetime(2025, 1, 30) + timedelta(batch**2 / 3)}
+    started = datetime(2025, 1, 30) + timedelta(batch**2 / 3)
+    run = {"batch_id": BATCHES[batch], "fetched_at": started}
     return [item | run | (rng.choice(DAMAGE) if rng.random() < 0.15 else {}) for item in lines]
 
 

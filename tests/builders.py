@@ -104,12 +104,13 @@ def responses(spark: SparkSession, records: Iterable[Mapping]) -> DataFrame:
 
 
 def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
-    """Add one file to each named table of a data folder."""
+    """Add one file to each named table of a data folder. Streams see it only once it is whole."""
     for name, records in tables.items():
         table_folder = folder / f"{name}.parquet"
         table_folder.mkdir(parents=True, exist_ok=True)
-        stored = arrow_table(records, SCHEMAS[name])
-        pq.write_table(stored, table_folder / f"{uuid.uuid4().hex}.parquet")
+        unfinished = table_folder / "_unfinished"
+        pq.write_table(arrow_table(records, SCHEMAS[name]), unfinished)
+        unfinished.rename(table_folder / f"{uuid.uuid4().hex}.parquet")
     return str(folder)
 
 

@@ -5,6 +5,7 @@ from importlib import import_module
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -35,7 +36,12 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 def sql_rows(sql: str, data_dir: str) -> list[tuple]:
     """The rows that ``sql`` returns, as tuples."""
-    return [tuple(row.values()) for row in run_sql(sql, data_dir).to_pylist()]
+    return list(zip(*[column.to_pylist() for column in run_sql(sql, data_dir)], strict=True))
+
+
+def sql_frame(sql: str, data_dir: str) -> pd.DataFrame:
+    """The rows that ``sql`` returns, for pandas."""
+    return run_sql(sql, data_dir).to_pandas()
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:

@@ -13,7 +13,9 @@ from cartload.sources.lake import Lake
 from tests import awkward
 from tests.builders import write_tables
 
-CONCURRENT_CHECKS = 6
+CONCURRENT_CHECKS = 8
+# The jobs are many and tiny, so the JVM's quick compiler serves them best.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -22,10 +24,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "local[*]",
         {
             "spark.driver.memory": "4g",
-            # The jobs are many and tiny, so the JVM's quick compiler serves them best.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.codegen.cache.maxEntries": "4000",
             "spark.sql.shuffle.partitions": "3",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
         },
@@ -52,6 +54,12 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(awkward.tables(), []))
 
 
+@pytest.fixture(scope="session")
+def folders(sample_dir: str, awkward_dir: str, empty_dir: str) -> dict[str, str]:
+    """The three data folders on which every query is checked."""
+    return {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+
+
 @pytest.fixture
 def lake(tmp_path: Path) -> Lake:
     return Lake(str(tmp_path / "lake"))

@@ -35,7 +35,8 @@ def test_segments_follow_the_highest_order_number(spark):
 def test_early_baskets_count_under_the_final_segment(spark):
     regular = basket(1, [1], order_number=1) + basket(2, [1, 2], order_number=6)
     new = basket(3, [1, 2, 3], user_id=2, order_number=1)
-    assert [tuple(row) for row in cards.basket_size_by_segment(fact(spark, regular + new)).head(9)] == [
+    listed = cards.basket_size_by_segment(fact(spark, regular + new)).collect()
+    assert [tuple(row) for row in listed] == [
         ("New (1 order)", 3.0, 1),
         ("Regular (6-15 orders)", 1.5, 1),
     ]
@@ -86,6 +87,7 @@ def test_a_refresh_saves_every_card_with_its_parameters(spark, tmp_path):
     sizes = dict(rows(dashboard.refresh(lines, str(tmp_path)), "card", "row_count"))
 
     assert sorted(sizes) == sorted(path.name for path in tmp_path.iterdir()) and len(sizes) == 11
-    assert (sizes["top_products"], sizes["product_reorder_rate"], sizes["product_pairs"]) == (2, 2, 3)
+    assert sizes["top_products"] == sizes["product_reorder_rate"] == 2
+    assert sizes["product_pairs"] == 3
     saved = spark.read.parquet(str(tmp_path / "loyalty_segments"))
     assert rows(saved) == [("New (1-2 orders)", 1)]

@@ -2,21 +2,22 @@
 
 from datetime import date, datetime
 
-from cartload.analytics import demand, shoppers
-from cartload.quality import consistency, deliveries, drift, runs, spelling
+from cartload.analytics import demand, segments, shoppers
+from cartload.quality import consistency, deliveries, dependencies, drift, runs, spelling
 from cartload.schemas import GAP
 from tests.builders import basket, fact, line, raw, rows
 
 
 def history(spark, products_by_number, **changes):
     visits = products_by_number.items()
-    lines = [basket(number, products, order_number=number, **changes) for number, products in visits]
+    lines = [basket(number, bought, order_number=number, **changes) for number, bought in visits]
     return fact(spark, [item for visit in lines for item in visit])
 
 
 def test_a_streak_runs_across_missing_order_numbers(spark):
     visits = history(spark, {1: [1], 2: [1, 1], 9: [1, 2], 10: [2], 11: [1, 2]})
-    assert rows(shoppers.subscription_candidates(visits)) == [(1, 1, 5, 4, 3, 1), (1, 2, 5, 3, 3, 3)]
+    found = shoppers.subscription_candidates(visits)
+    assert rows(found) == [(1, 1, 5, 4, 3, 1), (1, 2, 5, 3, 3, 3)]
 
 
 def test_repurchase_intervals_add_up_the_gaps_in_between(spark):
@@ -65,7 +66,8 @@ def test_each_contradiction_has_its_own_flag(spark):
 def test_a_reorder_flag_is_checked_against_earlier_visits(spark):
     flags = {3: 1, 4: 0, 5: 1, 6: 0}
     lines = [line(order_number=number, reordered=flag) for number, flag in flags.items()]
-    assert rows(consistency.reorder_flag_audit(fact(spark, lines))) == [(1, 4, 2, 2, 1, 50.0, 100.0)]
+    audit = consistency.reorder_flag_audit(fact(spark, lines))
+    assert rows(audit) == [(1, 4, 2, 2, 1, 50.0, 100.0)]
 
 
 def test_holes_lie_between_known_order_numbers(spark):
@@ -109,3 +111,18 @@ def test_spelling_variants_point_to_the_most_frequent_spelling(spark):
     names = ["Green Tea", "Green Tea", " green\ttea", "Greentea", None]
     variants = spelling.spelling_variants(raw(spark, [line(product_name=name) for name in names]))
     assert rows(variants) == [("product_name", " green\ttea", 1, "Green Tea", 2)]
+
+
+def test_rows_outside_a_keys_majority_dissent(spark):
+    lines = [line(product_name=name) for name in ("a", "a", "b", None)] + [line(product_id=2)]
+    found = dependencies.dependency_conflicts(raw(spark, lines), [("product_id", "product_name")])
+    assert rows(found) == [("product_id", "product_name", 2, 1, 1, 0.25)]
+
+
+def test_only_known_first_orders_tell_who_stays(spark):
+    stayed = basket(1, [1, 2, 2], order_number=1) + basket(2, [3], order_number=6)
+    left = basket(3, [1], user_id=2, order_number=1) + basket(4, [2], user_id=2, order_number=5)
+    unknown_start = basket(5, [1], user_id=3, order_number=9)
+    lines = fact(spark, stayed + left + unknown_start)
+    found = segments.first_basket_retention(lines, min_shoppers=1)
+    assert rows(found) == [(1, 2, 1, 0.5, 1.0), (2, 1, 1, 1.0, 2.0)]

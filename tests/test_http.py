@@ -60,7 +60,8 @@ def test_stored_answers_are_never_fetched_again(spark, lake, tmp_path):
 def test_an_error_status_is_an_answer(monkeypatch):
     def urlopen(request, timeout):
         assert (request.full_url, timeout) == ("https://orders.invalid/1", 10)
-        raise urllib.error.HTTPError(request.full_url, 503, "busy", {}, io.BytesIO("später".encode()))
+        body = io.BytesIO("später".encode())
+        raise urllib.error.HTTPError(request.full_url, 503, "busy", {}, body)
 
     monkeypatch.setattr(urllib.request, "urlopen", urlopen)
     assert http_get({"url": "https://orders.invalid/1"}, 1, 10) == Answer(503, "später")

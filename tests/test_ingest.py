@@ -71,6 +71,7 @@ def test_a_backfill_rewrites_only_its_own_batches(spark, lake):
     for _ in range(2):
         assert ingest.backfill_batches(table(spark, refetched, NESTED_ORDER), lake) == ["b", "c"]
     assert rows(lake.raw.read(spark), "batch_id", "order_id") == [("a", 1), ("b", 2), ("b", 2)]
+    assert spark.read.parquet(lake.raw.path).count() == 3
     assert untouched and stored_files(Path(lake.raw.path) / "batch=a") == untouched
 
 

@@ -77,7 +77,8 @@ def test_a_hot_key_is_spread_over_tasks(spark, monkeypatch):
 
 def test_blocked_windows_equal_plain_ones(spark):
     rng = random.Random(0)
-    values = [(rng.choice("aab"), place, rng.choice([None, -3, 1, 8])) for place in range(0, 300, 2)]
+    places = range(0, 300, 2)
+    values = [(rng.choice("aab"), place, rng.choice([None, -3, 1, 8])) for place in places]
     table = tuples(spark, [*values, (None, 1, 5)], "key string, place long, value long")
     columns = {
         "so_far": Cumulative(F.sum, F.col("value"), SO_FAR),

@@ -56,7 +56,7 @@ def test_categories_need_two_values_and_charts_at_most_fifty(spark):
 
 
 def test_the_maximum_is_in_the_last_bin_and_a_constant_in_the_middle(spark):
-    table = tuples(spark, [(0.0, 7, None), (30.0, 7, None), (NAN, 7, None)], "x double, y int, z int")
+    table = tuples(spark, [(x, 7, None) for x in (0.0, 30.0, NAN)], "x double, y int, z int")
     histogram = measures.histogram(table)
     filled = rows(histogram.where("value_count > 0"), "column_name", "bin", "value_count")
     assert filled == [("x", 0, 1), ("x", 49, 1), ("y", 25, 3)]

@@ -26,9 +26,7 @@ INEXACT = {
 
 
 @pytest.fixture(scope="module")
-def outcomes(spark, start_checks, sample_dir, awkward_dir, empty_dir):
-    folders = {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
-
+def outcomes(spark, start_checks, folders):
     def check(name: str, tables: str) -> None:
         result = all_queries()[name](spark, folders[tables])
         assert_matches_sql(result, exact_queries()[name], folders[tables])

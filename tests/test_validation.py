@@ -107,7 +107,10 @@ def test_each_bad_value_breaks_one_rule(spark):
 def test_repair_fills_each_attribute_from_its_own_majority(spark, lake):
     clean = [line(product_name=name, aisle=aisle) for name, aisle in ("ax", "by", "bz")]
     repairable = line(order_id=2, product_name=None, aisle=None, department="missing")
-    hopeless = [line(order_id=3, aisle=None, order_dow=9), line(order_id=4, product_id=9, aisle=None)]
+    hopeless = [
+        line(order_id=3, aisle=None, order_dow=9),
+        line(order_id=4, product_id=9, aisle=None),
+    ]
     repaired = repair_rejected(raw(spark, [*clean, repairable, *hopeless]), lake)
 
     shown = ["order_id", "product_name", "aisle", "department", "filled_fields"]

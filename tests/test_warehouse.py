@@ -75,3 +75,10 @@ def test_a_merge_replaces_whole_orders_and_can_be_repeated(spark, lake, name):
 
     assert upsert_fact(spark.table(name), raw(spark, landed), lake, name) == MergeCounts(0, 2, 2)
     assert rows(spark.table(name), *FACT_ORDER) == merged
+
+
+def test_a_forgotten_table_can_be_rebuilt_from_its_own_files(spark, lake, name):
+    publish_table(spark.range(3), name, lake.warehouse)
+    folder = spark.table(name).inputFiles()[0].rpartition("/")[0]
+    spark.sql(f"DROP TABLE {name}")
+    assert publish_table(spark.read.parquet(folder), name, lake.warehouse) == 3
