@@ -1,8 +1,12 @@
-"""The eleven dashboard cards. Each takes the fact table, in which repeated lines count."""
+"""The eleven dashboard cards. Each takes the fact table, in which repeated lines count.
+
+Most cards give the same result on one of two much smaller rollups, which a refresh of the whole
+dashboard shares between them.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartload.analytics.name_pairs import top_name_pairs
@@ -10,6 +14,24 @@ from cartload.functions.loyalty import DEFAULT_SEGMENTS, Segments
 from cartload.functions.ratios import rounded_percent, rounded_ratio
 from cartload.schemas import GAP
 
+_ROLLED_UP = "rolled_up_lines"
+
+
+def order_rollup(fact: DataFrame) -> DataFrame:
+    """Stands in for the fact table in the cards on basket sizes, loyalty and peak times."""
+    header = ["order_id", "user_id", "order_number", "order_dow", "order_hour_of_day"]
+    return fact.groupBy(*header).agg(F.count("*").alias(_ROLLED_UP))
+
+
+def product_rollup(fact: DataFrame) -> DataFrame:
+    """Stands in for the fact table in the rankings of products and aisles."""
+    products = fact.groupBy("product_name", "aisle", "department")
+    return products.agg(F.count("*").alias(_ROLLED_UP), F.sum("reordered").alias("reordered"))
+
+
+def _line_count(rows: DataFrame) -> Column:
+    return F.sum(_ROLLED_UP) if _ROLLED_UP in rows.columns else F.count("*")
+
 
 def avg_days_between_orders(fact: DataFrame) -> DataFrame:
     """The mean gap over lines, so that large baskets weigh more. Absent gaps are left out."""
@@ -18,7 +40,8 @@ def avg_days_between_orders(fact: DataFrame) -> DataFrame:
 
 def avg_basket_size(fact: DataFrame) -> DataFrame:
     """The mean number of lines per order."""
-    return fact.groupBy("order_id").count().agg(F.avg("count").alias("avg_basket_size"))
+    orders = fact.groupBy("order_id").agg(_line_count(fact).alias("lines"))
+    return orders.agg(F.avg("lines").alias("avg_basket_size"))
 
 
 def loyalty_segments(fact: DataFrame, segments: Segments = DEFAULT_SEGMENTS) -> DataFrame:
@@ -72,7 +95,7 @@ def aisle_performance(fact: DataFrame, min_lines: int = 5, limit: int = 20) -> D
 
 def reorder_totals(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Lines, reorders and the rounded reorder percentage per group. Also works on a stream."""
-    purchases, reorders = F.count("*"), F.sum("reordered")
+    purchases, reorders = _line_count(lines), F.sum("reordered")
     return lines.groupBy(*keys).agg(
         purchases.alias("total_purchases"),
         reorders.alias("total_reorder"),
@@ -97,7 +120,7 @@ def product_pairs(fact: DataFrame, min_count: int = 3, limit: int = 30) -> DataF
 def basket_sizes(fact: DataFrame) -> DataFrame:
     """One row per shopper, order and order number, with its lines as ``basket_size``."""
     baskets = fact.groupBy("user_id", "order_id", "order_number")
-    return baskets.agg(F.count("*").alias("basket_size"))
+    return baskets.agg(_line_count(fact).alias("basket_size"))
 
 
 def basket_size_by_segment(fact: DataFrame, segments: Segments = DEFAULT_SEGMENTS) -> DataFrame:

@@ -7,7 +7,9 @@ from cartload.analytics.visits import VISIT, along_purchases, purchases
 from cartload.functions.columns import most_frequent
 from cartload.functions.loyalty import DEFAULT_SEGMENTS, Segments
 from cartload.operators.cumulative import EARLIER, WHOLE_GROUP, Cumulative
+from cartload.operators.quantiles import quantile, ranked_counts
 from cartload.schemas import GAP
+from cartload.workspace import staged
 
 
 def user_summary(fact: DataFrame, segments: Segments = DEFAULT_SEGMENTS) -> DataFrame:
@@ -89,17 +91,25 @@ def product_repurchase_interval(fact: DataFrame, min_intervals: int = 5) -> Data
 
     Days are sums of recorded gaps, so they are lower bounds where visits are missing.
     """
-    previous_day = Cumulative(F.max, F.col("day"), EARLIER)
-    dated = along_purchases(purchases(fact, "day"), previous_day=previous_day)
-    intervals = dated.where(F.col("previous_day").isNotNull())
-    days = F.col("day") - F.col("previous_day")
+    dated = along_purchases(
+        purchases(fact, "day"),
+        times_bought=Cumulative(F.sum, F.lit(1)),
+        previous_day=Cumulative(F.max, F.col("day"), EARLIER),
+    )
+    # Every repeat buyer has exactly one second purchase, which saves a distinct count.
+    intervals = staged(
+        dated.where(F.col("times_bought") > 1)
+        .groupBy("product_id", (F.col("day") - F.col("previous_day")).alias("value"))
+        .agg(F.count("*").alias("count"), F.count_if(F.col("times_bought") == 2).alias("buyers"))
+    )
     return (
-        intervals.groupBy("product_id")
+        ranked_counts(intervals, ["product_id"])
+        .groupBy("product_id")
         .agg(
-            F.count("*").alias("interval_count"),
-            F.count_distinct("user_id").alias("repeat_buyers"),
-            F.avg(days).alias("mean_days"),
-            F.median(days).alias("median_days"),
+            F.sum("count").alias("interval_count"),
+            F.sum("buyers").alias("repeat_buyers"),
+            (F.sum(F.col("value") * F.col("count")) / F.sum("count")).alias("mean_days"),
+            quantile(0.5).alias("median_days"),
         )
         .where(F.col("interval_count") >= min_intervals)
     )

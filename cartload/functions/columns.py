@@ -42,3 +42,8 @@ def most_frequent(value: Column, count: Column) -> Column:
 def row_hash(names: Sequence[str], seed: int) -> Column:
     """A 64-bit hash of the named columns that also depends on which of them are null."""
     return F.xxhash64(F.lit(seed), *names, *[F.isnull(name) for name in names])
+
+
+def bit(place: Column) -> Column:
+    """A 64-bit mask in which only the bit at ``place`` modulo 64 is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(place, F.lit(64)).cast("int"))

@@ -76,7 +76,8 @@ def predict_next_gap(fact: DataFrame, min_visits: int = 3) -> Evaluated:
         "user_id", "actual_gap", bounded.alias("predicted_gap")
     )
 
-    actual, median = F.col("actual_gap"), scored.agg(F.median("actual_gap")).first()[0]
+    actual = F.col("actual_gap")
+    median = scored.agg(F.percentile_approx(actual, 0.5)).first()[0]
     quality = scored.agg(
         F.count("*").alias("rows"),
         F.avg(F.abs(actual - F.col("predicted_gap"))).alias("absolute_error"),

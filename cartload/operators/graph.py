@@ -6,11 +6,12 @@ Every step is a join and an aggregation, and lineage is cut with reliable checkp
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartload.operators.skew import is_small
 from cartload.session import shuffle_partitions
 from cartload.workspace import cached, checkpointed
 
 ITERATIONS_PER_CHECKPOINT = 5
-EDGES_PER_TASK = 250_000
+LINKS_PER_TASK = 250_000
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -60,24 +61,28 @@ def weighted_pagerank(
 ) -> DataFrame:
     """Each ``node`` with its ``link_count``, ``total_weight`` and PageRank ``score``.
 
-    The links are partitioned once, and an iteration shuffles only partial sums per node. Links
-    run both ways, so the weight that arrives at a node is also the weight that leaves it.
+    The links are partitioned once and stay where they are. If the nodes are few, their scores are
+    broadcast and nothing is shuffled; otherwise an iteration shuffles partial sums per node.
     ``edges`` are read twice, so pass stored ones.
     """
-    edges = edges.select("a", "b", F.col(weight).alias("weight"))
-    tasks = min(shuffle_partitions(edges.sparkSession), 1 + edges.count() // EDGES_PER_TASK)
+    links = both_directions(edges.select("a", "b", F.col(weight).alias("weight")))
+    # Links run both ways, so the weight that arrives at a node is also the weight that leaves it.
     degree = [F.count("*").alias("link_count"), F.sum("weight").alias("total_weight")]
-
-    with cached(both_directions(edges).repartition(tasks, "a")) as links:
-        nodes = links.groupBy("a").agg(*degree)
-        even_share = 1 / max(nodes.count(), 1)
-        per_weight = (F.col("score") / F.col("total_weight")).alias("per_weight")
-        inflow = F.sum(F.col("per_weight") * F.col("weight"))
-        next_score = ((1 - damping) * even_share + damping * inflow).alias("score")
-        nodes = nodes.withColumn("score", F.lit(even_share))
+    nodes = checkpointed(links.groupBy("a").agg(*degree))
+    node_count, link_count = nodes.agg(F.count("*"), F.sum("link_count")).first()
+
+    even_share = 1 / max(node_count, 1)
+    nodes = nodes.withColumn("score", F.lit(even_share))
+    per_weight = (F.col("score") / F.col("total_weight")).alias("per_weight")
+    inflow = F.sum(F.col("per_weight") * F.col("weight"))
+    next_score = ((1 - damping) * even_share + damping * inflow).alias("score")
+
+    tasks = min(shuffle_partitions(edges.sparkSession), 1 + (link_count or 0) // LINKS_PER_TASK)
+    kept_by, strategy = ("b", "broadcast") if is_small(node_count) else ("a", "shuffle_hash")
+    with cached(links.repartition(tasks, kept_by)) as placed:
         for done in range(1, iterations + 1):
             senders = nodes.select("a", per_weight)
-            received = links.join(senders.hint("shuffle_hash"), "a").groupBy("b")
+            received = placed.join(senders.hint(strategy), "a").groupBy("b")
             nodes = received.agg(*degree, next_score).withColumnRenamed("b", "a")
             if done % ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
                 nodes = checkpointed(nodes)

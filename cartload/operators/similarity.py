@@ -5,8 +5,10 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartload.functions.columns import bit
 from cartload.functions.ratios import jaccard
 from cartload.operators.cooccurrence import Baskets
+from cartload.operators.skew import lookup_join
 from cartload.session import shuffle_partitions
 from cartload.workspace import staged
 
@@ -33,23 +35,20 @@ def similar_sets(
     ``rows`` holds each owner and element once. Sets stay rows throughout, so any size will do.
     """
     members = staged(rows.select(owner, element).toDF("owner", "element"))
-    sizes = members.groupBy("owner").agg(F.count("*").alias("size"))
-    sizes = staged(sizes.where(F.col("size") >= min_size))
-    buckets = _buckets(members.join(sizes, "owner"), *banding(sizes.count(), threshold))
-
-    size_a, size_b = F.col("size_a"), F.col("size_b")
-    candidates = (
-        Baskets.of(staged(buckets), "bucket", F.struct("owner", "size"))
-        .pairs()
-        .select("a.*", "b.*")
-        .toDF("a", "size_a", "b", "size_b")
-        .where(F.least(size_a, size_b) / F.greatest(size_a, size_b) >= threshold)
-        .distinct()
+    sets = staged(
+        members.groupBy("owner")
+        .agg(F.count("*").alias("size"), F.bit_or(bit(F.hash("element"))).alias("mask"))
+        .where(F.col("size") >= min_size)
     )
-    shared = F.count("*")
+    set_count = sets.count()
+    described = lookup_join(members, sets, ["owner"], lookup_rows=set_count)
+    buckets = staged(_buckets(described, *banding(set_count, threshold)))
+
+    shared, size_a, size_b = F.count("*"), F.col("size_a"), F.col("size_b")
     return (
-        candidates.join(members.toDF("a", "element"), "a")
-        .join(members.toDF("b", "element"), ["b", "element"], "left_semi")
+        _candidates(buckets, threshold)
+        .join(members.toDF("a", "element").hint("merge"), "a")
+        .join(members.toDF("b", "element").hint("merge"), ["b", "element"], "left_semi")
         .groupBy("a", "b", size_a, size_b)
         .agg(shared.alias("shared"), jaccard(shared, size_a, size_b).alias("similarity"))
         .where(F.col("similarity") >= threshold)
@@ -57,6 +56,22 @@ def similar_sets(
     )
 
 
+def _candidates(buckets: DataFrame, threshold: float) -> DataFrame:
+    """The sets that share a bucket, except those whose sizes and masks already rule them out."""
+    size_a, size_b = F.col("a.size"), F.col("b.size")
+    # A bit that only one mask has stands for at least one element that only one set has.
+    unshared = F.bit_count(F.col("a.mask").bitwiseXOR(F.col("b.mask")))
+    shared_at_most = F.least(size_a, size_b, F.floor((size_a + size_b - unshared) / 2))
+    return (
+        Baskets.of(buckets, "bucket", F.struct("owner", "size", "mask"))
+        .pairs()
+        .where(jaccard(shared_at_most, size_a, size_b) >= threshold)
+        .select("a.owner", size_a, "b.owner", size_b)
+        .toDF("a", "size_a", "b", "size_b")
+        .distinct()
+    )
+
+
 def _buckets(members: DataFrame, bands: int, hashes: int) -> DataFrame:
     """One row per set and band, whose ``bucket`` is a hash of the band's minimum hashes."""
     # Sharding by band as well keeps one huge set from being hashed in a single task.
@@ -68,7 +83,7 @@ def _buckets(members: DataFrame, bands: int, hashes: int) -> DataFrame:
     minima = [F.min(F.xxhash64("element", F.col("band") * hashes + row)) for row in range(hashes)]
     return (
         sharded.withColumn("band", band)
-        .groupBy("owner", "size", "shard", "band")
+        .groupBy("owner", "size", "mask", "shard", "band")
         .agg(F.xxhash64(*minima).alias("bucket"))
-        .select("bucket", "owner", "size")
+        .select("bucket", "owner", "size", "mask")
     )

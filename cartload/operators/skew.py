@@ -19,9 +19,14 @@ BROADCAST_ROWS = 500_000
 UNSALTED = -1
 
 
+def is_small(row_count: int) -> bool:
+    """Whether that many narrow rows may be broadcast."""
+    return row_count <= BROADCAST_ROWS
+
+
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     """Broadcast narrow rows if their counted number allows it; otherwise have them shuffled."""
-    return F.broadcast(rows) if row_count <= BROADCAST_ROWS else rows.hint("merge")
+    return F.broadcast(rows) if is_small(row_count) else rows.hint("merge")
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
@@ -68,7 +73,7 @@ def lookup_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the unmatched rows of a salted lookup")
-    if lookup_rows is not None and lookup_rows <= BROADCAST_ROWS:
+    if lookup_rows is not None and is_small(lookup_rows):
         return rows.join(F.broadcast(lookup), list(keys), how)
     # Without the hints, Spark may take well-compressed rows for a small table and broadcast them.
     hot_keys = find_hot_keys(rows, keys)

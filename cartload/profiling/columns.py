@@ -9,6 +9,7 @@ from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType, St
 from cartload.functions.columns import column, numeric_columns, text_columns
 from cartload.functions.ratios import ratio_or_zero
 from cartload.profiling.categories import value_counts
+from cartload.profiling.shards import shard_summaries, with_every_column
 from cartload.schemas import struct_of
 from cartload.sources.tables import literal_table
 
@@ -43,9 +44,13 @@ def schema_report(table: DataFrame) -> DataFrame:
 
 def null_report(table: DataFrame) -> DataFrame:
     """Each column's nulls, the emptiest column first. Empty text and NaN are values."""
-    counts = _per_column(table, {name: [_non_null_count(name)] for name in table.columns})
+    rows = [
+        F.struct(F.lit(name).alias("column_name"), F.count(column(name)).alias("non_null_count"))
+        for name in table.columns
+    ]
+    counts = table.agg(F.count("*").alias("row_count"), F.array(*rows).alias("rows"))
     nulls = F.col("row_count") - F.col("non_null_count")
-    report = counts.select(
+    report = counts.select(F.inline_outer("rows"), "row_count").select(
         "column_name",
         nulls.alias("null_count"),
         ratio_or_zero(nulls, F.col("row_count")).alias("null_rate"),
@@ -67,44 +72,35 @@ def distinct_report(table: DataFrame) -> DataFrame:
 
 def distinct_report_from_counts(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``distinct_report`` of the ``columns`` whose ``value_counts`` are given."""
-    names = literal_table(
-        counts.sparkSession, [(name,) for name in columns], struct_of(column_name=StringType())
-    ).coalesce(1)
-    # The bare names give the columns of an empty table their rows.
-    values = counts.unionByName(names, allowMissingColumns=True)
     distinct = F.count("value_count")
-    report = values.groupBy("column_name").agg(
-        distinct.alias("distinct_count"),
-        ratio_or_zero(distinct, F.sum("value_count")).alias("distinct_rate"),
+    return (
+        with_every_column(counts, columns)
+        .groupBy("column_name")
+        .agg(
+            distinct.alias("distinct_count"),
+            ratio_or_zero(distinct, F.sum("value_count")).alias("distinct_rate"),
+        )
+        .orderBy(F.desc("distinct_count"), "column_name")
     )
-    return report.orderBy(F.desc("distinct_count"), "column_name")
 
 
 def approx_distinct_report(table: DataFrame) -> DataFrame:
     """Each column's estimated number of distinct values, from one scan and no shuffle of values."""
 
-    def estimate(name: str) -> Column:
+    def figures(name: str) -> list[Column]:
         # Hashing first lets the sketch take any type, and count null and empty text as values.
         is_nested = table.schema[name].dataType.typeName() in ("array", "map", "struct", "variant")
-        value = F.to_json(column(name)) if is_nested else column(name)
-        sketch = F.hll_sketch_agg(F.xxhash64(value, value.isNull()), SKETCH_BITS)
-        return F.hll_sketch_estimate(sketch).alias("distinct_estimate")
-
-    figures = {name: [estimate(name), _non_null_count(name)] for name in table.columns}
-    return _per_column(table, figures).select(
-        "column_name",
-        "distinct_estimate",
-        "row_count",
-        (F.col("non_null_count") < F.col("row_count")).alias("has_null"),
+        value, is_null = column(name), column(name).isNull()
+        hashed = F.xxhash64(F.to_json(value) if is_nested else value, is_null)
+        return [
+            F.hll_sketch_agg(hashed, SKETCH_BITS).alias("sketch"),
+            F.count("*").alias("rows"),
+            F.bool_or(is_null).alias("has_null"),
+        ]
+
+    shards = shard_summaries(table, {name: figures(name) for name in table.columns})
+    return shards.groupBy("column_name").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("sketch", True)).alias("distinct_estimate"),
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("row_count"),
+        (F.count_if("has_null") > 0).alias("has_null"),
     )
-
-
-def _non_null_count(name: str) -> Column:
-    return F.count(column(name)).alias("non_null_count")
-
-
-def _per_column(table: DataFrame, figures: dict[str, list[Column]]) -> DataFrame:
-    """Compute all columns' aggregates in one scan, and give each column its own row."""
-    rows = [F.struct(F.lit(name).alias("column_name"), *figures[name]) for name in figures]
-    summary = table.agg(F.count("*").alias("row_count"), F.array(*rows).alias("rows"))
-    return summary.select(F.inline_outer("rows"), "row_count")

@@ -1,19 +1,20 @@
 """Reports on the distribution of numeric columns, over their non-null, finite values.
 
 Each function takes the names of the wanted ``columns`` and skips those that are absent or not
-numeric. Without names it covers every numeric column.
+numeric. Without names it covers every numeric column. What is broadcast has one row per column.
 """
 
 import math
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Collection, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartload.functions.casts import is_finite
 from cartload.functions.columns import column, numeric_columns
-from cartload.operators.cumulative import WHOLE_GROUP, Cumulative, magnitude_block, with_cumulative
+from cartload.operators.quantiles import quantile, ranked_counts
 from cartload.operators.ranking import top_per_group
+from cartload.profiling.shards import shard_summaries
 from cartload.workspace import checkpointed, staged
 
 # The columns of an order line that measure something, and those that are worth a histogram.
@@ -27,24 +28,28 @@ WHISKER_REACH = 1.5
 Columns = Collection[str] | None
 
 
-def numeric_summary(table: DataFrame, columns: Columns = None, accuracy: int = 10_000) -> DataFrame:
-    """Exact count, mean, spread and extremes, and quartiles at a rank error of 1 / ``accuracy``."""
-
-    def figures(value: Column) -> list[Column]:
-        return [
-            F.count(value).alias("value_count"),
-            F.avg(value).alias("mean"),
-            F.stddev_samp(value).alias("stddev"),
-            *_order_statistics(value, QUARTILES, accuracy),
-        ]
-
-    return _summarise(table, columns, figures)
+def numeric_summary(table: DataFrame, columns: Columns = None, error: float = 0.001) -> DataFrame:
+    """Exact count, mean, spread and extremes, and observed quartiles within a rank ``error``."""
+    count, by_column = F.col("count"), Window.partitionBy("column_name")
+    overall_mean = F.sum(count * F.col("mean")).over(by_column) / F.sum(count).over(by_column)
+    squares = count * (F.col("variance") + (F.col("mean") - F.col("overall_mean")) ** 2)
+    return (
+        _summaries(table, columns, error)
+        .withColumn("overall_mean", overall_mean)
+        .groupBy("column_name")
+        .agg(
+            F.coalesce(F.sum(count), F.lit(0)).alias("value_count"),
+            F.max("overall_mean").alias("mean"),
+            F.sqrt(F.try_divide(F.sum(squares), F.sum(count) - 1)).alias("stddev"),
+            *_order_statistics(QUARTILES, error),
+        )
+    )
 
 
-def quantile_report(table: DataFrame, columns: Columns = None, accuracy: int = 1_000) -> DataFrame:
-    """Exact extremes, and five observed values between them at a rank error of 1 / ``accuracy``."""
-    wanted = QUARTILES | TAIL_QUANTILES
-    return _summarise(table, columns, lambda value: _order_statistics(value, wanted, accuracy))
+def quantile_report(table: DataFrame, columns: Columns = None, error: float = 0.01) -> DataFrame:
+    """Exact extremes, and five observed values between them within a rank ``error``."""
+    statistics = _order_statistics(QUARTILES | TAIL_QUANTILES, error)
+    return _summaries(table, columns, error).groupBy("column_name").agg(*statistics)
 
 
 def histogram(table: DataFrame, columns: Columns = None, bins: int = 50) -> DataFrame:
@@ -90,18 +95,10 @@ def box_stats(table: DataFrame, columns: Columns = None) -> DataFrame:
 def box_stats_from_counts(counts: DataFrame) -> DataFrame:
     """``box_stats`` from stored rows of ``column_name``, a finite ``value`` and its ``count``."""
     value, count = F.col("value"), F.col("count")
-    ranked = with_cumulative(
-        counts,
-        keys=["column_name"],
-        order_by=[value],
-        block=magnitude_block(value),
-        so_far=Cumulative(F.sum, count),
-        total=Cumulative(F.sum, count, WHOLE_GROUP),
-    )
-    quartiles = ranked.groupBy("column_name").agg(
-        _interpolated(0.25).alias("q1"),
-        _interpolated(0.5).alias("median"),
-        _interpolated(0.75).alias("q3"),
+    quartiles = (
+        ranked_counts(counts, ["column_name"])
+        .groupBy("column_name")
+        .agg(quantile(0.25).alias("q1"), quantile(0.5).alias("median"), quantile(0.75).alias("q3"))
     )
     reach = WHISKER_REACH * (F.col("q3") - F.col("q1"))
     inside = value.between(F.col("q1") - reach, F.col("q3") + reach)
@@ -138,11 +135,6 @@ def fair_sample(
     return drawn.groupBy("column_name", "value").agg(F.count("*").alias("sample_count"))
 
 
-def _finite(name: str) -> Column:
-    value = column(name).cast("double")
-    return F.when(is_finite(value), value)
-
-
 def _finite_values(table: DataFrame, columns: Columns, *keep: Column) -> DataFrame:
     """The ``keep`` columns, ``column_name`` and ``value``, for every finite value."""
     measures = [column(name).cast("double").alias(name) for name in numeric_columns(table, columns)]
@@ -153,26 +145,35 @@ def _finite_values(table: DataFrame, columns: Columns, *keep: Column) -> DataFra
     return values.where(is_finite(F.col("value")))
 
 
-def _summarise(
-    table: DataFrame, columns: Columns, figures: Callable[[Column], list[Column]]
-) -> DataFrame:
-    """One row of ``figures`` per column, even one without values, all from a single scan."""
-    names = numeric_columns(table, columns)
-    if not names:
-        return _finite_values(table, names).groupBy("column_name").agg(*figures(F.col("value")))
-    rows = [F.struct(F.lit(name).alias("column_name"), *figures(_finite(name))) for name in names]
-    return table.agg(F.array(*rows).alias("rows")).select(F.inline_outer("rows"))
-
-
-def _order_statistics(value: Column, shares: Mapping[str, float], accuracy: int) -> list[Column]:
-    estimates = F.percentile_approx(value, list(shares.values()), accuracy)
-    between = [estimates[place].alias(name) for place, name in enumerate(shares)]
-    return [F.min(value).alias("min"), *between, F.max(value).alias("max")]
-
-
-def _interpolated(share: float) -> Column:
-    """Aggregate ranked value counts to the value at zero-based position ``share * (n - 1)``."""
-    position = share * (F.col("total") - 1)
-    below = F.min(F.when(F.col("so_far") > F.floor(position), F.col("value")))
-    above = F.min(F.when(F.col("so_far") > F.ceil(position), F.col("value")))
-    return below + F.max(position - F.floor(position)) * (above - below)
+def _summaries(table: DataFrame, columns: Columns, error: float) -> DataFrame:
+    """Moments, extremes and a quantile sketch of each column, per shard of the table."""
+
+    def figures(number: Column) -> list[Column]:
+        value = F.when(is_finite(number), number)
+        return [
+            F.count(value).alias("count"),
+            F.avg(value).alias("mean"),
+            F.var_pop(value).alias("variance"),
+            F.min(value).alias("min"),
+            F.max(value).alias("max"),
+            F.kll_sketch_agg_double(value, _sketch_size(error)).alias("sketch"),
+        ]
+
+    if not (names := numeric_columns(table, columns)):
+        return shard_summaries(table, {"nothing": figures(F.lit(0.0))}).limit(0)
+    return shard_summaries(table, {name: figures(column(name).cast("double")) for name in names})
+
+
+def _order_statistics(shares: Mapping[str, float], error: float) -> list[Column]:
+    """Merge ``_summaries`` to the minimum, the value at each of the ``shares`` and the maximum."""
+    sketch, has_values = F.kll_merge_agg_double("sketch", _sketch_size(error)), F.sum("count") > 0
+    between = [
+        F.when(has_values, F.kll_sketch_get_quantile_double(sketch, F.lit(share))).alias(name)
+        for name, share in shares.items()
+    ]
+    return [F.min("min").alias("min"), *between, F.max("max").alias("max")]
+
+
+def _sketch_size(error: float) -> int:
+    """A KLL sketch of size k typically misses a rank by 1 / k; this leaves an eightfold margin."""
+    return math.ceil(8 / error)

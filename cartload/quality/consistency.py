@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartload.functions.columns import bit
 from cartload.functions.ratios import rounded_percent
 from cartload.schemas import GAP
 
@@ -27,12 +28,11 @@ def inconsistent_orders(fact: DataFrame) -> DataFrame:
 def _headers_and_places(fact: DataFrame) -> DataFrame:
     """Check all but the products. Cart places travel as bit masks, so most orders are one row."""
     place = F.col("add_to_cart_order")
-    place_bit = F.call_function("shiftleft", F.lit(1).cast("long"), place % _PLACES_PER_MASK)
     has_history = (F.col("reordered") == 1) | F.isnotnull(GAP)
     stretches = fact.groupBy("order_id", F.floor(place / _PLACES_PER_MASK)).agg(
         F.count("*").alias("lines"),
         F.count(GAP).alias("gaps"),
-        F.bit_count(F.bit_or(place_bit)).alias("places"),
+        F.bit_count(F.bit_or(bit(place))).alias("places"),
         F.max(place).alias("last_place"),
         F.bool_or((F.col("order_number") == 1) & has_history).alias("impossible"),
         *[F.min(name).alias(f"low_{name}") for name in HEADER_FIELDS],

@@ -11,10 +11,15 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from cartload import schemas
 from cartload.sources import files
-from cartload.sources.tables import literal_table
+from cartload.sources.tables import STREAM_OPTIONS, literal_table
 
 _FOLDER = "batch"
 _PLAIN_NAME = "[0-9a-z][0-9a-z_-]{0,62}"
+# Whatever the cluster's defaults, all partitions are replaced and a finished folder is marked.
+_WHOLE_FOLDER = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
 
 
 def _folder_name(batch_id: str) -> str:
@@ -66,10 +71,8 @@ class BatchZone:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The zone's files as they appear. A batch that is replaced arrives a second time."""
-        stored = spark.readStream.load(
-            self.path, self.file_format, self._stored_schema(), **self.options
-        )
-        return stored.drop(_FOLDER)
+        reader = spark.readStream.options(**STREAM_OPTIONS, **self.options)
+        return reader.load(self.path, self.file_format, self._stored_schema()).drop(_FOLDER)
 
     def _stored_schema(self) -> StructType:
         return StructType([*self.schema, StructField(_FOLDER, StringType())])
@@ -85,21 +88,28 @@ def gather_batches(rows: DataFrame) -> DataFrame:
 
 def replace_folder(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Store ``rows`` as Parquet in place of the last run's, and return them as stored."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
+    rows.write.mode("overwrite").options(**_WHOLE_FOLDER).partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 @dataclass(frozen=True)
 class Lake:
-    """The zones under one root folder. Jobs write inside these and never replace the root."""
+    """The zones under one root folder. Jobs write inside these and never replace the root.
+
+    Attributes:
+        archive_compression: A codec such as ``gzip`` for new files of the archive.
+    """
 
     root: str
+    archive_compression: str = "none"
 
     @property
     def archive(self) -> BatchZone:
         """Every response of the order service, unchanged, as UTF-8 JSON lines."""
-        options = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "compression": "none"}
+        options = {
+            "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+            "compression": self.archive_compression,
+        }
         return BatchZone(self.folder("archive"), schemas.RESPONSE, "json", options)
 
     @property

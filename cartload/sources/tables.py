@@ -11,6 +11,9 @@ from pyspark.sql.types import StructType
 from cartload import schemas
 from cartload.sources import files
 
+# A long backlog is worked off in arrivals of at most this size, so a failure repeats only one.
+STREAM_OPTIONS = {"maxBytesPerTrigger": str(512 * 2**30)}
+
 
 @dataclass(frozen=True)
 class InputTable:
@@ -31,7 +34,7 @@ class InputTable:
         """The table's files as a stream."""
         # A file stream refuses the path of a single file, but takes a pattern that matches it.
         pattern = files.join(files.escape_glob(str(data_dir)), f"{{{self.name}.parquet}}")
-        return spark.readStream.schema(self.schema).parquet(pattern)
+        return spark.readStream.schema(self.schema).options(**STREAM_OPTIONS).parquet(pattern)
 
 
 API_RESPONSES = InputTable("api_responses", schemas.RESPONSE)
