@@ -17,6 +17,7 @@ from cartload.session import build_session
 from cartload.sources.http import Fetcher
 from cartload.sources.lake import Lake
 from cartload.sources.run_files import read_line_files, read_payload_files
+from cartload.sources.warehouse import read_table
 from cartload.streaming import pairs, summaries, zones
 
 Arguments = argparse.Namespace
@@ -52,9 +53,11 @@ def _responses(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 
 def _fact(spark: SparkSession, arguments: Arguments) -> DataFrame:
-    """The fact table, from a folder if one is given and otherwise from the catalog."""
+    """The fact table, from a folder if one is given and otherwise by its name."""
     if arguments.fact:
         return spark.read.schema(FACT_LINE).parquet(arguments.fact)
+    if arguments.lake:
+        return read_table(spark, arguments.table, Lake(arguments.lake).warehouse)
     return spark.table(arguments.table)
 
 
@@ -176,6 +179,7 @@ def _parser() -> argparse.ArgumentParser:
     source = dashboard.add_mutually_exclusive_group(required=True)
     source.add_argument("--table", help="the fact table's name in the catalog")
     source.add_argument("--fact", help="the fact table's Parquet folder")
+    dashboard.add_argument("--lake", help="where to find the table if there is no metastore")
 
     profile = command("profile", _profile, "--input", "--output")
     profile.add_argument("--all-numbers", action="store_true", help="measure every numeric column")

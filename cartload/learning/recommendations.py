@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cartload.learning.evaluation import Evaluated
 from cartload.operators.cumulative import Cumulative, magnitude_block, with_cumulative
 from cartload.operators.skew import lookup_join
-from cartload.session import shuffle_partitions
+from cartload.session import task_count
 from cartload.workspace import checkpointed, staged
 
 # Everybody's taste weighs as much as this many of a shopper's own products.
@@ -61,14 +61,16 @@ def _candidates(fact: DataFrame, limit: int) -> DataFrame:
             F.min("shelf").alias("shelf"), F.count("*").alias("buyers")
         )
     )
-    product_count, all_buyers = products.agg(F.count("*"), F.sum("buyers")).first()
-    popularity = F.col("buyers") / (all_buyers or 1)
-    shares = products.groupBy("shelf").agg((F.sum("buyers") / (all_buyers or 1)).alias("share"))
+    totals = products.agg(F.count("*"), F.coalesce(F.sum("buyers"), F.lit(1)))
+    product_count, all_buyers = totals.first()
+    popularity = F.col("buyers") / all_buyers
+    shares = products.groupBy("shelf").agg((F.sum("buyers") / all_buyers).alias("share"))
+    tasks = task_count(fact.sparkSession, all_buyers * limit)
 
     shelved = lookup_join(bought.drop("shelf"), products, ["product_id"], lookup_rows=product_count)
     depth = F.least(F.col("owned") + limit, F.lit(product_count))
     places = F.explode(F.sequence(F.lit(1), depth))
-    steps = _shelf_walks(shelved, shares).withColumn("place", places)
+    steps = _shelf_walks(shelved, shares, tasks).withColumn("place", places)
     spot = ["overall", "shelf", "place"]
     offers = lookup_join(steps, _shelves(products), spot, lookup_rows=2 * product_count).select(
         "user_id", "product_id", "buyers", (popularity * F.col("boost")).alias("score")
@@ -76,7 +78,7 @@ def _candidates(fact: DataFrame, limit: int) -> DataFrame:
     # A shopper has at most three rows per product here, and this shuffle serves the ranking too.
     return (
         offers.unionByName(bought.select("user_id", "product_id"), allowMissingColumns=True)
-        .repartition("user_id")
+        .repartition(tasks, "user_id")
         .groupBy("user_id", "product_id")
         .agg(
             F.max("score").alias("score"),
@@ -99,7 +101,7 @@ def _shelves(products: DataFrame) -> DataFrame:
     )
 
 
-def _shelf_walks(bought: DataFrame, shares: DataFrame) -> DataFrame:
+def _shelf_walks(bought: DataFrame, shares: DataFrame, tasks: int) -> DataFrame:
     """Per shopper and shelf, the products ``owned`` there and the ``boost`` to their popularity.
 
     The overall shelf stands for the departments that the shopper has never bought from.
@@ -115,7 +117,7 @@ def _shelf_walks(bought: DataFrame, shares: DataFrame) -> DataFrame:
         bought.groupBy("user_id", "shelf")
         .count()
         .join(shares, "shelf")
-        .repartition(shuffle_partitions(bought.sparkSession), "user_id")
+        .repartition(tasks, "user_id")
         .withColumn("total", F.sum("count").over(by_shopper))
         .withColumn("first", F.min("shelf").over(by_shopper))
     )

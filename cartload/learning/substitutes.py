@@ -16,10 +16,15 @@ from cartload.analytics.affinity import lift, with_item_counts
 from cartload.operators.cooccurrence import Baskets
 from cartload.operators.graph import both_directions
 from cartload.operators.ranking import top_per_group, usual_values
-from cartload.operators.skew import broadcast_if_small, lookup_join
-from cartload.session import shuffle_partitions
+from cartload.operators.skew import broadcast_if_small
+from cartload.session import task_count
 from cartload.workspace import checkpointed, staged
 
+# About this many popular products of an aisle share a companion. It only sizes tasks.
+TYPICAL_RIVALS = 20
+# A similarity that rests on this many shared companions counts half.
+HALF_TRUSTED_COMPANIONS = 10
+
 
 def product_substitutes(
     fact: DataFrame,
@@ -31,8 +36,8 @@ def product_substitutes(
     """The best replacements, from its own aisle, for each product with ``min_share`` of all sales.
 
     ``context_similarity`` is the cosine of the two products' company. ``score`` is the same,
-    reduced for products that are bought together more often than chance explains: those are
-    complements. Any product can be a replacement if it has some company.
+    reduced if it rests on few companions, and for products that are bought together more often
+    than chance explains: those are complements. Any product with company can be a replacement.
     """
     baskets = Baskets.of(fact, "order_id", "product_id")
     pairs, products = baskets.counts(min_orders)
@@ -52,7 +57,8 @@ def product_substitutes(
     )
     aisles = usual_values(fact, "product_id", ["aisle_id"]).toDF("product_id", "aisle_id")
     attractions = company.drop("is_popular").toDF("substitute_id", "product_id", "attraction")
-    score = F.col("context_similarity") / F.exp(F.coalesce("attraction", F.lit(0.0)))
+    trust = F.col("shared_companions") / (F.col("shared_companions") + HALF_TRUSTED_COMPANIONS)
+    score = trust * F.col("context_similarity") / F.exp(F.coalesce("attraction", F.lit(0.0)))
     scored = (
         _similar_within_aisle(company, aisles)
         .join(attractions, ["product_id", "substitute_id"], "left")
@@ -79,11 +85,14 @@ def _similar_within_aisle(company: DataFrame, aisles: DataFrame) -> DataFrame:
     wanted = entries.where("is_popular").select(*context, "product_id", unit_weight.alias("own"))
     offered = entries.select(
         *context, F.col("product_id").alias("substitute_id"), unit_weight.alias("other")
-    ).repartition(shuffle_partitions(company.sparkSession), *context)
+    )
+    offered_count, wanted_count = company.agg(F.count("*"), F.count_if("is_popular")).first()
+    tasks = task_count(company.sparkSession, offered_count * TYPICAL_RIVALS)
     # Rounding hides the order in which the terms were added, so equal products stay tied.
     cosine = F.round(F.sum(F.col("own") * F.col("other")), 9)
     return (
-        lookup_join(offered, wanted, context)
+        offered.repartition(tasks, "substitute_id")
+        .join(broadcast_if_small(wanted, wanted_count), context)
         .where(F.col("product_id") != F.col("substitute_id"))
         .groupBy("product_id", "substitute_id", "aisle_id")
         .agg(F.count("*").alias("shared_companions"), cosine.alias("context_similarity"))

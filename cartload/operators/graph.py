@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartload.operators.skew import is_small
-from cartload.session import shuffle_partitions
+from cartload.session import task_count
 from cartload.workspace import cached, checkpointed
 
 ITERATIONS_PER_CHECKPOINT = 5
-LINKS_PER_TASK = 250_000
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -77,7 +76,7 @@ def weighted_pagerank(
     inflow = F.sum(F.col("per_weight") * F.col("weight"))
     next_score = ((1 - damping) * even_share + damping * inflow).alias("score")
 
-    tasks = min(shuffle_partitions(edges.sparkSession), 1 + (link_count or 0) // LINKS_PER_TASK)
+    tasks = task_count(edges.sparkSession, link_count or 0)
     kept_by, strategy = ("b", "broadcast") if is_small(node_count) else ("a", "shuffle_hash")
     with cached(links.repartition(tasks, kept_by)) as placed:
         for done in range(1, iterations + 1):

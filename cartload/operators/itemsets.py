@@ -11,16 +11,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartload.operators.skew import lookup_join
-from cartload.session import shuffle_partitions
+from cartload.session import task_count
 from cartload.workspace import checkpointed
 
 
 def frequent_itemsets(rows: DataFrame, basket: str, item: str, min_count: int) -> DataFrame:
-    """Each sorted ``itemset`` of two or more items that ``min_count`` or more ``baskets`` hold."""
+    """Each sorted ``itemset`` of two or more items that ``min_count`` or more ``baskets`` hold.
+
+    ``rows`` are read several times, so pass stored ones.
+    """
     frequent = keep_common_items(rows.select(basket, item), item, min_count)
     # However large a basket is, its list holds only the few items that are common.
     lists = frequent.groupBy(basket).agg(F.sort_array(F.collect_set(item)).alias("rest"))
-    spread = lists.repartition(shuffle_partitions(rows.sparkSession), basket)
+    spread = lists.repartition(task_count(rows.sparkSession, rows.count()), basket)
     in_play = spread.select(F.slice("rest", 1, 0).alias("prefix"), "rest")
 
     levels = []

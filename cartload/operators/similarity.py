@@ -9,7 +9,7 @@ from cartload.functions.columns import bit
 from cartload.functions.ratios import jaccard
 from cartload.operators.cooccurrence import Baskets
 from cartload.operators.skew import lookup_join
-from cartload.session import shuffle_partitions
+from cartload.session import task_count
 from cartload.workspace import staged
 
 MISS_RATE = 0.01
@@ -40,9 +40,9 @@ def similar_sets(
         .agg(F.count("*").alias("size"), F.bit_or(bit(F.hash("element"))).alias("mask"))
         .where(F.col("size") >= min_size)
     )
-    set_count = sets.count()
+    set_count, member_count = sets.agg(F.count("*"), F.sum("size")).first()
     described = lookup_join(members, sets, ["owner"], lookup_rows=set_count)
-    buckets = staged(_buckets(described, *banding(set_count, threshold)))
+    buckets = staged(_buckets(described, member_count or 0, *banding(set_count, threshold)))
 
     shared, size_a, size_b = F.count("*"), F.col("size_a"), F.col("size_b")
     return (
@@ -72,12 +72,12 @@ def _candidates(buckets: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _buckets(members: DataFrame, bands: int, hashes: int) -> DataFrame:
+def _buckets(members: DataFrame, member_count: int, bands: int, hashes: int) -> DataFrame:
     """One row per set and band, whose ``bucket`` is a hash of the band's minimum hashes."""
     # Sharding by band as well keeps one huge set from being hashed in a single task.
     shards = min(bands, 8)
     sharded = members.withColumn("shard", F.explode(F.lit(list(range(shards))))).repartition(
-        shuffle_partitions(members.sparkSession), "owner", "shard"
+        task_count(members.sparkSession, member_count * shards), "owner", "shard"
     )
     band = F.explode(F.sequence("shard", F.lit(bands - 1), F.lit(shards)))
     minima = [F.min(F.xxhash64("element", F.col("band") * hashes + row)) for row in range(hashes)]

@@ -13,7 +13,7 @@ from cartload.analytics import cards
 from cartload.functions.loyalty import DEFAULT_SEGMENTS, Segments
 from cartload.sources import files
 from cartload.sources.lake import replace_folder
-from cartload.workspace import run_concurrently, staged
+from cartload.workspace import run_concurrently, scratch_scope, staged
 
 
 class Card(NamedTuple):
@@ -80,6 +80,7 @@ class Dashboard:
         """
         spark = fact.sparkSession
 
+        @scratch_scope()
         def save_panel(panel: Panel) -> list[DataFrame]:
             source = staged(panel.rollup(fact)) if panel.rollup else fact
             return run_concurrently(spark, partial(_save, source, output_dir), panel.cards)

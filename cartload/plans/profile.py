@@ -17,7 +17,7 @@ from cartload.functions.columns import numeric_columns, text_columns
 from cartload.profiling import categories, columns, measures
 from cartload.sources import files
 from cartload.sources.reports import read_report, write_report
-from cartload.workspace import run_concurrently, staged
+from cartload.workspace import run_concurrently, scratch_scope, staged
 
 NULLS = "profile_nulls"
 TIME_PATTERNS = {"lines_by_day": "order_dow", "lines_by_hour": "order_hour_of_day"}
@@ -50,6 +50,7 @@ class Profiler:
         """``profile`` for the Parquet data in ``input_dir``."""
         return self.profile(spark.read.parquet(input_dir), output_dir)
 
+    @scratch_scope()
     def profile(self, table: DataFrame, output_dir: str) -> DataFrame:
         """Save each report in a folder of its name, and return an index of the saved reports.
 

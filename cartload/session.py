@@ -1,5 +1,6 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -19,6 +20,10 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+MIN_ROWS_PER_TASK = 40_000
+MAX_ROWS_PER_TASK = 4_000_000
+MAX_TASKS = 200_000
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -46,3 +51,14 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives to a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def task_count(spark: SparkSession, row_count: float) -> int:
+    """The tasks for a step that handles about ``row_count`` rows, in whole waves of the cores.
+
+    Adaptive execution goes by shuffled bytes, and so gives too few tasks to rows that compress
+    well or that multiply after the shuffle.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    waves = math.ceil(row_count / MAX_ROWS_PER_TASK / cores)
+    return max(1, min(cores * waves, math.ceil(row_count / MIN_ROWS_PER_TASK), MAX_TASKS))

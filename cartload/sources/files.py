@@ -23,20 +23,26 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the folders directly under ``folder`` whose Spark write has been committed."""
+def finished_subfolders(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The folders directly under ``folder`` whose Spark write has been committed, and when."""
     file_system, pattern = _locate(spark, join(escape_glob(folder), "*", "_SUCCESS"))
-    markers = file_system.globStatus(pattern) or []
-    return sorted(marker.getPath().getParent().getName() for marker in markers)
+    marks = file_system.globStatus(pattern) or []
+    return {mark.getPath().getParent().getName(): mark.getModificationTime() for mark in marks}
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Make a uniquely named folder under ``parent``; that new folder alone goes at exit."""
-    path = join(parent, f"cartload-{uuid.uuid4().hex}")
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A new, uniquely named folder under ``parent``. That folder alone goes at exit."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = join(parent, f"cartload-{uuid.uuid4().hex}")
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def discard(self) -> None:
+        """Remove the folder that this object made, ahead of time."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
 
 
 def absolute(spark: SparkSession, path: str) -> str:

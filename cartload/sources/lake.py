@@ -94,22 +94,14 @@ def replace_folder(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Lake:
-    """The zones under one root folder. Jobs write inside these and never replace the root.
-
-    Attributes:
-        archive_compression: A codec such as ``gzip`` for new files of the archive.
-    """
+    """The zones under one root folder. Jobs write inside these and never replace the root."""
 
     root: str
-    archive_compression: str = "none"
 
     @property
     def archive(self) -> BatchZone:
-        """Every response of the order service, unchanged, as UTF-8 JSON lines."""
-        options = {
-            "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-            "compression": self.archive_compression,
-        }
+        """Every response of the order service, unchanged, as compressed UTF-8 JSON lines."""
+        options = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "compression": "gzip"}
         return BatchZone(self.folder("archive"), schemas.RESPONSE, "json", options)
 
     @property

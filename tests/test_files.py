@@ -53,6 +53,14 @@ def test_checkpoints_and_scratch_folders_lie_in_the_shared_folder(spark):
         assert files.absolute(spark, folder).startswith(files.absolute(spark, shared))
 
 
+def test_a_scope_discards_only_the_folders_made_inside_it(spark):
+    before = workspace.scratch_folder(spark)
+    with workspace.scratch_scope():
+        inside = workspace.scratch_folder(spark)
+    after = workspace.scratch_folder(spark)
+    assert [files.exists(spark, path) for path in (before, inside, after)] == [True, False, True]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -239,9 +239,9 @@ def test_a_substitute_keeps_the_same_company_but_is_not_bought_alongside(spark):
         for product in products
     ]
     found = substitutes.product_substitutes(fact(spark, lines))
-    assert rows(found, "product_id", "substitute_id", "score") == [
-        (penne, fusilli, 1.0),
-        (fusilli, penne, 1.0),
+    assert rows(found, "product_id", "substitute_id", "context_similarity", "score") == [
+        (penne, fusilli, 1.0, 1 / 11),
+        (fusilli, penne, 1.0, 1 / 11),
     ]
 
 

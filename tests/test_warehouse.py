@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cartload.plans.publish import FACT_ORDER, MergeCounts, upsert_fact
 from cartload.session import default_settings
-from cartload.sources.warehouse import publish_table
+from cartload.sources.warehouse import publish_table, read_table
 from cartload.workspace import scratch_table
 from tests.builders import basket, fact, line, raw, rows
 
@@ -79,6 +79,7 @@ def test_a_merge_replaces_whole_orders_and_can_be_repeated(spark, lake, name):
 
 def test_a_forgotten_table_can_be_rebuilt_from_its_own_files(spark, lake, name):
     publish_table(spark.range(3), name, lake.warehouse)
-    folder = spark.table(name).inputFiles()[0].rpartition("/")[0]
-    spark.sql(f"DROP TABLE {name}")
-    assert publish_table(spark.read.parquet(folder), name, lake.warehouse) == 3
+    for expected in (6, 12):
+        spark.sql(f"DROP TABLE {name}")
+        published = read_table(spark, name, lake.warehouse)
+        assert publish_table(published.union(published), name, lake.warehouse) == expected
