@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartload.functions.columns import bit
@@ -16,6 +16,8 @@ MISS_RATE = 0.01
 MIN_HASHES_PER_BAND = 3
 # Bands are made long enough that sets with this much chance overlap rarely meet.
 CHANCE_SIMILARITY = 0.04
+BANDS_PER_SHARD = 8
+ELEMENTS_PER_PIECE = 4096
 
 
 def banding(set_count: int, threshold: float) -> tuple[int, int]:
@@ -74,16 +76,20 @@ def _candidates(buckets: DataFrame, threshold: float) -> DataFrame:
 
 def _buckets(members: DataFrame, member_count: int, bands: int, hashes: int) -> DataFrame:
     """One row per set and band, whose ``bucket`` is a hash of the band's minimum hashes."""
-    # Sharding by band as well keeps one huge set from being hashed in a single task.
-    shards = min(bands, 8)
-    sharded = members.withColumn("shard", F.explode(F.lit(list(range(shards))))).repartition(
-        task_count(members.sparkSession, member_count * shards), "owner", "shard"
-    )
-    band = F.explode(F.sequence("shard", F.lit(bands - 1), F.lit(shards)))
-    minima = [F.min(F.xxhash64("element", F.col("band") * hashes + row)) for row in range(hashes)]
+
+    def bucket(band: int) -> Column:
+        first_hash = (F.col("shard") * BANDS_PER_SHARD + band) * hashes
+        minima = [F.min(F.xxhash64("element", first_hash + place)) for place in range(hashes)]
+        return F.xxhash64(*minima)
+
+    # A set is hashed in one task, or in several if it is huge.
+    piece = F.pmod(F.hash("element"), F.ceil(F.col("size") / ELEMENTS_PER_PIECE))
+    shards = list(range(math.ceil(bands / BANDS_PER_SHARD)))
+    tasks = task_count(members.sparkSession, member_count * len(shards))
     return (
-        sharded.withColumn("band", band)
-        .groupBy("owner", "size", "mask", "shard", "band")
-        .agg(F.xxhash64(*minima).alias("bucket"))
-        .select("bucket", "owner", "size", "mask")
+        members.repartition(tasks, "owner", piece)
+        .withColumn("shard", F.explode(F.lit(shards)))
+        .groupBy("owner", "size", "mask", "shard")
+        .agg(F.array(*map(bucket, range(BANDS_PER_SHARD))).alias("buckets"))
+        .select(F.explode("buckets").alias("bucket"), "owner", "size", "mask")
     )
