@@ -2,6 +2,7 @@
 
 import json
 import sys
+import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping
@@ -63,12 +64,14 @@ class Fetcher:
     Attributes:
         timeout: Seconds to wait for the service in each try.
         max_tries: A request stops at its first usable answer, or after this many.
+        pause: Seconds to wait before a retry, so that a busy service can recover.
         connections: Requests that each task keeps open at once.
     """
 
     transport: Transport = http_get
     timeout: float = 10.0
     max_tries: int = 2
+    pause: float = 1.0
     connections: int = 8
 
     def fetch(self, endpoints: DataFrame) -> DataFrame:
@@ -95,6 +98,8 @@ class Fetcher:
     def _request(self, endpoint: Mapping[str, Any]) -> list[dict]:
         tries = []
         for attempt in range(1, self.max_tries + 1):
+            if attempt > 1:
+                time.sleep(self.pause)
             try:
                 answer = self.transport(endpoint, attempt, self.timeout)
             except (OSError, HTTPException, ValueError):

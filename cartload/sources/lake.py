@@ -15,6 +15,13 @@ from cartload.sources.tables import STREAM_OPTIONS, literal_table
 
 _FOLDER = "batch"
 _PLAIN_NAME = "[0-9a-z][0-9a-z_-]{0,62}"
+# The archive reads back exactly or not at all: a damaged file is an error, not a row of nulls.
+_ARCHIVE_FORMAT = {
+    "compression": "gzip",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "maxStringLen": str(2**31 - 1),
+    "mode": "FAILFAST",
+}
 # Whatever the cluster's defaults, all partitions are replaced and a finished folder is marked.
 _WHOLE_FOLDER = {
     "partitionOverwriteMode": "static",
@@ -101,8 +108,7 @@ class Lake:
     @property
     def archive(self) -> BatchZone:
         """Every response of the order service, unchanged, as compressed UTF-8 JSON lines."""
-        options = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "compression": "gzip"}
-        return BatchZone(self.folder("archive"), schemas.RESPONSE, "json", options)
+        return BatchZone(self.folder("archive"), schemas.RESPONSE, "json", _ARCHIVE_FORMAT)
 
     @property
     def fetch_log(self) -> BatchZone:

@@ -1,15 +1,18 @@
 """The commands, from files of earlier runs to a dashboard."""
 
 import json
+import re
 from datetime import datetime
+from pathlib import Path
 
 import pandas as pd
 import pytest
 
+from cartload.catalogue import all_queries
 from cartload.cli import main
 from cartload.schemas import SOURCE_FIELDS
 from cartload.workspace import scratch_table
-from tests.builders import basket, line, nested, rows, write_tables
+from tests.builders import basket, line, nested, payload, response, rows, write_tables
 
 
 def run(*arguments):
@@ -29,6 +32,29 @@ def test_payload_files_reach_the_fact_table_and_replays_can_be_merged(spark, lak
     assert rows(spark.table(table), "product_id") == [(3,)]
 
 
+def test_the_stages_run_as_separate_commands(spark, lake, tmp_path):
+    lines = [line(), line(order_id=2, aisle=None)]
+    write_tables(tmp_path, api_responses=[response(1, payload(lines))])
+    in_lake, table = ["--lake", lake.root], ["--table", scratch_table("orders_fact")]
+    run("land", *in_lake, "--responses", tmp_path / "api_responses.parquet")
+    run("validate", *in_lake)
+    run("repair", *in_lake)
+    run("publish", *in_lake, *table)
+    run("dashboard", *in_lake, *table, "--output", tmp_path / "cards")
+    run("profile", "--input", lake.raw.path, "--output", tmp_path / "reports")
+
+    assert rows(spark.read.parquet(lake.folder("repairs")), "zone") == [("repaired",)]
+    assert rows(spark.read.parquet(str(tmp_path / "cards" / "avg_basket_size"))) == [(1.0,)]
+    nulls = spark.read.csv(str(tmp_path / "reports" / "profile_nulls"), header=True)
+    assert nulls.count() == len(SOURCE_FIELDS) and nulls.first()[:2] == ("aisle", "1")
+
+
+def test_an_endpoint_that_cannot_be_fetched_is_tried_twice_and_logged(spark, lake, tmp_path):
+    (tmp_path / "urls.txt").write_text("made up\n\n made up \n")
+    run("land", "--lake", lake.root, "--urls", tmp_path / "urls.txt", "--batch-id", "run")
+    assert rows(lake.fetch_log.read(spark), "batch_id", "outcome") == [("run", "no_answer")] * 2
+
+
 def test_imported_runs_take_their_files_names_and_can_be_maintained(spark, lake, tmp_path, capsys):
     # A null makes pandas store that run's ids as fractions.
     runs = {"orders_20250131_020000": [line()], "orders_20250201_020000": basket(2, [1, None])}
@@ -64,3 +90,8 @@ def test_a_query_is_saved_only_to_a_new_folder(spark, tmp_path):
     assert rows(spark.read.parquet(str(tmp_path / "result"))) == [(2.0,)]
     with pytest.raises(Exception, match="already exists"):
         run(*arguments)
+
+
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text().partition("\n## ")[2]
+    assert re.findall(r"^\| `(\w+)`", listing, re.MULTILINE) == list(all_queries())

@@ -106,3 +106,11 @@ def test_compaction_keeps_every_row_and_spares_its_source(spark, lake):
     ]
     with pytest.raises(ValueError, match="overwrite the source"):
         compact.compact_by_month(compacted, lake)
+
+
+def test_a_damaged_archive_is_an_error(spark, lake):
+    ingest.archive_responses(responses(spark, [response(1, "{}", batch_id="a")]), lake)
+    # A made-up record that breaks off.
+    (Path(lake.archive.path) / "batch=a" / "damaged.json").write_text('{"response_id": 2, "bo')
+    with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED_RECORD"):
+        lake.archive.read(spark).collect()
