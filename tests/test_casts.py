@@ -1,11 +1,13 @@
 """Lenient casts and exact rounding."""
 
 import random
+from datetime import datetime
 from fractions import Fraction
 
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegerType, LongType, StringType
 
+from cartload.functions.batches import run_start
 from cartload.functions.casts import lenient_cast
 from cartload.functions.ratios import rounded_percent, rounded_ratio
 from tests.builders import rows, tuples
@@ -47,6 +49,13 @@ def test_numbers_of_another_type_are_truncated_or_null(spark):
     assert rows(narrowed) == [(-3,), (3,), (None,), (None,)]
 
 
+def test_only_a_real_time_is_read_from_a_batch_id(spark):
+    expected = {"orders_20250131_020304.json": datetime(2025, 1, 31, 2, 3, 4)}
+    expected |= dict.fromkeys(["20251399_000000", "nightly", "", None])
+    names = tuples(spark, [(name,) for name in expected], "name string")
+    assert dict(names.select("name", run_start(F.col("name"))).collect()) == expected
+
+
 def test_rounding_agrees_with_exact_arithmetic(spark):
     pairs = [(part, whole) for whole in (1, 3, 8, 32, 200, 4000) for part in range(whole + 2)]
     ratios = tuples(spark, pairs, "part long, whole long")

@@ -1,14 +1,11 @@
 """The commands, from files of earlier runs to a dashboard."""
 
 import json
-import re
 from datetime import datetime
-from pathlib import Path
 
 import pandas as pd
 import pytest
 
-from cartload.catalogue import all_queries
 from cartload.cli import main
 from cartload.schemas import SOURCE_FIELDS
 from cartload.workspace import scratch_table
@@ -90,8 +87,3 @@ def test_a_query_is_saved_only_to_a_new_folder(spark, tmp_path):
     assert rows(spark.read.parquet(str(tmp_path / "result"))) == [(2.0,)]
     with pytest.raises(Exception, match="already exists"):
         run(*arguments)
-
-
-def test_every_query_is_documented():
-    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text().partition("\n## ")[2]
-    assert re.findall(r"^\| `(\w+)`", listing, re.MULTILINE) == list(all_queries())

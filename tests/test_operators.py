@@ -13,6 +13,7 @@ from cartload.operators.cooccurrence import Baskets
 from cartload.operators.cumulative import EARLIER, SO_FAR, WHOLE_GROUP, Cumulative, with_cumulative
 from cartload.operators.itemsets import frequent_itemsets
 from cartload.operators.similarity import banding, similar_sets
+from cartload.session import MAX_ROWS_PER_TASK, MAX_TASKS, task_count
 from tests.builders import rows, tuples
 
 
@@ -109,6 +110,26 @@ def test_pagerank_on_a_star(spark):
     assert [row[3] for row in found] == pytest.approx(expected)
 
 
+def test_iterations_survive_the_loss_of_everything_on_the_executors(spark):
+    edges = tuples(spark, [(0, 1, 1), (1, 2, 1)], "a long, b long, weight long")
+    results = [graph.connected_components(edges), graph.weighted_pagerank(edges, "weight", 2)]
+    expected = [rows(result) for result in results]
+
+    context = spark.sparkContext._jsc
+    for stored in context.getPersistentRDDs().values():
+        stored.unpersist(True)
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert [rows(result) for result in results] == expected
+
+
+def test_tasks_grow_with_the_rows_in_whole_waves(spark):
+    cores = spark.sparkContext.defaultParallelism
+    one_wave = cores * MAX_ROWS_PER_TASK
+    counts = [task_count(spark, size) for size in (0, one_wave, one_wave + 1, 10**15)]
+    assert counts == [1, cores, 2 * cores, MAX_TASKS]
+
+
 def test_similar_sets_are_exact_and_nearly_complete(spark):
     rng = random.Random(0)
     tastes = [rng.sample(range(300), 12) for _ in range(12)]

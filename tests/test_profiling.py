@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from cartload.plans.profile import Profiler
-from cartload.profiling import categories, columns, measures
+from cartload.profiling import categories, columns, measures, shards
 from tests.builders import rows, tuples
 
 NAN, INFINITY = float("nan"), float("inf")
@@ -82,6 +82,19 @@ def test_summaries_keep_a_row_for_a_column_without_values(spark):
     ]
 
 
+def test_shards_merge_without_losing_precision(spark, monkeypatch):
+    monkeypatch.setattr(shards, "SHARDS", 3)
+    first, count = 10**12, 100_000
+    table = spark.range(first, first + count, numPartitions=7)
+
+    summary = measures.numeric_summary(table).first()
+    assert (summary.value_count, summary.min, summary.max) == (count, first, first + count - 1)
+    assert summary.stddev == pytest.approx(np.arange(count).std(ddof=1))
+    assert summary.p50 - first == pytest.approx(count / 2, abs=0.001 * count)
+    estimate = columns.approx_distinct_report(table).first().distinct_estimate
+    assert estimate == pytest.approx(count, rel=0.02)
+
+
 def test_the_profile_job_skips_reports_whose_columns_are_absent(spark, mixed, tmp_path):
     texts = Profiler().profile(mixed, str(tmp_path / "texts"))
     assert dict(rows(texts, "report", "row_count")) == {
