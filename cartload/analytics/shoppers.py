@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartload.analytics.visits import VISIT, along_purchases, purchases
+from cartload.analytics.visits import VISIT, along_purchases, purchase_patterns, purchases
 from cartload.functions.columns import most_frequent
 from cartload.functions.loyalty import DEFAULT_SEGMENTS, Segments
 from cartload.operators.cumulative import EARLIER, WHOLE_GROUP, Cumulative
@@ -67,18 +67,24 @@ def reorder_reminders(fact: DataFrame, lead_days: int = 1) -> DataFrame:
 
 def subscription_candidates(fact: DataFrame, min_streak: int = 3) -> DataFrame:
     """Shoppers and products that came together in at least ``min_streak`` visits in a row."""
-    counted = along_purchases(
-        purchases(fact),
-        times_bought=Cumulative(F.sum, F.lit(1)),
-        product_visits=Cumulative(F.sum, F.lit(1), WHOLE_GROUP),
-    ).where(F.col("product_visits") >= min_streak)
-    # The number of visits without the product stays the same for exactly as long as a streak.
-    visits_without = (F.col("visit") - F.col("times_bought")).alias("visits_without")
+    times = F.col("times")
+    patterns = along_purchases(
+        purchase_patterns(fact).where((times >= min_streak) | ~F.col("is_whole")),
+        "ago",
+        times_since=Cumulative(F.sum, times, EARLIER),
+        product_visits=Cumulative(F.sum, times, WHOLE_GROUP),
+    )
+    runs = patterns.select("*", F.posexplode(F.split("pattern", "0")).alias("zeros", "run"))
+
+    # Runs belong to one streak if equally many later visits lack the product.
+    later_misses = F.col("ago") - F.coalesce("times_since", F.lit(0)) + F.col("zeros")
     habit = ["user_id", "product_id", "user_visits", "product_visits"]
-    streaks = counted.groupBy(*habit, visits_without).agg(
-        F.count("*").alias("length"), F.max("visit").alias("last_visit")
+    streaks = (
+        runs.where(F.col("run") != "")
+        .groupBy(*habit, later_misses.alias("later_misses"))
+        .agg(F.sum(F.length("run")).alias("length"))
     )
-    ongoing = F.when(F.col("last_visit") == F.col("user_visits"), F.col("length")).otherwise(0)
+    ongoing = F.when(F.col("later_misses") == 0, F.col("length")).otherwise(0)
     return (
         streaks.groupBy(*habit)
         .agg(F.max("length").alias("longest_streak"), F.max(ongoing).alias("current_streak"))
@@ -93,6 +99,7 @@ def product_repurchase_interval(fact: DataFrame, min_intervals: int = 5) -> Data
     """
     dated = along_purchases(
         purchases(fact, "day"),
+        "visit",
         times_bought=Cumulative(F.sum, F.lit(1)),
         previous_day=Cumulative(F.max, F.col("day"), EARLIER),
     )

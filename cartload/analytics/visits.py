@@ -3,15 +3,17 @@
 A wholesale account can have millions of visits, so histories are only ever windowed in blocks.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartload.functions.columns import bit
 from cartload.operators.cumulative import WHOLE_GROUP, Cumulative, position_block, with_cumulative
 from cartload.operators.skew import lookup_join
 from cartload.schemas import GAP
 from cartload.workspace import staged
 
 VISIT = ("user_id", "order_number")
+VISITS_PER_PATTERN = 64
 
 
 def visit_timeline(fact: DataFrame) -> DataFrame:
@@ -34,24 +36,52 @@ def visit_timeline(fact: DataFrame) -> DataFrame:
     )
 
 
+def visits_ago() -> Column:
+    """0 for a shopper's last visit, 1 for the one before it, and so on."""
+    return F.col("user_visits") - F.col("visit")
+
+
 def purchases(fact: DataFrame, *visit_columns: str) -> DataFrame:
     """One row per visit and distinct product.
 
     It has ``visit``, ``user_visits`` and the other named columns of ``visit_timeline``.
     """
+    # Repeats are dropped after the join, whose partitioning then serves both.
+    return _placed_lines(fact, *visit_columns).distinct()
+
+
+def purchase_patterns(fact: DataFrame) -> DataFrame:
+    """``purchases`` in far fewer rows: one per shopper, product and stretch of visits.
+
+    ``pattern`` goes back in time from the visit ``ago``. ``"1101"`` says that this visit and the
+    one before it hold the product, the third does not, and the fourth does: 3 ``times``. A pattern
+    ``is_whole`` if the shopper's entire history fits into it.
+    """
+    place = visits_ago() % VISITS_PER_PATTERN
+    return (
+        _placed_lines(fact)
+        .groupBy("user_id", "product_id", "user_visits", (visits_ago() - place).alias("ago"))
+        .agg(
+            F.reverse(F.bin(F.bit_or(bit(place)))).alias("pattern"),
+            F.bit_count(F.bit_or(bit(place))).alias("times"),
+        )
+        .withColumn("is_whole", F.col("user_visits") <= VISITS_PER_PATTERN)
+    )
+
+
+def _placed_lines(fact: DataFrame, *visit_columns: str) -> DataFrame:
     timeline = staged(visit_timeline(fact).select(*VISIT, "visit", "user_visits", *visit_columns))
     lines = fact.select(*VISIT, "product_id")
-    # Repeats are dropped after the join, whose partitioning then serves both.
-    return lookup_join(lines, timeline, VISIT, lookup_rows=timeline.count()).distinct()
+    return lookup_join(lines, timeline, VISIT, lookup_rows=timeline.count())
 
 
-def along_purchases(bought: DataFrame, **columns: Cumulative) -> DataFrame:
-    """Add running aggregates over each shopper's ``purchases`` of each product."""
+def along_purchases(bought: DataFrame, position: str, **columns: Cumulative) -> DataFrame:
+    """Add running aggregates per shopper and product, along a ``position`` counted in visits."""
     return with_cumulative(
         bought,
         keys=["user_id", "product_id"],
-        order_by=["visit"],
-        block=position_block(F.col("visit")),
+        order_by=[position],
+        block=position_block(F.col(position)),
         spans_blocks=position_block(F.col("user_visits")) > 0,
         **columns,
     )

@@ -25,9 +25,10 @@ Command = Callable[[SparkSession, Arguments], object]
 
 SHOWN_ROWS = 40
 
-RAW_ZONE_STREAMS = {
+STREAMS = {
     job.__name__: job
     for job in (
+        zones.payloads_to_fact,
         zones.incremental_validation,
         zones.distinct_lines,
         summaries.latest_orders,
@@ -84,6 +85,11 @@ def _refresh(spark: SparkSession, arguments: Arguments) -> object:
     return daily.refresh_orders(responses, arguments.lake, arguments.table, strict=arguments.strict)
 
 
+def _replay(spark: SparkSession, arguments: Arguments) -> object:
+    """Land batches again from the archive, without calling the service."""
+    return ingest.replay_batches(spark, Lake(arguments.lake), arguments.batches)
+
+
 def _import(spark: SparkSession, arguments: Arguments) -> object:
     """Add lines that were kept as one Parquet file per run to the raw zone."""
     return ingest.import_raw_lines(read_line_files(spark, arguments.lines), Lake(arguments.lake))
@@ -126,10 +132,11 @@ def _profile(spark: SparkSession, arguments: Arguments) -> object:
 
 
 def _stream(spark: SparkSession, arguments: Arguments) -> object:
-    """Bring a stream up to date with the raw zone."""
+    """Bring a stream up to date with the raw zone or, for payloads, with the archive."""
     lake = Lake(arguments.lake)
-    folder = lake.folder(f"streams/{arguments.name}")
-    job = RAW_ZONE_STREAMS[arguments.name](lake.raw.stream(spark), folder)
+    build = STREAMS[arguments.name]
+    source = lake.archive if build is zones.payloads_to_fact else lake.raw
+    job = build(source.stream(spark), lake.folder(f"streams/{arguments.name}"))
     if arguments.every:
         job.start(arguments.every).awaitTermination()
     return job.catch_up()
@@ -167,6 +174,7 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--batch-id", help="pass a run's id to retry it; default: the time")
         options.add_argument("--strict", action="store_true", help="fail on an unusable response")
 
+    command("replay", _replay, "--lake").add_argument("--batches", nargs="+", required=True)
     command("import", _import, "--lake", "--lines")
     command("backfill", _backfill, "--lake", "--orders")
     command("compact", _compact, "--lake")
@@ -185,7 +193,7 @@ def _parser() -> argparse.ArgumentParser:
     profile.add_argument("--all-numbers", action="store_true", help="measure every numeric column")
 
     stream = command("stream", _stream, "--lake")
-    stream.add_argument("name", choices=RAW_ZONE_STREAMS)
+    stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
 
     query = command("query", _query, "--data")

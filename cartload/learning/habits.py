@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartload.analytics.visits import purchases, visit_timeline
+from cartload.analytics.visits import purchases, visit_timeline, visits_ago
 from cartload.learning.cross_fitting import out_of_fold_estimate, out_of_fold_probability
 from cartload.learning.evaluation import Evaluated, binary_quality
 
@@ -13,17 +13,12 @@ LONGEST_GAP = 30.0
 RECENT_VISITS = 3
 
 
-def _visits_ago() -> Column:
-    """0 for a shopper's last visit, 1 for the one before it, and so on."""
-    return F.col("user_visits") - F.col("visit")
-
-
 def predict_reorders(fact: DataFrame) -> Evaluated:
     """For each product in a shopper's history, the chance that it is in their last visit.
 
     The history is all visits but the last, which supplies nothing except the label.
     """
-    ago = F.when(_visits_ago() > 0, _visits_ago())
+    ago = F.when(visits_ago() > 0, visits_ago())
     history = (
         purchases(fact)
         .groupBy("user_id", "product_id", (F.col("user_visits") - 1).alias("visits"))
@@ -54,14 +49,14 @@ def predict_reorders(fact: DataFrame) -> Evaluated:
 
 def predict_next_gap(fact: DataFrame, min_visits: int = 3) -> Evaluated:
     """The days that each shopper waited before their last visit, predicted from earlier ones."""
-    earlier_gap = F.when(_visits_ago() > 0, F.col("gap"))
-    weight = F.when(earlier_gap.isNotNull(), F.pow(F.lit(MEMORY), _visits_ago()))
+    earlier_gap = F.when(visits_ago() > 0, F.col("gap"))
+    weight = F.when(earlier_gap.isNotNull(), F.pow(F.lit(MEMORY), visits_ago()))
     shoppers = (
         visit_timeline(fact)
         .where(F.col("user_visits") >= min_visits)
         .groupBy("user_id")
         .agg(
-            F.max(F.when(_visits_ago() == 0, F.col("gap"))).alias("actual_gap"),
+            F.max(F.when(visits_ago() == 0, F.col("gap"))).alias("actual_gap"),
             F.count(earlier_gap).alias("gaps"),
             F.avg(earlier_gap).alias("mean_gap"),
             F.try_divide(F.sum(weight * earlier_gap), F.sum(weight)).alias("recent_gap"),
@@ -92,7 +87,7 @@ def predict_lapsed_users(fact: DataFrame, later_lines: DataFrame) -> Evaluated:
     The model compares a shopper's last few visits with those before: people tend to come less
     often, and to buy less, before they leave.
     """
-    is_recent = _visits_ago() < RECENT_VISITS
+    is_recent = visits_ago() < RECENT_VISITS
     log_gap, log_size = F.log1p("gap"), F.log("lines")
 
     def recent(measure: Column) -> Column:

@@ -7,9 +7,10 @@ import pandas as pd
 import pytest
 
 from cartload.cli import main
+from cartload.plans.ingest import archive_responses
 from cartload.schemas import SOURCE_FIELDS
 from cartload.workspace import scratch_table
-from tests.builders import basket, line, nested, payload, response, rows, write_tables
+from tests.builders import basket, line, nested, payload, response, responses, rows, write_tables
 
 
 def run(*arguments):
@@ -46,6 +47,18 @@ def test_the_stages_run_as_separate_commands(spark, lake, tmp_path):
     assert nulls.count() == len(SOURCE_FIELDS) and nulls.first()[:2] == ("aisle", "1")
 
 
+def test_the_archive_can_be_replayed_and_streamed(spark, lake):
+    archive_responses(responses(spark, [response(1, payload([line()]), batch_id="run")]), lake)
+    run("replay", "--lake", lake.root, "--batches", "run")
+    assert rows(lake.raw.read(spark), "batch_id", "order_id") == [("run", 1)]
+    with pytest.raises(ValueError, match="not in the archive"):
+        run("replay", "--lake", lake.root, "--batches", "run", "other")
+
+    run("stream", "payloads_to_fact", "--lake", lake.root)
+    streamed = spark.read.parquet(lake.folder("streams/payloads_to_fact/rows"))
+    assert rows(streamed, "zone", "order_id") == [("clean", 1)]
+
+
 def test_an_endpoint_that_cannot_be_fetched_is_tried_twice_and_logged(spark, lake, tmp_path):
     (tmp_path / "urls.txt").write_text("made up\n\n made up \n")
     run("land", "--lake", lake.root, "--urls", tmp_path / "urls.txt", "--batch-id", "run")

@@ -20,6 +20,11 @@ def test_a_streak_runs_across_missing_order_numbers(spark):
     assert rows(found) == [(1, 1, 5, 4, 3, 1), (1, 2, 5, 3, 3, 3)]
 
 
+def test_a_streak_may_be_of_any_length(spark):
+    visits = history(spark, {number: [1 if number != 70 else 2] for number in range(1, 201)})
+    assert rows(shoppers.subscription_candidates(visits)) == [(1, 1, 200, 199, 130, 130)]
+
+
 def test_repurchase_intervals_add_up_the_gaps_in_between(spark):
     visits = history(spark, {1: [1], 2: [1], 3: [2], 4: [2], 5: [1]}, **{GAP: 7.0})
     found = shoppers.product_repurchase_interval(visits, min_intervals=2)
