@@ -120,7 +120,8 @@ def fit_classifier(
     one_each = examples.groupBy("draw", "label").agg(F.max("text").alias("text"))
     ordered = one_each.repartition(1).sortWithinPartitions("draw", "label")
     fitted = ordered.mapInArrow(partial(_train, training), exchange.PARCELS).toArrow()
-    return QualityModel(training.subwords, *exchange.read_note(fitted))
+    layers = exchange.read_note(fitted) if len(fitted) else _descend(training, [])
+    return QualityModel(training.subwords, *layers)
 
 
 def _train(training: Training, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

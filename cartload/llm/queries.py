@@ -3,7 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartload.llm import licences, mixing, quality, warc
+from cartload.llm import (
+    decontamination,
+    jaccard,
+    language_model,
+    licences,
+    mixing,
+    neighbours,
+    quality,
+    repeats,
+    warc,
+)
 from cartload.llm.documents import in_fold
 from cartload.llm.tables import read_table
 from cartload.sources import files
@@ -53,3 +63,41 @@ def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that every document states."""
     scanned = licences.scan_licences(read_table(spark, data_dir, "documents"))
     return scanned.select("doc_id", "licence", "dice", "licences")
+
+
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates, on five-word shingles at a similarity of 0.75."""
+    return jaccard.jaccard_components(read_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What removing repeated strings of 100 bytes takes from every document, and what it leaves."""
+    cut = repeats.remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    zero = F.lit(0).cast("long")
+    return cut.select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), zero).alias("n_bytes"),
+        F.aggregate("removed", zero, lambda n, span: n + span.end - span.start).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 largest inner products of every twentieth embedding with all the others."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    index = neighbours.build_index(embeddings)
+    return neighbours.search_index(index, embeddings.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it holds a benchmark item, and which."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    flagged = decontamination.flag_contamination(docs, benchmark)
+    return flagged.select("doc_id", "contaminated", "match", "item_id", "n_items")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log probability under a model that learns from six in seven of them."""
+    docs = read_table(spark, data_dir, "documents")
+    return language_model.score_documents(docs, held_out=in_fold(7, 2))

@@ -77,3 +77,15 @@ def words(texts: list[bytes]) -> Words:
     starts, lengths = token_spans(np.frombuffer(data.translate(_IS_WORD_BYTE), bool))
     borders = offsets_of(np.array([len(text) + 1 for text in texts]))
     return Words(span_hashes(data, starts, lengths), np.diff(np.searchsorted(starts, borders)))
+
+
+def prefix_hashes(data: bytes, length: int) -> np.ndarray:
+    """At every place of ``data``, a hash of the next ``length`` bytes. Zeros follow the end."""
+    covered = min(length, 8)
+    hashes = scramble(eight_bytes(data + bytes(length)) & _LOW_BYTES[covered])
+    while covered < length:
+        shift = min(covered, length - covered)
+        mixed = hashes[:-shift] * GOLDEN
+        mixed ^= mixed >> np.uint64(32)
+        hashes, covered = np.add(mixed, hashes[shift:], out=mixed), covered + shift
+    return hashes[: len(data)]

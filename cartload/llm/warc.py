@@ -116,7 +116,8 @@ def _revisits(rows: DataFrame) -> DataFrame:
     digests = staged(rows.select("page_id", "version", F.sha2("payload", 256).alias("digest")))
     groups = digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n"))
     repeated = lookup_join(digests, groups.where(F.col("n") > 1), ["digest"])
-    return staged(repeated.where(F.col("page_id") < F.col("refers_to")).drop("digest", "n"))
+    revisits = repeated.where(F.col("page_id") < F.col("refers_to"))
+    return staged(revisits.select("page_id", "version", "refers_to").distinct())
 
 
 def _write_file(batches: Iterator[pa.RecordBatch], uri: str, date: str) -> Iterator[pa.RecordBatch]:
