@@ -73,8 +73,8 @@ def write_archives(
     spark = pages.sparkSession
     if files.exists(spark, folder):
         raise FileExistsError(folder)
-    uri = quote(files.absolute(spark, folder), safe="/:@")
-    file_system, path = FileSystem.from_uri(uri)
+    uri = files.absolute(spark, folder)
+    file_system, path = _locate(uri)
     file_system.create_dir(path)
     date = (captured or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
@@ -111,6 +111,11 @@ def read_archives(spark: SparkSession, path: str, split_bytes: int = 8 << 20) ->
     return records.withColumns({name: records.headers[ids[name]].try_cast("long") for name in ids})
 
 
+def _locate(uri: str) -> tuple[FileSystem, str]:
+    """The file system and path for one of Spark's paths, which are not percent-encoded."""
+    return FileSystem.from_uri(quote(uri, safe="/:@"))
+
+
 def _revisits(rows: DataFrame) -> DataFrame:
     """The pages that repeat the payload of a page with a larger id, which they ``refers_to``."""
     digests = staged(rows.select("page_id", "version", F.sha2("payload", 256).alias("digest")))
@@ -124,7 +129,7 @@ def _write_file(batches: Iterator[pa.RecordBatch], uri: str, date: str) -> Itera
     pages = (page for rows in slices(batches, "payload") for page in rows.to_pylist())
     if (first := next(pages, None)) is None:
         return
-    file_system, folder = FileSystem.from_uri(uri)
+    file_system, folder = _locate(uri)
     unfinished, count = f"{folder}/_unfinished-{uuid.uuid4().hex}", 0
     with file_system.open_output_stream(unfinished, None, BUFFER_BYTES) as file:
         for page in itertools.chain([first], pages):
@@ -173,7 +178,7 @@ def _read_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _read_split(path: str, length: int, start: int, end: int) -> Iterator[Record]:
-    file_system, location = FileSystem.from_uri(path)
+    file_system, location = _locate(path)
     with io.BufferedReader(file_system.open_input_file(location), BUFFER_BYTES) as file:
         try:
             yield from records_in_range(file, start, end, length)
