@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cartload.operators.skew import lookup_join
 from cartload.session import task_count
-from cartload.workspace import checkpointed
+from cartload.workspace import Stored, checkpointed
 
 
 def frequent_itemsets(rows: DataFrame, basket: str, item: str, min_count: int) -> DataFrame:
@@ -26,15 +26,19 @@ def frequent_itemsets(rows: DataFrame, basket: str, item: str, min_count: int) -
     spread = lists.repartition(task_count(rows.sparkSession, rows.count()), basket)
     in_play = spread.select(F.slice("rest", 1, 0).alias("prefix"), "rest")
 
-    levels = []
+    levels, previous = [], None
     while True:
-        grown = _grow(checkpointed(in_play.where(F.size("rest") > 1)))
+        stored = Stored(in_play.where(F.size("rest") > 1))
+        if previous:
+            previous.discard()
+        grown, previous = _grow(stored.rows), stored
         extensions = grown.select("prefix", F.explode("rest").alias("item"))
         counts = extensions.groupBy("prefix", "item").count()
         level = checkpointed(counts.where(F.col("count") >= min_count))
         levels.append(level)
         found = level.count()
         if found < 2:
+            stored.discard()
             break
         allowed = level.groupBy("prefix").agg(F.collect_list("item").alias("allowed"))
         promising = F.filter("rest", lambda later: F.array_contains("allowed", later))

@@ -13,7 +13,9 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from cartload.session import default_settings
 from cartload.sources import files
 
 Item = TypeVar("Item")
@@ -21,6 +23,16 @@ Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
 
+# Once a table is written, nothing can need the shuffles that led to it.
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Rows may be megabytes long. Small, closely watched row groups keep readers light and many.
+WRITE_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.block.size": str(8 << 20),
+    "parquet.page.size.row.check.min": "1",
+}
+
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -64,14 +76,41 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def staged(rows: DataFrame) -> DataFrame:
+def staged(rows: DataFrame, read_as: StructType | None = None) -> DataFrame:
     """The same for a result that grows with the data, which is stored as Parquet.
 
     Later steps then read only the columns they need, and are planned with the true size.
     """
     path = files.join(scratch_folder(rows.sparkSession), "staged")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(read_as or rows.schema).parquet(path)
+
+
+class Stored:
+    """The ``rows`` of one or more results, computed one after the other and kept as Parquet.
+
+    They survive the loss of executors. The table lasts until ``discard``, the end of a ``with``
+    block or the end of the application.
+    """
+
+    def __init__(self, first: DataFrame, others: Iterable[DataFrame] = ()) -> None:
+        spark = first.sparkSession
+        self._folder = files.TemporaryFolder(spark, shared_folder(spark))
+        path = files.join(self._folder.path, "rows")
+        with default_settings(spark, RELEASE_SHUFFLES):
+            for part in (first, *others):
+                part.write.options(**WRITE_OPTIONS).parquet(path, mode="append")
+        self.rows = spark.read.schema(first.schema).parquet(path)
+
+    def discard(self) -> None:
+        """Remove the table."""
+        self._folder.discard()
+
+    def __enter__(self) -> DataFrame:
+        return self.rows
+
+    def __exit__(self, *error: object) -> None:
+        self.discard()
 
 
 @contextmanager
