@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from cartload.llm import decontamination, jaccard, mixing, queries, repeats
 from cartload.llm.documents import restored
-from cartload.llm.staging import Stored
 from cartload.llm.tables import read_table
+from cartload.workspace import Stored
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
