@@ -1,15 +1,17 @@
 """Fetch order payloads on the executors, one request per row of an endpoint table."""
 
 import json
+import logging
 import sys
 import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from http.client import HTTPException
+from email.message import Message
 from typing import Any, NamedTuple
 
 import pyarrow as pa
@@ -54,7 +56,22 @@ def http_get(endpoint: Mapping[str, Any], attempt: int, timeout: float) -> Answe
     except urllib.error.HTTPError as error_response:
         response = error_response
     with response:
-        return Answer(response.status, response.read().decode("utf-8", errors="replace"))
+        return Answer(response.status, _decode(response.read(), response.headers))
+
+
+def _decode(body: bytes, headers: Mapping[str, str]) -> str:
+    """Decode by the byte order mark, else by the declared charset, else as JSON's own UTF-8.
+
+    A body that is none of these is read as Latin-1, which keeps every byte for the archive.
+    """
+    content = Message()
+    content["Content-Type"] = headers.get("Content-Type", "")
+    detected = json.detect_encoding(body)
+    declared = content.get_content_charset(detected) if detected == "utf-8" else detected
+    for encoding in (declared, detected):
+        with suppress(LookupError, UnicodeError):
+            return body.decode(encoding)
+    return body.decode("latin-1")
 
 
 @dataclass(frozen=True)
@@ -102,11 +119,13 @@ class Fetcher:
                 time.sleep(self.pause)
             try:
                 answer = self.transport(endpoint, attempt, self.timeout)
-            except (OSError, HTTPException, ValueError):
+            except Exception as error:
+                # Whatever a transport raises fails this try alone, not the task's other requests.
+                logging.getLogger(__name__).warning("no answer from %s: %r", endpoint["url"], error)
                 answer = Answer(None, None)
             if answer is None:
                 break
-            usable = _is_usable(answer)
+            usable = is_usable(answer)
             tries.append(
                 {
                     **answer._asdict(),
@@ -122,11 +141,12 @@ class Fetcher:
         return tries
 
 
-def _is_usable(answer: Answer) -> bool:
+def is_usable(answer: Answer) -> bool:
+    """Whether landing will find orders in an answer. Numbers of any length are left as text."""
     if answer.http_status is None or answer.http_status >= FIRST_ERROR_STATUS or not answer.body:
         return False
     try:
-        payload = json.loads(answer.body, parse_constant=_refuse_constant)
+        payload = json.loads(answer.body, parse_int=str, parse_constant=_refuse_constant)
     except (ValueError, RecursionError):
         return False
     return isinstance(payload, dict) and isinstance(payload.get("orders"), list)

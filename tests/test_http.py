@@ -4,6 +4,7 @@ import io
 import urllib.error
 import urllib.request
 from pathlib import Path
+from urllib.response import addinfourl
 
 import pytest
 
@@ -23,7 +24,7 @@ def test_a_request_is_retried_once_and_fails_alone(spark, lake):
         "fine": [Answer(200, USABLE_BODY), Answer(500, "never asked for")],
         "busy": [Answer(503, USABLE_BODY), Answer(200, USABLE_BODY)],
         "cut off": [Answer(200, '{"orders": ['), Answer(200, "é"), Answer(200, USABLE_BODY)],
-        "silent": [TimeoutError(), ConnectionResetError()],
+        "silent": [TimeoutError(), RuntimeError("made up")],
     }
 
     def transport(endpoint, attempt, timeout):
@@ -67,6 +68,19 @@ def test_an_error_status_is_an_answer(monkeypatch):
     assert http_get({"url": "https://orders.invalid/1"}, 1, 10) == Answer(503, "später")
 
 
+@pytest.mark.parametrize(
+    ("encoding", "declared"),
+    [("cp850", "cp850"), ("latin-1", "utf-8"), ("utf-8-sig", "ascii"), ("utf-16", ""), ("utf-8", "x")],
+)
+def test_bodies_are_decoded_without_loss(monkeypatch, encoding, declared):
+    def urlopen(request, timeout):
+        headers = {"Content-Type": f"application/json; charset={declared}"}
+        return addinfourl(io.BytesIO('["café"]'.encode(encoding)), headers, request.full_url, 200)
+
+    monkeypatch.setattr(urllib.request, "urlopen", urlopen)
+    assert http_get({"url": "https://orders.invalid/1"}, 1, 10) == Answer(200, '["café"]')
+
+
 def test_only_web_addresses_are_opened():
     with pytest.raises(urllib.error.URLError):
         http_get({"url": "file:///orders.json"}, 1, 10)
