@@ -3,16 +3,16 @@
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from cartload.operators.skew import lookup_join
+from cartload.schemas import struct_of
 from cartload.workspace import checkpointed, staged
 
-# If there are ever more departments than this, some share a dimension while the clusters are
-# being formed. The reported profiles and distances always keep every department apart.
-MAX_DIMENSIONS = 256
+_POINT = struct_of(user_id=LongType(), features=VectorUDT())
 
 
 @dataclass(frozen=True)
@@ -50,25 +50,23 @@ def cluster_shoppers(fact: DataFrame, clusters: int = 8, seed: int = 0) -> Clust
 
 
 def _assign(shares: DataFrame, clusters: int, seed: int) -> DataFrame:
-    """Each ``user_id`` with its ``cluster_id``."""
-    departments = shares.select("department_id").distinct().take(MAX_DIMENSIONS + 1)
-    width = min(len(departments), MAX_DIMENSIONS)
-    if width < 2:
+    """Each ``user_id`` with its ``cluster_id``. Every department is a dimension of its own."""
+    # The index is as long as one cluster centre, which k-means holds in memory anyway.
+    dimension = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy("department_id")) - 1
+    index = staged(shares.select("department_id").distinct().withColumn("dimension", dimension))
+    if (width := index.count()) < 2:
         return shares.select("user_id", F.lit(0).alias("cluster_id"))
-    if len(departments) <= MAX_DIMENSIONS:
-        known = F.lit(sorted(row.department_id for row in departments)).cast("array<long>")
-        dimension = F.array_position(known, F.col("department_id"))
-    else:
-        dimension = F.pmod(F.xxhash64("department_id"), F.lit(width)) + 1
-
-    entries = shares.groupBy("user_id", dimension.alias("dimension")).agg(
-        F.sum("share").alias("share")
-    )
-    sparse = entries.groupBy("user_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("dimension", "share"))).alias("sparse")
+
+    entries = F.sort_array(F.collect_list(F.struct("dimension", "share")))
+    sparse = F.struct(
+        F.lit(0).cast("tinyint").alias("type"),
+        F.lit(width).alias("size"),
+        entries.dimension.alias("indices"),
+        entries.share.alias("values"),
     )
-    dense = F.array(*[F.coalesce(F.col("sparse")[place + 1], F.lit(0.0)) for place in range(width)])
-    points = checkpointed(sparse.select("user_id", array_to_vector(dense).alias("features")))
+    indexed = lookup_join(shares, index, ["department_id"], lookup_rows=width)
+    # That struct is how Parquet stores a sparse vector, so it reads back as one.
+    points = staged(indexed.groupBy("user_id").agg(sparse.alias("features")), _POINT)
     k_means = KMeans(k=clusters, seed=seed, maxIter=25, tol=1e-3, predictionCol="cluster_id")
     return k_means.fit(points).transform(points).drop("features")
 

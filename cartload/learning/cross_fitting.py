@@ -13,13 +13,10 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartload.workspace import checkpointed, run_concurrently, staged
+from cartload.workspace import run_concurrently, staged
 
 FOLDS = 3
-MIN_TRAINING_ROWS = 30
 RIDGE = 0.001
-# Inputs are rounded to this step for training, so features should vary by much more.
-INPUT_STEP = 0.05
 
 
 def out_of_fold_probability(rows: DataFrame, features: Sequence[Column], label: str) -> DataFrame:
@@ -60,7 +57,7 @@ def _held_out_scores(
     """Fit one model per fold, and return an expression that gives each row its own fold's."""
     inputs = [F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features]
     fold = F.pmod(F.xxhash64("user_id"), F.lit(FOLDS)).cast("int")
-    examples = checkpointed(_weighted_examples(rows, fold, inputs, label))
+    examples = staged(_weighted_examples(rows, fold, inputs, label))
     folds = (
         examples.groupBy("fold")
         .agg(
@@ -75,7 +72,8 @@ def _held_out_scores(
         others = [summary for summary in folds if summary.fold != held_out]
         size = sum(summary.rows for summary in others)
         labels = {value for summary in others for value in summary.extremes}
-        if size < MIN_TRAINING_ROWS or len(labels) < 2:
+        if len(labels) < 2:
+            # There is nothing to fit without two different labels.
             return F.lit((sum(summary.total for summary in others) + prior) / (size + 1))
         model = estimator().fit(examples.where(F.col("fold") != held_out))
         weights = model.coefficients.toArray().tolist()
@@ -89,12 +87,7 @@ def _held_out_scores(
 def _weighted_examples(
     rows: DataFrame, fold: Column, inputs: Sequence[Column], label: str
 ) -> DataFrame:
-    """Merge rows with nearly equal inputs into one example that weighs their ``count``.
-
-    Every row counts, yet the optimiser's many passes run over a table that hardly grows.
-    """
-    steps = {f"step_{place}": F.rint(value / INPUT_STEP) for place, value in enumerate(inputs)}
-    keys = {"fold": fold, "label": F.col(label), **steps}
+    """Merge rows with equal inputs and labels into one example that weighs their ``count``."""
+    keys = {"fold": fold, "label": F.col(label), "inputs": F.array(*inputs)}
     merged = rows.groupBy(*[key.alias(name) for name, key in keys.items()]).count()
-    vector = array_to_vector(F.array(*[F.col(name) * INPUT_STEP for name in steps]))
-    return merged.select("fold", "label", "count", vector.alias("features"))
+    return merged.select("fold", "label", "count", array_to_vector("inputs").alias("features"))

@@ -6,9 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-logger = logging.getLogger(__name__)
+from cartload.operators.cumulative import Cumulative, magnitude_block, with_cumulative
+from cartload.workspace import staged
 
-ROC_BINS = 1000
+logger = logging.getLogger(__name__)
 
 Quality = dict[str, float | None]
 
@@ -29,18 +30,21 @@ class Evaluated:
 def binary_quality(scored: DataFrame, label: str, probability: str = "probability") -> Quality:
     """Area under the ROC curve and mean squared error, next to that of always saying the mean.
 
-    The curve is drawn from ``ROC_BINS`` bins of the probability, so the rows need no sorting.
+    The area is exact: each positive counts the negatives below it, and half of those it ties with.
     """
-    bins = scored.groupBy(F.floor(F.col(probability) * ROC_BINS)).agg(
-        F.sum(label), F.sum(1 - F.col(label)), F.sum((F.col(label) - F.col(probability)) ** 2)
+    score = F.col("score")
+    scores = scored.groupBy(F.col(probability).alias("score")).agg(
+        F.sum(label).alias("positives"), F.sum(1 - F.col(label)).alias("negatives")
+    )
+    so_far = Cumulative(F.sum, F.col("negatives"))
+    ranked = with_cumulative(staged(scores), [], [score], magnitude_block(score), so_far=so_far)
+    totals = ranked.agg(
+        F.sum("positives"),
+        F.sum("negatives"),
+        F.sum(F.col("positives") * (F.col("so_far") - F.col("negatives") / 2)),
+        F.sum(F.col("positives") * (1 - score) ** 2 + F.col("negatives") * score**2),
     )
-    positives = negatives = 0
-    ranked_right = squared_error = 0.0
-    for _, bin_positives, bin_negatives, bin_error in sorted(bins.collect()):
-        ranked_right += bin_positives * (negatives + bin_negatives / 2)
-        positives += bin_positives
-        negatives += bin_negatives
-        squared_error += bin_error
+    positives, negatives, ranked_right, squared_error = (total or 0 for total in totals.first())
     rows = positives + negatives
     return {
         "rows": rows,

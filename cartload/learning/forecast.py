@@ -14,7 +14,6 @@ from cartload.learning.evaluation import Evaluated
 from cartload.workspace import checkpointed
 
 SHARE_HALF_LIFE_DAYS = 28
-MIN_DAYS_FOR_TREND = 28
 
 
 def forecast_department_demand(lines: DataFrame, horizon: int = 7) -> Evaluated:
@@ -75,8 +74,14 @@ def _expected_total(history: DataFrame, first: datetime.date, known_days: int) -
         .groupBy("date")
         .agg(F.sum("lines").alias("lines"))
     )
-    slope = F.regr_slope("lines", day) if known_days >= MIN_DAYS_FOR_TREND else F.lit(0.0)
-    level, growth = totals.agg(F.avg("lines"), slope).first()
+    # The slope compares only days of the same weekday, so the week's shape is not taken for one.
+    weekdays = totals.groupBy(F.weekday("date")).agg(
+        F.sum("lines").alias("lines"),
+        F.regr_sxy("lines", day).alias("covariation"),
+        F.regr_sxx("lines", day).alias("variation"),
+    )
+    slope = F.try_divide(F.sum("covariation"), F.sum("variation"))
+    level, growth = weekdays.agg(F.try_divide(F.sum("lines"), F.lit(known_days)), slope).first()
     trend = (level or 0.0) + (growth or 0.0) * (day - (known_days - 1) / 2)
 
     ratio = F.when(trend > 0, F.col("lines") / trend)

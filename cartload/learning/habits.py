@@ -11,6 +11,7 @@ from cartload.learning.evaluation import Evaluated, binary_quality
 MEMORY = 0.75
 LONGEST_GAP = 30.0
 RECENT_VISITS = 3
+DAYS_PER_YEAR = 365
 
 
 def predict_reorders(fact: DataFrame) -> Evaluated:
@@ -98,7 +99,7 @@ def predict_lapsed_users(fact: DataFrame, later_lines: DataFrame) -> Evaluated:
 
     features = {
         "log_visits": F.log(F.count("*")),
-        "days_covered": F.least(F.max("day"), F.lit(365.0)),
+        "days_covered": F.tanh(F.max("day") / DAYS_PER_YEAR),
         "log_days_covered": F.log1p(F.max("day")),
         "started_here": F.min("order_number") == 1,
         "has_earlier_visits": F.count("*") > RECENT_VISITS,

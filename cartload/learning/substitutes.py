@@ -1,12 +1,12 @@
 """Learn which products can stand in for a popular product that has run out.
 
 Substitutes keep the same company without keeping each other's. A product's company is its
-vector of shifted positive mutual information with the popular products that it shares baskets
-with (Levy and Goldberg, 2014). Chance encounters weigh nothing in it, so it is sparse, and two
+vector of shifted positive mutual information with all the products that it shares baskets with
+(Levy and Goldberg, 2014). Chance encounters weigh nothing in it, so it is sparse, and two
 products of an aisle are compared only if they have a companion in common.
 
-At most ``1 / min_share`` products can be popular, so the work grows in step with the range of
-products and not with its square.
+Replacements are listed for each aisle's best sellers. An entry of a product's company meets only
+those, so the work grows in step with the range of products and not with its square.
 """
 
 from pyspark.sql import DataFrame
@@ -16,9 +16,9 @@ from cartload.analytics.affinity import lift, with_item_counts
 from cartload.operators.cooccurrence import Baskets
 from cartload.operators.graph import both_directions
 from cartload.operators.ranking import top_per_group, usual_values
-from cartload.operators.skew import broadcast_if_small
+from cartload.operators.skew import lookup_join
 from cartload.session import task_count
-from cartload.workspace import checkpointed, staged
+from cartload.workspace import staged
 
 # About this many popular products of an aisle share a companion. It only sizes tasks.
 TYPICAL_RIVALS = 20
@@ -29,11 +29,11 @@ HALF_TRUSTED_COMPANIONS = 10
 def product_substitutes(
     fact: DataFrame,
     limit: int = 5,
-    min_share: float = 0.0001,
+    best_sellers: int = 100,
     min_orders: int = 3,
     min_lift: float = 1.5,
 ) -> DataFrame:
-    """The best replacements, from its own aisle, for each product with ``min_share`` of all sales.
+    """The best replacements, from its own aisle, for each of an aisle's ``best_sellers``.
 
     ``context_similarity`` is the cosine of the two products' company. ``score`` is the same,
     reduced if it rests on few companions, and for products that are bought together more often
@@ -41,26 +41,25 @@ def product_substitutes(
     """
     baskets = Baskets.of(fact, "order_id", "product_id")
     pairs, products = baskets.counts(min_orders)
-    popular_from = min_share * (products.agg(F.sum("baskets")).first()[0] or 0)
 
     # One standard deviation is taken off each count, so that rare pairs do not look strong.
     excess = lift(baskets.count) * (1 - 1 / F.sqrt("together")) / min_lift
     company = staged(
         with_item_counts(both_directions(pairs), products)
-        .where((excess > 1) & (F.col("orders_b") >= popular_from))
+        .where(excess > 1)
         .select(
             F.col("a").alias("product_id"),
-            (F.col("orders_a") >= popular_from).alias("is_popular"),
+            F.col("orders_a").alias("orders"),
             F.col("b").alias("companion"),
             F.log(excess).alias("weight"),
         )
     )
     aisles = usual_values(fact, "product_id", ["aisle_id"]).toDF("product_id", "aisle_id")
-    attractions = company.drop("is_popular").toDF("substitute_id", "product_id", "attraction")
+    attractions = company.drop("orders").toDF("substitute_id", "product_id", "attraction")
     trust = F.col("shared_companions") / (F.col("shared_companions") + HALF_TRUSTED_COMPANIONS)
     score = trust * F.col("context_similarity") / F.exp(F.coalesce("attraction", F.lit(0.0)))
     scored = (
-        _similar_within_aisle(company, aisles)
+        _similar_within_aisle(company, aisles, best_sellers)
         .join(attractions, ["product_id", "substitute_id"], "left")
         .withColumn("score", score)
     )
@@ -75,24 +74,25 @@ def product_substitutes(
     )
 
 
-def _similar_within_aisle(company: DataFrame, aisles: DataFrame) -> DataFrame:
-    """The cosine of each popular product with the others of its aisle, over shared companions."""
-    norms = company.groupBy("product_id").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
-    products = checkpointed(norms.join(aisles, "product_id"))
-    entries = company.join(broadcast_if_small(products, products.count()), "product_id")
+def _similar_within_aisle(company: DataFrame, aisles: DataFrame, best_sellers: int) -> DataFrame:
+    """The cosine of each best seller with the others of its aisle, over shared companions."""
+    norm = F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm")
+    products = staged(company.groupBy("product_id", "orders").agg(norm).join(aisles, "product_id"))
+    popular = top_per_group(products, ["aisle_id"], [F.desc("orders"), "product_id"], best_sellers)
+    context, product_count = ["aisle_id", "companion"], products.count()
 
-    context, unit_weight = ["aisle_id", "companion"], F.col("weight") / F.col("norm")
-    wanted = entries.where("is_popular").select(*context, "product_id", unit_weight.alias("own"))
-    offered = entries.select(
-        *context, F.col("product_id").alias("substitute_id"), unit_weight.alias("other")
-    )
-    offered_count, wanted_count = company.agg(F.count("*"), F.count_if("is_popular")).first()
-    tasks = task_count(company.sparkSession, offered_count * TYPICAL_RIVALS)
+    def unit_vectors(chosen: DataFrame, *names: str) -> DataFrame:
+        entries = lookup_join(company, chosen, ["product_id"], lookup_rows=product_count)
+        unit_weight = F.col("weight") / F.col("norm")
+        return entries.select(*context, "product_id", unit_weight).toDF(*context, *names)
+
+    wanted = staged(unit_vectors(popular, "product_id", "own"))
+    tasks = task_count(company.sparkSession, company.count() * TYPICAL_RIVALS)
+    offered = unit_vectors(products, "substitute_id", "other").repartition(tasks, "substitute_id")
     # Rounding hides the order in which the terms were added, so equal products stay tied.
     cosine = F.round(F.sum(F.col("own") * F.col("other")), 9)
     return (
-        offered.repartition(tasks, "substitute_id")
-        .join(broadcast_if_small(wanted, wanted_count), context)
+        lookup_join(offered, wanted, context, lookup_rows=wanted.count())
         .where(F.col("product_id") != F.col("substitute_id"))
         .groupBy("product_id", "substitute_id", "aisle_id")
         .agg(F.count("*").alias("shared_companions"), cosine.alias("context_similarity"))

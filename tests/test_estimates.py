@@ -11,6 +11,7 @@ from cartload.profiling.measures import CHARTED_ORDER_COLUMNS, ORDER_MEASURES
 from cartload.schemas import SOURCE_FIELDS
 from tests.builders import rows
 from tests.comparison import sql_frame, sql_rows
+from tests.limits import lowered_limits
 
 
 def sorted_values(name, data_dir):
@@ -140,3 +141,10 @@ def outcomes(spark, start_checks, folders):
 @pytest.mark.parametrize("name", CHECKS)
 def test_estimate_is_within_its_bound(request, outcomes, name, tables):
     outcomes[request.node.callspec.id].result()
+
+
+def test_similar_shoppers_do_not_depend_on_size_limits(spark, sample_dir):
+    query = all_queries()["approx_similar_shoppers"]
+    expected = sorted(query(spark, sample_dir).collect())
+    with lowered_limits():
+        assert sorted(query(spark, sample_dir).collect()) == expected

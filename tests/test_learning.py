@@ -2,6 +2,7 @@
 
 import random
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -10,8 +11,9 @@ from cartload.catalogue import all_queries
 from cartload.learning import departments, forecast, habits, substitutes
 from cartload.learning.evaluation import binary_quality
 from cartload.schemas import GAP
-from tests.builders import basket, fact, line, raw, rows, tuples
+from tests.builders import basket, fact, line, raw, rows, tuples, write_tables
 from tests.comparison import sql_frame, sql_rows
+from tests.limits import lowered_limits
 
 # With fewer shoppers than this, a model need only give well-formed predictions.
 ENOUGH_SHOPPERS = 200
@@ -122,15 +124,22 @@ def check_departments(found, data_dir):
 def check_forecast(found, data_dir):
     demand = """
         WITH lines AS (
-            SELECT department_id, fetched_at::DATE AS day, max(day) OVER () AS last
+            SELECT department_id, fetched_at::DATE AS day, min(day) OVER () AS first,
+                   max(day) OVER () AS last
             FROM raw_lines WHERE department_id IS NOT NULL
         )
         SELECT department_id, last - age::INT AS forecast_date,
-               count(*) FILTER (day = last - age::INT) AS actual_lines
+               count(*) FILTER (day = last - age::INT) AS actual_lines,
+               count(*) FILTER (day <= last - 7) / (last - 6 - min(first)) AS baseline
         FROM lines, range(7) ages(age) GROUP BY department_id, last, age HAVING min(day) <= last - 7
     """
-    assert_covers(found, demand, data_dir)
+    assert_covers(found, f"SELECT * EXCLUDE (baseline) FROM ({demand})", data_dir)
     assert (np.isfinite(found.predicted_lines) & (found.predicted_lines >= 0)).all()
+    if (lines := found.actual_lines.sum()) >= 10_000:
+        expected = sql_frame(demand, data_dir)
+        error = (found.actual_lines - found.predicted_lines).abs().sum()
+        bar = 0.85 if lines >= 100_000 else 1.25
+        assert error <= bar * (expected.actual_lines - expected.baseline).abs().sum()
 
 
 def check_substitutes(found, data_dir):
@@ -245,6 +254,48 @@ def test_a_substitute_keeps_the_same_company_but_is_not_bought_alongside(spark):
     ]
 
 
+def test_the_forecast_meets_its_bar_on_the_larger_sample(spark, sample_dir):
+    data_dir = str(Path(sample_dir).with_name("sf0.1"))
+    found = all_queries()["forecast_department_demand"](spark, data_dir).toArrow().to_pandas()
+    assert found.actual_lines.sum() >= 10_000
+    check_forecast(found, data_dir)
+
+
+def test_a_flat_catalogue_finds_substitutes_through_rare_companions_alone(spark):
+    # In each of 7,000 trios, two products of one aisle are each bought thrice with the third.
+    orders = spark.range(42_000).selectExpr("id AS order_id", "id div 6 AS trio", "id % 2 AS rival")
+    lines = orders.selectExpr("*", "explode(array(rival, 2)) AS role").selectExpr(
+        "order_id", "3 * trio + role AS product_id", "if(role = 2, -1, trio div 50) AS aisle_id"
+    )
+    found = rows(substitutes.product_substitutes(lines), "product_id", "substitute_id")
+    assert found == [(3 * trio + own, 3 * trio + 1 - own) for trio in range(7000) for own in (0, 1)]
+
+
+@pytest.mark.parametrize("width", [257, 1000])
+def test_clusters_keep_any_number_of_departments_apart(spark, tmp_path, width):
+    lines = [line(user_id=user, department_id=31 * (user % 8)) for user in range(800)] * 9
+    lines += [line(user_id=department % 800, department_id=department) for department in range(width)]
+    data_dir = write_tables(tmp_path, orders_fact=lines)
+    found = all_queries()["shopper_clusters"](spark, data_dir).toArrow().to_pandas()
+    check_clusters(found, data_dir)
+    assert found.groupby("cluster_id").size().tolist() == [100] * 8
+
+
+class TestLowSizeLimits:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def outcomes(cls, spark, start_checks, sample_dir):
+        def check(name: str) -> None:
+            CHECKS[name](all_queries()[name](spark, sample_dir).toArrow().to_pandas(), sample_dir)
+
+        with lowered_limits(rows_per_key=200, list_limit=40):
+            yield start_checks(cls.test_a_model_meets_its_bar_when_keys_are_split, check)
+
+    @pytest.mark.parametrize("name", CHECKS)
+    def test_a_model_meets_its_bar_when_keys_are_split(self, request, outcomes, name):
+        outcomes[request.node.callspec.id].result()
+
+
 def test_the_area_under_the_curve_counts_ties_half(spark):
     scored = tuples(spark, [(0, 0.1), (0, 0.5), (1, 0.5), (1, 1.0)], "label int, score double")
     assert binary_quality(scored, "label", "score")["area_under_roc"] == 0.875
