@@ -2,17 +2,24 @@
 
 import hashlib
 import re
+import time
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from cartload import schemas
 from cartload.sources import files
 from cartload.sources.tables import STREAM_OPTIONS, literal_table
 
+# Each write of a batch is a landing, with a higher number than the one that it replaces.
+LANDING = "landing"
+# Marks the rows of a stream that stand for no data, but say that a landing left a batch empty.
+IS_EMPTIED = "is_emptied"
+
+_EMPTIED = schemas.struct_of(batch_id=StringType(), **{LANDING: LongType()})
 _FOLDER = "batch"
 _PLAIN_NAME = "[0-9a-z][0-9a-z_-]{0,62}"
 # The archive reads back exactly or not at all: a damaged file is an error, not a row of nulls.
@@ -55,9 +62,10 @@ class BatchZone:
 
         Those of ``batch_ids`` that have no row end up empty. All other batches are untouched.
         """
-        seen = Observation()
+        seen, landing = Observation(), time.time_ns()
         observed = rows.to(self.schema).observe(seen, F.collect_set("batch_id").alias("batches"))
-        writer = self._writer(observed.withColumn(_FOLDER, _folder_column(F.col("batch_id"))))
+        stamps = {LANDING: F.lit(landing), _FOLDER: _folder_column(F.col("batch_id"))}
+        writer = self._writer(observed.withColumns(stamps))
         writer.partitionBy(_FOLDER).option("partitionOverwriteMode", "dynamic").save(self.path)
         written = sorted(seen.get["batches"])
 
@@ -65,6 +73,8 @@ class BatchZone:
         for batch_id in set(batch_ids).difference(written):
             nothing = literal_table(rows.sparkSession, [], self.schema)
             self._writer(nothing).save(files.join(self.path, f"{_FOLDER}={_folder_name(batch_id)}"))
+            notice = literal_table(rows.sparkSession, [(batch_id, landing)], _EMPTIED)
+            notice.write.parquet(self._emptied_folder, mode="append")
         return written
 
     def read(self, spark: SparkSession, batch_ids: Collection[str] | None = None) -> DataFrame:
@@ -74,15 +84,27 @@ class BatchZone:
         stored = spark.read.load(self.path, self.file_format, self._stored_schema(), **self.options)
         if batch_ids is not None:
             stored = stored.where(F.col(_FOLDER).isin(*map(_folder_name, batch_ids)))
-        return stored.drop(_FOLDER)
+        return stored.drop(LANDING, _FOLDER)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        """The zone's files as they appear. A batch that is replaced arrives a second time."""
+        """The zone's rows as they appear. A replaced batch comes again, with a higher landing."""
         reader = spark.readStream.options(**STREAM_OPTIONS, **self.options)
-        return reader.load(self.path, self.file_format, self._stored_schema()).drop(_FOLDER)
+        rows = reader.load(self.path, self.file_format, self._stored_schema()).drop(_FOLDER)
+        notices = files.join(files.escape_glob(self._emptied_folder), "*.parquet")
+        emptied = spark.readStream.schema(_EMPTIED).parquet(notices)
+        both = rows.withColumn(IS_EMPTIED, F.lit(False)).unionByName(
+            emptied.withColumn(IS_EMPTIED, F.lit(True)), allowMissingColumns=True
+        )
+        # Files that other tools put into the zone have no landing number.
+        return both.fillna({LANDING: 0})
+
+    @property
+    def _emptied_folder(self) -> str:
+        return f"{self.path}_emptied"
 
     def _stored_schema(self) -> StructType:
-        return StructType([*self.schema, StructField(_FOLDER, StringType())])
+        stamps = [StructField(LANDING, LongType()), StructField(_FOLDER, StringType())]
+        return StructType([*self.schema, *stamps])
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format(self.file_format).mode("overwrite").options(**self.options)
@@ -135,6 +157,11 @@ class Lake:
         """The files of the published tables."""
         return self.folder("warehouse")
 
+    def merged(self, table: str) -> BatchZone:
+        """The orders that each batch has brought into a table by a merge."""
+        schema = schemas.struct_of(order_id=LongType(), batch_id=StringType())
+        return BatchZone(self.folder(f"merged/{table}"), schema)
+
     def folder(self, name: str) -> str:
         """The path of a folder directly under the root."""
         return files.join(self.root, name)

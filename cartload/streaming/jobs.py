@@ -52,10 +52,9 @@ class StreamJob:
         folder: str,
         store: Callable[[DataFrame, int], object],
         read: Callable[[], DataFrame],
-        output_mode: str = "update",
     ) -> "StreamJob":
         """Hand each arrival's changed ``rows`` and number to ``store``, which may see it twice."""
-        return cls(rows, rows.writeStream.outputMode(output_mode).foreachBatch(store), folder, read)
+        return cls(rows, rows.writeStream.outputMode("update").foreachBatch(store), folder, read)
 
     def catch_up(self) -> DataFrame:
         """Handle the files that are new since the last run, stop, and return the result."""

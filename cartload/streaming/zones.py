@@ -6,19 +6,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartload.operators.payloads import USABLE, parse_responses, unnest_responses
-from cartload.operators.validation import CLEAN, ORDER_RULES, Rules, assign_zones, conform_to_fact
-from cartload.schemas import SOURCE_FIELDS, VALIDATED_LINE
+from cartload.operators.validation import (
+    CLEAN,
+    ORDER_RULES,
+    REJECTED,
+    Rules,
+    assign_zones,
+    conform_to_fact,
+)
+from cartload.schemas import FACT_LINE, SOURCE_FIELDS, VALIDATED_LINE
 from cartload.sources import files
+from cartload.sources.lake import IS_EMPTIED, LANDING
 from cartload.streaming.jobs import StreamJob, first_seen
+from cartload.streaming.landings import VERSION, still_current, with_landings
 from cartload.streaming.tables import LiveTable
 
 UNUSABLE = "unusable"
+EMPTIED = "emptied"
 
 
 def incremental_validation(raw: DataFrame, folder: str, rules: Rules = ORDER_RULES) -> StreamJob:
     """Append newly landed lines to the clean and rejected zones, as a full rebuild would."""
-    zoned = assign_zones(raw, rules).select("batch_id", "zone", *VALIDATED_LINE.names)
-    return StreamJob.appending(zoned, folder, "zone")
+    columns = ["batch_id", "zone", *VALIDATED_LINE.names]
+    zoned = assign_zones(with_landings(raw), rules).select(*columns, LANDING, IS_EMPTIED)
+    return _zoned_job(zoned, raw, folder, [CLEAN, REJECTED], columns)
 
 
 def payloads_to_fact(responses: DataFrame, folder: str, rules: Rules = ORDER_RULES) -> StreamJob:
@@ -28,18 +39,15 @@ def payloads_to_fact(responses: DataFrame, folder: str, rules: Rules = ORDER_RUL
     to ``zone=unusable``. One sink commits all three together, and each body is parsed once.
     """
     failed = F.col("outcome") != USABLE
-    parsed = parse_responses(responses).withColumn("body", F.when(failed, F.col("body")))
-    rows = unnest_responses(parsed, ["response_id", "outcome", "body"])
-    zoned = assign_zones(rows.where(failed | F.isnotnull("line_place")), rules)
+    origin = ["response_id", "outcome", "body", *VERSION, IS_EMPTIED]
+    parsed = parse_responses(with_landings(responses))
+    rows = unnest_responses(parsed.withColumn("body", F.when(failed, F.col("body"))), origin)
+    # A row without a line is stored too, as the only sign of a landing that has no lines at all.
+    is_blank = F.col(IS_EMPTIED) | (~failed & F.isnull("line_place"))
+    zoned = assign_zones(rows.withColumn(IS_EMPTIED, is_blank), rules)
     zoned = zoned.withColumn("zone", F.when(failed, UNUSABLE).otherwise(F.col("zone")))
-
-    output = conform_to_fact(zoned, keep=["zone", "outcome", "body", "response_id"])
-    job = StreamJob.appending(output, folder, "zone")
-
-    def read_fact() -> DataFrame:
-        return job.read().where(F.col("zone") == CLEAN).drop("zone", "outcome", "body")
-
-    return replace(job, read=read_fact)
+    output = conform_to_fact(zoned, keep=["zone", *origin])
+    return _zoned_job(output, responses, folder, [CLEAN], ["response_id", *FACT_LINE.names])
 
 
 def distinct_lines(raw: DataFrame, folder: str) -> StreamJob:
@@ -47,3 +55,16 @@ def distinct_lines(raw: DataFrame, folder: str) -> StreamJob:
     new_lines = first_seen(raw, SOURCE_FIELDS)
     table = LiveTable(files.join(folder, "lines"), new_lines.schema)
     return StreamJob.updating(new_lines, folder, table.apply, lambda: table.read(raw.sparkSession))
+
+
+def _zoned_job(
+    rows: DataFrame, source: DataFrame, folder: str, shown: list[str], columns: list[str]
+) -> StreamJob:
+    """Append rows to their zones. Readers get the current ``columns`` of the ``shown`` zones."""
+    zone = F.when(F.col(IS_EMPTIED), EMPTIED).otherwise(F.col("zone"))
+    job = StreamJob.appending(rows.withColumn("zone", zone).drop(IS_EMPTIED), folder, "zone")
+
+    def read() -> DataFrame:
+        return still_current(job.read(), source).where(F.col("zone").isin(shown)).select(*columns)
+
+    return replace(job, read=read)

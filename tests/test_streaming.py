@@ -1,18 +1,21 @@
 """Streams end with the batch result, however their input is split, shuffled and interrupted."""
 
 import random
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import LongType
 
 from cartload.operators import cooccurrence
+from cartload.plans.ingest import land_responses
 from cartload.schemas import struct_of
+from cartload.sources.lake import Lake
 from cartload.sources.tables import API_RESPONSES, RAW_LINES
 from cartload.streaming import pairs, summaries, tables, zones
 from cartload.streaming.tables import LiveTable, add_up
 from tests import awkward
-from tests.builders import line, payload, response, rows, tuples, write_tables
+from tests.builders import basket, line, payload, response, responses, rows, tuples, write_tables
 from tests.comparison import assert_matches_sql, exact_queries
 
 ARRIVALS = 3
@@ -69,6 +72,66 @@ def test_readers_start_from_the_last_snapshot(spark, tmp_path, monkeypatch):
     assert parts == {"1-snapshot", "2-changes"}
 
 
+@pytest.mark.parametrize("build", [pairs.product_pairs, summaries.latest_orders])
+def test_an_arrival_reads_and_rewrites_nothing_of_other_orders(spark, tmp_path, monkeypatch, build):
+    history = [item for order in range(300) for item in basket(order, [1, 2])]
+    data_dir = write_tables(tmp_path, raw_lines=history)
+    job = build(RAW_LINES.stream(spark, data_dir), str(tmp_path / "job"))
+    job.catch_up()
+
+    apply, written = LiveTable.apply, []
+
+    def apply_and_count(table, changes, arrival):
+        written.append(apply(table, changes, arrival).count())
+
+    monkeypatch.setattr(LiveTable, "apply", apply_and_count)
+    monkeypatch.delattr(LiveTable, "read")
+    write_tables(tmp_path, raw_lines=basket(7, [3]))
+    replace(job, read=list).catch_up()
+    assert 0 < sum(written) <= 2
+
+
+class TestLandingAgain:
+    """Batch ``a`` is landed again unchanged, ``b`` with other orders and ``c`` with none."""
+
+    FIRST = {
+        "a": payload(basket(1, [1, 1, 2]), basket(2, [None])),
+        "b": payload(basket(1, [3]), basket(3, [1], reordered=1)),
+        "c": payload(basket(2, [4]), basket(4, [4])),
+    }
+    AGAIN = {"a": FIRST["a"], "b": payload(basket(3, [5, 6])), "c": payload()}
+
+    @pytest.fixture(scope="class")
+    @classmethod
+    def outcomes(cls, spark, start_checks, tmp_path_factory):
+        folder = tmp_path_factory.mktemp("landings")
+
+        def check(name: str) -> None:
+            (build, source), lake = JOBS[name], Lake(str(folder / name))
+            zone = lake.archive if source is API_RESPONSES else lake.raw
+            for bodies in (cls.FIRST, cls.AGAIN):
+                answers = [response(1, body, batch_id=batch) for batch, body in bodies.items()]
+                land_responses(responses(spark, answers * 2), lake)
+                result = build(zone.stream(spark), lake.folder("job")).catch_up()
+            zone.read(spark).write.parquet(source.path(lake.root))
+            assert_matches_sql(result, exact_queries()[name], lake.root)
+
+        return start_checks(cls.test_the_result_equals_a_rebuild, check)
+
+    @pytest.mark.parametrize(
+        "name",
+        [
+            "incremental_ingest",
+            "stream_latest_orders",
+            "stream_payloads_to_fact",
+            "stream_product_totals",
+            "stream_quality_windows",
+        ],
+    )
+    def test_the_result_equals_a_rebuild(self, request, outcomes, name):
+        outcomes[request.node.callspec.id].result()
+
+
 @pytest.fixture(scope="class")
 def unreliable_sinks():
     """Each job stops once in its second arrival, after it has stored a table's changes."""
