@@ -16,11 +16,21 @@ from cartload.functions.casts import is_finite
 from cartload.functions.columns import numeric_columns, text_columns
 from cartload.profiling import categories, columns, measures
 from cartload.sources import files
-from cartload.sources.reports import read_report, write_report
+from cartload.sources.reports import empty_report, read_report, write_report
 from cartload.workspace import run_concurrently, scratch_scope, staged
 
 NULLS = "profile_nulls"
 TIME_PATTERNS = {"lines_by_day": "order_dow", "lines_by_hour": "order_hour_of_day"}
+# The reports that a table gets only if it has the columns for them.
+OPTIONAL_REPORTS = (
+    "profile_box_stats",
+    "profile_numeric",
+    "profile_quantiles",
+    "profile_histogram",
+    "profile_top_values",
+    "profile_low_cardinality",
+    *TIME_PATTERNS,
+)
 
 
 class Report(NamedTuple):
@@ -37,12 +47,12 @@ class Profiler:
     """Which columns get which reports. The defaults suit order lines.
 
     Attributes:
-        ignored: Bookkeeping columns that are left out of every report.
+        ignored: Columns that are left out of every report.
         measured: Columns that get statistics and box plots; None for all numeric ones.
         charted: Columns that get histograms; None for all numeric ones.
     """
 
-    ignored: Collection[str] = ("response_id", "batch_id", "batch", "fetched_at")
+    ignored: Collection[str] = ()
     measured: Collection[str] | None = measures.ORDER_MEASURES
     charted: Collection[str] | None = measures.CHARTED_ORDER_COLUMNS
 
@@ -54,7 +64,8 @@ class Profiler:
     def profile(self, table: DataFrame, output_dir: str) -> DataFrame:
         """Save each report in a folder of its name, and return an index of the saved reports.
 
-        Reports for which the table lacks the columns are skipped.
+        Reports for which the table lacks the columns are skipped, and emptied if an earlier run
+        wrote them. Nothing else in ``output_dir`` is touched.
         """
         table = table.drop(*self.ignored)
         counts = staged(categories.value_counts(table, table.columns))
@@ -66,6 +77,8 @@ class Profiler:
         ]
         stored = run_concurrently(table.sparkSession, partial(_save, output_dir), reports)
         saved = dict(zip([report.name for report in reports], stored, strict=True))
+        for name in set(OPTIONAL_REPORTS).difference(saved):
+            empty_report(table.sparkSession, files.join(output_dir, name))
 
         ranking = Report("null_rate_ranking", partial(columns.null_rate_ranking, saved[NULLS]))
         saved[ranking.name] = _save(output_dir, ranking)

@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, LongType, NumericType, StringType
+from pyspark.sql.types import DataType, DoubleType, LongType, NumericType, StringType, VariantType
 
 from cartload.functions.columns import column, text_columns
 from cartload.operators.ranking import top_per_group
@@ -32,6 +32,9 @@ def value_counts(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     def count(data_type: DataType, same_type: list[Column]) -> DataFrame:
         number = F.col("value") if isinstance(data_type, NumericType) else F.lit(None)
         values = table.unpivot([], same_type, "column_name", "value")
+        if VariantType().json() in data_type.json():
+            # Variants cannot be compared, at any depth, but their JSON can.
+            values = values.withColumn("value", F.to_json("value"))
         return (
             values.groupBy("column_name", "value")
             .count()

@@ -24,6 +24,12 @@ def write_report(report: DataFrame, path: str, *partition_by: str) -> None:
     writer.partitionBy(*partition_by).csv(path)
 
 
+def empty_report(spark: SparkSession, path: str) -> None:
+    """Replace the report at ``path``, if there is one, by one without header and rows."""
+    if files.exists(spark, path):
+        spark.range(0).write.mode("overwrite").csv(path)
+
+
 def read_report(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a saved report. One that was never written has no rows."""
     if not files.exists(spark, path):

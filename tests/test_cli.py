@@ -39,7 +39,8 @@ def test_the_stages_run_as_separate_commands(spark, lake, tmp_path):
     run("repair", *in_lake)
     run("publish", *in_lake, *table)
     run("dashboard", *in_lake, *table, "--output", tmp_path / "cards")
-    run("profile", "--input", lake.raw.path, "--output", tmp_path / "reports")
+    bookkeeping = ["--ignore", "response_id", "batch_id", "batch", "fetched_at", "landing"]
+    run("profile", "--input", lake.raw.path, "--output", tmp_path / "reports", *bookkeeping)
 
     assert rows(spark.read.parquet(lake.folder("repairs")), "zone") == [("repaired",)]
     assert rows(spark.read.parquet(str(tmp_path / "cards" / "avg_basket_size"))) == [(1.0,)]
