@@ -11,14 +11,15 @@ from cartload.operators.cooccurrence import Baskets
 from cartload.operators.graph import both_directions, connected_components, weighted_pagerank
 from cartload.operators.itemsets import frequent_itemsets, keep_common_items
 from cartload.operators.ranking import top_per_group
-from cartload.operators.skew import broadcast_if_small
+from cartload.operators.skew import lookup_join
 from cartload.workspace import checkpointed
 
 
 def with_item_counts(pairs: DataFrame, item_counts: DataFrame) -> DataFrame:
     """Add ``orders_a`` and ``orders_b``: the baskets that hold each item of a pair."""
-    counts = broadcast_if_small(item_counts, item_counts.count())
-    return pairs.join(counts.toDF("a", "orders_a"), "a").join(counts.toDF("b", "orders_b"), "b")
+    items = item_counts.count()
+    with_a = lookup_join(pairs, item_counts.toDF("a", "orders_a"), ["a"], lookup_rows=items)
+    return lookup_join(with_a, item_counts.toDF("b", "orders_b"), ["b"], lookup_rows=items)
 
 
 def lift(basket_count: int) -> Column:
@@ -129,7 +130,7 @@ def product_groups(fact: DataFrame, min_orders: int = 3, min_similarity: float =
     components = connected_components(links)
     sizes = components.groupBy("component").agg(F.count("*").alias("size"))
     degrees = both_directions(links).groupBy("a").count().toDF("node", "links")
-    linked = components.join(sizes, "component").join(degrees, "node")
+    linked = lookup_join(components, sizes, ["component"]).join(degrees, "node")
     return products.join(linked, F.col("item") == F.col("node"), "left").select(
         F.col("item").alias("product_id"),
         F.coalesce("component", "item").alias("group_id"),

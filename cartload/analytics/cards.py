@@ -18,8 +18,8 @@ _ROLLED_UP = "rolled_up_lines"
 
 
 def order_rollup(fact: DataFrame) -> DataFrame:
-    """Stands in for the fact table in the cards on basket sizes, loyalty and peak times."""
-    header = ["order_id", "user_id", "order_number", "order_dow", "order_hour_of_day"]
+    """Stands in for the fact table in the cards on gaps, basket sizes, loyalty and peak times."""
+    header = ["order_id", "user_id", "order_number", "order_dow", "order_hour_of_day", GAP]
     return fact.groupBy(*header).agg(F.count("*").alias(_ROLLED_UP))
 
 
@@ -35,7 +35,9 @@ def _line_count(rows: DataFrame) -> Column:
 
 def avg_days_between_orders(fact: DataFrame) -> DataFrame:
     """The mean gap over lines, so that large baskets weigh more. Absent gaps are left out."""
-    return fact.agg(F.avg(GAP).alias("avg_days_between_orders"))
+    lines = F.col(_ROLLED_UP) if _ROLLED_UP in fact.columns else F.lit(1)
+    mean = F.sum(F.col(GAP).cast("double") * lines) / F.sum(F.when(F.isnotnull(GAP), lines))
+    return fact.agg(mean.alias("avg_days_between_orders"))
 
 
 def avg_basket_size(fact: DataFrame) -> DataFrame:
@@ -94,7 +96,7 @@ def aisle_performance(fact: DataFrame, min_lines: int = 5, limit: int = 20) -> D
 
 
 def reorder_totals(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Lines, reorders and the rounded reorder percentage per group. Also works on a stream."""
+    """Lines, reorders and the rounded reorder percentage per group."""
     purchases, reorders = _line_count(lines), F.sum("reordered")
     return lines.groupBy(*keys).agg(
         purchases.alias("total_purchases"),

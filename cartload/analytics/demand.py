@@ -31,20 +31,31 @@ def day_hour_heatmap(fact: DataFrame) -> DataFrame:
 
 
 def category_rollup(fact: DataFrame) -> DataFrame:
-    """Lines, distinct orders and shoppers, and reorder rate per aisle, department and in all."""
+    """Lines, distinct orders and shoppers, and reorder rate per aisle, department and in all.
+
+    Lines are first reduced to each order's and each shopper's aisles. Only those rows are
+    repeated for the three levels.
+    """
+    category = ["department", "aisle"]
     level = (
         F.when(F.grouping("department") == 1, "total")
         .when(F.grouping("aisle") == 1, "department")
         .otherwise("aisle")
+    ).alias("level")
+    visits = fact.groupBy(*category, "order_id").agg(
+        F.count("*").alias("lines"), F.sum("reordered").alias("reorders")
     )
-    totals = fact.rollup("department", "aisle").agg(
-        level.alias("level"),
-        F.count("*").alias("total_items"),
+    orders = visits.rollup(*category).agg(
+        level,
+        F.sum("lines").alias("total_items"),
         F.count_distinct("order_id").alias("total_orders"),
-        F.count_distinct("user_id").alias("total_users"),
-        rounded_percent(F.sum("reordered"), F.count("*")).alias("reorder_rate_pct"),
+        rounded_percent(F.sum("reorders"), F.sum("lines")).alias("reorder_rate_pct"),
     )
-    return totals.select("level", *totals.drop("level").columns)
+    visitors = fact.select(*category, "user_id").distinct()
+    users = visitors.rollup(*category).agg(level, F.count_distinct("user_id").alias("total_users"))
+    figures = ["total_items", "total_orders", "total_users", "reorder_rate_pct"]
+    both = orders.unionByName(users, allowMissingColumns=True).groupBy("level", *category)
+    return both.agg(*[F.max(name).alias(name) for name in figures])
 
 
 def top_products_per_aisle(fact: DataFrame, limit: int = 20) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cartload.operators.cooccurrence import Baskets
 from cartload.operators.skew import lookup_join
-from cartload.workspace import checkpointed
+from cartload.workspace import checkpointed, staged
 
 FIRST_CHOICE = 256
 
@@ -28,7 +28,7 @@ def top_name_pairs(fact: DataFrame, min_count: int, limit: int) -> DataFrame:
 
     def rank_among(names: DataFrame, name_count: int) -> DataFrame:
         chosen = lookup_join(lines, names, ["name_code"], "left_semi", name_count)
-        return _rank_pairs(chosen, min_count, limit)
+        return _rank_pairs(staged(chosen.drop("name_code")), min_count, limit)
 
     leaders = ceilings.orderBy(F.desc("ceiling"), "name_code").limit(FIRST_CHOICE)
     ranking = checkpointed(rank_among(leaders, FIRST_CHOICE))

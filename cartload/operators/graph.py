@@ -6,7 +6,7 @@ Every step is a join and an aggregation, and lineage is cut with reliable checkp
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartload.operators.skew import is_small
+from cartload.operators.skew import is_small, lookup_join
 from cartload.session import task_count
 from cartload.workspace import cached, checkpointed
 
@@ -35,9 +35,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _large_star(links: DataFrame) -> DataFrame:
-    """Move each link's lower end ``b`` to the lowest node next to ``b``."""
-    parents = links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("parent"))
-    moved = links.join(parents, F.col("b") == F.col("node"), "left")
+    """Move each link's lower end ``b`` to the lowest node next to ``b``. Hubs are salted."""
+    parents = links.groupBy("a").agg(F.min("b")).toDF("b", "parent")
+    moved = lookup_join(links, parents, ["b"], "left")
     return moved.select("a", F.coalesce("parent", "b").alias("b"))
 
 

@@ -52,9 +52,9 @@ class Dashboard:
         on_lines = [
             card(cards.product_pairs, "co_occurrence", **pair_ranking),
             card(cards.top_departments, "total_items"),
-            card(cards.avg_days_between_orders, "avg_days_between_orders"),
         ]
         on_orders = [
+            card(cards.avg_days_between_orders, "avg_days_between_orders"),
             card(cards.basket_size_by_segment, "avg_basket_size", segments=self.segments),
             card(cards.loyalty_segments, "total_users", segments=self.segments),
             card(cards.orders_by_day, "total_orders"),
@@ -92,6 +92,7 @@ class Dashboard:
         return reduce(DataFrame.unionByName, chain.from_iterable(entries))
 
 
+@scratch_scope()
 def _save(source: DataFrame, output_dir: str, card: Card) -> DataFrame:
     """Store a card, and return its row of the index."""
     saved = replace_folder(card.compute(source), files.join(output_dir, card.name))

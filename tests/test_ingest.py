@@ -114,3 +114,9 @@ def test_a_damaged_archive_is_an_error(spark, lake):
     (Path(lake.archive.path) / "batch=a" / "damaged.json").write_text('{"response_id": 2, "bo')
     with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED_RECORD"):
         lake.archive.read(spark).collect()
+
+
+def test_a_load_of_mixed_batches_writes_few_files(spark, lake):
+    answers = [response(number, "{}", batch_id=f"run{number % 10}") for number in range(200)]
+    ingest.archive_responses(responses(spark, answers).repartition(8), lake)
+    assert len(lake.archive.read(spark).inputFiles()) == 10

@@ -4,11 +4,12 @@ import re
 
 import pytest
 
-from cartload.analytics import cards, shoppers
+from cartload.analytics import cards, demand, shoppers
 from cartload.operators import skew
 from cartload.operators.payloads import parse_responses, payload_lines
 from cartload.operators.ranking import top_per_group
 from cartload.operators.validation import assign_zones, clean_lines
+from cartload.plans.dashboard import Dashboard
 from cartload.profiling import columns, measures
 from cartload.sources.tables import API_RESPONSES, ORDERS_FACT, RAW_LINES
 
@@ -48,7 +49,7 @@ def test_the_rules_reach_the_scan(spark, sample_dir, plan_of):
 def test_payloads_are_parsed_once_in_the_jvm_without_a_shuffle(spark, sample_dir, plan_of):
     lines = payload_lines(parse_responses(API_RESPONSES.read(spark, sample_dir)))
     plan = plan_of(assign_zones(lines))
-    assert (plan.count("parseJson"), steps(plan, "Exchange")) == (1, 0)
+    assert (plan.count("from_json"), steps(plan, "Exchange")) == (1, 0)
     assert "Python" not in plan
 
 
@@ -70,3 +71,23 @@ def test_only_a_counted_and_small_lookup_is_broadcast(spark, plan_of):
         return steps(plan_of(joined), "BroadcastExchange")
 
     assert [broadcasts(rows) for rows in (9, None, skew.BROADCAST_ROWS + 1)] == [1, 0, 0]
+
+
+def test_the_category_rollup_repeats_only_reduced_rows(spark, sample_dir, plan_of):
+    plan = plan_of(demand.category_rollup(ORDERS_FACT.read(spark, sample_dir)))
+    assert re.findall(r"Expand \(\d+\)\W+(\w+)", plan) == ["HashAggregate"] * 2
+
+
+def test_pairs_read_the_fact_table_twice_and_the_dashboard_five_times(spark, sample_dir, tmp_path):
+    stored, seen = ORDERS_FACT.read(spark, sample_dir), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    fact = stored.mapInArrow(count, stored.schema)
+    cards.product_pairs(fact).collect()
+    assert seen.value == 2 * stored.count()
+    Dashboard().refresh(fact, str(tmp_path))
+    assert seen.value == (2 + 5) * stored.count()
