@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cartload.catalogue import all_queries
 from cartload.functions.batches import new_batch_id
-from cartload.plans import compact, daily, ingest, publish, validate
+from cartload.plans import compact, daily, ingest, publish, release, validate
 from cartload.plans.dashboard import Dashboard
 from cartload.plans.profile import Profiler
 from cartload.schemas import FACT_LINE, NESTED_ORDER, RESPONSE
@@ -113,6 +113,14 @@ def _repair(spark: SparkSession, arguments: Arguments) -> object:
     return validate.repair_rejected(lake.raw.read(spark), lake)
 
 
+def _release(spark: SparkSession, arguments: Arguments) -> object:
+    """Move the quarantined lines that can be repaired into the fact table."""
+    lake = Lake(arguments.lake)
+    if arguments.rebuild:
+        release.publish_with_quarantine(lake.raw.read(spark), lake, arguments.table)
+    return release.release_repaired(spark, lake, arguments.table)
+
+
 def _merge(spark: SparkSession, arguments: Arguments) -> object:
     """Merge batches of the raw zone into the fact table, replacing whole orders."""
     lake = Lake(arguments.lake)
@@ -127,7 +135,8 @@ def _dashboard(spark: SparkSession, arguments: Arguments) -> object:
 
 def _profile(spark: SparkSession, arguments: Arguments) -> object:
     """Save the profile reports of any Parquet data as CSV."""
-    profiler = Profiler(measured=None, charted=None) if arguments.all_numbers else Profiler()
+    numbers = {"measured": None, "charted": None} if arguments.all_numbers else {}
+    profiler = Profiler(ignored=arguments.ignore, **numbers)
     return profiler.profile_folder(spark, arguments.input, arguments.output)
 
 
@@ -179,6 +188,9 @@ def _parser() -> argparse.ArgumentParser:
     command("backfill", _backfill, "--lake", "--orders")
     command("compact", _compact, "--lake")
     command("repair", _repair, "--lake")
+    command("release", _release, "--lake", "--table").add_argument(
+        "--rebuild", action="store_true", help="first publish table and quarantine from the raw zone"
+    )
     merge = command("merge", _merge, "--lake", "--table")
     merge.add_argument("--batches", nargs="+", help="the batch ids to merge; default: all")
     merge.add_argument("--fact", help="start from this Parquet folder instead of the table")
@@ -191,6 +203,7 @@ def _parser() -> argparse.ArgumentParser:
 
     profile = command("profile", _profile, "--input", "--output")
     profile.add_argument("--all-numbers", action="store_true", help="measure every numeric column")
+    profile.add_argument("--ignore", nargs="+", default=(), help="columns to leave out")
 
     stream = command("stream", _stream, "--lake")
     stream.add_argument("name", choices=STREAMS)

@@ -99,6 +99,12 @@ filled AS (
 SELECT batch_id, {SOURCE_COLUMNS}, filled_fields FROM filled WHERE {IS_CLEAN}
 """
 
+RELEASE_REPAIRED_LINES = f"""
+SELECT batch_id, {FACT_COLUMNS}, false AS repaired FROM raw_lines WHERE {IS_CLEAN}
+UNION ALL
+SELECT batch_id, {FACT_COLUMNS}, true FROM ({REPAIR_REJECTED_LINES})
+"""
+
 PUBLISH_FACT_TABLE = f"SELECT {FACT_COLUMNS} FROM raw_lines WHERE {IS_CLEAN}"
 
 FACT_UPSERT = f"""

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from cartload.operators.payloads import flatten_orders
 from cartload.operators.validation import type_text_lines
-from cartload.plans import compact, daily, ingest, publish, validate
+from cartload.plans import compact, daily, ingest, publish, release, validate
 from cartload.plans.dashboard import Dashboard
 from cartload.plans.profile import Profiler
 from cartload.quality.responses import body_digests
@@ -98,6 +98,14 @@ def repair_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate.repair_rejected(raw, Lake(scratch_folder(spark)))
 
 
+def release_repaired_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the raw zone's clean lines, then move in the quarantined ones that can be repaired."""
+    lake, table = Lake(scratch_folder(spark)), scratch_table("orders_fact")
+    release.publish_with_quarantine(RAW_LINES.read(spark, data_dir), lake, table)
+    release.release_repaired(spark, lake, table)
+    return spark.table(table)
+
+
 def publish_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the raw zone and rebuild the fact table from the clean zone."""
     lake, table = Lake(scratch_folder(spark)), scratch_table("orders_fact")
@@ -121,4 +129,5 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save every profile report of the raw zone as CSV, and list each one's size and total."""
-    return Profiler().profile_folder(spark, RAW_LINES.path(data_dir), scratch_folder(spark))
+    profiler = Profiler(ignored=("batch_id", "fetched_at"))
+    return profiler.profile_folder(spark, RAW_LINES.path(data_dir), scratch_folder(spark))

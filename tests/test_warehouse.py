@@ -1,6 +1,7 @@
 """Publishing tables: what readers see during and after a load."""
 
 import random
+from contextlib import suppress
 from itertools import pairwise
 from urllib.parse import urlparse
 
@@ -9,9 +10,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from cartload import session
+from cartload.plans import release
 from cartload.plans.publish import FACT_ORDER, MergeCounts, upsert_fact
 from cartload.session import default_settings
-from cartload.sources.warehouse import publish_table, read_table
+from cartload.sources import warehouse
+from cartload.sources.warehouse import RowCountMismatch, publish_table, read_table
 from cartload.workspace import scratch_table
 from tests.builders import basket, fact, line, raw, rows
 
@@ -21,6 +25,12 @@ def name():
     return scratch_table("published")
 
 
+def stored_keys(spark, name):
+    """The orders and products of a table, in the order of its files and their rows."""
+    stored = [pq.read_table(urlparse(uri).path) for uri in sorted(spark.table(name).inputFiles())]
+    return [(row["order_id"], row["product_id"]) for part in stored for row in part.to_pylist()]
+
+
 def test_a_load_replaces_rows_and_schema(spark, lake, name):
     assert publish_table(spark.range(3), name, lake.warehouse) == 3
     assert publish_table(spark.range(0), name, lake.warehouse) == 0
@@ -51,9 +61,8 @@ def test_rows_are_sorted_within_and_across_files(spark, lake, name):
     with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         publish_table(fact(spark, lines), name, lake.warehouse, FACT_ORDER)
 
-    stored = [pq.read_table(urlparse(uri).path) for uri in sorted(spark.table(name).inputFiles())]
-    keys = [(row["order_id"], row["product_id"]) for part in stored for row in part.to_pylist()]
-    assert len(stored) > 1 and len(keys) == len(lines)
+    keys = stored_keys(spark, name)
+    assert len(spark.table(name).inputFiles()) > 1 and len(keys) == len(lines)
     assert all(earlier <= later for earlier, later in pairwise(keys))
 
 
@@ -83,3 +92,68 @@ def test_a_forgotten_table_can_be_rebuilt_from_its_own_files(spark, lake, name):
         spark.sql(f"DROP TABLE {name}")
         published = read_table(spark, name, lake.warehouse)
         assert publish_table(published.union(published), name, lake.warehouse) == expected
+
+
+def test_a_load_that_reads_back_short_is_not_published(spark, lake, name, monkeypatch):
+    publish_table(spark.range(2), name, lake.warehouse)
+    write = warehouse.replace_folder
+    monkeypatch.setattr(warehouse, "replace_folder", lambda *given: write(*given).limit(1))
+    with pytest.raises(RowCountMismatch):
+        publish_table(spark.range(5), name, lake.warehouse)
+    assert rows(spark.table(name)) == [(0,), (1,)]
+
+
+@pytest.mark.parametrize("hot_arrival", [[], [(70, 1)], [(order, 1) for order in [70, 90] * 400]])
+def test_a_merge_keeps_the_sort_and_shuffles_no_published_line(
+    spark, lake, name, monkeypatch, hot_arrival
+):
+    monkeypatch.setattr(session, "MIN_ROWS_PER_TASK", 100)
+    monkeypatch.setattr(session, "MAX_ROWS_PER_TASK", 100)
+    rng = random.Random(0)
+    old = [(rng.choice([70, rng.randrange(10, 200)]), rng.randrange(50)) for _ in range(1200)]
+    new = [(order, rng.randrange(50)) for order in range(0, 230, 3)] + hot_arrival
+    published, landed = ([line(order_id=a, product_id=b) for a, b in keys] for keys in (old, new))
+    publish_table(fact(spark, published), name, lake.warehouse, FACT_ORDER, len(old))
+
+    scanned, write = [], warehouse.replace_folder
+
+    def record_inputs(merged, path):
+        scanned.extend(merged.inputFiles())
+        return write(merged, path)
+
+    monkeypatch.setattr(warehouse, "replace_folder", record_inputs)
+    counts = upsert_fact(spark.table(name), raw(spark, landed), lake, name)
+    before, after = dict(old).keys(), dict(new).keys()
+    assert counts == MergeCounts(len(after - before), len(after & before), len(before - after))
+    assert stored_keys(spark, name) == sorted(new + [key for key in old if key[0] not in after])
+    assert scanned == []
+
+
+def test_an_older_batch_does_not_revert_a_merged_order(spark, lake, name, caplog):
+    upsert_fact(fact(spark, []), raw(spark, basket(1, [2], batch_id="b")), lake, name)
+    older = raw(spark, basket(1, [1], batch_id="a") + basket(2, [1], batch_id="a"))
+    assert upsert_fact(spark.table(name), older, lake, name) == MergeCounts(1, 0, 1)
+    assert upsert_fact(spark.table(name), raw(spark, []), lake, name) == MergeCounts(0, 0, 2)
+    assert rows(spark.table(name), *FACT_ORDER) == [(1, 2), (2, 1)]
+    assert "1 orders keep the version" in caplog.text
+
+
+@pytest.mark.parametrize("stops_at", [None, "published", "published_quarantine"])
+def test_a_release_moves_each_repaired_line_once(spark, lake, name, monkeypatch, stops_at):
+    repairable = line(order_id=2, department="Missing", aisle=None)
+    hopeless = [line(order_id=3, product_id=9, aisle=None), line(order_id=4, order_dow=9)]
+    release.publish_with_quarantine(raw(spark, [line(), repairable, repairable, *hopeless]), lake, name)
+
+    def publish_or_stop(lines, table, *others):
+        if table.endswith(f".{stops_at}"):
+            raise InterruptedError("stopped on purpose")
+        return publish_table(lines, table, *others)
+
+    with monkeypatch.context() as patch, suppress(InterruptedError):
+        patch.setattr(release, "publish_table", publish_or_stop)
+        release.release_repaired(spark, lake, name)
+    assert release.release_repaired(spark, lake, name) == release.ReleaseCounts(2 * bool(stops_at), 2, 3)
+    moved = (2, "produce", True)
+    shown = ["order_id", "department", "repaired"]
+    assert rows(spark.table(name), *shown) == [(1, "produce", False), moved, moved]
+    assert rows(spark.table(release.quarantine_of(name)), "order_id") == [(3,), (4,)]
