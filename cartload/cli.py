@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from cartload.catalogue import all_queries
 from cartload.functions.batches import new_batch_id
-from cartload.plans import compact, daily, ingest, publish, release, validate
+from cartload.plans import compact, daily, dimensions, ingest, publish, release, validate
 from cartload.plans.dashboard import Dashboard
 from cartload.plans.profile import Profiler
+from cartload.quality.proposals import propose_rules, try_rules
 from cartload.schemas import FACT_LINE, NESTED_ORDER, RESPONSE
 from cartload.session import build_session
 from cartload.sources.http import Fetcher
@@ -128,6 +129,20 @@ def _merge(spark: SparkSession, arguments: Arguments) -> object:
     return publish.upsert_fact(_fact(spark, arguments), raw, lake, arguments.table)
 
 
+def _model(spark: SparkSession, arguments: Arguments) -> object:
+    """Publish the fact table as keyed tables of orders, items, products, aisles and departments."""
+    lake = Lake(arguments.lake)
+    fact = read_table(spark, arguments.table, lake.warehouse)
+    return dimensions.publish_model(fact, lake, arguments.database)
+
+
+def _suggest(spark: SparkSession, arguments: Arguments) -> object:
+    """Save the rules that the fact table suggests, and try them on the raw zone."""
+    lake = Lake(arguments.lake)
+    fact = read_table(spark, arguments.table, lake.warehouse)
+    return try_rules(propose_rules(fact, lake.folder("proposal")), lake.raw.read(spark))
+
+
 def _dashboard(spark: SparkSession, arguments: Arguments) -> object:
     """Save the eleven dashboard cards."""
     return Dashboard().refresh(_fact(spark, arguments), arguments.output)
@@ -189,8 +204,10 @@ def _parser() -> argparse.ArgumentParser:
     command("compact", _compact, "--lake")
     command("repair", _repair, "--lake")
     command("release", _release, "--lake", "--table").add_argument(
-        "--rebuild", action="store_true", help="first publish table and quarantine from the raw zone"
+        "--rebuild", action="store_true", help="first publish both tables from the raw zone"
     )
+    command("model", _model, "--lake", "--table", "--database")
+    command("suggest", _suggest, "--lake", "--table")
     merge = command("merge", _merge, "--lake", "--table")
     merge.add_argument("--batches", nargs="+", help="the batch ids to merge; default: all")
     merge.add_argument("--fact", help="start from this Parquet folder instead of the table")

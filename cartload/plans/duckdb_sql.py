@@ -18,7 +18,7 @@ from cartload.duckdb_sql import (
 from cartload.profiling import duckdb_sql as profiles
 from cartload.quality.duckdb_sql import BROKEN_RULES
 from cartload.quality.rejections import PRODUCT_ATTRIBUTES
-from cartload.schemas import RAW_TYPES, VALIDATED_TYPES
+from cartload.schemas import GAP, RAW_TYPES, VALIDATED_TYPES
 
 DAILY_ORDERS_REFRESH = f"WITH {PAYLOAD_LINES} SELECT {FACT_COLUMNS} FROM landed WHERE {IS_CLEAN}"
 
@@ -114,6 +114,29 @@ UNION ALL
 SELECT {FACT_COLUMNS} FROM clean QUALIFY batch_id = max(batch_id) OVER (PARTITION BY order_id)
 """
 
+
+def _commonest(key: str, values: str) -> str:
+    return f"""(
+        SELECT DISTINCT ON ({key}) {key}, {values} FROM orders_fact
+        GROUP BY {key}, {values} ORDER BY count(*) DESC, {values}
+    ) USING ({key})"""
+
+
+_ORDER_VALUES = f"user_id, order_number, order_dow, order_hour_of_day, {GAP}, eval_set"
+
+PUBLISH_DIMENSIONAL_MODEL = f"""
+SELECT {SOURCE_COLUMNS}, line_count
+FROM (
+    SELECT order_id, product_id, min(add_to_cart_order) AS add_to_cart_order,
+           max(reordered) AS reordered, count(*) AS line_count
+    FROM orders_fact GROUP BY ALL
+)
+JOIN {_commonest("order_id", _ORDER_VALUES)}
+JOIN {_commonest("product_id", "product_name, aisle_id")}
+JOIN {_commonest("aisle_id", "aisle, department_id")}
+JOIN {_commonest("department_id", "department")}
+"""
+
 _CARD_MEASURES = {
     "avg_days_between_orders": (cards.AVG_DAYS_BETWEEN_ORDERS, "avg_days_between_orders"),
     "avg_basket_size": (cards.AVG_BASKET_SIZE, "avg_basket_size"),

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from cartload.operators.payloads import flatten_orders
 from cartload.operators.validation import type_text_lines
-from cartload.plans import compact, daily, ingest, publish, release, validate
+from cartload.plans import compact, daily, dimensions, ingest, publish, release, validate
 from cartload.plans.dashboard import Dashboard
 from cartload.plans.profile import Profiler
 from cartload.quality.responses import body_digests
@@ -23,7 +23,7 @@ from cartload.sources.tables import (
     RAW_LINES,
     UNTYPED_LINES,
 )
-from cartload.workspace import scratch_folder, scratch_table
+from cartload.workspace import scratch_database, scratch_folder, scratch_table
 
 _BATCH_LINE = ("batch_id", *SOURCE_FIELDS)
 
@@ -99,7 +99,7 @@ def repair_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def release_repaired_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the raw zone's clean lines, then move in the quarantined ones that can be repaired."""
+    """Publish the clean lines, then move in the quarantined ones that can be repaired."""
     lake, table = Lake(scratch_folder(spark)), scratch_table("orders_fact")
     release.publish_with_quarantine(RAW_LINES.read(spark, data_dir), lake, table)
     release.release_repaired(spark, lake, table)
@@ -114,6 +114,13 @@ def publish_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(table)
 
 
+def publish_dimensional_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the history as five keyed tables, and read each item back with all its values."""
+    lake, database = Lake(scratch_folder(spark)), scratch_database()
+    dimensions.publish_model(ORDERS_FACT.read(spark, data_dir), lake, database)
+    return dimensions.read_items(spark, lake, database)
+
+
 def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the raw zone's new and re-fetched orders into the published history."""
     lake, table = Lake(scratch_folder(spark)), scratch_table("orders_fact")

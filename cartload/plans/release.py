@@ -42,7 +42,9 @@ def publish_with_quarantine(
     """Publish the clean lines with their batches, and the others as the table's quarantine."""
     rejected = rejected_lines(raw, rules).withColumn("released_before", F.lit(0).cast("long"))
     publish_table(rejected, quarantine_of(table), lake.warehouse)
-    return publish_table(_fact_lines(raw, rules, False), table, lake.warehouse, FACT_ORDER, raw.count())
+    return publish_table(
+        _fact_lines(raw, rules, False), table, lake.warehouse, FACT_ORDER, raw.count()
+    )
 
 
 @scratch_scope()

@@ -10,7 +10,8 @@ from cartload.duckdb_sql import (
     half_even,
 )
 from cartload.quality.dependencies import CATALOGUE_DEPENDENCIES
-from cartload.schemas import ORDER_TYPES, PRODUCT_TYPES
+from cartload.quality.proposals import CATALOGUE_IDS, MEASURES
+from cartload.schemas import GAP, ORDER_TYPES, PRODUCT_TYPES, SOURCE_FIELDS
 
 
 def _rule(name: str, bounds: str | None = None) -> str:
@@ -285,3 +286,28 @@ CATALOGUE_CONFLICTS = " UNION ALL ".join(
     """
     for key, dependent in CATALOGUE_DEPENDENCIES
 )
+
+
+def _proposed_rules(name: str) -> list[str]:
+    def rule(kind: str, figures: str, applies: str, broken: str) -> str:
+        return f"""SELECT '{name}', '{kind}', * FROM
+            (SELECT {figures} FROM orders_fact HAVING count({name}) > 0 AND {applies}),
+            (SELECT count(*), count(DISTINCT batch_id) FROM raw_lines WHERE {broken})"""
+
+    required = rule("required", "NULL, NULL, NULL", f"count({name}) = count(*)", f"{name} IS NULL")
+    if name in ("order_id", "user_id"):
+        return [required]
+    if name in MEASURES:
+        value = f"{name}::FLOAT" if name == GAP else name
+        low, high = (f"(SELECT {extreme}({name}) FROM orders_fact)" for extreme in ("min", "max"))
+        outside = f"{value} NOT BETWEEN {low} AND {high}"
+        return [required, rule("range", f"{low}::DOUBLE, {high}::DOUBLE, NULL", "true", outside)]
+    few = "true" if name in CATALOGUE_IDS else f"count(DISTINCT {name}) <= 50"
+    unknown = f"{name} NOT IN (SELECT {name} FROM orders_fact WHERE {name} IS NOT NULL)"
+    return [required, rule("known_values", f"NULL, NULL, count(DISTINCT {name})", few, unknown)]
+
+
+SUGGEST_VALIDATION_RULES = f"""
+FROM ({" UNION ALL ".join(rule for name in SOURCE_FIELDS for rule in _proposed_rules(name))})
+    rules(column_name, rule, lower_bound, upper_bound, value_count, failed_lines, failed_batches)
+"""

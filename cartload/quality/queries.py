@@ -5,9 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from cartload.operators.validation import clean_lines
 from cartload.quality import consistency, deliveries, drift, rejections, responses, runs, spelling
 from cartload.quality.dependencies import dependency_conflicts
+from cartload.quality.proposals import propose_rules, try_rules
 from cartload.schemas import SOURCE_FIELDS
 from cartload.sources.tables import API_RESPONSES, ORDERS_FACT, RAW_LINES
 from cartload.sources.warehouse import as_scratch_table
+from cartload.workspace import scratch_folder
 
 
 def payload_envelope_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,3 +94,9 @@ def product_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the product dimension, which records when products were renamed or moved."""
     history = drift.product_attribute_history(RAW_LINES.read(spark, data_dir))
     return as_scratch_table(history, "product_history")
+
+
+def suggest_validation_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules that the published history suggests, and what each would reject in the raw zone."""
+    proposal = propose_rules(ORDERS_FACT.read(spark, data_dir), scratch_folder(spark))
+    return try_rules(proposal, RAW_LINES.read(spark, data_dir))

@@ -31,6 +31,7 @@ WRITE_OPTIONS = {
     "parquet.compression.codec.zstd.level": "1",
     "parquet.block.size": str(8 << 20),
     "parquet.page.size.row.check.min": "1",
+    "parquet.enable.dictionary": "false",
 }
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
@@ -65,9 +66,14 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+def scratch_database() -> str:
+    """The name of a database that nothing else uses."""
+    return f"cartload_{uuid.uuid4().hex}"
+
+
 def scratch_table(name: str) -> str:
     """Qualify a table name with a database that nothing else uses."""
-    return f"cartload_{uuid.uuid4().hex}.{name}"
+    return f"{scratch_database()}.{name}"
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

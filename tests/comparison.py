@@ -10,7 +10,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cartload.catalogue import all_queries
-from tests.builders import SCHEMAS
 
 
 def exact_queries() -> dict[str, str]:
@@ -26,11 +25,9 @@ def exact_queries() -> dict[str, str]:
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run ``sql`` in an in-process DuckDB that sees the folder's tables as views."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            path = Path(data_dir) / f"{table}.parquet"
-            if path.exists():
-                pattern = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{pattern}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            pattern = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{pattern}')")
         return connection.sql(sql).to_arrow_table()
 
 

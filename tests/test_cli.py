@@ -9,7 +9,7 @@ import pytest
 from cartload.cli import main
 from cartload.plans.ingest import archive_responses
 from cartload.schemas import SOURCE_FIELDS
-from cartload.workspace import scratch_table
+from cartload.workspace import scratch_database, scratch_table
 from tests.builders import basket, line, nested, payload, response, responses, rows, write_tables
 
 
@@ -48,6 +48,21 @@ def test_the_stages_run_as_separate_commands(spark, lake, tmp_path):
     assert nulls.count() == len(SOURCE_FIELDS) and nulls.first()[:2] == ("aisle", "1")
 
 
+def test_repaired_lines_are_released_modelled_and_suggest_rules(spark, lake, tmp_path):
+    write_tables(tmp_path, api_responses=[response(1, payload([line(), line(aisle=None)]))])
+    in_lake, database = ["--lake", lake.root], scratch_database()
+    table = ["--table", f"{database}.orders_fact"]
+    run("land", *in_lake, "--responses", tmp_path / "api_responses.parquet")
+    run("release", *in_lake, *table, "--rebuild")
+    for _ in range(2):
+        run("model", *in_lake, *table, "--database", database)
+    run("suggest", *in_lake, *table)
+
+    assert rows(spark.table(f"{database}.items"), "line_count") == [(2,)]
+    known = spark.read.parquet(lake.folder("proposal/known_values"))
+    assert ("aisle", "fruit") in rows(known)
+
+
 def test_the_archive_can_be_replayed_and_streamed(spark, lake):
     archive_responses(responses(spark, [response(1, payload([line()]), batch_id="run")]), lake)
     run("replay", "--lake", lake.root, "--batches", "run")

@@ -70,7 +70,13 @@ def test_an_error_status_is_an_answer(monkeypatch):
 
 @pytest.mark.parametrize(
     ("encoding", "declared"),
-    [("cp850", "cp850"), ("latin-1", "utf-8"), ("utf-8-sig", "ascii"), ("utf-16", ""), ("utf-8", "x")],
+    [
+        ("cp850", "cp850"),
+        ("latin-1", "utf-8"),
+        ("utf-8-sig", "ascii"),
+        ("utf-16", ""),
+        ("utf-8", "x"),
+    ],
 )
 def test_bodies_are_decoded_without_loss(monkeypatch, encoding, declared):
     def urlopen(request, timeout):

@@ -274,7 +274,9 @@ def test_a_flat_catalogue_finds_substitutes_through_rare_companions_alone(spark)
 @pytest.mark.parametrize("width", [257, 1000])
 def test_clusters_keep_any_number_of_departments_apart(spark, tmp_path, width):
     lines = [line(user_id=user, department_id=31 * (user % 8)) for user in range(800)] * 9
-    lines += [line(user_id=department % 800, department_id=department) for department in range(width)]
+    lines += [
+        line(user_id=department % 800, department_id=department) for department in range(width)
+    ]
     data_dir = write_tables(tmp_path, orders_fact=lines)
     found = all_queries()["shopper_clusters"](spark, data_dir).toArrow().to_pandas()
     check_clusters(found, data_dir)

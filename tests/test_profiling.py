@@ -114,7 +114,9 @@ def test_the_profile_job_skips_reports_whose_columns_are_absent(spark, mixed, tm
 
 def test_variants_and_a_column_named_batch_are_profiled(spark, tmp_path):
     value = "parse_json(string(id % 2))"
-    table = spark.range(6).selectExpr("id AS batch", f"{value} AS plain", f"array({value}) AS nested")
+    table = spark.range(6).selectExpr(
+        "id AS batch", f"{value} AS plain", f"array({value}) AS nested"
+    )
     Profiler().profile(table, str(tmp_path))
     saved = spark.read.csv(str(tmp_path / "profile_distinct"), header=True)
     assert dict(rows(saved, "column_name", "distinct_count")) == {
@@ -126,7 +128,9 @@ def test_variants_and_a_column_named_batch_are_profiled(spark, tmp_path):
 
 def test_a_rerun_leaves_no_row_of_a_report_that_it_skips(spark, tmp_path):
     (tmp_path / "mine.txt").write_text("kept")
-    Profiler().profile(tuples(spark, [(1, "a"), (2, "b")], "order_dow int, kind string"), str(tmp_path))
+    Profiler().profile(
+        tuples(spark, [(1, "a"), (2, "b")], "order_dow int, kind string"), str(tmp_path)
+    )
     Profiler().profile(spark.range(2), str(tmp_path))
     for name in ("lines_by_day", "profile_top_values", "profile_low_cardinality"):
         assert not any(file.read_text() for file in (tmp_path / name).rglob("*.csv"))

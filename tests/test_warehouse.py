@@ -11,12 +11,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cartload import session
-from cartload.plans import release
+from cartload.plans import dimensions, release
 from cartload.plans.publish import FACT_ORDER, MergeCounts, upsert_fact
 from cartload.session import default_settings
 from cartload.sources import warehouse
 from cartload.sources.warehouse import RowCountMismatch, publish_table, read_table
-from cartload.workspace import scratch_table
+from cartload.workspace import scratch_database, scratch_table
 from tests.builders import basket, fact, line, raw, rows
 
 
@@ -142,7 +142,9 @@ def test_an_older_batch_does_not_revert_a_merged_order(spark, lake, name, caplog
 def test_a_release_moves_each_repaired_line_once(spark, lake, name, monkeypatch, stops_at):
     repairable = line(order_id=2, department="Missing", aisle=None)
     hopeless = [line(order_id=3, product_id=9, aisle=None), line(order_id=4, order_dow=9)]
-    release.publish_with_quarantine(raw(spark, [line(), repairable, repairable, *hopeless]), lake, name)
+    release.publish_with_quarantine(
+        raw(spark, [line(), repairable, repairable, *hopeless]), lake, name
+    )
 
     def publish_or_stop(lines, table, *others):
         if table.endswith(f".{stops_at}"):
@@ -152,8 +154,29 @@ def test_a_release_moves_each_repaired_line_once(spark, lake, name, monkeypatch,
     with monkeypatch.context() as patch, suppress(InterruptedError):
         patch.setattr(release, "publish_table", publish_or_stop)
         release.release_repaired(spark, lake, name)
-    assert release.release_repaired(spark, lake, name) == release.ReleaseCounts(2 * bool(stops_at), 2, 3)
+    assert release.release_repaired(spark, lake, name) == release.ReleaseCounts(
+        2 * bool(stops_at), 2, 3
+    )
     moved = (2, "produce", True)
     shown = ["order_id", "department", "repaired"]
     assert rows(spark.table(name), *shown) == [(1, "produce", False), moved, moved]
     assert rows(spark.table(release.quarantine_of(name)), "order_id") == [(3,), (4,)]
+
+
+def test_a_model_settles_contradictions_and_refuses_broken_keys(spark, lake):
+    lines = [
+        *[line(order_id=1, product_name="b", aisle_id=2, department=None, eval_set=None)] * 2,
+        line(order_id=1, product_name="a", aisle_id=2, add_to_cart_order=7, reordered=1),
+        line(order_id=1, product_name="a", aisle_id=3),
+    ]
+    database = scratch_database()
+    counts = dimensions.publish_model(fact(spark, lines), lake, database)
+    assert counts == {"orders": 1, "items": 1, "products": 1, "aisles": 2, "departments": 1}
+    shown = ["eval_set", "product_name", "aisle_id", "department", "reordered", "line_count"]
+    items = dimensions.read_items(spark, lake, database)
+    assert rows(items, *shown) == [("prior", "b", 2, "produce", 1, 4)]
+
+    tables = {name: spark.table(f"{database}.{name}") for name in counts}
+    for aisles in (tables["aisles"].limit(0), tables["aisles"].union(tables["aisles"])):
+        with pytest.raises(dimensions.BrokenKey):
+            dimensions.verify_keys(tables | {"aisles": aisles})

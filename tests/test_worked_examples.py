@@ -53,7 +53,9 @@ def test_reminders_count_each_order_once_and_need_a_gap(result_of):
         for order, (user, gap, hour, size) in enumerate([*orders, (2, None, 6, 1)])
         for _ in range(size)
     ]
-    assert result_of("reorder_reminders", orders_fact=lines) == [(1, 2, 5.5, 4, 9), (2, 1, 0.5, 0, 6)]
+    assert result_of("reorder_reminders", orders_fact=lines) == [
+        (1, 2, 5.5, 4, 9), (2, 1, 0.5, 0, 6)
+    ]
 
 
 def test_basket_sizes_accumulate_from_the_largest(result_of):
