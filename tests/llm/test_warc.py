@@ -9,8 +9,11 @@ from pathlib import Path
 
 import pytest
 
+from cartload.llm import queries
+from cartload.llm.duckdb_sql import WARC_ROUND_TRIP
 from cartload.llm.warc import read_archives, write_archives
 from cartload.llm.warc_records import GZIP_MAGIC, DamagedArchive, encode_record, records_in_range
+from tests.comparison import assert_matches_sql
 from tests.llm.corpus import prose, table
 
 PAGES = "page_id long, url string, html string, payload int"
@@ -90,3 +93,7 @@ def test_damage_is_reported_and_never_skipped(split_bytes):
     for damaged in (data[:-9], data[:2000] + data[2010:]):
         with pytest.raises(DamagedArchive):
             blocks_in_splits(damaged, split_bytes)
+
+
+def test_the_sample_pages_match_their_sql(spark, sample_dir):
+    assert_matches_sql(queries.warc_round_trip(spark, sample_dir), WARC_ROUND_TRIP, sample_dir)
