@@ -22,7 +22,7 @@ from cartload.llm.arrays import runs, sort_order
 from cartload.llm.text import slices
 from cartload.session import shuffle_partitions
 
-SLICE_BYTES = 4 << 20
+MIN_SLICE_BYTES, MAX_SLICE_BYTES = 1 << 18, 4 << 20
 KEYS_PER_BUCKET = 1 << 20
 # A prime above any number of slices in a partition, so that slice numbers deal out evenly.
 SLICES_PER_PARTITION = 65_537
@@ -62,15 +62,17 @@ def take_census(
     keys_of: Callable[[pa.RecordBatch], Keys],
     conclude: Callable[..., pa.Table],
     schema: str,
-    expected_keys: int,
+    size: int,
+    bytes_per_key: float,
 ) -> DataFrame:
-    """The rows of ``conclude(shared, *context)`` for every slice of ``texts``."""
+    """The rows of ``conclude(shared, *context)`` for each slice of ``texts``, ``size`` bytes in all."""
     tasks = shuffle_partitions(texts.sparkSession)
-    buckets = tasks * max(1, math.ceil(expected_keys / KEYS_PER_BUCKET / tasks))
+    buckets = tasks * max(1, math.ceil(size / bytes_per_key / KEYS_PER_BUCKET / tasks))
+    slice_bytes = min(max(size // tasks, MIN_SLICE_BYTES), MAX_SLICE_BYTES)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() * SLICES_PER_PARTITION
-        for number, rows in enumerate(slices(batches, size=SLICE_BYTES), first):
+        for number, rows in enumerate(slices(batches, size=slice_bytes), first):
             yield from _questions(keys_of(rows), buckets, home=buckets + number).to_batches()
 
     def answer(delivery: pa.Table) -> pa.Table:

@@ -41,6 +41,9 @@ FIRST, REPEAT, FIRST_AT_EDGE = 0, 1, 2
 # Suffixes that need no more symbols than this are sorted by them directly.
 DIRECT_DEPTH = 4
 PADDING = DIRECT_DEPTH
+BLOCKS_PER_TASK = 8
+# A block has fewer than two to the power of this many places.
+PLACE_BITS = 24
 
 # A suffix's record has its first two symbols, and the ranks of the two sampled suffixes among its
 # first three places. These keys compare suffixes whose places leave the given remainders.
@@ -48,13 +51,22 @@ _KEY_0_AND_1 = ("first", "next_rank")
 _KEY_0_AND_2 = ("first", "second", "other_rank")
 
 
+def block_note(block: int, symbols: np.ndarray, wanted: np.ndarray, *extras: np.ndarray) -> pa.Table:
+    """A block of text, with a flag for each suffix that is wanted. ``extras`` are the caller's."""
+    return exchange.note(block, symbols, np.packbits(wanted), *extras)
+
+
+def _as_noted(symbols: np.ndarray, flags: np.ndarray, *extras: np.ndarray):
+    return symbols, np.unpackbits(flags, count=len(symbols)).view(bool)
+
+
 @dataclass(frozen=True)
 class Text:
     """One level of the recursion.
 
     Args:
-        blocks: One note per block, from whose arrays ``decode`` gives the block's symbols and
-            which of its suffixes are wanted.
+        blocks: One ``block_note`` per block, from whose arrays ``decode`` gives this level's
+            symbols and which of its suffixes are wanted.
         alphabet: All symbols are below this.
         length: The symbols in all blocks.
         wanted: The wanted suffixes in all blocks, which lie in ``stretches`` of adjacent places.
@@ -63,13 +75,13 @@ class Text:
 
     blocks: DataFrame
     block_count: int
-    decode: Callable[..., tuple[np.ndarray, np.ndarray]]
     alphabet: int
     length: int
     wanted: int
     stretches: int
     depth: int
     scratch_bytes: int
+    decode: Callable[..., tuple[np.ndarray, np.ndarray]] = _as_noted
 
     def buckets(self, records: int) -> Buckets:
         """The ranges for sorting that many records."""
@@ -105,21 +117,19 @@ def _merge(text: Text, answer: Callable, buckets: Buckets, prefix: int = 0) -> S
     fields = [("first", symbol), ("next_rank", rank_type), ("second", symbol), ("other_rank", rank_type)]
     record = np.dtype([("place", "<u4"), *fields, *[("prefix", "<u8")] * bool(prefix)])
     with ranked as blocks:
-        requests = partial(_suffix_requests, prefix)
+        requests = partial(_suffix_requests, text.decode, prefix)
         return sort_and_reply(blocks, requests, record, answer, buckets, text.scratch_bytes)
 
 
 def _with_sample_ranks(text: Text) -> tuple[Stored, np.dtype]:
-    """Notes of each block's symbols, wanted suffixes and sample ranks; and the type of a rank."""
+    """Each block's note with its sample ranks put in front, and the type of a rank."""
     names, stored_names = _name_sample(text)
-    decode, buckets = text.decode, names.buckets(names.wanted)
+    buckets = names.buckets(names.wanted)
 
     def attach(delivery: pa.Table) -> pa.Table:
-        symbols, wanted = decode(*exchange.read_note(delivery))
-        places, values = replies_in(delivery, buckets)
-        ranks = np.zeros(len(_sampled(wanted)), values.dtype)
-        ranks[places] = values
-        return exchange.note(exchange.target_of(delivery), symbols, wanted, ranks)
+        places, ranks = replies_in(delivery, buckets)
+        in_place = ranks[sort_order(places)]
+        return exchange.note(exchange.target_of(delivery), in_place, *exchange.read_note(delivery))
 
     with rank_suffixes(names, buckets) as ranks:
         if stored_names:
@@ -155,11 +165,11 @@ def _name_sample(text: Text) -> tuple[Text, Stored | None]:
         places, values = replies_in(delivery, buckets)
         named = np.zeros(len(wanted), values.dtype)
         named[places] = values
-        return exchange.note(exchange.target_of(delivery), _sampled(named), _wanted_samples(wanted))
+        return block_note(exchange.target_of(delivery), _sampled(named), _wanted_samples(wanted))
 
-    with _name_tuples(text, 3, lambda wanted: _sampled(np.arange(len(wanted))), buckets) as replies:
+    with _name_tuples(text, 3, _sampled_places, buckets) as replies:
         stored = _bring_home(text, replies, assemble)
-    named = replace(names, blocks=stored.rows, decode=lambda *note: note, alphabet=buckets.limit)
+    named = replace(names, blocks=stored.rows, decode=_as_noted, alphabet=buckets.limit)
     return named, stored
 
 
@@ -192,7 +202,7 @@ def _bring_home(
 ) -> Stored:
     """Call ``handle`` with each block's note and the replies to it."""
     cores = replies.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(text.block_count, 2 * cores), text.block_count // 8, 1)
+    tasks = max(min(text.block_count, 2 * cores), text.block_count // BLOCKS_PER_TASK, 1)
     return Stored(exchange.deliver(text.blocks.unionByName(replies), handle, tasks, schema))
 
 
@@ -201,6 +211,10 @@ def _sampled(values: np.ndarray) -> np.ndarray:
     return np.concatenate([values[1::3], values[2::3]])
 
 
+def _sampled_places(values: np.ndarray) -> np.ndarray:
+    return np.concatenate([np.arange(1, len(values), 3), np.arange(2, len(values), 3)])
+
+
 def _wanted_samples(wanted: np.ndarray) -> np.ndarray:
     """The sampled suffixes whose ranks the wanted ones need: those up to two places on."""
     shifted = np.pad(wanted, (2, 0))
@@ -208,12 +222,13 @@ def _wanted_samples(wanted: np.ndarray) -> np.ndarray:
 
 
 def _suffix_requests(
-    prefix: int, symbols: np.ndarray, wanted: np.ndarray, sample_ranks: np.ndarray
+    decode: Callable, prefix: int, sample_ranks: np.ndarray, *note: np.ndarray
 ) -> list[Requests]:
     """The wanted suffixes by remainder. Unsampled ones compare with all, so they come first."""
+    symbols, wanted = decode(*note)
     padded = np.pad(symbols, (0, PADDING))
     ranks = np.zeros(len(padded), sample_ranks.dtype)
-    ranks[_sampled(np.arange(len(symbols)))] = sample_ranks
+    ranks[_sampled_places(wanted)[_wanted_samples(wanted)]] = sample_ranks
     prefixes = {"prefix": prefix_hashes(symbols.tobytes(), prefix)} if prefix else {}
 
     def requests(remainder: int, next_shift: int, other_shift: int) -> Requests:
@@ -266,7 +281,7 @@ def _number_in_order(records: np.ndarray, blocks: np.ndarray, first: int, last:
 def _compare_adjacent(records: np.ndarray, blocks: np.ndarray, first: int, last: int) -> np.ndarray:
     """In each run of neighbours with equal prefixes, mark all suffixes but the earliest."""
     order = _merged_order(records)
-    positions = (blocks << 24 | records["place"])[order]
+    positions = (blocks << PLACE_BITS | records["place"])[order]
     opens_run = starts_run(records["prefix"][order])
     earliest = np.minimum.reduceat(positions, np.flatnonzero(opens_run))
     firsts = order[positions == earliest[np.cumsum(opens_run) - 1]]

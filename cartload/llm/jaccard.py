@@ -83,7 +83,8 @@ def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity()) -
         partial(_shingle_keys, similarity),
         partial(_profiles, similarity),
         _PROFILES,
-        expected_keys=size // BYTES_PER_WORD,
+        size,
+        BYTES_PER_WORD,
     )
     profiles = Stored(census).rows
     with Stored(_with_originals(profiles)) as candidates:

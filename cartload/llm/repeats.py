@@ -18,23 +18,32 @@ from pyspark.sql import functions as F
 from cartload.llm import exchange
 from cartload.llm.arrays import merge_spans, offsets_of, ranges
 from cartload.llm.census import SLICES_PER_PARTITION
-from cartload.llm.difference_cover import FIRST_AT_EDGE, REPEAT, Text, mark_repeats
+from cartload.llm.difference_cover import (
+    BLOCKS_PER_TASK,
+    FIRST_AT_EDGE,
+    REPEAT,
+    Text,
+    block_note,
+    mark_repeats,
+)
 from cartload.llm.documents import identified, restored, spread, text_bytes, with_findings
 from cartload.llm.sieve import PIECE, sieve
 from cartload.llm.text import prefix_hashes, slices, utf8
+from cartload.session import default_settings
 from cartload.workspace import Stored
 
 BLOCK_BYTES = 2 << 20
-BLOCKS_PER_TASK = 8
 MIN_BYTES_PER_TASK = 1 << 18
 MIN_SCRATCH_BYTES = 128 << 20
+# Blocks are handled one by one, so larger batches of them would only take memory.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
 
 _SPANS = "doc_id long, version long, start long, end long, edge long"
 # The tail of a UTF-8 character at the start, or the head of one at the end.
 _BROKEN_ENDS = r"^[\x80-\xBF]+|([\xC0-\xFF]|[\xE0-\xFF][\x80-\xBF]|[\xF0-\xFF][\x80-\xBF]{2})\z"
 
 
-def remove_repeats(docs: DataFrame, length: int = 100, scratch_share: float = 0.75) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 100, scratch_share: float = 1.25) -> DataFrame:
     """Cut from each ``text`` all bytes of any string of ``length`` bytes that also starts earlier.
 
     Earlier means under a smaller ``doc_id``, or at a smaller offset of the same text. Strings are
@@ -100,11 +109,10 @@ def _repeated_spans(candidates: Stored, length: int, scratch_bytes: int) -> Data
         tasks = max(min(cores, size // MIN_BYTES_PER_TASK), size // BLOCK_BYTES // BLOCKS_PER_TASK, 1)
         ordered = pieces.repartitionByRange(tasks, *PIECE).sortWithinPartitions(*PIECE)
         stored = Stored(ordered.mapInArrow(partial(_blocks, length), exchange.PARCELS))
-    with stored as blocks:
+    with stored as blocks, default_settings(blocks.sparkSession, SMALL_BATCHES):
         text = Text(
             blocks,
             blocks.count(),
-            decode=lambda symbols, wanted, *table: (symbols, wanted),
             alphabet=256,
             length=size,
             wanted=size - count * (length - 1),
@@ -131,7 +139,7 @@ def _blocks(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
         wanted[ranges(offsets[:-1], np.diff(offsets) - (length - 1))] = True
         symbols = np.frombuffer(b"".join(texts), np.uint8)
         table = [rows[name].to_numpy() for name in PIECE]
-        yield from exchange.note(number, symbols, wanted, offsets, *table).to_batches()
+        yield from block_note(number, symbols, wanted, offsets, *table).to_batches()
 
 
 def _spans(length: int, places, marks, symbols, wanted, offsets, ids, versions, starts) -> pa.Table:

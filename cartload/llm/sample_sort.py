@@ -17,8 +17,9 @@ from cartload.llm import exchange
 from cartload.llm.arrays import sort_order
 from cartload.workspace import Stored
 
-RECORDS_PER_BUCKET = 1 << 20
+RECORDS_PER_BUCKET = 1 << 19
 MIN_RECORDS_PER_BUCKET = 1 << 16
+BUCKETS_PER_TASK = 12
 # These two bound the sample that is collected and the splitters that are broadcast.
 MAX_BUCKETS = 1 << 17
 SAMPLES_PER_BUCKET = 32
@@ -114,7 +115,7 @@ def sort_and_reply(
                     routed = _route(wanted, record, splitters.value, range(first, stop), count, block)
                     yield from exchange.parcels(*routed, block).to_batches()
 
-        tasks = max(min(stop - first, 2 * buckets.cores), (stop - first) // 8)
+        tasks = max(min(stop - first, 2 * buckets.cores), (stop - first) // BUCKETS_PER_TASK)
         return exchange.deliver(blocks.mapInArrow(send, exchange.PARCELS), answer_bucket, tasks)
 
     passes = min(max(math.ceil(buckets.records * record.itemsize / scratch_bytes), 1), count)

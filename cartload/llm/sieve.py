@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cartload.llm.arrays import offsets_of, ranges, runs, scramble, starts_run
 from cartload.llm.census import Keys, Shared, take_census
-from cartload.llm.text import prefix_hashes, slices, utf8
+from cartload.llm.text import CACHED_BYTES, prefix_hashes, slices, utf8
 from cartload.workspace import Stored
 
 # A piece of a document is a ``text`` that begins at byte ``start`` of it.
@@ -24,7 +24,6 @@ PIECE = ["doc_id", "version", "start"]
 # One minimiser in this many opens a new piece, so that copies of a passage are cut alike.
 CUT_EVERY = 16
 MAX_PIECE_WINDOWS = 1 << 16
-CACHED_BYTES = 1 << 16
 
 
 def sieve(pieces: DataFrame, size: int, length: int, gram: int) -> Stored:
@@ -38,7 +37,7 @@ def sieve(pieces: DataFrame, size: int, length: int, gram: int) -> Stored:
     """
     keys = partial(_minimisers, length, gram)
     schema = "doc_id long, version long, start long, firsts array<int>, windows array<int>"
-    found = take_census(pieces, keys, _stretches, schema, 2 * size // (length - gram + 2))
+    found = take_census(pieces, keys, _stretches, schema, size, (length - gram + 2) / 2)
     with Stored(found) as stretches:
         parts = pieces.join(stretches.hint("shuffle_hash"), PIECE).select(
             *PIECE, "text", F.inline(F.arrays_zip("firsts", "windows"))

@@ -14,6 +14,8 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 
 SLICE_BYTES = 1 << 20
+# The hashes of this much text fit in a core's cache.
+CACHED_BYTES = 1 << 15
 ROW_OVERHEAD_BYTES = 64
 # Words up to this length are hashed eight bytes at a time, all together; longer ones one by one.
 SHORT_WORD_BYTES = 64
@@ -81,6 +83,14 @@ def words(texts: list[bytes]) -> Words:
 
 def prefix_hashes(data: bytes, length: int) -> np.ndarray:
     """At every place of ``data``, a hash of the next ``length`` bytes. Zeros follow the end."""
+    hashes = np.empty(len(data), np.uint64)
+    for start in range(0, len(data), CACHED_BYTES):
+        part = _prefix_hashes(data[start : start + CACHED_BYTES + length], length)
+        hashes[start : start + CACHED_BYTES] = part[:CACHED_BYTES]
+    return hashes
+
+
+def _prefix_hashes(data: bytes, length: int) -> np.ndarray:
     covered = min(length, 8)
     hashes = scramble(eight_bytes(data + bytes(length)) & _LOW_BYTES[covered])
     while covered < length:

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cartload.llm import difference_cover, exchange, queries, repeats, sample_sort
+from cartload.llm import difference_cover, queries, repeats, sample_sort
 from cartload.llm.tables import read_table
 from tests.llm.corpus import edited, plain_repeats, prose, table
 
@@ -71,11 +71,11 @@ def test_the_recursion_puts_the_suffixes_of_all_blocks_in_order(spark, small_buc
     draw, depth = np.random.default_rng(0), 40
     blocks = [draw.choice([1, 2], size, p=[0.95, 0.05]).astype(np.uint8) for size in (900, 901, 902)]
     notes = [
-        exchange.note(number, symbols, np.arange(len(symbols)) <= len(symbols) - depth)
+        difference_cover.block_note(number, symbols, np.arange(len(symbols)) <= len(symbols) - depth)
         for number, symbols in enumerate(blocks)
     ]
     rows = spark.createDataFrame(pa.concat_tables(notes))
-    text = difference_cover.Text(rows, 3, lambda *note: note, 256, 2703, 2586, 3, depth, 1 << 30)
+    text = difference_cover.Text(rows, 3, 256, 2703, 2586, 3, depth, 1 << 30)
     buckets = text.buckets(text.wanted)
     replies = difference_cover.rank_suffixes(text, buckets).rows.toArrow()
 
