@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartload.llm import exchange
-from cartload.llm.arrays import offsets_of, ranges, runs
+from cartload.llm.arrays import offsets_of, ranges, runs, sort_order
 from cartload.llm.proximity_graph import NO_NODE, GraphSettings, build_graph, search_graph
 from cartload.operators.skew import broadcast_if_small
 from cartload.session import MAX_TASKS
@@ -23,7 +23,7 @@ _MATCHES = "query_id long, vec_id long, score double"
 
 
 def build_index(
-    embeddings: DataFrame, shard_rows: int = 4096, settings: GraphSettings = GraphSettings()
+    embeddings: DataFrame, shard_rows: int = 8192, settings: GraphSettings = GraphSettings()
 ) -> DataFrame:
     """Index each ``vec_id`` and ``embedding``. The result is a stored table of graph nodes.
 
@@ -37,7 +37,7 @@ def build_index(
 
 
 def search_index(
-    index: DataFrame, queries: DataFrame, k: int = 20, beam: int = 96, block_rows: int = 8192
+    index: DataFrame, queries: DataFrame, k: int = 20, beam: int = 80, block_rows: int = 8192
 ) -> DataFrame:
     """For each query's ``vec_id`` and ``embedding``, the ``k`` best other ids found in the index.
 
@@ -132,6 +132,8 @@ def _search_shard(k: int, beam: int, meeting: pa.Table) -> pa.Table:
 
     found = []
     for batch, nodes in search_graph(vectors, _matrix(shard["edges"]), queries, beam):
+        # The beam is ordered in single precision, so more than the best are scored exactly.
+        nodes = nodes[:, : 2 * (k + 1)]
         rows, nodes = np.nonzero(nodes != NO_NODE)[0], nodes[nodes != NO_NODE]
         scores = (vectors[nodes] * queries[batch][rows]).sum(axis=1)
         counts = id_counts[nodes]
@@ -143,10 +145,11 @@ def _search_shard(k: int, beam: int, meeting: pa.Table) -> pa.Table:
 
 def _best(queries: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int):
     """Each query's ``k`` best different ids other than its own."""
-    order = np.lexsort((-scores, ids, queries))
+    _, places = np.unique(-scores, return_inverse=True)
+    order = sort_order(queries, ids, places)
     order = order[runs(queries[order], ids[order])[0]]
     order = order[queries[order] != ids[order]]
-    order = order[np.lexsort((-scores[order], queries[order]))]
+    order = order[sort_order(queries[order], places[order])]
     firsts, counts = runs(queries[order])
     order = order[ranges(firsts, np.minimum(counts, k))]
     return queries[order], ids[order], scores[order]
