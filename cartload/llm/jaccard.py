@@ -45,7 +45,10 @@ BYTES_PER_WORD = 6
 # What a document costs a tile beside its shingles, in shingles.
 DOCUMENT_WEIGHT = 100
 
-_PROFILES = "doc_id long, version long, n_shingles long, sum_a long, sum_b long, blocks array<long>"
+_PROFILES = (
+    "doc_id long, version long, n_shingles long, sum_a long, sum_b long, "
+    "n_own long, typicality double, blocks array<long>"
+)
 _SET = ["n_shingles", "sum_a", "sum_b"]
 _TILE = ["block", "shard", "stray_shard"]
 
@@ -56,7 +59,7 @@ class Similarity:
 
     shingle_words: int = 5
     threshold: float = 0.75
-    tile_shingles: int = 500_000
+    tile_shingles: int = 100_000
 
     @property
     def ratio(self) -> Fraction:
@@ -129,7 +132,11 @@ def _shingle_keys(similarity: Similarity, rows: pa.RecordBatch) -> Keys:
 
 
 def _profiles(similarity: Similarity, shared: Shared, ids, versions, sizes, *sums) -> pa.Table:
-    """Each document's size, a 128-bit fingerprint of its set, and its blocks."""
+    """Each document's size, a 128-bit fingerprint of its set, and its blocks.
+
+    ``n_own`` counts the shingles that no other document has. ``typicality`` is the mean logarithm
+    of their frequencies, which is highest for the text that a family of near copies derives from.
+    """
     part, whole = similarity.ratio.as_integer_ratio()
     least_overlap = np.maximum(-(-sizes * part // whole), 1)
     shared_counts = np.bincount(shared.holders, minlength=len(sizes))
@@ -141,8 +148,10 @@ def _profiles(similarity: Similarity, shared: Shared, ids, versions, sizes, *sum
     is_new = starts_run(holders, leaders)
     offsets = offsets_of(np.bincount(holders[is_new], minlength=len(sizes)))
     blocks = pa.ListArray.from_arrays(offsets, leaders[is_new])
-    columns = [pa.array(ids, pa.int64()), versions, sizes, *sums, blocks]
-    return pa.table(columns, ["doc_id", "version", *_SET, "blocks"])
+    logs = np.bincount(shared.holders, np.log(shared.counts), len(sizes))
+    rarity = {"n_own": sizes - shared_counts, "typicality": logs / np.maximum(sizes, 1)}
+    columns = [pa.array(ids, pa.int64()), versions, sizes, *sums, *rarity.values(), blocks]
+    return pa.table(columns, ["doc_id", "version", *_SET, *rarity, "blocks"])
 
 
 def _with_originals(profiles: DataFrame) -> DataFrame:
@@ -169,8 +178,8 @@ def _shards(weight: Column, similarity: Similarity) -> Column:
     return F.ceil(weight / similarity.tile_shingles)
 
 
-def _own_shard(shards: str) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), shards)
+def _own_shard(shards: str, seed: int = 0) -> Column:
+    return F.pmod(F.xxhash64(F.lit(seed), "doc_id"), shards)
 
 
 def _all_shards(shards: str) -> Column:
@@ -178,26 +187,35 @@ def _all_shards(shards: str) -> Column:
 
 
 def _block_members(originals: DataFrame, similarity: Similarity) -> DataFrame:
-    """A row per document and shared ``block``, with the block's ``shards`` and its ``pivot``."""
-    members = originals.select(
-        "doc_id",
-        "version",
-        (F.col("n_shingles") + DOCUMENT_WEIGHT).alias("weight"),
-        F.explode(F.array_distinct("blocks")).alias("block"),
+    """A row per document and shared ``block``, with the block's ``shards`` and its ``pivot``.
+
+    A document leaves a block if it could not link even to the member with the fewest own shingles.
+    """
+    size = F.col("n_shingles")
+    members = originals.withColumn("block", F.explode(F.array_distinct("blocks"))).select(
+        "block", "doc_id", "version", size, "n_own", "typicality"
     )
+    members = members.withColumn("weight", size + DOCUMENT_WEIGHT)
     blocks = members.groupBy("block").agg(
         F.count("*").alias("members"),
         _shards(F.sum("weight"), similarity).alias("shards"),
-        F.min("doc_id").alias("pivot"),
+        F.max_by("doc_id", "typicality").alias("pivot"),
+        F.min("n_own").alias("fewest_own"),
     )
     shared = Stored(blocks.where(F.col("members") > 1)).rows
-    return lookup_join(members, shared, ["block"], lookup_rows=shared.count())
+    part, whole = similarity.ratio.as_integer_ratio()
+    may_link = whole * (size - F.col("n_own")) >= part * (size + F.col("fewest_own"))
+    return lookup_join(members, shared, ["block"], lookup_rows=shared.count()).where(may_link)
 
 
 def _shard_tiles(members: DataFrame) -> DataFrame:
-    """Each shard of a block against itself. The pivot is in all, and so connects near copies."""
-    is_pivot = F.col("doc_id") == F.col("pivot")
-    shards = F.when(is_pivot, _all_shards("shards")).otherwise(F.array(_own_shard("shards")))
+    """Each shard of a block against itself.
+
+    A split block is dealt out twice, and its pivot goes to every shard. A family of near copies
+    is then connected at once, whether its members resemble each other or only their source.
+    """
+    dealt_twice = F.array_distinct(F.array(_own_shard("shards"), _own_shard("shards", seed=1)))
+    shards = F.when(F.col("doc_id") == F.col("pivot"), _all_shards("shards")).otherwise(dealt_twice)
     tiles = members.withColumn("shard", F.explode(shards))
     return tiles.withColumns(
         {"stray_shard": F.lit(0), "is_stray": F.lit(False), "group": F.col("doc_id")}
