@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartload.functions.ratios import rounded_percent
-from cartload.operators.cumulative import WHOLE_GROUP, Cumulative, magnitude_block, with_cumulative
+from cartload.operators.cumulative import (
+    WHOLE_GROUP,
+    Cumulative,
+    with_cumulative,
+    with_range_blocks,
+)
 from cartload.operators.ranking import top_per_group
 from cartload.operators.skew import lookup_join
 from cartload.workspace import checkpointed, staged
@@ -80,11 +85,13 @@ def stock_classes(fact: DataFrame, share_a: float = 0.8, share_b: float = 0.95)
     they cover ``share_b``.
     """
     lines, covered = F.col("total_purchases"), F.col("covered")
+    sales = fact.groupBy("product_id").agg(F.count("*").alias("total_purchases"))
+    best_first = [lines.desc(), "product_id"]
     ranked = with_cumulative(
-        checkpointed(fact.groupBy("product_id").agg(F.count("*").alias("total_purchases"))),
+        with_range_blocks(sales, best_first),
         keys=[],
-        order_by=[lines.desc(), "product_id"],
-        block=-magnitude_block(lines),
+        order_by=best_first,
+        block=F.col("block"),
         rank=Cumulative(F.sum, F.lit(1)),
         covered=Cumulative(F.sum, lines),
         all_lines=Cumulative(F.sum, lines, WHOLE_GROUP),

@@ -72,7 +72,8 @@ def _land(spark: SparkSession, arguments: Arguments) -> object:
 def _validate(spark: SparkSession, arguments: Arguments) -> object:
     """Split the whole raw zone into the clean and the rejected zone."""
     lake = Lake(arguments.lake)
-    return validate.validate_and_split(lake.raw.read(spark), lake)
+    raw = compact.read_compacted(spark, lake) if arguments.compacted else lake.raw.read(spark)
+    return validate.validate_and_split(raw, lake)
 
 
 def _publish(spark: SparkSession, arguments: Arguments) -> object:
@@ -187,7 +188,9 @@ def _parser() -> argparse.ArgumentParser:
         return options
 
     land = command("land", _land, "--lake")
-    command("validate", _validate, "--lake")
+    command("validate", _validate, "--lake").add_argument(
+        "--compacted", action="store_true", help="read the raw zone as it was last compacted"
+    )
     command("publish", _publish, "--lake", "--table")
     for options in (land, command("refresh", _refresh, "--lake", "--table")):
         source = options.add_mutually_exclusive_group(required=True)

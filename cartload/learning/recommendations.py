@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartload.learning.evaluation import Evaluated
-from cartload.operators.cumulative import Cumulative, magnitude_block, with_cumulative
+from cartload.operators.cumulative import Cumulative, with_cumulative, with_range_blocks
 from cartload.operators.skew import lookup_join
 from cartload.session import task_count
 from cartload.workspace import checkpointed, staged
@@ -91,12 +91,14 @@ def _candidates(fact: DataFrame, limit: int) -> DataFrame:
 
 def _shelves(products: DataFrame) -> DataFrame:
     """Every product's ``place`` by buyers on its department's shelf, and on the overall shelf."""
-    listed = products.withColumn("overall", F.explode(F.lit([False, True])))
+    best_first = [F.desc("buyers"), "product_id"]
+    both_shelves = F.explode(F.lit([False, True]))
+    listed = with_range_blocks(products, best_first).withColumn("overall", both_shelves)
     return with_cumulative(
         listed.withColumn("shelf", F.when(F.col("overall"), 0).otherwise(F.col("shelf"))),
         keys=["overall", "shelf"],
-        order_by=[F.desc("buyers"), "product_id"],
-        block=-magnitude_block(F.col("buyers")),
+        order_by=best_first,
+        block=F.col("block"),
         place=Cumulative(F.sum, F.lit(1)),
     )
 

@@ -11,6 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartload.workspace import staged
+
 SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 EARLIER = (Window.unboundedPreceding, -1)
 WHOLE_GROUP = (Window.unboundedPreceding, Window.unboundedFollowing)
@@ -38,6 +40,11 @@ def magnitude_block(value: Column) -> Column:
     return F.floor(F.signum(value) * F.log1p(F.abs(value)) * BLOCK_LENGTH)
 
 
+def with_range_blocks(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
+    """Store rows with a ``block`` for any order, however many of them tie in its first column."""
+    return staged(rows.repartitionByRange(*order_by).withColumn("block", F.spark_partition_id()))
+
+
 def with_cumulative(
     rows: DataFrame,
     keys: Sequence[str],

@@ -6,7 +6,7 @@ Every step is a join and an aggregation, and lineage is cut with reliable checkp
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartload.operators.skew import is_small, lookup_join
+from cartload.operators import skew
 from cartload.session import task_count
 from cartload.workspace import cached, checkpointed
 
@@ -37,7 +37,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link's lower end ``b`` to the lowest node next to ``b``. Hubs are salted."""
     parents = links.groupBy("a").agg(F.min("b")).toDF("b", "parent")
-    moved = lookup_join(links, parents, ["b"], "left")
+    moved = skew.lookup_join(links, parents, ["b"], "left")
     return moved.select("a", F.coalesce("parent", "b").alias("b"))
 
 
@@ -61,8 +61,8 @@ def weighted_pagerank(
     """Each ``node`` with its ``link_count``, ``total_weight`` and PageRank ``score``.
 
     The links are partitioned once and stay where they are. If the nodes are few, their scores are
-    broadcast and nothing is shuffled; otherwise an iteration shuffles partial sums per node.
-    ``edges`` are read twice, so pass stored ones.
+    broadcast and nothing is shuffled; otherwise hubs are salted, and an iteration shuffles partial
+    sums per node. ``edges`` are read several times, so pass stored ones.
     """
     links = both_directions(edges.select("a", "b", F.col(weight).alias("weight")))
     # Links run both ways, so the weight that arrives at a node is also the weight that leaves it.
@@ -77,12 +77,23 @@ def weighted_pagerank(
     next_score = ((1 - damping) * even_share + damping * inflow).alias("score")
 
     tasks = task_count(edges.sparkSession, link_count or 0)
-    kept_by, strategy = ("b", "broadcast") if is_small(node_count) else ("a", "shuffle_hash")
-    with cached(links.repartition(tasks, kept_by)) as placed:
+    if is_few := skew.is_small(node_count):
+        links = links.repartition(tasks, "b")
+    else:
+        salts = F.ceil(F.col("link_count") / skew.ROWS_PER_KEY)
+        every_salt = F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt")
+        salted = skew.lookup_join(links, nodes, ["a"]).withColumn(
+            "salt", F.pmod(F.xxhash64("b"), salts)
+        )
+        links = salted.select(*links.columns, "salt").repartition(tasks, "a", "salt")
+    with cached(links) as placed:
         for done in range(1, iterations + 1):
-            senders = nodes.select("a", per_weight)
-            received = placed.join(senders.hint(strategy), "a").groupBy("b")
-            nodes = received.agg(*degree, next_score).withColumnRenamed("b", "a")
+            if is_few:
+                sent = placed.join(F.broadcast(nodes.select("a", per_weight)), "a")
+            else:
+                senders = nodes.select("a", every_salt, per_weight)
+                sent = placed.join(senders.hint("shuffle_hash"), ["a", "salt"])
+            nodes = sent.groupBy("b").agg(*degree, next_score).withColumnRenamed("b", "a")
             if done % ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
                 nodes = checkpointed(nodes)
     return nodes.withColumnRenamed("a", "node")

@@ -1,8 +1,9 @@
 """Compaction: from a file per run to monthly folders of few, well-sized files."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartload.schemas import RAW_LINE
 from cartload.sources import files
 from cartload.sources.lake import Lake, replace_folder
 from cartload.sources.warehouse import RowCountMismatch
@@ -10,13 +11,15 @@ from cartload.workspace import run_concurrently
 
 MONTH = "landed_month"
 
+_FOLDER = "compacted"
+
 
 def compact_by_month(raw: DataFrame, lake: Lake) -> DataFrame:
     """Copy raw lines into one folder per month of ``fetched_at``, and return the checked copy.
 
     The source is left untouched, and the copy replaces the one of the last run.
     """
-    spark, target = raw.sparkSession, lake.folder("compacted")
+    spark, target = raw.sparkSession, lake.folder(_FOLDER)
     if files.reads_from(raw, target):
         raise ValueError(f"compacting into {target} would overwrite the source")
 
@@ -28,6 +31,11 @@ def compact_by_month(raw: DataFrame, lake: Lake) -> DataFrame:
     return compacted
 
 
+def read_compacted(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The raw lines as the last compaction copied them."""
+    return spark.read.schema(RAW_LINE).parquet(lake.folder(_FOLDER)).drop(MONTH)
+
+
 def monthly_inventory(compacted: DataFrame) -> DataFrame:
     """The lines, batches and orders in each month of a compacted zone."""
     deliveries = compacted.groupBy(MONTH, "batch_id", "order_id").count()

@@ -44,7 +44,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="cartload-")
+        folder = files.TemporaryFolder(spark, tempfile.gettempdir()).path
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

@@ -105,6 +105,9 @@ def test_imported_runs_take_their_files_names_and_can_be_maintained(spark, lake,
         ("2025-02", 2),
     ]
 
+    run("validate", "--lake", lake.root, "--compacted")
+    assert rows(lake.read_validated(spark), "zone") == [("clean",)] * 3
+
     run("stream", "product_totals", "--lake", lake.root)
     assert "product 2" in capsys.readouterr().out
 
