@@ -39,7 +39,7 @@ from cartload.workspace import Stored
 FIRST, REPEAT, FIRST_AT_EDGE = 0, 1, 2
 
 # Suffixes that need no more symbols than this are sorted by them directly.
-DIRECT_DEPTH = 4
+DIRECT_DEPTH = 12
 PADDING = DIRECT_DEPTH
 BLOCKS_PER_TASK = 8
 # A block has fewer than two to the power of this many places.

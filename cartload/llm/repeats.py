@@ -33,6 +33,7 @@ from cartload.session import default_settings
 from cartload.workspace import Stored
 
 BLOCK_BYTES = 2 << 20
+BYTES_PER_GAP, GAP_LENGTHS = 4096, 27
 MIN_BYTES_PER_TASK = 1 << 18
 MIN_SCRATCH_BYTES = 128 << 20
 # Blocks are handled one by one, so larger batches of them would only take memory.
@@ -61,7 +62,8 @@ def remove_repeats(docs: DataFrame, length: int = 100, scratch_share: float = 1.
     texts = identified(docs).where(F.isnotnull("doc_id") & (F.octet_length("text") >= length))
     size = text_bytes(texts)
     whole = {"start": F.lit(0).cast("long"), "text": F.col("text").cast("binary")}
-    with sieve(spread(texts, size).withColumns(whole), size, length, (length + 1) // 2) as pieces:
+    corpus = spread(texts, size).withColumns(whole)
+    with sieve(corpus, size, length, (length + 1) // 2, cut=True) as pieces:
         originals = Stored(_originals(pieces))
         copies = Stored(_extents(pieces).join(originals.rows, PIECE, "left_anti")).rows
     # Many originals repeated nothing but their copies. Few are left, so a finer sieve is cheap.
@@ -130,14 +132,21 @@ def _repeated_spans(candidates: Stored, length: int, scratch_bytes: int) -> Data
 
 
 def _blocks(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Lay pieces end to end in blocks, numbered in the order of the corpus."""
+    """Lay pieces end to end in blocks, numbered in the order of the corpus.
+
+    Random gaps keep periodic text from lining up with the cover, which would skew the buckets.
+    """
     first = TaskContext.get().partitionId() * SLICES_PER_PARTITION
     for number, rows in enumerate(slices(batches, size=BLOCK_BYTES), first):
-        texts = utf8(rows["text"])
-        offsets = offsets_of(np.array([len(text) for text in texts]))
+        texts, random = utf8(rows["text"]), np.random.default_rng(number)
+        sizes = np.array([len(text) for text in texts])
+        has_gap = random.random(len(sizes)) < sizes / BYTES_PER_GAP
+        gaps = has_gap * random.integers(0, GAP_LENGTHS, len(sizes))
+        offsets = offsets_of(sizes + gaps)
         wanted = np.zeros(offsets[-1], bool)
-        wanted[ranges(offsets[:-1], np.diff(offsets) - (length - 1))] = True
-        symbols = np.frombuffer(b"".join(texts), np.uint8)
+        wanted[ranges(offsets[:-1], sizes - (length - 1))] = True
+        spaced = b"".join(text + bytes(gap) for text, gap in zip(texts, gaps.tolist(), strict=True))
+        symbols = np.frombuffer(spaced, np.uint8)
         table = [rows[name].to_numpy() for name in PIECE]
         yield from block_note(number, symbols, wanted, offsets, *table).to_batches()
 

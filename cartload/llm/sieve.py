@@ -5,7 +5,6 @@ inside it. Equal windows have equal minimisers, so a window whose minimiser occu
 corpus, for one window's worth of places, occurs once itself. No repeat is ever lost.
 """
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -21,12 +20,13 @@ from cartload.workspace import Stored
 # A piece of a document is a ``text`` that begins at byte ``start`` of it.
 PIECE = ["doc_id", "version", "start"]
 
-# One minimiser in this many opens a new piece, so that copies of a passage are cut alike.
-CUT_EVERY = 16
+# A minimiser opens a new piece if it is the least within this many on either side.
+CUT_RADIUS = 4
+PERIODIC_PIECE_WINDOWS = 128
 MAX_PIECE_WINDOWS = 1 << 16
 
 
-def sieve(pieces: DataFrame, size: int, length: int, gram: int) -> Stored:
+def sieve(pieces: DataFrame, size: int, length: int, gram: int, cut: bool = False) -> Stored:
     """The parts of ``pieces`` that cover every window of ``length`` bytes that may repeat.
 
     Each window lies in at most one part, so parts overlap by less than a window.
@@ -34,8 +34,9 @@ def sieve(pieces: DataFrame, size: int, length: int, gram: int) -> Stored:
     Args:
         size: The bytes in all pieces.
         gram: The length of the minimisers. Longer ones leave less text, but are more.
+        cut: Whether to cut long parts by their content, so that copies give equal parts.
     """
-    keys = partial(_minimisers, length, gram)
+    keys = partial(_minimisers, length, gram, cut)
     schema = "doc_id long, version long, start long, firsts array<int>, windows array<int>"
     found = take_census(pieces, keys, _stretches, schema, size, (length - gram + 2) / 2)
     with Stored(found) as stretches:
@@ -47,7 +48,7 @@ def sieve(pieces: DataFrame, size: int, length: int, gram: int) -> Stored:
         return Stored(parts.select("doc_id", "version", start, text.alias("text")))
 
 
-def _minimisers(length: int, gram: int, rows: pa.RecordBatch) -> Keys:
+def _minimisers(length: int, gram: int, cut: bool, rows: pa.RecordBatch) -> Keys:
     """One key for each run of windows that share a minimiser."""
     parts = [_runs(utf8(part["text"]), length, gram) for part in slices([rows], size=CACHED_BYTES)]
     hashes, run_lengths, windows = map(np.concatenate, zip(*parts, strict=True))
@@ -56,7 +57,7 @@ def _minimisers(length: int, gram: int, rows: pa.RecordBatch) -> Keys:
         *(rows[name].to_numpy() for name in PIECE),
         windows,
         run_lengths.astype(np.min_scalar_type(length)),
-        np.packbits(hashes % np.uint64(CUT_EVERY) == 0),
+        np.packbits(_cuts(hashes, run_lengths) & cut),
     )
     return Keys(hashes, np.arange(len(hashes)), context)
 
@@ -66,9 +67,8 @@ def _runs(texts: list[bytes], length: int, gram: int) -> tuple[np.ndarray, ...]:
     sizes = np.array([len(text) for text in texts])
     windows = np.maximum(sizes - length + 1, 0)
     reach = length - gram + 1
-    least = grams = prefix_hashes(b"".join([*texts, bytes(reach)]), gram)
-    for shift in _doubling(reach):
-        least = np.minimum(least[:-shift], least[shift:])
+    grams = prefix_hashes(b"".join([*texts, bytes(reach)]), gram)
+    least = _sliding_minimum(grams, reach)
 
     # A run also ends where its minimiser comes in anew, as in periodic text.
     opens = starts_run(least) | (grams[reach - 1 :] == least)
@@ -81,12 +81,24 @@ def _runs(texts: list[bytes], length: int, gram: int) -> tuple[np.ndarray, ...]:
     return least[starts[kept]], np.diff(starts, append=len(least))[kept], windows
 
 
-def _doubling(reach: int) -> Iterator[int]:
-    """Shifts that widen a window of 1 to one of ``reach``."""
+def _cuts(hashes: np.ndarray, run_lengths: np.ndarray) -> np.ndarray:
+    """Which runs open a new piece. Content decides, so that copies of a passage are cut alike.
+
+    Periodic text would be cut at every period. It keeps only some of those cuts.
+    """
+    around = _sliding_minimum(np.pad(hashes, CUT_RADIUS), 2 * CUT_RADIUS + 1)
+    cuts = np.flatnonzero(hashes == around)
+    is_cut = np.zeros(len(hashes), bool)
+    is_cut[cuts] = starts_run(hashes[cuts], offsets_of(run_lengths)[cuts] // PERIODIC_PIECE_WINDOWS)
+    return is_cut
+
+
+def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     covered = 1
-    while covered < reach:
-        yield min(covered, reach - covered)
-        covered *= 2
+    while covered < width:
+        shift = min(covered, width - covered)
+        values, covered = np.minimum(values[:-shift], values[shift:]), covered + shift
+    return values
 
 
 def _stretches(shared: Shared, ids, versions, starts, windows, run_lengths, cuts) -> pa.Table:

@@ -68,14 +68,14 @@ def test_other_lengths_are_exact_on_a_text_of_two_letters(spark, small_buckets,
 
 
 def test_the_recursion_puts_the_suffixes_of_all_blocks_in_order(spark, small_buckets):
-    draw, depth = np.random.default_rng(0), 40
-    blocks = [draw.choice([1, 2], size, p=[0.95, 0.05]).astype(np.uint8) for size in (900, 901, 902)]
+    draw, depth = np.random.default_rng(0), 120
+    blocks = [draw.choice([1, 2], size, p=[0.98, 0.02]).astype(np.uint8) for size in (900, 901, 902)]
     notes = [
         difference_cover.block_note(number, symbols, np.arange(len(symbols)) <= len(symbols) - depth)
         for number, symbols in enumerate(blocks)
     ]
     rows = spark.createDataFrame(pa.concat_tables(notes))
-    text = difference_cover.Text(rows, 3, 256, 2703, 2586, 3, depth, 1 << 30)
+    text = difference_cover.Text(rows, 3, 256, 2703, 2346, 3, depth, 1 << 30)
     buckets = text.buckets(text.wanted)
     replies = difference_cover.rank_suffixes(text, buckets).rows.toArrow()
 
