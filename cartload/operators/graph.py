@@ -37,7 +37,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link's lower end ``b`` to the lowest node next to ``b``. Hubs are salted."""
     parents = links.groupBy("a").agg(F.min("b")).toDF("b", "parent")
-    moved = skew.lookup_join(links, parents, ["b"], "left")
+    moved = skew.salted_left_join(links, parents, "b", salt_by="a")
     return moved.select("a", F.coalesce("parent", "b").alias("b"))
 
 

@@ -83,3 +83,14 @@ def lookup_join(
     copies = lookup.join(hot_keys, list(keys), "left").withColumn("salt", F.explode(every_salt))
     salted = with_salt(rows, keys, hot_keys)
     return salted.join(copies.drop("salts").hint("merge"), [*keys, "salt"], how).drop("salt")
+
+
+def salted_left_join(rows: DataFrame, lookup: DataFrame, key: str, salt_by: str) -> DataFrame:
+    """A left join that splits every key by ``salt_by``, with no job to look for hot keys first.
+
+    A row of the lookup is copied only to the salts that its key has. ``rows`` are read twice.
+    """
+    salt = F.pmod(F.xxhash64(salt_by), F.lit(shuffle_partitions(rows.sparkSession)))
+    salted = rows.withColumn("salt", salt)
+    copies = salted.select(key, "salt").distinct().join(lookup.hint("merge"), key)
+    return salted.join(copies.hint("merge"), [key, "salt"], "left").drop("salt")
