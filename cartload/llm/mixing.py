@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cartload.llm.documents import restored
 from cartload.llm.text import WORD_PATTERN
-from cartload.operators.cumulative import Cumulative, with_cumulative
+from cartload.operators.cumulative import Cumulative, with_cumulative, with_range_blocks
 from cartload.operators.skew import lookup_join
 from cartload.workspace import Stored
 
@@ -31,13 +31,12 @@ def cyclic_weights(cycle: Sequence[float]) -> Weighting:
     """Deal out a repeating ``cycle`` of weights to the sources, by code point and null last."""
 
     def weigh(sources: DataFrame) -> DataFrame:
-        order = F.asc_nulls_last("source")
-        ranged = Stored(sources.repartitionByRange(order).withColumn("part", F.spark_partition_id()))
-        place = Cumulative(F.sum, F.lit(1))
-        numbered = with_cumulative(ranged.rows, [], [order], F.col("part"), place=place)
+        order, place = [F.asc_nulls_last("source")], Cumulative(F.sum, F.lit(1))
+        ranged = with_range_blocks(sources, order)
+        numbered = with_cumulative(ranged, [], order, F.col("block"), place=place)
         turn = ((F.col("place") - 1) % len(cycle)).cast("int")
         weight = F.get(F.lit([float(weight) for weight in cycle]), turn)
-        return numbered.withColumn("weight", weight).drop("part", "place")
+        return numbered.withColumn("weight", weight).drop("block", "place")
 
     return weigh
 
@@ -48,40 +47,42 @@ def word_count(text: Column) -> Column:
 
 
 def source_targets(
-    docs: DataFrame, weighting: Weighting, total: float = 1.0, max_rate: float = 4.0
+    docs: DataFrame,
+    weighting: Weighting,
+    total: float = 1.0,
+    max_rate: float = 4.0,
+    seeds: Sequence[int] = range(16),
 ) -> DataFrame:
-    """Each ``source`` with its ``source_size``, ``weight``, ``target`` and repetition ``rate``.
+    """Each ``source`` with its ``source_size``, ``weight``, ``target``, ``rate`` and ``seed``.
 
     The sources share ``total`` times the corpus's words by weight. No target exceeds ``max_rate``
     times its source; what a source cannot take is shared again among the others, and is left over
     if none has room. A null source is a source of its own. One without words or weight gets 0.
+
+    Chance can carry a source of few documents far from its target. So each source gets that one
+    of the ``seeds`` whose draws come nearest; give a single seed for draws that are unconditioned.
     """
-    sizes = docs.groupBy("source").agg(F.sum(word_count(F.col("text"))).alias("source_size"))
-    with Stored(sizes) as stored_sizes:
-        sources = Stored(weighting(stored_sizes)).rows
     size, weight = F.col("source_size"), F.col("weight")
-    target = F.least(weight * _words_per_weight(sources, total, max_rate), size * float(max_rate))
-    rate = F.coalesce(F.try_divide(target, size), F.lit(0.0))
-    return sources.withColumns({"target": target, "rate": rate})
+    with Stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))) as sizes:
+        sources = Stored(weighting(sizes.groupBy("source").agg(F.sum("size").alias("source_size"))))
+        with sources as weighted:
+            level = _words_per_weight(weighted, total, max_rate)
+            target = F.least(weight * level, size * float(max_rate))
+            rate = F.coalesce(F.try_divide(target, size), F.lit(0.0))
+            targets = weighted.withColumns({"target": target, "rate": rate})
+            return Stored(_with_nearest_seed(targets, sizes, seeds)).rows
 
 
-def plan_mix(docs: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
+def plan_mix(docs: DataFrame, targets: DataFrame) -> DataFrame:
     """Add to every row its ``copies`` in the mix, its ``source_size`` and its source's ``target``.
 
     A document gets the whole part of its source's rate, and one more copy with the probability
-    of the fraction. The draw is a hash of ``seed`` and ``doc_id``, so reruns agree, and so do
-    rows that share an id or lack one. A source that ``targets`` does not list gets no copies.
-    Columns with the added names are replaced.
+    of the fraction. The draw is a hash of the source's seed and the ``doc_id``, so reruns agree,
+    and so do rows that share an id or lack one. A source that ``targets`` does not list gets no
+    copies. Columns with the added names are replaced.
     """
-    source = F.struct("source").alias("source")
-    rates = targets.select(source, "source_size", "target", "rate")
-    rows = docs.select(source, F.struct("*").alias("row"))
-    rated = lookup_join(rows, rates, ["source"], "left", lookup_rows=rates.count())
-
-    rate = F.coalesce("rate", F.lit(0.0))
-    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "row.doc_id"), 64 - _DRAW_BITS)
-    extra = bits / float(1 << _DRAW_BITS) < rate - F.floor(rate)
-    copies = F.floor(rate) + extra.cast("long")
+    rated = _with_targets(docs.select("doc_id", "source", F.struct("*").alias("row")), targets)
+    copies = F.coalesce(_copies(F.col("seed")), F.lit(0))
     return restored(
         rated, {"source_size": F.col("source_size"), "target": F.col("target"), "copies": copies}
     )
@@ -97,6 +98,29 @@ def emit_copies(plan: DataFrame, keep_unused: bool = False) -> DataFrame:
     return plan.withColumn("copy", explode(numbers)).drop("copies")
 
 
+def _copies(seed: Column) -> Column:
+    rate = F.col("rate")
+    bits = F.shiftrightunsigned(F.xxhash64(seed.cast("long"), "doc_id"), 64 - _DRAW_BITS)
+    extra = bits / float(1 << _DRAW_BITS) < rate - F.floor(rate)
+    return F.floor(rate) + extra.cast("long")
+
+
+def _with_targets(rows: DataFrame, targets: DataFrame) -> DataFrame:
+    """Look up each row's source. Wrapped in a struct, a null source finds its row too."""
+    key = F.struct("source").alias("key")
+    keyed = targets.select("*", key).drop("source")
+    return lookup_join(rows.select("*", key), keyed, ["key"], "left", targets.count()).drop("key")
+
+
+def _with_nearest_seed(targets: DataFrame, sizes: DataFrame, seeds: Sequence[int]) -> DataFrame:
+    def outcome(seed: int) -> Column:
+        miss = F.abs(F.sum(F.col("size") * _copies(F.lit(seed))) - F.col("target"))
+        return F.struct(miss.alias("miss"), F.lit(seed).cast("long").alias("seed"))
+
+    nearest = F.array_min(F.array(*map(outcome, seeds))).seed.alias("seed")
+    return _with_targets(sizes, targets).groupBy(*targets.columns).agg(nearest)
+
+
 def _words_per_weight(sources: DataFrame, total: float, max_rate: float) -> float:
     """The level at which the sources that are not full take up all that the full ones leave.
 

@@ -51,6 +51,9 @@ def test_the_sample_mix_is_the_same_on_a_rerun(spark, sample_dir):
     targets = plain_targets({row.source: row.source_size for row in first})
     assert all(row.target == pytest.approx(targets[row.source]) for row in first)
     assert all(row.taken in (0, row.size, 2 * row.size) for row in first)
+    for source, target in targets.items():
+        taken = sum(row.taken for row in first if row.source == source)
+        assert taken == pytest.approx(target, rel=0.1)
 
 
 def test_named_weights_emit_numbered_copies_with_all_columns(spark):
