@@ -22,7 +22,8 @@ PIECE = ["doc_id", "version", "start"]
 
 # A minimiser opens a new piece if it is the least within this many on either side.
 CUT_RADIUS = 4
-PERIODIC_PIECE_WINDOWS = 128
+# Periodic text is handled in stretches of this many windows, not period by period.
+PERIODIC_WINDOWS = 128
 MAX_PIECE_WINDOWS = 1 << 16
 
 
@@ -56,7 +57,7 @@ def _minimisers(length: int, gram: int, cut: bool, rows: pa.RecordBatch) -> Keys
     context = (
         *(rows[name].to_numpy() for name in PIECE),
         windows,
-        run_lengths.astype(np.min_scalar_type(length)),
+        run_lengths.astype(np.min_scalar_type(length + PERIODIC_WINDOWS)),
         np.packbits(_cuts(hashes, run_lengths) & cut),
     )
     return Keys(hashes, np.arange(len(hashes)), context)
@@ -75,6 +76,10 @@ def _runs(texts: list[bytes], length: int, gram: int) -> tuple[np.ndarray, ...]:
     firsts = offsets_of(sizes)[:-1]
     opens[firsts] = opens[firsts + windows] = True
     starts = np.flatnonzero(opens)
+    # Two such runs in a stretch of a text are enough to show that the minimiser is shared.
+    parts = np.searchsorted(np.column_stack([firsts, firsts + windows]).ravel(), starts, "right")
+    is_first = starts_run(least[starts], parts, starts // PERIODIC_WINDOWS)
+    starts = starts[is_first | np.roll(is_first, 1)]
     is_window = np.ones(len(least), bool)
     is_window[ranges(firsts + windows, sizes - windows)] = is_window[-1] = False
     kept = is_window[starts]
@@ -89,7 +94,7 @@ def _cuts(hashes: np.ndarray, run_lengths: np.ndarray) -> np.ndarray:
     around = _sliding_minimum(np.pad(hashes, CUT_RADIUS), 2 * CUT_RADIUS + 1)
     cuts = np.flatnonzero(hashes == around)
     is_cut = np.zeros(len(hashes), bool)
-    is_cut[cuts] = starts_run(hashes[cuts], offsets_of(run_lengths)[cuts] // PERIODIC_PIECE_WINDOWS)
+    is_cut[cuts] = starts_run(hashes[cuts], offsets_of(run_lengths)[cuts] // PERIODIC_WINDOWS)
     return is_cut
 
 

@@ -69,9 +69,13 @@ def test_other_lengths_are_exact_on_a_text_of_two_letters(spark, small_buckets,
 
 def test_the_recursion_puts_the_suffixes_of_all_blocks_in_order(spark, small_buckets):
     draw, depth = np.random.default_rng(0), 120
-    blocks = [draw.choice([1, 2], size, p=[0.98, 0.02]).astype(np.uint8) for size in (900, 901, 902)]
+    blocks = [
+        draw.choice([1, 2], size, p=[0.98, 0.02]).astype(np.uint8) for size in (900, 901, 902)
+    ]
     notes = [
-        difference_cover.block_note(number, symbols, np.arange(len(symbols)) <= len(symbols) - depth)
+        difference_cover.block_note(
+            number, symbols, np.arange(len(symbols)) <= len(symbols) - depth
+        )
         for number, symbols in enumerate(blocks)
     ]
     rows = spark.createDataFrame(pa.concat_tables(notes))
@@ -102,3 +106,21 @@ def test_rows_without_an_id_repeated_rows_and_other_columns(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert removals(spark, {}) == {}
+
+
+def test_periodic_texts_that_barely_repeat_are_exact(spark):
+    draw, texts = random.Random(0), {}
+    for key in range(600):
+        period = "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=draw.randint(1, 70)))
+        size = 100 + len(period) + draw.choice([-1, 0, 1, 30, 700])
+        texts[key] = prose(key, draw.randrange(3)) + (period * 900)[:size]
+    assert removals(spark, texts) == plain_repeats(texts, 100)
+
+
+def test_a_cut_through_a_character_takes_the_rest_of_it(spark):
+    passage = prose(1, 40)
+    cut = repeats.remove_repeats(
+        table(spark, [(1, f"é{passage}😀"), (2, f"aũ{passage}😁z"), (3, None)])
+    )
+    kept = cut.orderBy("doc_id").select(repeats.kept_text(cut.text, cut.removed)).collect()
+    assert kept == [(f"é{passage}😀",), ("az",), (None,)]
