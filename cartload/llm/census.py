@@ -65,7 +65,10 @@ def take_census(
     size: int,
     bytes_per_key: float,
 ) -> DataFrame:
-    """The rows of ``conclude(shared, *context)`` for each slice of ``texts``, ``size`` bytes in all."""
+    """The rows of ``conclude(shared, *context)`` for each slice of ``texts``.
+
+    Their ``size`` in bytes and the expected ``bytes_per_key`` decide on the number of buckets.
+    """
     tasks = shuffle_partitions(texts.sparkSession)
     buckets = tasks * max(1, math.ceil(size / bytes_per_key / KEYS_PER_BUCKET / tasks))
     slice_bytes = min(max(size // tasks, MIN_SLICE_BYTES), MAX_SLICE_BYTES)

@@ -105,7 +105,9 @@ def _cut_items(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterato
             # A template of little but placeholders would match any table or headline.
             telling = starts[(slots > 0) & (3 * slots <= 2 * length)]
             for values, chosen in ((tokens.hashes, starts), (tokens.template(), telling)):
-                found = _windows(rows, tokens, values, window_hashes(values, length), chosen, length)
+                found = _windows(
+                    rows, tokens, values, window_hashes(values, length), chosen, length
+                )
                 yield found.append_column("length", pa.array(np.full(len(found), length)))
 
 

@@ -51,7 +51,9 @@ _KEY_0_AND_1 = ("first", "next_rank")
 _KEY_0_AND_2 = ("first", "second", "other_rank")
 
 
-def block_note(block: int, symbols: np.ndarray, wanted: np.ndarray, *extras: np.ndarray) -> pa.Table:
+def block_note(
+    block: int, symbols: np.ndarray, wanted: np.ndarray, *extras: np.ndarray
+) -> pa.Table:
     """A block of text, with a flag for each suffix that is wanted. ``extras`` are the caller's."""
     return exchange.note(block, symbols, np.packbits(wanted), *extras)
 
@@ -112,9 +114,9 @@ def rank_suffixes(text: Text, buckets: Buckets) -> Stored:
 
 def _merge(text: Text, answer: Callable, buckets: Buckets, prefix: int = 0) -> Stored:
     """Sort all wanted suffixes with the help of the sample's ranks, and reply with ``answer``."""
-    ranked, rank_type = _with_sample_ranks(text)
+    ranked, rank = _with_sample_ranks(text)
     symbol = number_type(text.alphabet)
-    fields = [("first", symbol), ("next_rank", rank_type), ("second", symbol), ("other_rank", rank_type)]
+    fields = [("first", symbol), ("next_rank", rank), ("second", symbol), ("other_rank", rank)]
     record = np.dtype([("place", "<u4"), *fields, *[("prefix", "<u8")] * bool(prefix)])
     with ranked as blocks:
         requests = partial(_suffix_requests, text.decode, prefix)

@@ -100,7 +100,8 @@ def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity()) -
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep the rows with the least ``doc_id`` of each component, and the rows without an id."""
     components = jaccard_components(docs, similarity)
-    copies = Stored(components.where(F.col("doc_id") != F.col("component_id")).select("doc_id")).rows
+    is_copy = F.col("doc_id") != F.col("component_id")
+    copies = Stored(components.where(is_copy).select("doc_id")).rows
     kept = docs.join(broadcast_if_small(copies, copies.count()), "doc_id", "left_anti")
     return kept.to(docs.schema)
 

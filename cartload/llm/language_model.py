@@ -4,7 +4,7 @@ The network knows the commonest words. All others are one symbol to it, whose pr
 out by their exact counts in the corpus, so the model covers the same outcomes as the add-one
 unigram baseline: every training word, the end, and one outcome for all unseen words.
 
-Training is one pass in rounds of growing size. In each, tasks start from the current network, learn
+Training is one pass in phases of growing size. In each, tasks start from the current network, learn
 from their own shards and are averaged.
 """
 
@@ -53,8 +53,8 @@ class Training:
     Args:
         vocabulary: The commonest words, which get symbols of their own; at most 65,000.
         window: The steps through which gradients flow back.
-        first_round: The tokens of the first round. Each later one has ``growth`` times as many.
-        shard_tokens: The most that a task learns from in one round, in about ``updates`` steps.
+        first_phase: The tokens of the first phase. Each later one has ``growth`` times as many.
+        shard_tokens: The most that a task learns from in one phase, in about ``updates`` steps.
     """
 
     vocabulary: int = 4096
@@ -62,7 +62,7 @@ class Training:
     width: int = 16
     window: int = 16
     learning_rate: float = 0.03
-    first_round: int = 500_000
+    first_phase: int = 500_000
     growth: int = 6
     shard_tokens: int = 3_000_000
     updates: int = 300
@@ -198,20 +198,20 @@ def _train(encoded: DataFrame, vocabulary: Vocabulary, training: Training) -> Ne
 
     draw = F.xxhash64(F.lit(training.seed), "doc_id", "symbols") / 2.0**64 + 0.5
     drawn = encoded.select(F.least(draw, F.lit(math.nextafter(1, 0))).alias("draw"), "symbols")
-    done, size = 0, training.first_round
+    done, size = 0, training.first_phase
     while done < vocabulary.tokens:
-        # A short remainder joins this round, so that it does not outweigh all before it.
+        # A short remainder joins this phase, so that it does not outweigh all before it.
         left = vocabulary.tokens - done
         size = left if left < 2 * size else size
         shards = max(math.ceil(size / training.shard_tokens), training.growth if done else 1)
         first, stop = done / vocabulary.tokens, (done + size) / vocabulary.tokens
         share = drawn.where((F.col("draw") >= first) & (F.col("draw") < stop))
-        _learn_round(network, share, shards, training)
+        _learn_phase(network, share, shards, training)
         done, size = done + size, size * training.growth
     return network
 
 
-def _learn_round(network: Network, texts: DataFrame, shards: int, training: Training) -> None:
+def _learn_phase(network: Network, texts: DataFrame, shards: int, training: Training) -> None:
     """Replace the network by the mean of its copies, each trained on one shard of ``texts``."""
     weighted = np.dtype([("tokens", "<f8"), ("sum", "<f8", network.parameters.shape)])
 

@@ -138,7 +138,9 @@ def _search_shard(k: int, beam: int, meeting: pa.Table) -> pa.Table:
         scores = (vectors[nodes] * queries[batch][rows]).sum(axis=1)
         counts = id_counts[nodes]
         matches = ids[ranges(offsets[nodes], counts)]
-        found.append(_best(query_ids[batch][rows].repeat(counts), matches, scores.repeat(counts), k))
+        found.append(
+            _best(query_ids[batch][rows].repeat(counts), matches, scores.repeat(counts), k)
+        )
     best = _best(*map(np.concatenate, zip(*found, strict=True)), k)
     return pa.table(list(best), ["query_id", "vec_id", "score"])
 

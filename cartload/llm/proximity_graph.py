@@ -124,7 +124,7 @@ def _robust_prune(
 ) -> np.ndarray:
     """Rows of edges: by falling inner product, the candidates that no kept one covers.
 
-    Covering goes by the distances between directions. A strict round picks the most diverse
+    Covering goes by the distances between directions. A strict sweep picks the most diverse
     edges, and a relaxed one fills the room that is left.
     """
     scores = np.einsum("ijk,ik->ij", points[candidates], points[nodes])

@@ -142,7 +142,8 @@ class Network:
         ends = offsets_of(np.bincount(classes, minlength=len(self.class_sizes)))
         layers = [("to_classes", slice(None), slice(None), classes[order])]
         for number in np.flatnonzero((self.class_sizes > 1) & (np.diff(ends) > 0)):
-            rows, tokens = (slice(*cuts[number : number + 2]) for cuts in (self._class_starts, ends))
+            rows = slice(self._class_starts[number], self._class_starts[number + 1])
+            tokens = slice(ends[number], ends[number + 1])
             layers.append(("to_symbols", rows, tokens, ordered[tokens] - rows.start))
         return order, layers
 

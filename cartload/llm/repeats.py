@@ -93,7 +93,9 @@ def kept_text(text: Column, removed: Column) -> Column:
 
 def _originals(pieces: DataFrame) -> DataFrame:
     """The earliest piece of each distinct text."""
-    earliest = pieces.groupBy(F.xxhash64("text"), "text").agg(F.min(F.struct(*PIECE)).alias("piece"))
+    earliest = pieces.groupBy(F.xxhash64("text"), "text").agg(
+        F.min(F.struct(*PIECE)).alias("piece")
+    )
     return earliest.select("piece.*", "text")
 
 
@@ -108,7 +110,9 @@ def _repeated_spans(candidates: Stored, length: int, scratch_bytes: int) -> Data
         if not count:
             return pieces.sparkSession.createDataFrame([], _SPANS).drop("edge")
         cores = pieces.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(cores, size // MIN_BYTES_PER_TASK), size // BLOCK_BYTES // BLOCKS_PER_TASK, 1)
+        tasks = max(
+            min(cores, size // MIN_BYTES_PER_TASK), size // BLOCK_BYTES // BLOCKS_PER_TASK, 1
+        )
         ordered = pieces.repartitionByRange(tasks, *PIECE).sortWithinPartitions(*PIECE)
         stored = Stored(ordered.mapInArrow(partial(_blocks, length), exchange.PARCELS))
     with stored as blocks, default_settings(blocks.sparkSession, SMALL_BATCHES):
@@ -168,7 +172,7 @@ def _spans(length: int, places, marks, symbols, wanted, offsets, ids, versions,
 
 
 def _merged(spans: Column) -> Column:
-    """Join ordered spans that overlap or touch. None lies inside another, as no window is in two."""
+    """Join ordered spans that overlap or touch. No window is in two, so none contains another."""
 
     def is_first(span: Column, at: Column) -> Column:
         return F.coalesce(F.get(spans, at - 1).end < span.start, F.lit(True))

@@ -7,6 +7,7 @@ bucket to itself, which is split as often as the sample met the key, so hot keys
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -108,18 +109,19 @@ def sort_and_reply(
         replies["place"], replies["value"] = records["place"], answer(records, senders, *numbers)
         return exchange.parcels(replies, senders, bucket)
 
-    def one_pass(first: int, stop: int) -> DataFrame:
+    def one_pass(ranges: range) -> DataFrame:
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block, arrays in _notes(batches):
                 for wanted in requests(*arrays):
-                    routed = _route(wanted, record, splitters.value, range(first, stop), count, block)
+                    routed = _route(wanted, record, splitters.value, ranges, count, block)
                     yield from exchange.parcels(*routed, block).to_batches()
 
-        tasks = max(min(stop - first, 2 * buckets.cores), (stop - first) // BUCKETS_PER_TASK)
+        tasks = max(min(len(ranges), 2 * buckets.cores), len(ranges) // BUCKETS_PER_TASK)
         return exchange.deliver(blocks.mapInArrow(send, exchange.PARCELS), answer_bucket, tasks)
 
     passes = min(max(math.ceil(buckets.records * record.itemsize / scratch_bytes), 1), count)
-    parts = [one_pass(count * at // passes, count * (at + 1) // passes) for at in range(passes)]
+    borders = [count * at // passes for at in range(passes + 1)]
+    parts = [one_pass(range(*ends)) for ends in pairwise(borders)]
     return Stored(parts[0], parts[1:])
 
 
@@ -165,7 +167,8 @@ def _splitters(
 
     sample, _ = exchange.unpacked(blocks.mapInArrow(draw, exchange.PARCELS).toArrow(), record)
     sample = sample.take(sorted_by(sample, record.names[1:]))
-    return sample[len(sample) * np.arange(1, buckets.count) // buckets.count] if len(sample) else sample
+    places = len(sample) * np.arange(1, buckets.count) // buckets.count
+    return sample.take(places) if len(sample) else sample
 
 
 def _route(

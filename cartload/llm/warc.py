@@ -37,7 +37,9 @@ from cartload.workspace import scratch_scope, staged
 
 # The standard's name for a revisit of an identical payload.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 NO_URL = "about:blank"
 
 BUFFER_BYTES = 1 << 20
@@ -81,7 +83,9 @@ def write_archives(
     payload = F.coalesce("html", F.lit("")).cast("binary").alias("payload")
     rows = pages.select("page_id", "url", payload).withColumn("version", F.xxhash64("payload"))
     revisits = _revisits(rows.where(F.octet_length("payload") >= min_revisit_bytes))
-    planned = rows.join(broadcast_if_small(revisits, revisits.count()), ["page_id", "version"], "left")
+    planned = rows.join(
+        broadcast_if_small(revisits, revisits.count()), ["page_id", "version"], "left"
+    )
     written = planned.mapInArrow(lambda batches: _write_file(batches, uri, date), "records long")
     return written.agg(F.sum("records")).first()[0] or 0
 
@@ -119,7 +123,9 @@ def _locate(uri: str) -> tuple[FileSystem, str]:
 def _revisits(rows: DataFrame) -> DataFrame:
     """The pages that repeat the payload of a page with a larger id, which they ``refers_to``."""
     digests = staged(rows.select("page_id", "version", F.sha2("payload", 256).alias("digest")))
-    groups = digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n"))
+    groups = digests.groupBy("digest").agg(
+        F.max("page_id").alias("refers_to"), F.count("*").alias("n")
+    )
     repeated = lookup_join(digests, groups.where(F.col("n") > 1), ["digest"])
     revisits = repeated.where(F.col("page_id") < F.col("refers_to"))
     return staged(revisits.select("page_id", "version", "refers_to").distinct())

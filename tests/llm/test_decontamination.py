@@ -50,7 +50,9 @@ def test_the_sample_corpus_matches_a_plain_search_for_windows(spark, sample_dir)
         words = re.findall(r"[^\W_]+", (text or "").lower())
         return {tuple(words[at : at + 13]) for at in range(len(words) - 12)}
 
-    items, docs = (read_table(spark, sample_dir, name).collect() for name in ("benchmark", "documents"))
+    items, docs = (
+        read_table(spark, sample_dir, name).collect() for name in ("benchmark", "documents")
+    )
     known = set().union(*(windows(item.text) for item in items))
     flagged = queries.benchmark_leaks(spark, sample_dir).select("doc_id", "contaminated").collect()
     assert dict(flagged) == {row.doc_id: bool(windows(row.text) & known) for row in docs}
@@ -58,7 +60,9 @@ def test_the_sample_corpus_matches_a_plain_search_for_windows(spark, sample_dir)
 
 
 def test_null_ids_repeated_rows_and_clashing_columns(spark):
-    rows = [(None, ASKED, 0), (1, ASKED, 1), (1, ASKED, 2), (1, "other", 3), (2, None, 4), (3, "", 5)]
+    rows = [
+        (None, ASKED, 0), (1, ASKED, 1), (1, ASKED, 2), (1, "other", 3), (2, None, 4), (3, "", 5)
+    ]
     docs = table(spark, rows, "doc_id long, text string, version int").selectExpr("*", "7 AS match")
     flagged = flag_contamination(docs, table(spark, [(None, ASKED)], ITEMS)).orderBy("version")
     assert [row.n_items for row in flagged.collect()] == [1, 1, 1, 0, 0, 0]

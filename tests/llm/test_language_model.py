@@ -46,14 +46,16 @@ def test_the_model_beats_exact_unigrams_on_the_held_out_sample(spark, sample_dir
     assert gain / sum(row.n_tokens for row in held_out) > 0.1
 
 
-def test_rounds_of_averaged_shards_learn_word_order_and_odd_rows_are_scored(spark, monkeypatch):
+def test_phases_of_averaged_shards_learn_word_order_and_odd_rows_are_scored(spark, monkeypatch):
     monkeypatch.setattr(language_model, "BROADCAST_WORDS", 100)
     verse = "one two three four five six "
     rows = [(key, verse * 12 + prose(key, 5)) for key in range(300)]
     rows += [(300, None), (300, None), (301, " \n"), (None, "ONE É"), (-3, prose(1, 20_000))]
     rows += [(-1, verse * 5), (-2, " ".join(reversed((verse * 5).split())))]
-    training = Training(first_round=2000, growth=2, shard_tokens=3000)
-    scores = score_documents(table(spark, rows).withColumn("row", F.lit(0)), F.col("doc_id") < 0, training)
+    training = Training(first_phase=2000, growth=2, shard_tokens=3000)
+    scores = score_documents(
+        table(spark, rows).withColumn("row", F.lit(0)), F.col("doc_id") < 0, training
+    )
     scores = scores.collect()
     assert_baseline(scores, rows, lambda doc_id: doc_id is None or doc_id < 0)
     by_id = {row.doc_id: row for row in scores}
@@ -63,7 +65,9 @@ def test_rounds_of_averaged_shards_learn_word_order_and_odd_rows_are_scored(spar
 
 @pytest.mark.parametrize("rows", [[], [(1, "never seen")]])
 def test_nothing_to_learn_from_still_gives_scores(spark, rows):
-    assert_baseline(score_documents(table(spark, rows), F.lit(True)).collect(), rows, lambda _: True)
+    assert_baseline(
+        score_documents(table(spark, rows), F.lit(True)).collect(), rows, lambda _: True
+    )
 
 
 def test_probabilities_of_all_sequences_add_up_to_one(network):
@@ -88,10 +92,14 @@ def test_backpropagation_matches_finite_differences(network):
 
     def loss(parameters):
         weights = network._split(parameters)
-        return -network._log_likelihoods(weights, network._forward(weights, inputs, state), targets).sum()
+        return -network._log_likelihoods(
+            weights, network._forward(weights, inputs, state), targets
+        ).sum()
 
     steps = 1e-6 * np.eye(len(network.parameters))
-    expected = [(loss(network.parameters + step) - loss(network.parameters - step)) / 2e-6 for step in steps]
+    expected = [
+        (loss(network.parameters + step) - loss(network.parameters - step)) / 2e-6 for step in steps
+    ]
     weights = network._split(network.parameters)
     gradient = network._gradient(weights, network._forward(weights, inputs, state), inputs, targets)
     assert gradient == pytest.approx(expected, abs=1e-6)

@@ -23,7 +23,9 @@ TEMPLATES = [(licence, bigrams(text)) for licence, text in COMMON_LICENCES]
 def plain_scan(text, threshold):
     matches = []
     for own in map(bigrams, {*text.split("\n"), *re.split(r"\n[^\w\n]*\n", text), text}):
-        ranks = [(-2 * len(own & other) / (len(own) + len(other)), name) for name, other in TEMPLATES]
+        ranks = [
+            (-2 * len(own & other) / (len(own) + len(other)), name) for name, other in TEMPLATES
+        ]
         matches += [min(ranks)] * (-min(ranks)[0] >= threshold)
     rank, licence = min(matches, default=(None, None))
     return licence, rank and -rank, sorted({name for _, name in matches})

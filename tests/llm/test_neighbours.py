@@ -50,7 +50,9 @@ def test_recall_over_several_shards(spark, shape):
 
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0]]
-    usable = [(0, [1.0, 0.0]), (3, [2.0, 5.0]), (2, [2.0, 5.0]), (2, [2.0, 5.0]), (1, [-(2.0**120), 1.0])]
+    usable = [
+        (0, [1.0, 0.0]), (3, [2.0, 5.0]), (2, [2.0, 5.0]), (2, [2.0, 5.0]), (1, [-(2.0**120), 1.0])
+    ]
     others = [(None, [9.0, 9.0]), (7, [1.0, 2.0, 3.0]), *enumerate(unusable, 10)]
     rows = table(spark, usable + others, VECTORS).selectExpr("*", "0 AS shard", "0 AS vector")
     found = search_index(build_index(rows), rows.where("vec_id = 0 OR vec_id > 5")).collect()
@@ -60,7 +62,9 @@ def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
 def test_queries_in_several_blocks_get_the_same_answers(spark):
     rows = table(spark, enumerate(np.random.default_rng(0).normal(size=(90, 4)).tolist()), VECTORS)
     index = build_index(rows, shard_rows=30)
-    whole, in_blocks = (search_index(index, rows, 3, block_rows=size).collect() for size in (90, 20))
+    whole, in_blocks = (
+        search_index(index, rows, 3, block_rows=size).collect() for size in (90, 20)
+    )
     assert sorted(whole) == sorted(in_blocks)
     assert len(whole) == 270
 

@@ -32,7 +32,11 @@ def test_odd_rows_are_learned_from_and_scored_whole(spark):
 
     late_junk = " ".join([prose(900, 2000), *(junk(seed) for seed in range(1000, 1500))])
     texts = [prose(901, 30), junk(902), late_junk, None, "", "😀"]
-    unseen = table(spark, [(text, "old", at) for at, text in enumerate(texts)], "text string, score string, at int")
+    unseen = table(
+        spark,
+        [(text, "old", at) for at, text in enumerate(texts)],
+        "text string, score string, at int",
+    )
     scored = model.score(unseen).orderBy("at").collect()
     assert [row.predicted for row in scored[:3]] == [1, 0, 0]
     assert scored[3].score == scored[4].score

@@ -52,7 +52,9 @@ def test_pages_come_back_with_revisits_of_large_equal_payloads(spark, tmp_path):
     records = read_archives(spark, folder, split_bytes=50_000).collect()
 
     payloads = {page_id: (html or "").encode() for page_id, _, html in pages}
-    assert sorted(str(record.page_id) for record in records) == sorted(str(page[0]) for page in pages)
+    assert sorted(str(record.page_id) for record in records) == sorted(
+        str(page[0]) for page in pages
+    )
     for record in records:
         payload, is_revisit = payloads[record.page_id], record.page_id in (1, 4)
         assert record.payload_bytes == len(payload)
@@ -61,7 +63,9 @@ def test_pages_come_back_with_revisits_of_large_equal_payloads(spark, tmp_path):
         assert (record.record_type, record.refers_to, record.payload) == expected
     headers = {record.page_id: record.headers for record in records}
     assert headers[4]["warc-refers-to"] == headers[7]["warc-record-id"]
-    assert all(gzip.decompress(file.read_bytes())[:8] == b"WARC/1.1" for file in Path(folder).iterdir())
+    assert all(
+        gzip.decompress(file.read_bytes())[:8] == b"WARC/1.1" for file in Path(folder).iterdir()
+    )
 
 
 def test_no_pages_give_no_records_and_a_used_folder_is_refused(spark, tmp_path):
