@@ -40,7 +40,8 @@ def expand_replies(turns: DataFrame, keep_unanswered: bool = False) -> DataFrame
 
     Null roles and texts are empty. Rows go by turn, null last, then by role and text; a repeated
     row is a turn of its own. Rows without a ``conv_id`` form one conversation. Other columns are
-    ignored. A conversation must fit in one row, since its last example is such a row.
+    ignored, and an empty table gives no examples. No text is shortened, so a conversation must fit
+    in one row: its last example is such a row.
     """
     conversations = _conversations(turns)
     places = F.sequence(F.lit(1), F.size("turns"))

@@ -60,7 +60,8 @@ def flag_contamination(
     counts for the least. Columns with these names are replaced.
 
     Null and empty texts match nothing, on either side. Null ids match like others. Repeated rows
-    of ``docs`` each get their result, and repeated items count once.
+    of ``docs`` each get their result, and repeated items count once. Texts of any length are
+    searched whole. An empty benchmark matches nothing, and an empty table stays empty.
     """
     items = identified(benchmark.select(F.col("item_id").alias("doc_id"), "text"))
     with Stored(_item_windows(items, matching)) as known:

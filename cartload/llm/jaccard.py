@@ -75,7 +75,8 @@ def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity()) -
     Documents link if their Jaccard similarity reaches the threshold, directly or through others.
 
     Rows that share an id are one document with the links of all. A row without an id links to
-    nothing and has a null component. Other columns are ignored.
+    nothing and has a null component. Texts of any length count whole, other columns are ignored,
+    and an empty table gives no rows.
     """
     if not 0 < similarity.threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")

@@ -96,7 +96,8 @@ def score_documents(
     baseline (``base_score``) and under the model (``score``).
 
     A null text is empty. A row whose ``held_out`` is null is held out. Repeated rows count
-    repeatedly. Without training rows, the network stays as it began. Other columns are ignored.
+    repeatedly. Without training rows, the network stays as it began. Other columns are ignored,
+    and an empty table gives no rows.
     """
     texts = docs.select(
         F.col("doc_id").cast("long"), F.coalesce(held_out, F.lit(True)).alias("held_out"), "text"

@@ -32,7 +32,8 @@ def scan_licences(
     the spelling of "licence" do not count. Ties go to the first identifier in alphabetical order.
 
     A text without a match, such as a null or empty one, has no licences and null in the other two
-    columns. Each row is scanned on its own, and columns with the added names are replaced.
+    columns. Each row is scanned on its own, whatever its length. Columns with the added names are
+    replaced, and an empty table stays empty.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")

@@ -79,7 +79,8 @@ def plan_mix(docs: DataFrame, targets: DataFrame) -> DataFrame:
     A document gets the whole part of its source's rate, and one more copy with the probability
     of the fraction. The draw is a hash of the source's seed and the ``doc_id``, so reruns agree,
     and so do rows that share an id or lack one. A source that ``targets`` does not list gets no
-    copies. Columns with the added names are replaced.
+    copies. A null or empty text is drawn like any other. Columns with the added names are
+    replaced, and an empty table stays empty.
     """
     rated = _with_targets(docs.select("doc_id", "source", F.struct("*").alias("row")), targets)
     copies = F.coalesce(_copies(F.col("seed")), F.lit(0))

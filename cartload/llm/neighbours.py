@@ -29,7 +29,8 @@ def build_index(
 
     A node has its ``shard``, its ``vector``, the ``ids`` that share this vector and its ``edges``.
     Rows without an id take no part, nor do vectors that are null, empty or zero or that hold a
-    null or non-finite number. Vectors of different lengths go to different shards.
+    null or non-finite number. Vectors of different lengths go to different shards. A repeated
+    row counts once, other columns are ignored, and an empty table gives an empty index.
     """
     shards, count = _in_groups(_usable(embeddings), shard_rows, "target")
     build = partial(_build_shard, settings)

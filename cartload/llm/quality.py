@@ -66,7 +66,7 @@ class QualityModel:
         """Add the ``score`` of each whole ``text``, the probability of label 1, and ``predicted``.
 
         A null text is scored as an empty one. Each row is scored on its own, from its text alone.
-        Columns with the added names are replaced.
+        Columns with the added names are replaced, and an empty table stays empty.
         """
         subwords = self.subwords
         # Both layers are linear, so each embedding can pass the output layer ahead of time.

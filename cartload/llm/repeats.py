@@ -55,6 +55,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, scratch_share: float = 1.
     ``kept``, the remaining bytes, which may end inside a character. Columns of those names are
     replaced. A null text counts as empty. A row without an id takes no part and stays whole.
     Repeated rows are one document; different texts under one id are ordered by their hashes.
+    Texts of any length count whole, and an empty table stays empty.
 
     Args:
         scratch_share: The most that a sort shuffles at once, as a share of the corpus's bytes.

@@ -68,7 +68,8 @@ def write_archives(
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the largest id is
     a response, and the others are revisits of it. All other pages are responses, including those
     without an id. A null html is empty, a null url is ``about:blank``, and control characters in
-    a url are percent-encoded. A repeated row is written again. Other columns are ignored.
+    a url are percent-encoded. A repeated row is written again. Other columns are ignored. Pages
+    of any size are written whole, and an empty table leaves an empty folder.
 
     A task writes a hidden file and renames it when complete, so a retry leaves no record twice.
     """
