@@ -1,8 +1,8 @@
 """From raw documents to a training mix: filter, deduplicate, decontaminate and weigh.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
-but the last return the columns they were given, whatever their names. Rows with a null text or id
-and repeated rows pass as each operator's docstring says, and an empty table stays empty.
+but the last return the columns they were given, whatever their names. Texts of any length count
+whole, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,20 +15,27 @@ from cartload.workspace import Stored
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier rejects. It learns from the folder's labels."""
+    """Drop the documents that the classifier rejects. It learns from the folder's labels.
+
+    Each row is judged by its text alone, a null text as an empty one. A score of one half stays.
+    """
     scored = queries.quality_model(spark, sf_dir).score(_packed(docs))
     return scored.where(F.col("predicted") == 1).select("given.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of exact and near copies."""
+    """Keep the document with the least id of each group of exact and near copies.
+
+    Rows without words or without an id stay. Repeated rows stay or go together.
+    """
     return jaccard.drop_near_duplicates(docs)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages of 100 bytes or more that occurred before, and correct ``n_chars``.
 
-    A document of which nothing is left goes. One that loses nothing stays exactly as it is.
+    A document of which nothing is left goes. One that loses nothing stays exactly as it is, as
+    do rows with a null text or id. Repeated rows are one document and are cut alike.
     """
     # The rows are shuffled, so they hold their text only once.
     others = F.col("given").withField("text", F.lit(None).cast("string"))
@@ -42,14 +49,21 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark."""
+    """Drop the documents that hold an item of the folder's benchmark.
+
+    Each row is judged by its text alone, whatever its id. Null and empty texts stay.
+    """
     benchmark = read_table(spark, sf_dir, "benchmark")
     flagged = decontamination.flag_contamination(_packed(docs), benchmark)
     return flagged.where(~F.col("contaminated")).select("given.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and thin the documents to the sources' target weights, and number each ``copy``."""
+    """Repeat and thin the documents to the sources' target weights, and number each ``copy``.
+
+    A null source is a source of its own, and one without any word is left out. Repeated rows count
+    repeatedly and get the same number of copies. A given column named ``copy`` is replaced.
+    """
     given = F.struct("*").alias("given")
     copies = mixing.emit_copies(queries.mix_plan(docs.select("doc_id", "text", "source", given)))
     return restored(copies.withColumnRenamed("given", "row"), {"copy": F.col("copy")})
