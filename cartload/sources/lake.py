@@ -157,10 +157,9 @@ class Lake:
         """The files of the published tables."""
         return self.folder("warehouse")
 
-    def merged(self, table: str) -> BatchZone:
-        """The orders that each batch has brought into a table by a merge."""
-        schema = schemas.struct_of(order_id=LongType(), batch_id=StringType())
-        return BatchZone(self.folder(f"merged/{table}"), schema)
+    def merged(self, table: str) -> str:
+        """The orders and batches that merges have brought into a table."""
+        return self.folder(f"merged/{table}")
 
     def folder(self, name: str) -> str:
         """The path of a folder directly under the root."""
