@@ -43,7 +43,9 @@ from cartload.workspace import Stored
 
 BYTES_PER_WORD = 6
 # What a document costs a tile beside its shingles, in shingles.
-DOCUMENT_WEIGHT = 100
+DOCUMENT_WEIGHT = 300
+# Shards that are joined only with themselves are this many times smaller, as that costs no more.
+FINER_SHARDS = 6
 
 _PROFILES = (
     "doc_id long, version long, n_shingles long, sum_a long, sum_b long, "
@@ -218,7 +220,8 @@ def _shard_tiles(members: DataFrame) -> DataFrame:
     """
     dealt_twice = F.array_distinct(F.array(_own_shard("shards"), _own_shard("shards", seed=1)))
     shards = F.when(F.col("doc_id") == F.col("pivot"), _all_shards("shards")).otherwise(dealt_twice)
-    tiles = members.withColumn("shard", F.explode(shards))
+    finer = F.when(F.col("shards") > 1, F.col("shards") * FINER_SHARDS).otherwise(1)
+    tiles = members.withColumn("shards", finer).withColumn("shard", F.explode(shards))
     return tiles.withColumns(
         {"stray_shard": F.lit(0), "is_stray": F.lit(False), "group": F.col("doc_id")}
     )
@@ -256,7 +259,8 @@ def _join_tiles(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> D
     bundles = tasks * max(1, math.ceil(weight / similarity.tile_shingles / tasks))
     tiles = tiles.select("doc_id", "version", *_TILE, "is_stray", "group")
     filled = texts.join(broadcast_if_small(tiles, count), ["doc_id", "version"])
-    bundled = filled.withColumn("target", F.pmod(F.xxhash64(*_TILE), F.lit(bundles)))
+    first = F.pmod(F.xxhash64("block", "stray_shard"), F.lit(bundles))
+    bundled = filled.withColumn("target", (first + F.col("shard")) % bundles)
     return exchange.deliver(bundled, partial(_join_bundle, similarity), tasks, "a long, b long")
 
 
