@@ -9,10 +9,11 @@ Replacements are listed for each aisle's best sellers. An entry of a product's c
 those, so the work grows in step with the range of products and not with its square.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartload.analytics.affinity import lift, with_item_counts
+from cartload.functions.columns import most_frequent
 from cartload.operators.cooccurrence import Baskets
 from cartload.operators.graph import both_directions
 from cartload.operators.ranking import top_per_group, usual_values
@@ -24,6 +25,8 @@ from cartload.workspace import staged
 TYPICAL_RIVALS = 20
 # A similarity that rests on this many shared companions counts half.
 HALF_TRUSTED_COMPANIONS = 10
+# What another kind of goods is worth as a replacement, beside one of the same kind.
+OTHER_KIND = 0.02
 
 
 def product_substitutes(
@@ -37,7 +40,8 @@ def product_substitutes(
 
     ``context_similarity`` is the cosine of the two products' company. ``score`` is the same,
     reduced if it rests on few companions, and for products that are bought together more often
-    than chance explains: those are complements. Any product with company can be a replacement.
+    than chance explains: those are complements. It is also reduced for another kind of goods, and
+    for a product that fewer shoppers want. Any product with company can be a replacement.
     """
     baskets = Baskets.of(fact, "order_id", "product_id")
     pairs, products = baskets.counts(min_orders)
@@ -54,14 +58,13 @@ def product_substitutes(
             F.log(excess).alias("weight"),
         )
     )
-    aisles = usual_values(fact, "product_id", ["aisle_id"]).toDF("product_id", "aisle_id")
     attractions = company.drop("orders").toDF("substitute_id", "product_id", "attraction")
     trust = F.col("shared_companions") / (F.col("shared_companions") + HALF_TRUSTED_COMPANIONS)
-    score = trust * F.col("context_similarity") / F.exp(F.coalesce("attraction", F.lit(0.0)))
+    evidence = trust * F.col("context_similarity") / F.exp(F.coalesce("attraction", F.lit(0.0)))
     scored = (
-        _similar_within_aisle(company, aisles, best_sellers)
+        _similar_within_aisle(company, _shelved(fact), best_sellers)
         .join(attractions, ["product_id", "substitute_id"], "left")
-        .withColumn("score", score)
+        .withColumn("score", evidence * F.col("fit"))
     )
     return top_per_group(scored, ["product_id"], [F.desc("score"), "substitute_id"], limit).select(
         "product_id",
@@ -74,26 +77,50 @@ def product_substitutes(
     )
 
 
+def _shelved(fact: DataFrame) -> DataFrame:
+    """Each product's aisle and ``kind``: the word of its name that is most at home there."""
+    usual = usual_values(fact, "product_id", ["aisle_id", "product_name"])
+    words = F.regexp_extract_all(F.lower("usual_product_name"), F.lit(r"\p{L}+"), 0)
+    word = F.xxhash64(F.col("word")).alias("word")
+    named = usual.withColumn("word", F.explode_outer(F.array_distinct(words)))
+    named = staged(named.select("product_id", F.col("usual_aisle_id").alias("aisle_id"), word))
+    at_home = F.col("count") ** 2 / F.sum("count").over(Window.partitionBy("word"))
+    uses = named.groupBy("word", "aisle_id").count().withColumn("at_home", at_home)
+    rated = lookup_join(named, uses, ["word", "aisle_id"], lookup_rows=named.count())
+    kind = most_frequent(F.col("word"), F.col("at_home")).alias("kind")
+    return rated.groupBy("product_id", "aisle_id").agg(kind)
+
+
 def _similar_within_aisle(company: DataFrame, aisles: DataFrame, best_sellers: int) -> DataFrame:
     """The cosine of each best seller with the others of its aisle, over shared companions."""
     norm = F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm")
     products = staged(company.groupBy("product_id", "orders").agg(norm).join(aisles, "product_id"))
     popular = top_per_group(products, ["aisle_id"], [F.desc("orders"), "product_id"], best_sellers)
+    popular = popular.withColumn("demand", F.max("orders").over(Window.partitionBy("aisle_id")))
     context, product_count = ["aisle_id", "companion"], products.count()
 
     def unit_vectors(chosen: DataFrame, *names: str) -> DataFrame:
-        entries = lookup_join(company, chosen, ["product_id"], lookup_rows=product_count)
+        entries = lookup_join(company, chosen, ["product_id", "orders"], lookup_rows=product_count)
         unit_weight = F.col("weight") / F.col("norm")
-        return entries.select(*context, "product_id", unit_weight).toDF(*context, *names)
+        entry = F.struct(unit_weight.alias("weight"), "kind", "demand")
+        return entries.select(*context, "product_id", entry).toDF(*context, *names)
 
     wanted = staged(unit_vectors(popular, "product_id", "own"))
     tasks = task_count(company.sparkSession, company.count() * TYPICAL_RIVALS)
-    offered = unit_vectors(products, "substitute_id", "other").repartition(tasks, "substitute_id")
+    offered = unit_vectors(products.withColumn("demand", F.col("orders")), "substitute_id", "other")
+    offered = offered.repartition(tasks, "substitute_id")
     # Rounding hides the order in which the terms were added, so equal products stay tied.
-    cosine = F.round(F.sum(F.col("own") * F.col("other")), 9)
+    cosine = F.round(F.sum(F.col("own.weight") * F.col("other.weight")), 9)
+    kinship = F.when(F.col("own.kind") == F.col("other.kind"), 1.0).otherwise(OTHER_KIND)
+    # A replacement's sales are measured against those of the aisle's best seller.
+    demand = F.col("other.demand") / F.col("own.demand")
     return (
         lookup_join(offered, wanted, context, lookup_rows=wanted.count())
         .where(F.col("product_id") != F.col("substitute_id"))
         .groupBy("product_id", "substitute_id", "aisle_id")
-        .agg(F.count("*").alias("shared_companions"), cosine.alias("context_similarity"))
+        .agg(
+            F.count("*").alias("shared_companions"),
+            cosine.alias("context_similarity"),
+            F.max(kinship * demand).alias("fit"),
+        )
     )

@@ -261,12 +261,33 @@ def test_the_forecast_meets_its_bar_on_the_larger_sample(spark, sample_dir):
     check_forecast(found, data_dir)
 
 
+def test_listed_products_get_better_offers_than_their_aisles_best_sellers(spark, sample_dir):
+    data_dir = str(Path(sample_dir).with_name("sf0.1"))
+    taken = "FROM stock_swaps WHERE accepted AND product_id <> substitute_id"
+    swaps = sql_rows(f"SELECT product_id, substitute_id {taken}", data_dir)
+    best_sellers = """
+        WITH sales AS (
+            SELECT product_id, mode(aisle_id) AS aisle, count(*) AS n FROM orders_fact GROUP BY ALL
+        )
+        SELECT own.product_id, other.product_id FROM sales own JOIN sales other USING (aisle)
+        WHERE own.product_id <> other.product_id
+        QUALIFY row_number() OVER (PARTITION BY own.product_id ORDER BY other.n DESC) <= 5
+    """
+    found = all_queries()["product_substitutes"](spark, data_dir)
+    learned = set(rows(found, "product_id", "substitute_id"))
+    baseline = set(sql_rows(best_sellers, data_dir))
+    listed = {product for product, _ in learned}
+    swaps = [swap for swap in swaps if swap[0] in listed]
+    assert sum(swap in learned for swap in swaps) > sum(swap in baseline for swap in swaps)
+
+
 def test_a_flat_catalogue_finds_substitutes_through_rare_companions_alone(spark):
     # In each of 7,000 trios, two products of one aisle are each bought thrice with the third.
     orders = spark.range(42_000).selectExpr("id AS order_id", "id div 6 AS trio", "id % 2 AS rival")
     lines = orders.selectExpr("*", "explode(array(rival, 2)) AS role").selectExpr(
         "order_id", "3 * trio + role AS product_id", "if(role = 2, -1, trio div 50) AS aisle_id"
     )
+    lines = lines.selectExpr("*", "'' AS product_name")
     found = rows(substitutes.product_substitutes(lines), "product_id", "substitute_id")
     assert found == [(3 * trio + own, 3 * trio + 1 - own) for trio in range(7000) for own in (0, 1)]
 
