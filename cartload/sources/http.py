@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from cartload.operators.payloads import FIRST_ERROR_STATUS
+from cartload.operators.payloads import FIRST_ERROR_STATUS, MAX_NESTING
 from cartload.schemas import RESPONSE
 
 TRY = StructType([*RESPONSE, StructField("usable", BooleanType())])
@@ -149,7 +149,17 @@ def is_usable(answer: Answer) -> bool:
         payload = json.loads(answer.body, parse_int=str, parse_constant=_refuse_constant)
     except (ValueError, RecursionError):
         return False
-    return isinstance(payload, dict) and isinstance(payload.get("orders"), list)
+    has_orders = isinstance(payload, dict) and isinstance(payload.get("orders"), list)
+    return has_orders and _nesting(payload) <= MAX_NESTING
+
+
+def _nesting(payload: dict) -> int:
+    levels, containers = 0, [payload]
+    while containers:
+        members = (each.values() if isinstance(each, dict) else each for each in containers)
+        containers = [value for own in members for value in own if isinstance(value, dict | list)]
+        levels += 1
+    return levels
 
 
 def _refuse_constant(name: str) -> None:
