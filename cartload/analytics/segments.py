@@ -43,14 +43,15 @@ def basket_size_distribution(fact: DataFrame, segments: Segments = DEFAULT_SEGME
 
 def segment_department_mix(fact: DataFrame, segments: Segments = DEFAULT_SEGMENTS) -> DataFrame:
     """Each known department's share of a segment's lines, and its lift over all shoppers."""
-    mix = (
+    mix = staged(
         _count_by_shopper(fact, "department", segments)
         .where(F.col("department").isNotNull())
         .groupBy("segment", "department")
         .agg(F.sum("count").alias("total_items"), F.count("*").alias("total_users"))
     )
     segment_share = F.col("total_items") / _total("total_items", "segment")
-    overall_share = _total("total_items", "department") / _total("total_items")
+    all_items = mix.agg(F.sum("total_items")).first()[0]
+    overall_share = _total("total_items", "department") / F.lit(all_items)
     return mix.withColumns({"segment_share": segment_share, "lift": segment_share / overall_share})
 
 

@@ -46,23 +46,26 @@ def user_summary(fact: DataFrame, segments: Segments = DEFAULT_SEGMENTS) -> Data
 def reorder_reminders(fact: DataFrame, lead_days: int = 1) -> DataFrame:
     """When to remind each shopper: ``lead_days`` before their median gap, at their usual hour.
 
-    Each order counts once. The median is exact, and merges counts per distinct gap, not orders.
+    Each order counts once. The median is exact, however many different gaps a shopper has.
     """
     orders = fact.groupBy("user_id", "order_id").agg(
         F.max(GAP).cast("double").alias("gap"), F.min("order_hour_of_day").alias("hour")
     )
-    rhythm = orders.groupBy("user_id").agg(
-        F.count("gap").alias("gap_count"), F.median("gap").alias("median_gap")
+    habits, count = staged(orders.groupBy("user_id", "gap", "hour").count()), F.sum("count")
+    gaps = habits.groupBy("user_id", F.col("gap").alias("value")).agg(count.alias("count"))
+    rhythm = (
+        ranked_counts(gaps.where(F.isnotnull("value")), ["user_id"])
+        .groupBy("user_id")
+        .agg(count.alias("gap_count"), quantile(0.5).alias("median_gap"))
     )
     hours = (
-        orders.groupBy("user_id", "hour")
-        .count()
+        habits.groupBy("user_id", "hour")
+        .agg(count.alias("count"))
         .groupBy("user_id")
         .agg(most_frequent(F.col("hour"), F.col("count")).alias("usual_hour"))
     )
     wait = F.greatest(F.floor("median_gap") - lead_days, F.lit(0)).cast("int")
-    reminders = rhythm.where(F.col("gap_count") > 0).withColumn("remind_after_days", wait)
-    return reminders.join(hours, "user_id")
+    return rhythm.withColumn("remind_after_days", wait).join(hours, "user_id")
 
 
 def subscription_candidates(fact: DataFrame, min_streak: int = 3) -> DataFrame:

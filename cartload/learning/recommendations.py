@@ -75,10 +75,9 @@ def _candidates(fact: DataFrame, limit: int) -> DataFrame:
     offers = lookup_join(steps, _shelves(products), spot, lookup_rows=2 * product_count).select(
         "user_id", "product_id", "buyers", (popularity * F.col("boost")).alias("score")
     )
-    # A shopper has at most three rows per product here, and this shuffle serves the ranking too.
     return (
         offers.unionByName(bought.select("user_id", "product_id"), allowMissingColumns=True)
-        .repartition(tasks, "user_id")
+        .repartition(tasks, "user_id", "product_id")
         .groupBy("user_id", "product_id")
         .agg(
             F.max("score").alias("score"),

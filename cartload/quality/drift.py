@@ -6,6 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartload.functions.columns import most_frequent
+from cartload.operators.cumulative import (
+    WHOLE_GROUP,
+    Cumulative,
+    with_cumulative,
+    with_range_blocks,
+)
 from cartload.workspace import checkpointed
 
 DRIFT_COLUMNS = ("department", "aisle", "order_hour_of_day", "reordered")
@@ -56,15 +62,16 @@ def batch_drift(lines: DataFrame, columns: Sequence[str] = DRIFT_COLUMNS) -> Dat
 
 def _ranked_categories(counts: DataFrame) -> DataFrame:
     totals = counts.groupBy("category").agg(F.sum("lines").alias("category_lines"))
-    column = Window.partitionBy("column_name")
-    all_lines = F.sum("category_lines").over(column)
-    return totals.withColumn("column_name", F.col("category.column_name")).withColumns(
-        {
-            "all_lines": all_lines,
-            "overall_share": F.col("category_lines") / all_lines,
-            "rank": F.row_number().over(column.orderBy(F.desc("category_lines"), "category")),
-        }
+    commonest_first, lines = [F.desc("category_lines"), "category"], F.col("category_lines")
+    ranked = with_cumulative(
+        with_range_blocks(totals.select("*", "category.column_name"), commonest_first),
+        keys=["column_name"],
+        order_by=commonest_first,
+        block=F.col("block"),
+        rank=Cumulative(F.sum, F.lit(1)),
+        all_lines=Cumulative(F.sum, lines, WHOLE_GROUP),
     )
+    return ranked.withColumn("overall_share", lines / F.col("all_lines"))
 
 
 def product_attribute_history(
