@@ -38,7 +38,7 @@ RARE = END + 1
 BROADCAST_WORDS = 1 << 22
 SLICE_BYTES = 16 << 20
 # The trained copies are summed in a tree, this many at a time.
-FAN_IN = 32
+FAN_IN = 8
 
 _ENCODED = (
     "doc_id long, held_out boolean, symbols binary, n_rare long, rare_logs double, "
