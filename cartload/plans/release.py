@@ -16,7 +16,8 @@ from cartload.operators.validation import (
 from cartload.plans.publish import FACT_ORDER
 from cartload.quality.rejections import fill_attributes
 from cartload.sources.lake import Lake
-from cartload.sources.warehouse import RowCountMismatch, publish_table, read_table
+from cartload.sources.sorted_files import SortedMerge, sorted_files
+from cartload.sources.warehouse import publish_table, read_table, sorted_across
 from cartload.workspace import scratch_scope, staged
 
 logger = logging.getLogger(__name__)
@@ -67,10 +68,11 @@ def release_repaired(
 
     if released and is_pending:
         published, repaired = published + released, repaired + released
-        merged = fact.unionByName(_fact_lines(filled, rules, True))
-        loaded = publish_table(merged, table, lake.warehouse, FACT_ORDER, published)
-        if loaded != published:
-            raise RowCountMismatch(f"{table} should hold {published} rows, but holds {loaded}")
+        lines = staged(sorted_across(_fact_lines(filled, rules, True), FACT_ORDER, released))
+        old, new = (sorted_files(side, "order_id") for side in (fact, lines))
+        merged = SortedMerge(lines, "order_id", old, new, replaces=False).rows()
+        in_order = merged.sortWithinPartitions(*FACT_ORDER)
+        publish_table(in_order, table, lake.warehouse, exact_rows=published)
     failing = rejected_lines(filled.drop("filled_fields"), rules)
     failing = failing.withColumn("released_before", F.lit(repaired).cast("long"))
     remaining = publish_table(failing, quarantine_of(table), lake.warehouse)

@@ -129,6 +129,14 @@ def test_a_merge_keeps_the_sort_and_shuffles_no_published_line(
     assert scanned == []
 
 
+def test_a_merge_loses_no_order_whose_id_a_double_cannot_hold(spark, lake, name):
+    orders = [2**62 - 1, 2**62 + 1, 2**63 - 1]
+    upsert_fact(fact(spark, [line(order_id=order) for order in orders]), raw(spark, []), lake, name)
+    counts = upsert_fact(spark.table(name), raw(spark, [line(order_id=2**62)]), lake, name)
+    assert counts == MergeCounts(inserted=1, replaced=0, untouched=3)
+    assert [order for order, _ in stored_keys(spark, name)] == sorted([*orders, 2**62])
+
+
 def test_an_older_batch_does_not_revert_a_merged_order(spark, lake, name, caplog):
     upsert_fact(fact(spark, []), raw(spark, basket(1, [2], batch_id="b")), lake, name)
     older = raw(spark, basket(1, [1], batch_id="a") + basket(2, [1], batch_id="a"))
@@ -146,10 +154,10 @@ def test_a_release_moves_each_repaired_line_once(spark, lake, name, monkeypatch,
         raw(spark, [line(), repairable, repairable, *hopeless]), lake, name
     )
 
-    def publish_or_stop(lines, table, *others):
+    def publish_or_stop(lines, table, *others, **counts):
         if table.endswith(f".{stops_at}"):
             raise InterruptedError("stopped on purpose")
-        return publish_table(lines, table, *others)
+        return publish_table(lines, table, *others, **counts)
 
     with monkeypatch.context() as patch, suppress(InterruptedError):
         patch.setattr(release, "publish_table", publish_or_stop)
