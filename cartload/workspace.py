@@ -52,10 +52,14 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder on shared storage, for as long as its scope or the application lasts."""
+    return _scoped_folder(spark).path
+
+
+def _scoped_folder(spark: SparkSession) -> files.TemporaryFolder:
     folder = files.TemporaryFolder(spark, shared_folder(spark))
     if (scope := _scope.get()) is not None:
         scope.callback(folder.discard)
-    return folder.path
+    return folder
 
 
 @contextmanager
@@ -96,12 +100,12 @@ class Stored:
     """The ``rows`` of one or more results, computed one after the other and kept as Parquet.
 
     They survive the loss of executors. The table lasts until ``discard``, the end of a ``with``
-    block or the end of the application.
+    block, of a ``scratch_scope`` or of the application.
     """
 
     def __init__(self, first: DataFrame, others: Iterable[DataFrame] = ()) -> None:
         spark = first.sparkSession
-        self._folder = files.TemporaryFolder(spark, shared_folder(spark))
+        self._folder = _scoped_folder(spark)
         path = files.join(self._folder.path, "rows")
         with default_settings(spark, RELEASE_SHUFFLES):
             for part in (first, *others):

@@ -65,3 +65,13 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_stored_table_goes_with_its_block_or_its_scope(spark):
+    with workspace.scratch_scope():
+        with workspace.Stored(spark.range(2), [spark.range(1)]) as inner:
+            assert rows(inner) == [(0,), (0,), (1,)]
+        outer = workspace.Stored(spark.range(2)).rows
+        paths = [table.inputFiles()[0] for table in (inner, outer)]
+        assert [files.exists(spark, path) for path in paths] == [False, True]
+    assert not files.exists(spark, paths[1])
