@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from cartload.llm import decontamination, jaccard, mixing, queries, repeats
 from cartload.llm.documents import restored
 from cartload.llm.tables import read_table
-from cartload.workspace import Stored
+from cartload.sources import files
+from cartload.workspace import scratch_folder, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -80,12 +81,12 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, with each result written as Parquet."""
-    docs, previous = read_table(spark, sf_dir, "documents"), None
-    for _, stage in STAGES:
-        written = Stored(stage(spark, docs, sf_dir))
-        if previous:
-            previous.discard()
-        docs, previous = written.rows, written
+    docs, folder = read_table(spark, sf_dir, "documents"), scratch_folder(spark)
+    for name, stage in STAGES:
+        with scratch_scope():
+            result, path = stage(spark, docs, sf_dir), files.join(folder, name)
+            result.write.parquet(path)
+        docs = spark.read.schema(result.schema).parquet(path)
     return docs
 
 
