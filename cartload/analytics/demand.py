@@ -1,6 +1,6 @@
 """Where and when the demand is: by time slot, department, aisle and product."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartload.functions.ratios import rounded_percent
@@ -38,29 +38,48 @@ def day_hour_heatmap(fact: DataFrame) -> DataFrame:
 def category_rollup(fact: DataFrame) -> DataFrame:
     """Lines, distinct orders and shoppers, and reorder rate per aisle, department and in all.
 
-    Lines are first reduced to each order's and each shopper's aisles. Only those rows are
-    repeated for the three levels.
+    Lines are reduced to the aisles that each order and each shopper visited. Marking the first
+    visit to a department, and the first of all, makes the distinct counts of the upper levels add
+    up. So only one row per aisle is repeated for the three levels.
     """
-    category = ["department", "aisle"]
-    level = (
-        F.when(F.grouping("department") == 1, "total")
-        .when(F.grouping("aisle") == 1, "department")
-        .otherwise("aisle")
-    ).alias("level")
-    visits = fact.groupBy(*category, "order_id").agg(
-        F.count("*").alias("lines"), F.sum("reordered").alias("reorders")
+    category, visitor = ["department", "aisle"], ["is_user", "visitor"]
+    either = F.posexplode(F.array("order_id", "user_id")).alias(*visitor)
+    visits = (
+        fact.select(*category, "reordered", either)
+        .groupBy(*visitor, *category)
+        .agg(F.count("*").alias("lines"), F.sum("reordered").alias("reorders"))
     )
-    orders = visits.rollup(*category).agg(
-        level,
-        F.sum("lines").alias("total_items"),
-        F.count_distinct("order_id").alias("total_orders"),
+    by_department = Window.partitionBy(*visitor).orderBy("department")
+    previous = F.lag(F.struct("department")).over(by_department)
+    opens = {
+        "aisle": F.lit(True),
+        "department": ~F.col("previous").eqNullSafe(F.struct("department")),
+        "total": F.isnull("previous"),
+    }
+    aisles = (
+        visits.withColumn("previous", previous)
+        .groupBy("is_user", *category)
+        .agg(
+            *[F.sum(name).alias(name) for name in ("lines", "reorders")],
+            *[F.count_if(is_first).alias(f"new_to_{level}") for level, is_first in opens.items()],
+        )
+    )
+    level = F.lit(list(opens))[F.grouping("department") + F.grouping("aisle")]
+
+    def distinct(is_user: int) -> Column:
+        is_counted = F.col("is_user") == is_user
+        sums = {name: F.sum(F.when(is_counted, F.col(f"new_to_{name}"))) for name in opens}
+        return F.coalesce(*[F.when(level == name, total) for name, total in sums.items()])
+
+    # Every line is there twice, once for its order and once for its shopper.
+    totals = aisles.rollup(*category).agg(
+        level.alias("level"),
+        F.sum(F.col("lines") * F.col("is_user")).alias("total_items"),
+        distinct(0).alias("total_orders"),
+        distinct(1).alias("total_users"),
         rounded_percent(F.sum("reorders"), F.sum("lines")).alias("reorder_rate_pct"),
     )
-    visitors = fact.select(*category, "user_id").distinct()
-    users = visitors.rollup(*category).agg(level, F.count_distinct("user_id").alias("total_users"))
-    figures = ["total_items", "total_orders", "total_users", "reorder_rate_pct"]
-    both = orders.unionByName(users, allowMissingColumns=True).groupBy("level", *category)
-    return both.agg(*[F.max(name).alias(name) for name in figures])
+    return totals.select("level", *totals.drop("level").columns)
 
 
 def top_products_per_aisle(fact: DataFrame, limit: int = 20) -> DataFrame:

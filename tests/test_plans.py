@@ -75,7 +75,8 @@ def test_only_a_counted_and_small_lookup_is_broadcast(spark, plan_of):
 
 def test_the_category_rollup_repeats_only_reduced_rows(spark, sample_dir, plan_of):
     plan = plan_of(demand.category_rollup(ORDERS_FACT.read(spark, sample_dir)))
-    assert re.findall(r"Expand \(\d+\)\W+(\w+)", plan) == ["HashAggregate"] * 2
+    assert re.findall(r"Expand \(\d+\)\W+(\w+)", plan) == ["HashAggregate"]
+    assert steps(plan, "Scan parquet") == 1
 
 
 def test_pairs_read_the_fact_table_twice_and_the_dashboard_five_times(spark, sample_dir, tmp_path):
