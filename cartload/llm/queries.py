@@ -49,14 +49,16 @@ def mix_plan(docs: DataFrame) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that the mix takes from every document, beside its source's size and target."""
+    """The words that the mix takes from every row, beside its source's size and target.
+
+    A row's last copy tells how many it has. So repeated rows stay apart, and none is shuffled.
+    """
     plan = mix_plan(read_table(spark, data_dir, "documents"))
-    sized = plan.withColumn("size", mixing.word_count(F.col("text")))
-    per_document = mixing.emit_copies(sized, keep_unused=True).groupBy(
-        "doc_id", "size", "source_size", "target", "source"
-    )
-    taken = per_document.agg((F.count("copy") * F.col("size")).alias("taken"))
-    return taken.select("doc_id", "size", "source_size", "target", "taken", "source")
+    plan = plan.withColumns({"size": mixing.word_count(F.col("text")), "planned": F.col("copies")})
+    emitted = F.coalesce(F.col("copy") + 1, F.lit(0))
+    last_copies = mixing.emit_copies(plan, keep_unused=True).where(emitted == F.col("planned"))
+    taken = (emitted * F.col("size")).alias("taken")
+    return last_copies.select("doc_id", "size", "source_size", "target", taken, "source")
 
 
 def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:

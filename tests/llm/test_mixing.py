@@ -67,3 +67,11 @@ def test_named_weights_emit_numbered_copies_with_all_columns(spark):
 
 def test_an_empty_table_gives_an_empty_mix(spark):
     assert mixing.emit_copies(queries.mix_plan(table(spark, [], DOCS))).collect() == []
+
+
+def test_repeated_rows_are_reported_one_by_one_and_none_above_twice_its_size(spark, tmp_path):
+    rows = [(1, "one two", "a")] * 3 + [(None, "three four", "a")] * 2 + [(2, None, "b")] * 2
+    table(spark, rows, DOCS).write.parquet(str(tmp_path / "documents.parquet"))
+    mix = queries.source_mix(spark, str(tmp_path)).collect()
+    assert len(mix) == len(rows)
+    assert all(row.taken in (row.size, 2 * row.size) for row in mix)
