@@ -1,9 +1,10 @@
 """Find benchmark items in documents, also with other numbers, names and units filled in.
 
 Both sides are cut into windows of words, once as they are and once as templates, and the windows
-are joined on their hashes. A template match must also fill its slots consistently: where the item
-repeats a value, the document repeats one. A Bloom filter of fixed size keeps nearly all windows
-of the corpus out of the join.
+are joined on their hashes. A slot takes a value of any number of words, such as "Mary Ann" or "two
+hundred". A template match must also fill its slots consistently: where the item repeats a value,
+the document repeats one. A Bloom filter of fixed size keeps nearly all windows of the corpus out
+of the join.
 """
 
 from collections.abc import Iterator
@@ -28,6 +29,7 @@ VERBATIM, REPARAMETERISED = "verbatim", "reparameterised"
 # The filter has this many 64-bit words. A hash picks a word, and a bit by each of these shifts.
 FILTER_WORDS = 1 << 19
 FILTER_SHIFTS = (40, 46, 52)
+SLICE_BYTES = 1 << 18
 
 _WINDOWS = (
     "doc_id long, version long, place long, hash long, is_literal boolean, slots array<long>"
@@ -95,49 +97,52 @@ def _item_windows(items: DataFrame, matching: Matching) -> DataFrame:
 
 
 def _cut_items(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in slices(batches):
-        tokens = tokenise(utf8(rows["text"]))
-        counts = np.diff(tokens.offsets)
+    for rows, tokens, is_literal in _readings(batches):
+        counts, values = np.diff(tokens.offsets), tokens.template()
         slots_before = offsets_of(tokens.kinds != WORD)
         for length in range(min(matching.min_words, matching.window), matching.window + 1):
             fits = np.minimum(counts, matching.window) == length
             starts = ranges(tokens.offsets[:-1][fits], counts[fits] - length + 1)
             slots = slots_before[starts + length] - slots_before[starts]
             # A template of little but placeholders would match any table or headline.
-            telling = starts[(slots > 0) & (3 * slots <= 2 * length)]
-            for values, chosen in ((tokens.hashes, starts), (tokens.template(), telling)):
-                found = _windows(
-                    rows, tokens, values, window_hashes(values, length), chosen, length
-                )
-                yield found.append_column("length", pa.array(np.full(len(found), length)))
+            telling = starts[is_literal | (slots > 0) & (3 * slots <= 2 * length)]
+            hashes = window_hashes(values, length)
+            found = _windows(rows, tokens, is_literal, hashes, telling, length)
+            yield found.append_column("length", pa.array(np.full(len(found), length)))
 
 
 def _probe_windows(
     lengths: list[int], bloom: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for rows in slices(batches, size=1 << 18):
+    for rows, tokens, is_literal in _readings(batches):
+        values = tokens.template()
+        for length in lengths:
+            hashes = window_hashes(values, length)
+            if len(starts := _passing(hashes, bloom.value)):
+                yield _windows(rows, tokens, is_literal, hashes, starts, length)
+
+
+def _readings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Tokens, bool]]:
+    """Each slice of rows twice: with its literal words, and with its slots."""
+    for rows in slices(batches, size=SLICE_BYTES):
         tokens = tokenise(utf8(rows["text"]))
-        for values in (tokens.hashes, tokens.template()):
-            for length in lengths:
-                hashes = window_hashes(values, length)
-                if len(starts := _passing(hashes, bloom.value)):
-                    yield _windows(rows, tokens, values, hashes, starts, length)
+        yield rows, tokens.literal(), True
+        yield rows, tokens.slotted(), False
 
 
 def _windows(
     rows: pa.RecordBatch,
     tokens: Tokens,
-    values: np.ndarray,
+    is_literal: bool,
     hashes: np.ndarray,
     starts: np.ndarray,
     length: int,
 ) -> pa.RecordBatch:
-    """The windows of ``values`` at those ``starts`` where they lie within one text."""
+    """The windows at those ``starts`` where they lie within one text."""
     owners = np.searchsorted(tokens.offsets, starts, side="right") - 1
     within = starts + length <= tokens.offsets[owners + 1]
     owners, starts = owners[within], starts[within]
-    is_literal = values is tokens.hashes
-    places = starts[:, None] + np.arange(0 if is_literal else length)
+    places = starts[:, None] + np.arange(length)
     is_slot = tokens.kinds[places] != WORD
     slots = tokens.hashes[places[is_slot]].view(np.int64)
     return pa.record_batch(
@@ -177,7 +182,7 @@ def _passing(hashes: np.ndarray, bloom: np.ndarray) -> np.ndarray:
 def _leaks(hits: DataFrame, matching: Matching) -> DataFrame:
     """The contaminated documents. Windows at one offset from their item are judged together."""
     offset = F.col("place") - F.col("item_place")
-    fillings = F.flatten(F.collect_list(F.arrays_zip("item_slots", "slots")))
+    fillings = F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))
     passages = hits.groupBy("doc_id", "version", "item_id", offset).agg(
         F.max("is_literal").alias("is_literal"), F.array_distinct(fillings).alias("fillings")
     )

@@ -39,15 +39,36 @@ _IN_WORD = np.array([unit.isalnum() or "\ud800" <= unit <= "\udfff" for unit in
 _KIND_BY_INITIAL = np.array(
     [NUMBER if unit.isnumeric() else NAME if unit.isupper() else WORD for unit in _UNITS], np.uint8
 )
+_ATTACHES = np.array([unit in " \N{NO-BREAK SPACE}-'’" for unit in _UNITS])
 
 
 class Tokens(NamedTuple):
-    """The lower-cased words of several texts as ``hashes``, their ``kinds``, and text borders."""
+    """The lower-cased words of several texts as ``hashes``, their ``kinds``, and text borders.
+
+    A word ``is_attached`` if just a space, a hyphen or an apostrophe parts it from the one before.
+    """
 
     hashes: np.ndarray
     kinds: np.ndarray
+    is_attached: np.ndarray
     offsets: np.ndarray
 
+    def literal(self) -> "Tokens":
+        """The same texts without slots, so that every word stands for itself."""
+        return self._replace(kinds=np.full_like(self.kinds, WORD))
+
+    def slotted(self) -> "Tokens":
+        """The same texts with one token for a number, name or unit of several words.
+
+        A name goes by its last word, because any word before it may open the sentence.
+        """
+        goes_on = self.is_attached & (self.kinds != WORD) & (self.kinds == np.roll(self.kinds, 1))
+        firsts, lasts = np.flatnonzero(~goes_on), np.flatnonzero(~np.roll(goes_on, -1))
+        kinds, sums = self.kinds[firsts], np.add.reduceat(self.hashes, firsts)
+        values = np.where(kinds == NAME, self.hashes[lasts], sums)
+        offsets = np.searchsorted(firsts, self.offsets)
+        return Tokens(values, kinds, self.is_attached[firsts], offsets)
+
     def template(self) -> np.ndarray:
         """The hashes with a placeholder, one per kind, for every number, name and unit."""
         return np.where(self.kinds == WORD, self.hashes, _PLACEHOLDERS[self.kinds])
@@ -71,7 +92,7 @@ def tokenise(texts: list[bytes]) -> Tokens:
 
 def _split(texts: list[str]) -> Tokens:
     """The words, with the kinds that their first characters suggest."""
-    encoded = [f"{text} ".encode("utf-16-le") for text in texts]
+    encoded = [f"{text}\n".encode("utf-16-le") for text in texts]
     units = np.frombuffer(b"".join(encoded), np.uint16)
     codes = units.astype(np.intp)
     in_word = _IN_WORD[codes]
@@ -82,7 +103,9 @@ def _split(texts: list[str]) -> Tokens:
     starts, lengths = token_spans(in_word)
     hashes = span_hashes(_LOWER[codes].tobytes(), 2 * starts, 2 * lengths)
     borders = offsets_of(np.array([len(text) // 2 for text in encoded]))
-    return Tokens(hashes, _KIND_BY_INITIAL[units[starts]], np.searchsorted(starts, borders))
+    kinds = _KIND_BY_INITIAL[units[starts]]
+    is_attached = _ATTACHES[units[starts - 1]] & in_word[starts - 2]
+    return Tokens(hashes, kinds, is_attached, np.searchsorted(starts, borders))
 
 
 def _listed_words() -> tuple[np.ndarray, np.ndarray]:

@@ -45,6 +45,26 @@ def test_consistent_fillings_match_and_others_do_not(spark, monkeypatch, broadca
     assert matches(spark, cases, items) == list(cases.values())
 
 
+def test_a_name_or_number_of_several_words_fills_one_slot(spark):
+    def asked(first, second, again=None):
+        values = (first, "twenty-five", "km", second, "two hundred", "km", again or first, second)
+        return QUESTION.format(*values)
+
+    cases = {
+        asked("Mary Ann", "Sean O'Neil"): (REPARAMETERISED, 1),
+        "Yesterday " + asked("Zoë", "Li"): (REPARAMETERISED, 1),
+        asked("Mary Ann", "Li", again="Mary Lou"): (None, None),
+    }
+    assert matches(spark, cases, [(1, ASKED)]) == list(cases.values())
+    assert matches(spark, [ASKED], [(1, asked("Mary Ann", "Li"))]) == [(REPARAMETERISED, 1)]
+
+
+def test_slots_end_at_punctuation_and_with_their_text():
+    slotted = tokenise([b"Mary Ann, Jean-Luc", b"", b"Tom paid two dozen"]).slotted()
+    assert slotted.kinds.tolist() == [NAME, NAME, NAME, WORD, NUMBER]
+    assert slotted.offsets.tolist() == [0, 2, 2, 5]
+
+
 def test_the_sample_corpus_matches_a_plain_search_for_windows(spark, sample_dir):
     def windows(text):
         words = re.findall(r"[^\W_]+", (text or "").lower())
