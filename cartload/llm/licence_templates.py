@@ -82,4 +82,5 @@ COMMON_LICENCES = (
         for name in names
         for opening in OPENINGS
     ),
+    *(Template(licence, f"SPDX-License-Identifier: {licence}") for licence in NAMES),
 )

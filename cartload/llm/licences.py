@@ -19,6 +19,9 @@ from cartload.llm.licence_templates import COMMON_LICENCES, Template
 # The templates are part of every task, so their size is limited.
 MAX_TEMPLATE_CHARACTERS = 8_000_000
 
+# A line of only comment marks also ends a paragraph.
+_PARAGRAPH_END = r"\n[^\p{L}\p{N}\n]*+\n"
+_SENTENCE_END = rf"[.!?]\s|{_PARAGRAPH_END}"
 _COMPILED = "array<struct<licence: string, bigrams: array<string>, least: int, most: int>>"
 
 
@@ -27,7 +30,7 @@ def scan_licences(
 ) -> DataFrame:
     """Add to every row the ``licences`` in its ``text``, the best ``licence`` and its ``dice``.
 
-    Every line, every paragraph and the whole text is a passage. It takes the licence of the
+    Every sentence, line and paragraph and the whole text is a passage. It takes the licence of the
     template closest to it, if their Dice coefficient reaches ``threshold``. Case, punctuation and
     the spelling of "licence" do not count. Ties go to the first identifier in alphabetical order.
 
@@ -57,9 +60,9 @@ def scan_licences(
 
 
 def _passages(text: Column) -> Column:
-    """Lines, paragraphs and the whole. A line of only comment marks also ends a paragraph."""
-    paragraphs = F.split(text, r"\n[^\p{L}\p{N}\n]*+\n")
-    return F.array_distinct(F.concat(F.split(text, "\n"), paragraphs, F.array(text)))
+    """Sentences, lines, paragraphs and the whole."""
+    parts = [F.split(text, end) for end in (_SENTENCE_END, "\n", _PARAGRAPH_END)]
+    return F.array_distinct(F.concat(*parts, F.array(text)))
 
 
 def _words(text: Column) -> Column:

@@ -22,7 +22,9 @@ TEMPLATES = [(licence, bigrams(text)) for licence, text in COMMON_LICENCES]
 
 def plain_scan(text, threshold):
     matches = []
-    for own in map(bigrams, {*text.split("\n"), *re.split(r"\n[^\w\n]*\n", text), text}):
+    paragraphs = re.split(r"\n[^\w\n]*\n", text)
+    sentences = [sentence for part in paragraphs for sentence in re.split(r"[.!?]\s", part)]
+    for own in map(bigrams, {*sentences, *text.split("\n"), *paragraphs, text}):
         ranks = [
             (-2 * len(own & other) / (len(own) + len(other)), name) for name, other in TEMPLATES
         ]
@@ -68,6 +70,21 @@ def test_wrapped_headers_late_notices_and_odd_rows(spark):
     assert [row.licence for row in scanned] == ["GPL-3.0", "All-Rights-Reserved", None, None, None]
 
 
+def test_notices_within_a_line_and_spdx_tags(spark):
+    # The holder is made up.
+    cases = {
+        "Copyright 2020 Example Tools and its contributors. All rights reserved.": [
+            "All-Rights-Reserved"
+        ],
+        f"{prose(1, 40)}. Released under the\nMIT License. {prose(2, 40)}": ["MIT"],
+        f"// SPDX-License-Identifier: GPL-3.0-or-later\n{prose(3, 40)}": ["GPL-3.0"],
+        "// SPDX-License-Identifier: Zlib": [],
+        "Mind the terms. This is not released under the MIT License.": [],
+    }
+    scanned = scan_licences(table(spark, enumerate(cases))).orderBy("doc_id").collect()
+    assert [row.licences for row in scanned] == list(cases.values())
+
+
 def test_own_templates_no_templates_and_no_rows(spark):
     docs = table(spark, [(1, "free for all good uses")])
     own = [Template("Good", "Free for all good uses."), Template("Wordless", "...")]
