@@ -194,10 +194,14 @@ def _block_members(originals: DataFrame, similarity: Similarity) -> DataFrame:
     """A row per document and shared ``block``, with the block's ``shards`` and its ``pivot``.
 
     A document leaves a block if it could not link even to the member with the fewest own shingles.
+    Repeated rows are one member, which ``is_repeated``.
     """
     size = F.col("n_shingles")
-    members = originals.withColumn("block", F.explode(F.array_distinct("blocks"))).select(
-        "block", "doc_id", "version", size, "n_own", "typicality"
+    entries = originals.withColumn("block", F.explode(F.array_distinct("blocks")))
+    members = entries.groupBy("block", "doc_id", "version", size).agg(
+        F.min("n_own").alias("n_own"),
+        F.max("typicality").alias("typicality"),
+        (F.count("*") > 1).alias("is_repeated"),
     )
     members = members.withColumn("weight", size + DOCUMENT_WEIGHT)
     blocks = members.groupBy("block").agg(
@@ -254,11 +258,14 @@ def _stray_tiles(members: DataFrame, components: DataFrame, similarity: Similari
 
 def _join_tiles(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Links ``a``, ``b`` that connect the groups in each tile. Small tiles travel in bundles."""
-    count, weight = tiles.agg(F.count("*"), F.coalesce(F.sum("weight"), F.lit(0))).first()
+    totals = tiles.agg(F.count("*"), F.coalesce(F.sum("weight"), F.lit(0)), F.max("is_repeated"))
+    count, weight, has_repeated_rows = totals.first()
     tasks = shuffle_partitions(texts.sparkSession)
     bundles = tasks * max(1, math.ceil(weight / similarity.tile_shingles / tasks))
     tiles = tiles.select("doc_id", "version", *_TILE, "is_stray", "group")
     filled = texts.join(broadcast_if_small(tiles, count), ["doc_id", "version"])
+    if has_repeated_rows:
+        filled = filled.distinct()
     first = F.pmod(F.xxhash64("block", "stray_shard"), F.lit(bundles))
     bundled = filled.withColumn("target", (first + F.col("shard")) % bundles)
     return exchange.deliver(bundled, partial(_join_bundle, similarity), tasks, "a long, b long")

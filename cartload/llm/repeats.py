@@ -74,7 +74,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, scratch_share: float = 1.
     spans = copies.unionByName(_repeated_spans(candidates, length, scratch_bytes))
 
     per_document = spans.groupBy("doc_id", "version")
-    found = per_document.agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    found = per_document.agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
     found = found.select("doc_id", "version", _merged(F.col("spans")).alias("removed"))
     rows = with_findings(docs, found.hint("shuffle_hash"))
     removed = F.coalesce("removed", F.array())

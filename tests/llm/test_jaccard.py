@@ -4,6 +4,7 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cartload.llm import queries
 from cartload.llm.jaccard import Similarity, drop_near_duplicates, jaccard_components, shingle_sets
@@ -74,6 +75,14 @@ def test_one_document_of_a_group_stays_with_all_its_columns(spark):
     assert sorted(map(tuple, kept.collect()), key=str) == sorted(rows[1:], key=str)
 
 
+def test_a_row_that_is_repeated_many_times_enters_its_tile_once(spark):
+    text = prose(1, 100)
+    repeated = spark.range(20_000).select(F.lit(1).cast("long"), F.lit(text))
+    docs = table(spark, [(0, edited(text, 0, 1)), (2, prose(2, 100))]).union(repeated)
+    sizes = jaccard_components(docs).groupBy("component_id").count()
+    assert dict(sizes.collect()) == {0: 20_001, 2: 1}
+
+
 def test_an_empty_table_has_no_components(spark):
     assert jaccard_components(table(spark, [])).collect() == []
 
