@@ -35,8 +35,9 @@ def expand_replies(turns: DataFrame, keep_unanswered: bool = False) -> DataFrame
 
     An example has its ``conv_id``, its ``n_turns``, the formatted ``text``, the loss mask as
     ``loss_start`` (from 0) and ``loss_length`` in code points, and ``is_whole`` if it holds the
-    entire conversation. With ``keep_unanswered``, a conversation that does not end with a reply
-    gets one more example, whole and with an empty mask, so that no turn is lost.
+    entire conversation. ``is_long`` marks the conversations whose examples several tasks share.
+    With ``keep_unanswered``, a conversation that does not end with a reply gets one more example,
+    whole and with an empty mask, so that no turn is lost.
 
     Null roles and texts are empty. Rows go by turn, null last, then by role and text; a repeated
     row is a turn of its own. Rows without a ``conv_id`` form one conversation. Other columns are
@@ -53,7 +54,9 @@ def expand_replies(turns: DataFrame, keep_unanswered: bool = False) -> DataFrame
     planned = conversations.withColumns({"ends": F.filter(places, ends_example)})
     planned = planned.withColumn("all_turns", F.size("turns"))
     is_long = F.size("ends") > EXAMPLES_PER_TASK
-    return _examples(planned.where(~is_long).unionByName(_in_shares(planned.where(is_long))))
+    short = planned.where(~is_long).withColumn("is_long", F.lit(False))
+    long = _in_shares(planned.where(is_long)).withColumn("is_long", F.lit(True))
+    return _examples(short.unionByName(long))
 
 
 def parse_turns(formatted: Column) -> Column:
@@ -80,7 +83,12 @@ def audit_examples(examples: DataFrame) -> DataFrame:
     ``turns_sha256`` covers each role and text, a line feed after either. ``loss_sha256`` covers
     the trainable texts in order. They prove that formatting lost nothing and masked the replies.
     """
+    # The examples of a short conversation still lie together, so only the others are shuffled.
+    is_long = F.col("is_long")
+    return _digests(examples.where(~is_long)).union(_digests(examples.where(is_long)))
 
+
+def _digests(examples: DataFrame) -> DataFrame:
     def as_lines(turn: Column) -> Column:
         return F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n"))
 
@@ -138,6 +146,9 @@ def _examples(planned: DataFrame) -> DataFrame:
         F.concat_ws("", F.transform(F.slice("turns", 1, "n_turns"), formatted)).alias("text"),
         F.when(last.role == ASSISTANT, F.length(last.text)).otherwise(0).alias("loss_length"),
         (F.col("n_turns") == F.col("all_turns")).alias("is_whole"),
+        "is_long",
     )
     start = (F.length("text") - len(TURN_END) - F.col("loss_length")).alias("loss_start")
-    return examples.select("conv_id", "n_turns", "text", start, "loss_length", "is_whole")
+    return examples.select(
+        "conv_id", "n_turns", "text", start, "loss_length", "is_whole", "is_long"
+    )

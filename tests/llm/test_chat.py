@@ -73,5 +73,18 @@ def test_a_long_conversation_is_shared_out_and_stays_whole(spark):
     assert (audit.n_turns, audit.loss_chars) == (120, sum(len(text) for _, text in turns[1::2]))
 
 
+def test_the_audit_is_the_same_for_examples_that_were_saved(spark, tmp_path):
+    rows = [
+        (length, at, "assistant" if at % 2 else "user", f"turn {at}")
+        for length in (1, 4, 2 * chat.EXAMPLES_PER_TASK, 2 * chat.EXAMPLES_PER_TASK + 1)
+        for at in range(length)
+    ]
+    examples = chat.expand_replies(table(spark, rows, TURNS), keep_unanswered=True)
+    examples.repartition(3).write.parquet(path := str(tmp_path / "examples"))
+    direct = sorted(chat.audit_examples(examples).collect())
+    assert direct == sorted(chat.audit_examples(spark.read.parquet(path)).collect())
+    assert [row.n_turns for row in direct] == sorted({row[0] for row in rows})
+
+
 def test_an_empty_table_gives_no_examples(spark):
     assert chat.audit_examples(chat.expand_replies(table(spark, [], TURNS))).collect() == []
