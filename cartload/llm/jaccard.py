@@ -6,10 +6,12 @@
 3. A document joins one block for each of those rare shingles: that of the shingle's first holder.
    Similar documents are then sure to meet, and a family of near copies shares very few blocks.
 4. Signature trees join the documents of each block. Large blocks are cut into tiles.
-5. Tiles report only enough links to connect their groups, and these become components.
+5. For components, tiles report only enough links to connect their groups. For pairs, they report
+   all.
 """
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -18,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from cartload.llm import exchange
 from cartload.llm.arrays import (
@@ -51,6 +54,8 @@ _PROFILES = (
     "doc_id long, version long, n_shingles long, sum_a long, sum_b long, "
     "n_own long, typicality double, blocks array<long>"
 )
+_LINKS = pa.schema({"a": pa.int64(), "b": pa.int64()})
+_PAIRS = _LINKS.append(pa.field("jaccard", pa.float64()))
 _SET = ["n_shingles", "sum_a", "sum_b"]
 _TILE = ["block", "shard", "stray_shard"]
 
@@ -80,19 +85,8 @@ def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity()) -
     nothing and has a null component. Texts of any length count whole, other columns are ignored,
     and an empty table gives no rows.
     """
-    if not 0 < similarity.threshold <= 1:
-        raise ValueError("the threshold must be above 0 and at most 1")
     texts = identified(docs)
-    size = text_bytes(texts)
-    census = take_census(
-        spread(texts, size),
-        partial(_shingle_keys, similarity),
-        partial(_profiles, similarity),
-        _PROFILES,
-        size,
-        BYTES_PER_WORD,
-    )
-    profiles = Stored(census).rows
+    profiles = _take_profiles(texts, similarity).rows
     with Stored(_with_originals(profiles)) as candidates:
         components = _components(candidates, texts, similarity)
     labelled = profiles.join(components, F.col("doc_id") == F.col("node"), "left")
@@ -100,6 +94,26 @@ def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity()) -
     return labelled.select("doc_id", "n_shingles", component)
 
 
+def jaccard_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The links themselves: ids ``a`` and ``b``, the smaller first, and their exact ``jaccard``.
+
+    Documents with equal sets are a class, for which the least id stands. Every other member is
+    paired with that id alone, at a similarity of 1. All links between classes are listed, so a
+    family of near copies gives the square of its size, which ``jaccard_components`` avoids.
+
+    Sets are as in that function. Rows without words or without an id are in no pair. Rows that
+    share an id are one document, with the best similarity of their texts. Other columns are
+    ignored, and an empty table gives no rows.
+    """
+    texts, is_original = identified(docs), F.col("doc_id") == F.col("original")
+    with _take_profiles(texts, similarity) as profiles:
+        candidates = Stored(_with_originals(profiles)).rows
+    members = Stored(_block_members(candidates.where(is_original), similarity)).rows
+    pairs = _join_tiles(_pair_tiles(members), texts, similarity, _all_links, _PAIRS)
+    copies = candidates.where(~is_original).select("original", "doc_id", F.lit(1.0))
+    return pairs.union(copies).groupBy("a", "b").agg(F.max("jaccard").alias("jaccard"))
+
+
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep the rows with the least ``doc_id`` of each component, and the rows without an id."""
     components = jaccard_components(docs, similarity)
@@ -122,6 +136,14 @@ def shingle_sets(texts: list[bytes], length: int) -> list[np.ndarray]:
     return sets
 
 
+def _take_profiles(texts: DataFrame, similarity: Similarity) -> Stored:
+    if not 0 < similarity.threshold <= 1:
+        raise ValueError("the threshold must be above 0 and at most 1")
+    size = text_bytes(texts)
+    keys, profiles = partial(_shingle_keys, similarity), partial(_profiles, similarity)
+    return Stored(take_census(spread(texts, size), keys, profiles, _PROFILES, size, BYTES_PER_WORD))
+
+
 def _shingle_keys(similarity: Similarity, rows: pa.RecordBatch) -> Keys:
     sets = shingle_sets(utf8(rows["text"]), similarity.shingle_words)
     sizes = np.array([len(shingles) for shingles in sets])
@@ -169,12 +191,13 @@ def _components(candidates: DataFrame, texts: DataFrame, similarity: Similarity)
     is_original = F.col("doc_id") == F.col("original")
     copies = candidates.where(~is_original).select("doc_id", "original").toDF("a", "b")
     with Stored(_block_members(candidates.where(is_original), similarity)) as members:
-        links = _join_tiles(_shard_tiles(members), texts, similarity)
+        links = _join_tiles(_shard_tiles(members), texts, similarity, _connecting_links, _LINKS)
         components = connected_components(copies.union(links))
         split = members.where(F.col("shards") > 1)
         if split.isEmpty():
             return components
-        links = _join_tiles(_stray_tiles(split, components, similarity), texts, similarity)
+        tiles = _stray_tiles(split, components, similarity)
+        links = _join_tiles(tiles, texts, similarity, _connecting_links, _LINKS)
         return connected_components(components.toDF("a", "b").union(links))
 
 
@@ -256,8 +279,22 @@ def _stray_tiles(members: DataFrame, components: DataFrame, similarity: Similari
     return side(strays, "stray_shard", "shard").unionByName(side(members, "shard", "stray_shard"))
 
 
-def _join_tiles(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links ``a``, ``b`` that connect the groups in each tile. Small tiles travel in bundles."""
+def _pair_tiles(members: DataFrame) -> DataFrame:
+    """Each shard of a block against itself and against every later one."""
+    own, other = _own_shard("shards"), F.col("other")
+    placed = members.withColumn("other", F.explode(_all_shards("shards")))
+    tile = {"shard": F.least(own, other), "stray_shard": F.greatest(own, other)}
+    return placed.withColumns({**tile, "is_stray": own > other, "group": F.col("doc_id")})
+
+
+def _join_tiles(
+    tiles: DataFrame,
+    texts: DataFrame,
+    similarity: Similarity,
+    report: Callable[[Similarity, pa.Table], pa.Table],
+    schema: pa.Schema,
+) -> DataFrame:
+    """Fill the tiles with their texts and ``report`` their links. Small tiles travel in bundles."""
     totals = tiles.agg(F.count("*"), F.coalesce(F.sum("weight"), F.lit(0)), F.max("is_repeated"))
     count, weight, has_repeated_rows = totals.first()
     tasks = shuffle_partitions(texts.sparkSession)
@@ -268,19 +305,34 @@ def _join_tiles(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> D
         filled = filled.distinct()
     first = F.pmod(F.xxhash64("block", "stray_shard"), F.lit(bundles))
     bundled = filled.withColumn("target", (first + F.col("shard")) % bundles)
-    return exchange.deliver(bundled, partial(_join_bundle, similarity), tasks, "a long, b long")
+    columns = from_arrow_schema(schema).toDDL()
+    return exchange.deliver(bundled, partial(report, similarity), tasks, columns)
+
+
+def _connecting_links(similarity: Similarity, bundle: pa.Table) -> pa.Table:
+    """A link from each group to the one that it has become part of."""
+    links = [np.empty((2, 0), np.int64)]
+    for before, join in _joins(similarity, bundle, merges=True):
+        links.append(np.stack([before, join.groups])[:, before != join.groups])
+    return pa.table(list(np.concatenate(links, axis=1).copy()), schema=_LINKS)
+
 
+def _all_links(similarity: Similarity, bundle: pa.Table) -> pa.Table:
+    links = [link for _, join in _joins(similarity, bundle, merges=False) for link in join.links]
+    return pa.Table.from_struct_array(pa.array(links, pa.struct(_PAIRS)))
 
-def _join_bundle(similarity: Similarity, bundle: pa.Table) -> pa.Table:
+
+def _joins(
+    similarity: Similarity, bundle: pa.Table, merges: bool
+) -> Iterator[tuple[np.ndarray, SignatureJoin]]:
+    """For each tile of a bundle, its groups as they came and its finished join."""
     bundle = bundle.sort_by([(name, "ascending") for name in _TILE])
     texts, groups, is_stray = utf8(bundle["text"]), bundle["group"], bundle["is_stray"]
-    links = [np.empty((2, 0), np.int64)]
     for start, count in zip(*runs(*(bundle[name].to_numpy() for name in _TILE)), strict=True):
         tile = slice(start, start + count)
         before, sides = groups[tile].to_numpy(), is_stray[tile].to_numpy()
         sets = shingle_sets(texts[tile], similarity.shingle_words)
-        join = SignatureJoin(sets, before, similarity.ratio)
+        join = SignatureJoin(sets, before, similarity.ratio, merges)
         trees = [join.tree(np.flatnonzero(side)) for side in (sides, ~sides) if side.any()]
         join.traverse(trees[0], trees[-1])
-        links.append(np.stack([before, join.groups])[:, before != join.groups])
-    return pa.table(list(np.concatenate(links, axis=1).copy()), ["a", "b"])
+        yield before, join

@@ -37,12 +37,22 @@ class Node:
 class SignatureJoin:
     """Merges the ``groups`` of any two ``sets`` that it finds similar.
 
-    A set is an ascending array of distinct tokens, and is not empty.
+    A set is an ascending array of distinct tokens, and is not empty. ``links`` lists the pairs
+    found, by their groups as given, with their similarity. Without ``merges``, the groups stay as
+    they are, and so all similar pairs of different groups are found.
     """
 
-    def __init__(self, sets: Sequence[np.ndarray], groups: np.ndarray, threshold: Fraction) -> None:
+    def __init__(
+        self,
+        sets: Sequence[np.ndarray],
+        groups: np.ndarray,
+        threshold: Fraction,
+        merges: bool = True,
+    ) -> None:
         self.groups = groups.copy()
+        self.links: list[tuple[int, int, float]] = []
         self.comparisons = 0
+        self._given_groups, self._merges = groups, merges
         self._sets = sets
         self._sizes = np.array([len(tokens) for tokens in sets])
         self._part, self._whole = threshold.as_integer_ratio()
@@ -102,14 +112,20 @@ class SignatureJoin:
         is_open &= self.groups[column] != self.groups[rights]
         at_left, at_right = np.nonzero(is_open & (column < rights) if is_same else is_open)
         for one, other in zip(lefts[at_left].tolist(), rights[at_right].tolist(), strict=True):
-            if self.groups[one] != self.groups[other] and self._are_similar(one, other):
-                kept, merged = sorted((self.groups[one], self.groups[other]))
-                self.groups[self.groups == merged] = kept
+            if self.groups[one] != self.groups[other]:
+                self._compare(one, other)
 
-    def _are_similar(self, one: int, other: int) -> bool:
+    def _compare(self, one: int, other: int) -> None:
         self.comparisons += 1
-        overlap = np.intersect1d(self._sets[one], self._sets[other], assume_unique=True)
-        return self._suffices(len(overlap), self._sizes[one] + self._sizes[other])
+        overlap = len(np.intersect1d(self._sets[one], self._sets[other], assume_unique=True))
+        both_sizes = self._sizes[one] + self._sizes[other]
+        if not self._suffices(overlap, both_sizes):
+            return
+        ends = sorted(self._given_groups[[one, other]].tolist())
+        self.links.append((*ends, overlap / (both_sizes - overlap)))
+        if self._merges:
+            kept, merged = sorted((self.groups[one], self.groups[other]))
+            self.groups[self.groups == merged] = kept
 
 
 def _ones(bitmaps: np.ndarray) -> np.ndarray:

@@ -34,12 +34,26 @@ def plain_words(text: str | None) -> list[bytes]:
     return re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
 
 
+def plain_shingles(text: str | None) -> frozenset[tuple[bytes, ...]]:
+    words = plain_words(text)
+    return frozenset(tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words))))
+
+
+def plain_pairs(texts: dict[int, str | None]) -> list[tuple[int, int, float]]:
+    """Each copy with the first of its class, and all similar pairs of such firsts."""
+    firsts, pairs = {}, []
+    for doc_id in sorted(texts):
+        if (own := plain_shingles(texts[doc_id])) and firsts.setdefault(own, doc_id) != doc_id:
+            pairs.append((firsts[own], doc_id, 1.0))
+    for (left, a), (right, b) in itertools.combinations(firsts.items(), 2):
+        if (jaccard := len(left & right) / len(left | right)) >= 0.75:
+            pairs.append((a, b, jaccard))
+    return sorted(pairs)
+
+
 def plain_components(texts: dict[int, str | None]) -> dict[int, tuple[int, int]]:
     """Each document's number of shingles and its component, from a comparison of all pairs."""
-    sets = {}
-    for doc_id, text in texts.items():
-        words = plain_words(text)
-        sets[doc_id] = {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))}
+    sets = {doc_id: plain_shingles(text) for doc_id, text in texts.items()}
     component = {doc_id: doc_id for doc_id in texts}
     for (a, left), (b, right) in itertools.combinations(sets.items(), 2):
         if left and 4 * min(len(left), len(right)) >= 3 * max(len(left), len(right)):

@@ -7,10 +7,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartload.llm import queries
-from cartload.llm.jaccard import Similarity, drop_near_duplicates, jaccard_components, shingle_sets
+from cartload.llm.jaccard import (
+    Similarity,
+    drop_near_duplicates,
+    jaccard_components,
+    jaccard_pairs,
+    shingle_sets,
+)
 from cartload.llm.signature_tree import SignatureJoin
 from cartload.llm.tables import read_table
-from tests.llm.corpus import edited, plain_components, prose, table
+from tests.llm.corpus import edited, plain_components, plain_pairs, prose, table
 
 
 def by_id(components):
@@ -48,6 +54,20 @@ def test_families_chains_and_boilerplate_match_all_pairs(spark, tile_shingles):
     assert found == plain_components(texts)
 
 
+def test_pairs_list_every_link_between_classes_across_tiles(spark):
+    base, chain = prose(1, 120), prose(3, 300).split()
+    texts = [
+        *(edited(base, seed, 1 + seed % 4) for seed in range(60)),
+        *(" ".join(chain[start : start + 100]) for start in range(0, 200, 5)),
+        *[base] * 20,
+        *(None, "", "Two WORDS", "two words"),
+    ]
+    texts = {(37 * at) % 1009 - 500: text for at, text in enumerate(texts)}
+    docs = table(spark, [*texts.items(), *texts.items(), (None, base)])
+    found = jaccard_pairs(docs, Similarity(tile_shingles=4_000))
+    assert sorted(found.collect()) == plain_pairs(texts)
+
+
 def test_the_threshold_is_inclusive_and_odd_texts_have_defined_sets(spark):
     words = [f"w{number}" for number in range(104)]
     texts = {
@@ -83,8 +103,9 @@ def test_a_row_that_is_repeated_many_times_enters_its_tile_once(spark):
     assert dict(sizes.collect()) == {0: 20_001, 2: 1}
 
 
-def test_an_empty_table_has_no_components(spark):
-    assert jaccard_components(table(spark, [])).collect() == []
+@pytest.mark.parametrize("join", [jaccard_components, jaccard_pairs])
+def test_an_empty_table_has_no_components_or_pairs(spark, join):
+    assert join(table(spark, [])).collect() == []
 
 
 def test_a_family_of_near_copies_takes_one_comparison_per_member():
