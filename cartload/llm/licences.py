@@ -1,13 +1,14 @@
 """Find licence texts and notices by the Dice coefficient of word bigrams.
 
 The scan is one projection of built-in functions, with the templates as a constant. It has no
-join and no shuffle. Two exact bounds spare most of the work: a text must hold one of a few anchor
-words, and a passage is compared only with templates of about its size.
+join and no shuffle. Exact bounds spare most of the work: a text must hold an anchor word of a
+template and enough of its bigrams, and a passage is compared only with templates of about its size.
+Windows are scored from running counts, so their cost does not grow with their width.
 """
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +23,11 @@ MAX_TEMPLATE_CHARACTERS = 8_000_000
 # A line of only comment marks also ends a paragraph.
 _PARAGRAPH_END = r"\n[^\p{L}\p{N}\n]*+\n"
 _SENTENCE_END = rf"[.!?]\s|{_PARAGRAPH_END}"
-_COMPILED = "array<struct<licence: string, bigrams: array<string>, least: int, most: int>>"
+_DENIAL = r"(^| )(not|never|nor|no longer|(is|are|was|were)n t)$"
+_COMPILED = """array<struct<
+    licence: string, bigrams: array<string>, anchors: array<string>,
+    width: int, least: int, most: int>>"""
+_FINDINGS = "array<struct<rank: double, licence: string>>"
 
 
 def scan_licences(
@@ -30,9 +35,13 @@ def scan_licences(
 ) -> DataFrame:
     """Add to every row the ``licences`` in its ``text``, the best ``licence`` and its ``dice``.
 
-    Every sentence, line and paragraph and the whole text is a passage. It takes the licence of the
-    template closest to it, if their Dice coefficient reaches ``threshold``. Case, punctuation and
-    the spelling of "licence" do not count. Ties go to the first identifier in alphabetical order.
+    A template is compared with every sentence, line and paragraph, with the whole text, and with
+    every window of as many words as it has. They match if their Dice coefficient reaches
+    ``threshold``. Case, punctuation and the spelling of "licence" do not count. Ties go to the
+    first identifier in alphabetical order.
+
+    Licences resemble each other, so a match is left out if better ones cover half of it. So is one
+    that its sentence denies just before, as in "not released under".
 
     A text without a match, such as a null or empty one, has no licences and null in the other two
     columns. Each row is scanned on its own, whatever its length. Columns with the added names are
@@ -41,17 +50,17 @@ def scan_licences(
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     compiled = _compile(docs.sparkSession, templates, Fraction(str(threshold)))
+    compiled = [template | {"anchors": _anchors(template)} for template in compiled]
     catalogue = F.from_json(F.lit(json.dumps(compiled)), _COMPILED)
-    anchors = sorted({word for template in compiled for word in _anchors(template)})
+    anchors = sorted({word for template in compiled for word in template["anchors"]})
+    text = F.col("text")
 
-    def is_anchored(words: Column) -> Column:
-        return F.exists(words, lambda word: word.isin(anchors))
+    def scan(present: Column) -> Column:
+        anchored = F.filter(catalogue, lambda other: F.arrays_overlap(present, other.anchors))
+        return F.when(F.size(present) > 0, _findings(text, anchored, threshold))
 
-    text = F.col("text")
-    passages = F.filter(F.transform(_passages(text), _words), is_anchored)
-    closest = F.transform(F.transform(passages, _bigrams), lambda own: _closest(own, catalogue))
-    matches = F.filter(closest, lambda match: -match.rank >= threshold)
-    found = F.when(is_anchored(_words(text)), matches).otherwise(F.array())
+    present = F.array_distinct(F.filter(_words(text), lambda word: word.isin(anchors)))
+    found = F.coalesce(_let(present, scan), F.array())
     scanned = docs.select(F.struct("*").alias("row"), found.alias("matches"))
 
     best = F.array_min("matches")
@@ -59,10 +68,13 @@ def scan_licences(
     return restored(scanned, {"licence": best.licence, "dice": -best.rank, "licences": licences})
 
 
-def _passages(text: Column) -> Column:
-    """Sentences, lines, paragraphs and the whole."""
-    parts = [F.split(text, end) for end in (_SENTENCE_END, "\n", _PARAGRAPH_END)]
-    return F.array_distinct(F.concat(*parts, F.array(text)))
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _record(**fields: Column) -> Column:
+    return F.struct(*(column.alias(name) for name, column in fields.items()))
 
 
 def _words(text: Column) -> Column:
@@ -70,22 +82,212 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(spelled, F.lit(r"[\p{L}\p{N}]++"), 0)
 
 
-def _bigrams(words: Column) -> Column:
+def _pairs(words: Column) -> Column:
+    """The bigrams in their order, with repeats. A ``start`` and a ``width`` are counted in these."""
     following = F.slice(words, 2, F.size(words))
-    pairs = F.transform(following, lambda word, at: F.concat_ws(" ", F.get(words, at), word))
-    return F.array_distinct(pairs)
+    return F.transform(following, lambda word, at: F.concat_ws(" ", F.get(words, at), word))
+
+
+def _findings(text: Column, templates: Column, threshold: float) -> Column:
+    """Each ``licence`` that a text states, with minus its Dice as ``rank``. May be null if none."""
+
+    def with_pairs(pairs: Column) -> Column:
+        def compare(candidates: Column) -> Column:
+            passages = _passage_matches(text, pairs, candidates, threshold)
+            matches = F.concat(passages, _window_matches(pairs, candidates, threshold))
+            return F.when(F.size(candidates) > 0, _stated(matches, text, pairs, candidates))
+
+        return _let(_let(F.array_distinct(pairs), within_reach), compare)
+
+    def within_reach(own: Column) -> Column:
+        return F.filter(
+            templates,
+            lambda other: (F.size(own) >= other.least)
+            & (F.size(F.array_intersect(own, other.bigrams)) >= other.least),
+        )
+
+    return _let(_let(_words(text), _pairs), with_pairs)
+
+
+def _dice(common: Column, size: Column, template: Column) -> Column:
+    return 2 * common / (size + F.size(template.bigrams))
+
+
+def _match(template: Column, number: Column, dice: Column, start: Column, width: Column) -> Column:
+    """A match with the template of that ``number``. Better ones sort first, then wider ones."""
+    return _record(
+        rank=-dice,
+        narrowness=-width,
+        licence=template.licence,
+        start=start,
+        width=width,
+        number=number,
+    )
+
+
+def _spans(text: Column, end: str) -> Column:
+    """The ``start`` and ``width`` of the parts of a text that have a bigram."""
+    counts = F.transform(F.split(text, end), lambda part: F.size(_words(part)))
+    widths = F.transform(
+        F.array_remove(counts, 0),
+        lambda count: F.concat(F.array(count - 1), F.array_repeat(F.lit(0), count - 1)),
+    )
+    spans = F.transform(F.flatten(widths), lambda width, at: _record(start=at, width=width))
+    return F.filter(spans, lambda span: span.width > 0)
+
+
+def _passage_matches(text: Column, pairs: Column, templates: Column, threshold: float) -> Column:
+    """The matches of sentences, lines, paragraphs and the whole with their closest templates."""
+
+    def closest(span: Column) -> Column:
+        def compare(own: Column, other: Column, number: Column) -> Column:
+            dice = _dice(F.size(F.array_intersect(own, other.bigrams)), F.size(own), other)
+            fits = F.size(own).between(other.least, other.most)
+            return F.when(fits, _match(other, number, dice, span.start, span.width))
+
+        return _let(
+            F.array_distinct(F.slice(pairs, span.start + 1, span.width)),
+            lambda own: F.array_min(F.transform(templates, lambda one, at: compare(own, one, at))),
+        )
+
+    parts = [_spans(text, end) for end in (_SENTENCE_END, "\n", _PARAGRAPH_END)]
+    whole = F.array(_record(start=F.lit(0), width=F.size(pairs)))
+    matches = F.transform(F.concat(*parts, whole), closest)
+    return F.filter(matches, lambda match: -match.rank >= threshold)
+
+
+def _window_matches(pairs: Column, templates: Column, threshold: float) -> Column:
+    """The matches of each template with all the windows of its own width."""
+
+    def slide(index: Column, template: Column, number: Column) -> Column:
+        common, sizes = (
+            _distinct_per_window(entries.places, template.width, F.size(pairs))
+            for entries in (_entries_of(index, template.bigrams), index)
+        )
+        scores = F.zip_with(common, sizes, lambda shared, size: _dice(shared, size, template))
+        matches = F.transform(
+            scores,
+            lambda dice, start: F.when(
+                dice >= threshold, _match(template, number, dice, start, template.width)
+            ),
+        )
+        found = F.filter(matches, lambda match: match.isNotNull())
+        return F.when(template.width <= F.size(pairs), found).otherwise(F.array())
+
+    return _let(
+        _index(pairs),
+        lambda index: F.flatten(F.transform(templates, lambda one, at: slide(index, one, at))),
+    )
+
+
+def _index(pairs: Column) -> Column:
+    """Each different ``bigram`` with its ascending ``places``."""
+
+    def grouped(entries: Column) -> Column:
+        def stop(entry: Column, at: Column) -> Column:
+            goes_on = F.get(entries, at + 1).bigram == entry.bigram
+            return F.when(goes_on, 0).otherwise(at + 1)
+
+        def group(start: Column, size: Column, _: Column) -> Column:
+            places = F.slice(entries, start + 1, size).place
+            return _record(bigram=F.get(entries, start).bigram, places=places)
+
+        return _per_stretch(F.array_remove(F.transform(entries, stop), 0), group)
+
+    placed = F.transform(pairs, lambda bigram, at: _record(bigram=bigram, place=at))
+    return _let(F.sort_array(placed), grouped)
+
+
+def _entries_of(index: Column, bigrams: Column) -> Column:
+    """The index's entries for ``bigrams``: sorting puts each right behind an empty marker."""
+    nowhere = F.array().cast("array<int>")
+    markers = F.transform(bigrams, lambda bigram: _record(bigram=bigram, places=nowhere))
+    return _let(
+        F.sort_array(F.concat(index, markers)),
+        lambda both: F.filter(both, lambda entry, at: F.get(both, at - 1).bigram == entry.bigram),
+    )
+
+
+def _distinct_per_window(places: Column, width: Column, total: Column) -> Column:
+    """For each window over ``total`` places, how many of the lists in ``places`` reach into it.
+
+    That is how often a list has come into the sliding window, less how often one has gone out.
+    """
+
+    def crossings_before(neighbour: int) -> Column:
+        def apart(own: Column) -> Column:
+            return F.filter(
+                own,
+                lambda one, at: F.coalesce(F.abs(F.get(own, at + neighbour) - one), width) >= width,
+            )
+
+        crossings = F.concat(F.sort_array(F.flatten(F.transform(places, apart))), F.array(total))
+        stops = F.transform(crossings, lambda place: place + 1)
+        return F.flatten(_per_stretch(stops, lambda _, size, count: F.array_repeat(count, size)))
+
+    windows = total - width + 1
+    came = F.slice(crossings_before(-1), width + 1, windows)
+    gone = F.slice(crossings_before(1), 1, windows)
+    return F.zip_with(came, gone, lambda entered, left: entered - left)
+
+
+def _per_stretch(stops: Column, use: Callable[[Column, Column, Column], Column]) -> Column:
+    """``use(start, size, number)`` for the stretches from 0 that end at the ascending ``stops``."""
+
+    def stretches(borders: Column) -> Column:
+        return F.transform(
+            F.slice(borders, 2, F.size(borders)),
+            lambda stop, at: use(F.get(borders, at), stop - F.get(borders, at), at),
+        )
+
+    return _let(F.concat(F.array(F.lit(0)), stops), stretches)
+
+
+def _stated(matches: Column, text: Column, pairs: Column, templates: Column) -> Column:
+    """The findings of those matches that are neither denied nor half covered by better ones.
+
+    A match covers the text from the first bigram that it shares with its template to the last new
+    one, so a window that juts out hides nothing beside it.
+    """
+
+    def marks(mark: str, count: Column) -> Column:
+        return F.repeat(F.lit(mark), count).cast("binary")
+
+    def weigh(depths: Column, state: Column, match: Column) -> Column:
+        own = F.slice(pairs, match.start + 1, match.width)
 
+        def ends(shared: Column) -> Column:
+            places = (F.array_position(own, F.element_at(shared, end)) for end in (1, -1))
+            return F.array(*(match.start + place.cast("int") - 1 for place in places))
 
-def _closest(bigrams: Column, catalogue: Column) -> Column:
-    """The best ``licence`` among templates of a fitting size, with minus its Dice as ``rank``."""
+        def accept(ends: Column) -> Column:
+            first, last = ends[0], ends[1]
+            depth = F.get(depths, first)
+            lead = F.when(depth > 1, F.get(pairs, first - 2)).when(
+                depth == 1, F.substring_index(F.get(pairs, first - 1), " ", 1)
+            )
+            finding = _record(rank=match.rank, licence=match.licence)
+            found = F.array_union(state.found, F.array(finding))
+            return _record(
+                covered=F.overlay(state.covered, marks("x", last - first + 1), first + 1),
+                found=F.when(lead.rlike(_DENIAL), state.found).otherwise(found),
+            )
 
-    def compare(template: Column) -> Column:
-        common = F.size(F.array_intersect(bigrams, template.bigrams))
-        dice = 2 * common / (F.size(bigrams) + F.size(template.bigrams))
-        return F.struct((-dice).alias("rank"), template.licence.alias("licence"))
+        below = F.substring(state.covered, match.start + 1, match.width).cast("string")
+        is_free = 2 * F.length(F.replace(below, F.lit("-"))) < match.width
+        shared = F.array_intersect(own, F.get(templates, match.number).bigrams)
+        return F.when(is_free, _let(_let(shared, ends), accept)).otherwise(state)
 
-    candidates = F.filter(catalogue, lambda other: F.size(bigrams).between(other.least, other.most))
-    return F.array_min(F.transform(candidates, compare))
+    # A word's depth is the number of words before it in its sentence.
+    sentences = F.transform(F.split(text, _SENTENCE_END), _words)
+    depths = F.flatten(F.transform(sentences, lambda words: F.transform(words, lambda _, at: at)))
+    blank = _record(covered=marks("-", F.size(pairs)), found=F.array().cast(_FINDINGS))
+    return _let(
+        depths,
+        lambda known: F.aggregate(
+            F.sort_array(matches), blank, lambda state, match: weigh(known, state, match)
+        ),
+    ).found
 
 
 def _compile(spark: SparkSession, templates: Sequence[Template], threshold: Fraction) -> list[dict]:
@@ -97,17 +299,18 @@ def _compile(spark: SparkSession, templates: Sequence[Template], threshold: Frac
         raise ValueError(f"the templates exceed {MAX_TEMPLATE_CHARACTERS} characters")
     texts = F.from_json(F.lit(json.dumps([text for _, text in templates])), "array<string>")
     one_row = spark.range(1, numPartitions=1)
-    sets = one_row.select(F.transform(F.transform(texts, _words), _bigrams)).first()[0]
+    wordings = one_row.select(F.transform(F.transform(texts, _words), _pairs)).first()[0]
     ratio = threshold / (2 - threshold)
     return [
         {
             "licence": template.licence,
             "bigrams": bigrams,
+            "width": len(pairs),
             "least": math.ceil(len(bigrams) * ratio),
             "most": math.floor(len(bigrams) / ratio),
         }
-        for template, bigrams in zip(templates, sets, strict=True)
-        if bigrams
+        for template, pairs in zip(templates, wordings, strict=True)
+        if (bigrams := sorted(set(pairs)))
     ]
 
 

@@ -13,24 +13,53 @@ from cartload.llm.tables import read_table
 from tests.llm.corpus import edited, prose, table
 
 
+def words_of(text):
+    return re.findall(r"[^\W_]+", text.lower().replace("licenc", "licens"))
+
+
 def bigrams(text):
-    return set(itertools.pairwise(re.findall(r"[^\W_]+", text.lower().replace("licenc", "licens"))))
+    return list(itertools.pairwise(words_of(text)))
 
 
-TEMPLATES = [(licence, bigrams(text)) for licence, text in COMMON_LICENCES]
+TEMPLATES = [(one, set(bigrams(one.text)), len(bigrams(one.text))) for one in COMMON_LICENCES]
 
 
-def plain_scan(text, threshold):
-    matches = []
+def spans(parts):
+    borders = itertools.accumulate((len(words_of(part)) for part in parts), initial=0)
+    return {(start, stop - 1) for start, stop in itertools.pairwise(borders) if stop > start}
+
+
+def plain_matches(text, threshold):
+    pairs = bigrams(text)
     paragraphs = re.split(r"\n[^\w\n]*\n", text)
     sentences = [sentence for part in paragraphs for sentence in re.split(r"[.!?]\s", part)]
-    for own in map(bigrams, {*sentences, *text.split("\n"), *paragraphs, text}):
-        ranks = [
-            (-2 * len(own & other) / (len(own) + len(other)), name) for name, other in TEMPLATES
-        ]
-        matches += [min(ranks)] * (-min(ranks)[0] >= threshold)
+    units = set().union(*map(spans, (sentences, text.split("\n"), paragraphs, [text])))
+
+    def compare(start, stop, template, other):
+        own = set(pairs[start:stop])
+        dice = 2 * len(own & other) / (len(own) + len(other))
+        return [(-dice, start - stop, template.licence, start, stop, other)] * (dice >= threshold)
+
+    for unit in units:
+        found = [match for one, other, _ in TEMPLATES for match in compare(*unit, one, other)]
+        yield from sorted(found, key=lambda match: match[:-1])[:1]
+    for template, other, width in TEMPLATES:
+        # No window shares more with a template than the whole text does.
+        if 2 * len(other.intersection(pairs)) / len(other) >= threshold:
+            for start in range(len(pairs) - width + 1):
+                yield from compare(start, start + width, template, other)
+
+
+def plain_scan(text, threshold):
+    pairs, covered, matches = bigrams(text), set(), []
+    ranked = sorted(plain_matches(text, threshold), key=lambda match: match[:-1])
+    for rank, _, licence, start, stop, other in ranked:
+        if 2 * len(covered.intersection(range(start, stop))) < stop - start:
+            shared = [pairs.index(pair, start) for pair in other.intersection(pairs[start:stop])]
+            covered.update(range(min(shared), max(shared) + 1))
+            matches.append((rank, licence))
     rank, licence = min(matches, default=(None, None))
-    return licence, rank and -rank, sorted({name for _, name in matches})
+    return licence, rank and -rank, sorted({name for *_, name in matches})
 
 
 def findings(scanned):
@@ -85,6 +114,29 @@ def test_notices_within_a_line_and_spdx_tags(spark):
     assert [row.licences for row in scanned] == list(cases.values())
 
 
+def test_a_notice_inside_a_longer_sentence_gives_its_own_licence_only(spark):
+    # The holder and the statements are made up.
+    gpl = "is licensed under the GNU General Public License, version 3"
+    cases = {
+        "This project is licensed under the MIT License.": ["MIT"],
+        "Copyright 2020 Example Inc, released under the MIT License, see the file": ["MIT"],
+        f"{prose(1, 40)} {gpl} {prose(2, 40)}": ["GPL-3.0"],
+        f"{gpl} " * 500: ["GPL-3.0"],
+        f"The code {gpl} and the art is released under CC BY-NC 4.0": ["CC-BY-NC-4.0", "GPL-3.0"],
+        "Use it or not. Released under the MIT License since the first day": ["MIT"],
+        "This tool of ours is no longer licensed under the Apache License, Version 2.0": [],
+    }
+    scanned = scan_licences(table(spark, enumerate(cases))).orderBy("doc_id").collect()
+    assert [row.licences for row in scanned] == list(cases.values())
+    assert {row.dice for row in scanned if row.licences} == {1.0}
+
+
+def test_a_paragraph_is_found_in_a_text_on_one_line(spark):
+    lines = [f"{prose(1, 90)} {text} {prose(2, 90)}".split() for text in PARAGRAPHS.values()]
+    found = findings(scan_licences(table(spark, enumerate(map(" ".join, lines)))))
+    assert found == {key: (name, 1.0, [name]) for key, name in enumerate(PARAGRAPHS)}
+
+
 def test_own_templates_no_templates_and_no_rows(spark):
     docs = table(spark, [(1, "free for all good uses")])
     own = [Template("Good", "Free for all good uses."), Template("Wordless", "...")]
