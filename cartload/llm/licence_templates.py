@@ -1,13 +1,18 @@
 """The wordings by which common licences are recognised."""
 
+from importlib import resources
 from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """One wording of a licence, which is named by its SPDX identifier where it has one."""
+    """One wording of a licence, which is named by its SPDX identifier where it has one.
+
+    A wording that ``is_full`` holds all the licence's terms; any other is a notice or an excerpt.
+    """
 
     licence: str
     text: str
+    is_full: bool = False
 
 
 # The names by which one-line notices refer to each licence.
@@ -74,6 +79,26 @@ PARAGRAPHS = {
     "Unlicense": "This is free and unencumbered software released into the public domain.",
 }
 
+# The complete licences, one file for each identifier.
+FULL_TEXTS = {
+    file.name.removesuffix(".txt"): file.read_text(encoding="utf-8")
+    for file in sorted((resources.files(__package__) / "licence_texts").iterdir(), key=str)
+    if file.name.endswith(".txt")
+}
+
+# What follows this line only tells how to apply a licence, and many copies leave it out.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
+# These licences have no file, and would pass for a sibling whose terms they mostly share. The
+# sibling's text under their own title tells them apart. It is not their official wording.
+RETITLED = {
+    "AGPL-3.0": FULL_TEXTS["GPL-3.0"]
+    .replace("GNU GENERAL PUBLIC", "GNU AFFERO GENERAL PUBLIC")
+    .replace("29 June 2007", "19 November 2007"),
+    "CC-BY-4.0": FULL_TEXTS["CC-BY-SA-4.0"].replace("-ShareAlike", ""),
+    "CC-BY-NC-4.0": FULL_TEXTS["CC-BY-SA-4.0"].replace("-ShareAlike", "-NonCommercial"),
+}
+
 COMMON_LICENCES = (
     *(Template(licence, text) for licence, text in PARAGRAPHS.items()),
     *(
@@ -83,4 +108,9 @@ COMMON_LICENCES = (
         for opening in OPENINGS
     ),
     *(Template(licence, f"SPDX-License-Identifier: {licence}") for licence in NAMES),
+    *(
+        Template(licence, wording, is_full=True)
+        for licence, text in (RETITLED | FULL_TEXTS).items()
+        for wording in dict.fromkeys([text, text.partition(END_OF_TERMS)[0]])
+    ),
 )

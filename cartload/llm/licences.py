@@ -25,9 +25,9 @@ _PARAGRAPH_END = r"\n[^\p{L}\p{N}\n]*+\n"
 _SENTENCE_END = rf"[.!?]\s|{_PARAGRAPH_END}"
 _DENIAL = r"(^| )(not|never|nor|no longer|(is|are|was|were)n t)$"
 _COMPILED = """array<struct<
-    licence: string, bigrams: array<string>, anchors: array<string>,
+    licence: string, is_full: boolean, bigrams: array<string>, anchors: array<string>,
     width: int, least: int, most: int>>"""
-_FINDINGS = "array<struct<rank: double, licence: string>>"
+_FINDINGS = "array<struct<is_notice: boolean, rank: double, licence: string>>"
 
 
 def scan_licences(
@@ -40,6 +40,7 @@ def scan_licences(
     ``threshold``. Case, punctuation and the spelling of "licence" do not count. Ties go to the
     first identifier in alphabetical order.
 
+    A match with a full text is better than any with a notice, and otherwise the higher Dice is.
     Licences resemble each other, so a match is left out if better ones cover half of it. So is one
     that its sentence denies just before, as in "not released under".
 
@@ -83,7 +84,7 @@ def _words(text: Column) -> Column:
 
 
 def _pairs(words: Column) -> Column:
-    """The bigrams in their order, with repeats. A ``start`` and a ``width`` are counted in these."""
+    """The bigrams in their order, with repeats. Every ``start`` and ``width`` counts these."""
     following = F.slice(words, 2, F.size(words))
     return F.transform(following, lambda word, at: F.concat_ws(" ", F.get(words, at), word))
 
@@ -116,6 +117,7 @@ def _dice(common: Column, size: Column, template: Column) -> Column:
 def _match(template: Column, number: Column, dice: Column, start: Column, width: Column) -> Column:
     """A match with the template of that ``number``. Better ones sort first, then wider ones."""
     return _record(
+        is_notice=~template.is_full,
         rank=-dice,
         narrowness=-width,
         licence=template.licence,
@@ -266,22 +268,34 @@ def _stated(matches: Column, text: Column, pairs: Column, templates: Column) ->
             lead = F.when(depth > 1, F.get(pairs, first - 2)).when(
                 depth == 1, F.substring_index(F.get(pairs, first - 1), " ", 1)
             )
-            finding = _record(rank=match.rank, licence=match.licence)
+            finding = _record(is_notice=match.is_notice, rank=match.rank, licence=match.licence)
             found = F.array_union(state.found, F.array(finding))
+            full = F.array_append(state.full, _record(start=first, stop=last + 1))
             return _record(
                 covered=F.overlay(state.covered, marks("x", last - first + 1), first + 1),
+                full=F.when(match.is_notice, state.full).otherwise(full),
                 found=F.when(lead.rlike(_DENIAL), state.found).otherwise(found),
             )
 
+        def hides(span: Column) -> Column:
+            stop = F.least(span.stop, match.start + match.width)
+            return 2 * (stop - F.greatest(span.start, match.start)) >= match.width
+
+        # Most windows of a full text lie under one found already, which spares counting the marks.
+        is_hidden = ~match.is_notice & F.exists(state.full, hides)
         below = F.substring(state.covered, match.start + 1, match.width).cast("string")
         is_free = 2 * F.length(F.replace(below, F.lit("-"))) < match.width
         shared = F.array_intersect(own, F.get(templates, match.number).bigrams)
-        return F.when(is_free, _let(_let(shared, ends), accept)).otherwise(state)
+        return F.when(~is_hidden & is_free, _let(_let(shared, ends), accept)).otherwise(state)
 
     # A word's depth is the number of words before it in its sentence.
     sentences = F.transform(F.split(text, _SENTENCE_END), _words)
     depths = F.flatten(F.transform(sentences, lambda words: F.transform(words, lambda _, at: at)))
-    blank = _record(covered=marks("-", F.size(pairs)), found=F.array().cast(_FINDINGS))
+    blank = _record(
+        covered=marks("-", F.size(pairs)),
+        full=F.array().cast("array<struct<start: int, stop: int>>"),
+        found=F.array().cast(_FINDINGS),
+    )
     return _let(
         depths,
         lambda known: F.aggregate(
@@ -297,13 +311,14 @@ def _compile(spark: SparkSession, templates: Sequence[Template], threshold: Frac
     """
     if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"the templates exceed {MAX_TEMPLATE_CHARACTERS} characters")
-    texts = F.from_json(F.lit(json.dumps([text for _, text in templates])), "array<string>")
+    texts = F.from_json(F.lit(json.dumps([one.text for one in templates])), "array<string>")
     one_row = spark.range(1, numPartitions=1)
     wordings = one_row.select(F.transform(F.transform(texts, _words), _pairs)).first()[0]
     ratio = threshold / (2 - threshold)
     return [
         {
             "licence": template.licence,
+            "is_full": template.is_full,
             "bigrams": bigrams,
             "width": len(pairs),
             "least": math.ceil(len(bigrams) * ratio),

@@ -3,11 +3,12 @@
 import itertools
 import random
 import re
+from collections import Counter
 
 import pytest
 
 from cartload.llm import queries
-from cartload.llm.licence_templates import COMMON_LICENCES, PARAGRAPHS, Template
+from cartload.llm.licence_templates import COMMON_LICENCES, FULL_TEXTS, PARAGRAPHS, Template
 from cartload.llm.licences import scan_licences
 from cartload.llm.tables import read_table
 from tests.llm.corpus import edited, prose, table
@@ -29,36 +30,53 @@ def spans(parts):
     return {(start, stop - 1) for start, stop in itertools.pairwise(borders) if stop > start}
 
 
+def window_counts(pairs, other, width):
+    inside, common, size = Counter(), 0, 0
+    for at, pair in enumerate(pairs):
+        inside[pair] += 1
+        if inside[pair] == 1:
+            common, size = common + (pair in other), size + 1
+        if at >= width - 1:
+            yield common, size
+            oldest = pairs[at - width + 1]
+            inside[oldest] -= 1
+            if inside[oldest] == 0:
+                common, size = common - (oldest in other), size - 1
+
+
 def plain_matches(text, threshold):
     pairs = bigrams(text)
     paragraphs = re.split(r"\n[^\w\n]*\n", text)
     sentences = [sentence for part in paragraphs for sentence in re.split(r"[.!?]\s", part)]
     units = set().union(*map(spans, (sentences, text.split("\n"), paragraphs, [text])))
 
-    def compare(start, stop, template, other):
-        own = set(pairs[start:stop])
-        dice = 2 * len(own & other) / (len(own) + len(other))
-        return [(-dice, start - stop, template.licence, start, stop, other)] * (dice >= threshold)
+    def compare(start, stop, template, other, common, size):
+        dice = 2 * common / (size + len(other))
+        match = (not template.is_full, -dice, start - stop, template.licence, start, stop, other)
+        return [match] * (dice >= threshold)
 
-    for unit in units:
-        found = [match for one, other, _ in TEMPLATES for match in compare(*unit, one, other)]
+    for start, stop in units:
+        own, found = set(pairs[start:stop]), []
+        for template, other, _ in TEMPLATES:
+            found += compare(start, stop, template, other, len(own & other), len(own))
         yield from sorted(found, key=lambda match: match[:-1])[:1]
     for template, other, width in TEMPLATES:
         # No window shares more with a template than the whole text does.
         if 2 * len(other.intersection(pairs)) / len(other) >= threshold:
-            for start in range(len(pairs) - width + 1):
-                yield from compare(start, start + width, template, other)
+            for start, counts in enumerate(window_counts(pairs, other, width)):
+                yield from compare(start, start + width, template, other, *counts)
 
 
 def plain_scan(text, threshold):
-    pairs, covered, matches = bigrams(text), set(), []
+    pairs, covered, matches = bigrams(text), bytearray(len(text)), []
     ranked = sorted(plain_matches(text, threshold), key=lambda match: match[:-1])
-    for rank, _, licence, start, stop, other in ranked:
-        if 2 * len(covered.intersection(range(start, stop))) < stop - start:
-            shared = [pairs.index(pair, start) for pair in other.intersection(pairs[start:stop])]
-            covered.update(range(min(shared), max(shared) + 1))
-            matches.append((rank, licence))
-    rank, licence = min(matches, default=(None, None))
+    for is_notice, rank, _, licence, start, stop, other in ranked:
+        if 2 * covered.count(1, start, stop) < stop - start:
+            firsts = {pairs[at]: at for at in reversed(range(start, stop)) if pairs[at] in other}
+            for at in range(min(firsts.values()), max(firsts.values()) + 1):
+                covered[at] = 1
+            matches.append((is_notice, rank, licence))
+    _, rank, licence = min(matches, default=(None, None, None))
     return licence, rank and -rank, sorted({name for *_, name in matches})
 
 
@@ -137,6 +155,29 @@ def test_a_paragraph_is_found_in_a_text_on_one_line(spark):
     assert found == {key: (name, 1.0, [name]) for key, name in enumerate(PARAGRAPHS)}
 
 
+def test_a_complete_licence_gives_itself_and_no_relative(spark):
+    names, texts = [], []
+    for name, text in FULL_TEXTS.items():
+        on_one_line = " ".join(f"{prose(1, 400)} {text} {prose(2, 400)}".split())
+        texts += [text, text.partition("END OF TERMS")[0], on_one_line]
+        names += [name] * 3
+    found = findings(scan_licences(table(spark, enumerate(texts))))
+    assert found == {key: (name, 1.0, [name]) for key, name in enumerate(names)}
+    assert {"Apache-2.0", "CC0-1.0", "GPL-1.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0"} < set(names)
+
+
+def test_a_full_text_outranks_notices_and_hides_none_beside_it(spark):
+    # The holder is made up.
+    bsd = FULL_TEXTS["BSD-3-Clause"].replace("the copyright holder", "Example")
+    cases = {
+        f"All rights reserved.\n{bsd}": ("BSD-3-Clause", ["All-Rights-Reserved", "BSD-3-Clause"]),
+        FULL_TEXTS["MIT"] + FULL_TEXTS["LGPL-2.1"]: ("LGPL-2.1", ["LGPL-2.1", "MIT"]),
+        f"{FULL_TEXTS['MPL-2.0']} Released under the ISC License": ("MPL-2.0", ["ISC", "MPL-2.0"]),
+    }
+    scanned = scan_licences(table(spark, enumerate(cases))).orderBy("doc_id").collect()
+    assert [(row.licence, row.licences) for row in scanned] == list(cases.values())
+
+
 def test_own_templates_no_templates_and_no_rows(spark):
     docs = table(spark, [(1, "free for all good uses")])
     own = [Template("Good", "Free for all good uses."), Template("Wordless", "...")]
