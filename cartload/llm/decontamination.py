@@ -42,7 +42,9 @@ class Matching:
 
     Args:
         window: The words that must match in a row. A shorter item must match as a whole.
-        min_words: Items with fewer words than this say too little to prove a leak.
+        min_words: An item with fewer words than this could stand in a longer sentence by chance,
+            so it must match verbatim and fill whole sentences, lines or quotations. An item of
+            one word, such as "Yes", proves no leak even then.
         min_consistency: The least ratio of the item's different slot values to the different
             pairs of an item's and a document's value. At 1, no value has two replacements.
     """
@@ -51,6 +53,10 @@ class Matching:
     min_words: int = 8
     min_consistency: float = 0.9
 
+    def is_short(self, words: int | np.ndarray) -> bool | np.ndarray:
+        """Whether an item of that many literal words must stand on its own to match."""
+        return words < min(self.min_words, self.window)
+
 
 def flag_contamination(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
@@ -67,9 +73,9 @@ def flag_contamination(
     """
     items = identified(benchmark.select(F.col("item_id").alias("doc_id"), "text"))
     with Stored(_item_windows(items, matching)) as known:
-        lengths = [row.length for row in known.select("length").distinct().collect()]
+        shapes = [tuple(row) for row in known.select("is_literal", "length").distinct().collect()]
         bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(known))
-        probe = partial(_probe_windows, lengths, bloom)
+        probe = partial(_probe_windows, matching, shapes, bloom)
         with Stored(identified(docs).mapInArrow(probe, _WINDOWS)) as windows:
             hits = lookup_join(windows, known, ["hash", "is_literal"], lookup_rows=known.count())
             leaks = Stored(_leaks(hits, matching)).rows
@@ -97,11 +103,12 @@ def _item_windows(items: DataFrame, matching: Matching) -> DataFrame:
 
 
 def _cut_items(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, tokens, is_literal in _readings(batches):
+    for rows, words, tokens, is_literal in _readings(batches):
+        is_sought = ~matching.is_short(words) | is_literal & (words > 1)
         counts, values = np.diff(tokens.offsets), tokens.template()
         slots_before = offsets_of(tokens.kinds != WORD)
-        for length in range(min(matching.min_words, matching.window), matching.window + 1):
-            fits = np.minimum(counts, matching.window) == length
+        for length in range(1, matching.window + 1):
+            fits = is_sought & (np.minimum(counts, matching.window) == length)
             starts = ranges(tokens.offsets[:-1][fits], counts[fits] - length + 1)
             slots = slots_before[starts + length] - slots_before[starts]
             # A template of little but placeholders would match any table or headline.
@@ -112,22 +119,32 @@ def _cut_items(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterato
 
 
 def _probe_windows(
-    lengths: list[int], bloom: Broadcast, batches: Iterator[pa.RecordBatch]
+    matching: Matching,
+    shapes: list[tuple[bool, int]],
+    bloom: Broadcast,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    for rows, tokens, is_literal in _readings(batches):
+    for rows, _, tokens, is_literal in _readings(batches):
         values = tokens.template()
-        for length in lengths:
+        for length in (length for reading, length in shapes if reading == is_literal):
             hashes = window_hashes(values, length)
-            if len(starts := _passing(hashes, bloom.value)):
+            starts = _passing(hashes, bloom.value)
+            if is_literal and matching.is_short(length):
+                is_border = np.append(tokens.opens, True)
+                starts = starts[is_border[starts] & is_border[starts + length]]
+            if len(starts):
                 yield _windows(rows, tokens, is_literal, hashes, starts, length)
 
 
-def _readings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Tokens, bool]]:
-    """Each slice of rows twice: with its literal words, and with its slots."""
+def _readings(
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, Tokens, bool]]:
+    """Each slice of rows and its word counts twice: with its literal words, and with its slots."""
     for rows in slices(batches, size=SLICE_BYTES):
         tokens = tokenise(utf8(rows["text"]))
-        yield rows, tokens.literal(), True
-        yield rows, tokens.slotted(), False
+        words = np.diff(tokens.offsets)
+        yield rows, words, tokens.literal(), True
+        yield rows, words, tokens.slotted(), False
 
 
 def _windows(

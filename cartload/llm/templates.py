@@ -40,17 +40,21 @@ _KIND_BY_INITIAL = np.array(
     [NUMBER if unit.isnumeric() else NAME if unit.isupper() else WORD for unit in _UNITS], np.uint8
 )
 _ATTACHES = np.array([unit in " \N{NO-BREAK SPACE}-'’" for unit in _UNITS])
+_ENDS_SENTENCE = np.array([unit in '\n\r\t.!?:;…"“”„«»。！？：' for unit in _UNITS])
 
 
 class Tokens(NamedTuple):
     """The lower-cased words of several texts as ``hashes``, their ``kinds``, and text borders.
 
     A word ``is_attached`` if just a space, a hyphen or an apostrophe parts it from the one before.
+    It ``opens`` if it is the first of its text or of a line, sentence or quotation, or follows a
+    colon, semicolon or tab.
     """
 
     hashes: np.ndarray
     kinds: np.ndarray
     is_attached: np.ndarray
+    opens: np.ndarray
     offsets: np.ndarray
 
     def literal(self) -> "Tokens":
@@ -67,7 +71,7 @@ class Tokens(NamedTuple):
         kinds, sums = self.kinds[firsts], np.add.reduceat(self.hashes, firsts)
         values = np.where(kinds == NAME, self.hashes[lasts], sums)
         offsets = np.searchsorted(firsts, self.offsets)
-        return Tokens(values, kinds, self.is_attached[firsts], offsets)
+        return Tokens(values, kinds, self.is_attached[firsts], self.opens[firsts], offsets)
 
     def template(self) -> np.ndarray:
         """The hashes with a placeholder, one per kind, for every number, name and unit."""
@@ -105,7 +109,10 @@ def _split(texts: list[str]) -> Tokens:
     borders = offsets_of(np.array([len(text) // 2 for text in encoded]))
     kinds = _KIND_BY_INITIAL[units[starts]]
     is_attached = _ATTACHES[units[starts - 1]] & in_word[starts - 2]
-    return Tokens(hashes, kinds, is_attached, np.searchsorted(starts, borders))
+    ends = np.flatnonzero(_ENDS_SENTENCE[codes])
+    opens = np.zeros(len(starts) + 1, bool)
+    opens[0] = opens[np.searchsorted(starts, ends[~in_word[ends]])] = True
+    return Tokens(hashes, kinds, is_attached, opens[:-1], np.searchsorted(starts, borders))
 
 
 def _listed_words() -> tuple[np.ndarray, np.ndarray]:

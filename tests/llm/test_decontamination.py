@@ -59,6 +59,27 @@ def test_a_name_or_number_of_several_words_fills_one_slot(spark):
     assert matches(spark, [ASKED], [(1, asked("Mary Ann", "Li"))]) == [(REPARAMETERISED, 1)]
 
 
+def test_a_short_item_matches_where_it_stands_on_its_own(spark):
+    item = "What is the capital of Australia?"
+    cases = {
+        item: (VERBATIM, 1),
+        f"{prose(1, 50)}. {item.upper()} {prose(2, 50)}": (VERBATIM, 1),
+        f"{prose(1, 50)}\n- {item[:-1]}\n{prose(2, 50)}": (VERBATIM, 1),
+        f"Question: {item} Answer: Canberra": (VERBATIM, 1),
+        "What is the capital of Australia known for?": (None, None),
+        "What is the capital of Peru?": (None, None),
+        "Quiz. Round 2.5!": (VERBATIM, 2),
+        "We lost round 2.5": (None, None),
+    }
+    assert matches(spark, cases, [(1, item), (2, "Round 2.5")]) == list(cases.values())
+
+
+def test_names_of_several_words_do_not_cost_an_item_its_template(spark):
+    item = "Did Mary Ann sell more apples than Sean Smith?"
+    copy = f"{prose(1, 30)} did Zoë sell more apples than Li {prose(2, 30)}"
+    assert matches(spark, [copy], [(1, item)]) == [(REPARAMETERISED, 1)]
+
+
 def test_slots_end_at_punctuation_and_with_their_text():
     slotted = tokenise([b"Mary Ann, Jean-Luc", b"", b"Tom paid two dozen"]).slotted()
     assert slotted.kinds.tolist() == [NAME, NAME, NAME, WORD, NUMBER]
