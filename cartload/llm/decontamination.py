@@ -65,7 +65,7 @@ def flag_contamination(
 
     ``match`` is ``verbatim``, case and punctuation aside, or else ``reparameterised``. ``item_id``
     is the least matching item and ``n_items`` their number; a window that several items share
-    counts for the least. Columns with these names are replaced.
+    counts for each of them. Columns with these names are replaced.
 
     Null and empty texts match nothing, on either side. Null ids match like others. Repeated rows
     of ``docs`` each get their result, and repeated items count once. Texts of any length are
@@ -90,7 +90,10 @@ def flag_contamination(
 
 
 def _item_windows(items: DataFrame, matching: Matching) -> DataFrame:
-    """The benchmark's windows. Those with one template and one pattern of slots count once."""
+    """Each item's windows. Those with one template and one pattern of slots count once in it.
+
+    A window that items share is kept for each, as its slots are judged with the rest of that item.
+    """
     windows = items.mapInArrow(partial(_cut_items, matching), f"{_WINDOWS}, length long")
     pattern = F.transform("slots", lambda value: F.array_position("slots", value))
     origin = F.struct(
@@ -98,7 +101,7 @@ def _item_windows(items: DataFrame, matching: Matching) -> DataFrame:
         F.col("place").alias("item_place"),
         F.col("slots").alias("item_slots"),
     )
-    alike = windows.groupBy("hash", "is_literal", "length", pattern)
+    alike = windows.groupBy("doc_id", "hash", "is_literal", "length", pattern)
     return alike.agg(F.min(origin).alias("item")).select("hash", "is_literal", "length", "item.*")
 
 

@@ -80,6 +80,18 @@ def test_names_of_several_words_do_not_cost_an_item_its_template(spark):
     assert matches(spark, [copy], [(1, item)]) == [(REPARAMETERISED, 1)]
 
 
+def test_items_that_share_a_passage_or_template_are_all_counted(spark):
+    passage = prose(1, 15)
+    items = [(key, ASKED.replace("12", f"{key}00")) for key in range(1, 5)]
+    items += [(key, f"{prose(key, key)} {passage}") for key in range(5, 8)]
+    # This one begins like the others, but its names return in the opposite order.
+    items += [(8, QUESTION.format("Ada", 1, "km", "Bo", 2, "km", "Bo", "Ada"))]
+    copy = QUESTION.format("Zoë", 4, "km", "Li", 9, "km", "Zoë", "Li")
+    docs = table(spark, enumerate([copy, passage, f"{copy} {passage}"]))
+    flagged = flag_contamination(docs, table(spark, items * 2, ITEMS)).orderBy("doc_id").collect()
+    assert [(row.item_id, row.n_items) for row in flagged] == [(1, 4), (5, 3), (1, 7)]
+
+
 def test_slots_end_at_punctuation_and_with_their_text():
     slotted = tokenise([b"Mary Ann, Jean-Luc", b"", b"Tom paid two dozen"]).slotted()
     assert slotted.kinds.tolist() == [NAME, NAME, NAME, WORD, NUMBER]
