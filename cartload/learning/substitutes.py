@@ -5,8 +5,8 @@ vector of shifted positive mutual information with all the products that it shar
 (Levy and Goldberg, 2014). Chance encounters weigh nothing in it, so it is sparse, and two
 products of an aisle are compared only if they have a companion in common.
 
-Replacements are listed for each aisle's best sellers. An entry of a product's company meets only
-those, so the work grows in step with the range of products and not with its square.
+A product is popular if it has a set share of all sales, however crowded its aisle, or if it is
+among its aisle's best sellers, however quiet that is. Replacements are listed for both kinds.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -35,8 +35,11 @@ def product_substitutes(
     best_sellers: int = 100,
     min_orders: int = 3,
     min_lift: float = 1.5,
+    min_share: float = 0.0001,
 ) -> DataFrame:
-    """The best replacements, from its own aisle, for each of an aisle's ``best_sellers``.
+    """The best replacements, from its own aisle, for each popular product.
+
+    Popular are all products with ``min_share`` of the sales, and each aisle's ``best_sellers``.
 
     ``context_similarity`` is the cosine of the two products' company. ``score`` is the same,
     reduced if it rests on few companions, and for products that are bought together more often
@@ -45,6 +48,7 @@ def product_substitutes(
     """
     baskets = Baskets.of(fact, "order_id", "product_id")
     pairs, products = baskets.counts(min_orders)
+    popular_from = min_share * (products.agg(F.sum("baskets")).first()[0] or 0)
 
     # One standard deviation is taken off each count, so that rare pairs do not look strong.
     excess = lift(baskets.count) * (1 - 1 / F.sqrt("together")) / min_lift
@@ -62,7 +66,7 @@ def product_substitutes(
     trust = F.col("shared_companions") / (F.col("shared_companions") + HALF_TRUSTED_COMPANIONS)
     evidence = trust * F.col("context_similarity") / F.exp(F.coalesce("attraction", F.lit(0.0)))
     scored = (
-        _similar_within_aisle(company, _shelved(fact), best_sellers)
+        _similar_within_aisle(company, _shelved(fact), best_sellers, popular_from)
         .join(attractions, ["product_id", "substitute_id"], "left")
         .withColumn("score", evidence * F.col("fit"))
     )
@@ -91,11 +95,15 @@ def _shelved(fact: DataFrame) -> DataFrame:
     return rated.groupBy("product_id", "aisle_id").agg(kind)
 
 
-def _similar_within_aisle(company: DataFrame, aisles: DataFrame, best_sellers: int) -> DataFrame:
-    """The cosine of each best seller with the others of its aisle, over shared companions."""
+def _similar_within_aisle(
+    company: DataFrame, aisles: DataFrame, best_sellers: int, popular_from: float
+) -> DataFrame:
+    """The cosine of each popular product with the others of its aisle, over shared companions."""
     norm = F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm")
     products = staged(company.groupBy("product_id", "orders").agg(norm).join(aisles, "product_id"))
-    popular = top_per_group(products, ["aisle_id"], [F.desc("orders"), "product_id"], best_sellers)
+    leaders = top_per_group(products, ["aisle_id"], [F.desc("orders"), "product_id"], best_sellers)
+    sells_well = F.col("orders") >= popular_from
+    popular = products.where(sells_well).unionByName(leaders.where(~sells_well).drop("rank"))
     popular = popular.withColumn("demand", F.max("orders").over(Window.partitionBy("aisle_id")))
     context, product_count = ["aisle_id", "companion"], products.count()
 

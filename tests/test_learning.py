@@ -292,6 +292,16 @@ def test_a_flat_catalogue_finds_substitutes_through_rare_companions_alone(spark)
     assert found == [(3 * trio + own, 3 * trio + 1 - own) for trio in range(7000) for own in (0, 1)]
 
 
+def test_a_crowded_aisle_loses_no_popular_product(spark):
+    # In each of 150 trios, two products of the one aisle are each bought thrice with the third.
+    orders = spark.range(900).selectExpr("id AS order_id", "id div 6 AS trio", "id % 2 AS rival")
+    lines = orders.selectExpr("*", "explode(array(rival, 2)) AS role").selectExpr(
+        "order_id", "3 * trio + role AS product_id", "role div 2 AS aisle_id", "'' AS product_name"
+    )
+    found = rows(substitutes.product_substitutes(lines), "product_id", "substitute_id")
+    assert found == [(3 * trio + own, 3 * trio + 1 - own) for trio in range(150) for own in (0, 1)]
+
+
 @pytest.mark.parametrize("width", [257, 1000])
 def test_clusters_keep_any_number_of_departments_apart(spark, tmp_path, width):
     lines = [line(user_id=user, department_id=31 * (user % 8)) for user in range(800)] * 9
