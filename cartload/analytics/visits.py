@@ -72,7 +72,7 @@ def purchase_patterns(fact: DataFrame) -> DataFrame:
 def _placed_lines(fact: DataFrame, *visit_columns: str) -> DataFrame:
     timeline = staged(visit_timeline(fact).select(*VISIT, "visit", "user_visits", *visit_columns))
     lines = fact.select(*VISIT, "product_id")
-    return lookup_join(lines, timeline, VISIT, lookup_rows=timeline.count())
+    return lookup_join(lines, timeline, VISIT, lookup_rows=timeline.count(), row_count=fact.count())
 
 
 def along_purchases(bought: DataFrame, position: str, **columns: Cumulative) -> DataFrame:

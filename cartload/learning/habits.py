@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cartload.analytics.visits import purchases, visit_timeline, visits_ago
 from cartload.learning.cross_fitting import out_of_fold_estimate, out_of_fold_probability
 from cartload.learning.evaluation import Evaluated, binary_quality
+from cartload.session import sized_shuffle
 
 # How much a visit still counts, compared with the one after it.
 MEMORY = 0.75
@@ -21,7 +22,7 @@ def predict_reorders(fact: DataFrame) -> Evaluated:
     """
     ago = F.when(visits_ago() > 0, visits_ago())
     history = (
-        purchases(fact)
+        sized_shuffle(purchases(fact), ["user_id", "product_id"], fact.count())
         .groupBy("user_id", "product_id", (F.col("user_visits") - 1).alias("visits"))
         .agg(
             F.max(ago.isNull().cast("int")).alias("bought_last"),
