@@ -1,5 +1,9 @@
 """More rows make more tasks, or pass through in small batches, so no task's memory grows."""
 
+import time
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,6 +11,7 @@ from cartload import session
 from cartload.analytics import visits
 from cartload.learning import habits
 from cartload.operators import skew
+from cartload.sources import sorted_files
 from tests.builders import basket, fact
 
 LINES, HELD_ROWS = 1200, 100
@@ -37,3 +42,18 @@ def test_lines_meet_their_visits_in_small_tasks(histories):
 def test_reorder_features_are_built_in_small_tasks(histories):
     scored = habits.predict_reorders(histories).predictions
     assert largest_share(scored, F.input_file_name()) < HELD_ROWS
+
+
+def test_a_merge_does_not_read_ahead_of_a_slow_writer(tmp_path):
+    size, path = 1_000_000, tmp_path / "lines.parquet"
+    stored = pa.table({"key": pa.array(range(size)), "name": pa.repeat("product " * 12, size)})
+    pq.write_table(stored, path, row_group_size=size)
+    share = sorted_files.Share(5, size - 6, [path.as_uri()], [], [])
+    task = pa.RecordBatch.from_pylist([{"task": 0, **share._asdict()}])
+
+    before, held, passed = pa.total_allocated_bytes(), 0, 0
+    for batch in sorted_files._merged_rows("key", stored.column_names, iter([task])):
+        time.sleep(0.02)
+        held, passed = max(held, pa.total_allocated_bytes() - before), passed + len(batch)
+    assert passed == size - 10
+    assert held < stored.nbytes / 5
