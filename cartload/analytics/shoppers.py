@@ -74,6 +74,7 @@ def subscription_candidates(fact: DataFrame, min_streak: int = 3) -> DataFrame:
     patterns = along_purchases(
         purchase_patterns(fact).where((times >= min_streak) | ~F.col("is_whole")),
         "ago",
+        row_count=fact.count(),
         times_since=Cumulative(F.sum, times, EARLIER),
         product_visits=Cumulative(F.sum, times, WHOLE_GROUP),
     )
@@ -103,6 +104,7 @@ def product_repurchase_interval(fact: DataFrame, min_intervals: int = 5) -> Data
     dated = along_purchases(
         purchases(fact, "day"),
         "visit",
+        row_count=fact.count(),
         times_bought=Cumulative(F.sum, F.lit(1)),
         previous_day=Cumulative(F.max, F.col("day"), EARLIER),
     )
@@ -113,7 +115,7 @@ def product_repurchase_interval(fact: DataFrame, min_intervals: int = 5) -> Data
         .agg(F.count("*").alias("count"), F.count_if(F.col("times_bought") == 2).alias("buyers"))
     )
     return (
-        ranked_counts(intervals, ["product_id"])
+        ranked_counts(intervals, ["product_id"], intervals.count())
         .groupBy("product_id")
         .agg(
             F.sum("count").alias("interval_count"),

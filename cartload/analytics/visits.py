@@ -75,7 +75,9 @@ def _placed_lines(fact: DataFrame, *visit_columns: str) -> DataFrame:
     return lookup_join(lines, timeline, VISIT, lookup_rows=timeline.count(), row_count=fact.count())
 
 
-def along_purchases(bought: DataFrame, position: str, **columns: Cumulative) -> DataFrame:
+def along_purchases(
+    bought: DataFrame, position: str, row_count: int | None = None, **columns: Cumulative
+) -> DataFrame:
     """Add running aggregates per shopper and product, along a ``position`` counted in visits."""
     return with_cumulative(
         bought,
@@ -83,5 +85,6 @@ def along_purchases(bought: DataFrame, position: str, **columns: Cumulative) ->
         order_by=[position],
         block=position_block(F.col(position)),
         spans_blocks=position_block(F.col("user_visits")) > 0,
+        row_count=row_count,
         **columns,
     )

@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartload.session import sized_shuffle
 from cartload.workspace import staged
 
 SO_FAR = (Window.unboundedPreceding, Window.currentRow)
@@ -51,6 +52,7 @@ def with_cumulative(
     order_by: Sequence[Column | str],
     block: Column,
     spans_blocks: Column | None = None,
+    row_count: int | None = None,
     **columns: Cumulative,
 ) -> DataFrame:
     """Add one column per keyword, as a window over ``keys`` and ``order_by`` would.
@@ -59,12 +61,14 @@ def with_cumulative(
         block: Cuts a group into pieces. It must never decrease along ``order_by``.
         spans_blocks: If known, true for all rows of the groups that have several blocks.
             The other groups then skip the summary.
+        row_count: About how many rows there are, if that is known. It sets the number of tasks.
     """
     values = {name: column.value for name, column in columns.items()}
     inside = rows.withColumns({**values, "_block": block, "_place": F.lit(_INSIDE)})
     to_summarise = inside if spans_blocks is None else inside.where(spans_blocks)
     summaries = _surroundings(to_summarise, keys, columns)
     padded = inside.unionByName(summaries, allowMissingColumns=True)
+    padded = sized_shuffle(padded, [*keys, "_block"], row_count)
 
     in_block = Window.partitionBy(*keys, "_block").orderBy("_place", *order_by)
     results = {

@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 from cartload.operators.cumulative import WHOLE_GROUP, Cumulative, magnitude_block, with_cumulative
 
 
-def ranked_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def ranked_counts(
+    counts: DataFrame, keys: Sequence[str], row_count: int | None = None
+) -> DataFrame:
     """Prepare stored rows of ``keys``, a finite ``value`` and its ``count`` for ``quantile``."""
     return with_cumulative(
         counts,
         keys,
         order_by=["value"],
         block=magnitude_block(F.col("value")),
+        row_count=row_count,
         so_far=Cumulative(F.sum, F.col("count")),
         total=Cumulative(F.sum, F.col("count"), WHOLE_GROUP),
     )

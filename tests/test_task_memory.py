@@ -1,5 +1,6 @@
 """More rows make more tasks, or pass through in small batches, so no task's memory grows."""
 
+import re
 import time
 
 import pyarrow as pa
@@ -8,11 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartload import session
-from cartload.analytics import visits
+from cartload.analytics import shoppers, visits
 from cartload.learning import habits
 from cartload.operators import skew
 from cartload.sources import sorted_files
-from tests.builders import basket, fact
+from tests.builders import basket, fact, rows
 
 LINES, HELD_ROWS = 1200, 100
 
@@ -35,6 +36,12 @@ def largest_share(result, part):
     return result.select(part.alias("part")).groupBy("part").count().agg(F.max("count")).first()[0]
 
 
+def fixed_shuffles(plan):
+    """The keys of a plan's shuffles that give each task no more lines than it may hold."""
+    found = re.findall(r"hashpartitioning\((.*), (\d+)\), REPARTITION_BY_NUM", plan)
+    return {re.sub(r"#\w+", "", keys) for keys, tasks in found if int(tasks) >= LINES / HELD_ROWS}
+
+
 def test_lines_meet_their_visits_in_small_tasks(histories):
     assert largest_share(visits.purchases(histories), F.spark_partition_id()) < 2 * HELD_ROWS
 
@@ -57,3 +64,16 @@ def test_a_merge_does_not_read_ahead_of_a_slow_writer(tmp_path):
         held, passed = max(held, pa.total_allocated_bytes() - before), passed + len(batch)
     assert passed == size - 10
     assert held < stored.nbytes / 5
+
+
+def test_purchases_are_put_in_sequence_in_small_tasks(histories, monkeypatch, capsys):
+    store = shoppers.staged
+
+    def explain_and_store(result):
+        result.explain()
+        return store(result)
+
+    monkeypatch.setattr(shoppers, "staged", explain_and_store)
+    intervals = shoppers.product_repurchase_interval(histories)
+    assert "user_id, product_id, _block" in fixed_shuffles(capsys.readouterr().out)
+    assert rows(intervals.where("product_id = 4")) == [(4, 180, 60, 7.0, 7.0)]
