@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from cartload.functions.columns import bit
 from cartload.functions.ratios import rounded_percent
+from cartload.operators.skew import spread_groups
 from cartload.schemas import GAP
+from cartload.session import sized_shuffle
 
 HEADER_FIELDS = ("user_id", "order_number", "order_dow", "order_hour_of_day", GAP)
 FLAGS = ("conflicting_header", "repeated_product", "broken_positions", "impossible_first_order")
@@ -56,11 +58,14 @@ def reorder_flag_audit(fact: DataFrame) -> DataFrame:
     A flag of 0 is a ``missed_reorder`` if the shopper has the product at a lower order number.
     A flag of 1 on their first visit with it is only unconfirmed: the history may have holes.
     """
-    visits = fact.groupBy("user_id", "product_id", "order_number").agg(
+    habit, line_count = ["user_id", "product_id"], fact.count()
+    flags = fact.select(*habit, "order_number", "reordered")
+    visits = spread_groups(flags, [*habit, "order_number"], line_count).agg(
         F.count("*").alias("lines"), F.sum("reordered").alias("flagged")
     )
     unflagged = F.col("lines") - F.col("flagged")
-    shoppers = visits.groupBy("user_id", "product_id").agg(
+    histories = sized_shuffle(visits, habit, line_count)
+    shoppers = histories.groupBy(*habit).agg(
         F.sum("lines").alias("lines"),
         F.sum("flagged").alias("flagged"),
         (F.sum(unflagged) - F.min_by(unflagged, "order_number")).alias("missed"),

@@ -12,8 +12,9 @@ from cartload import session
 from cartload.analytics import shoppers, visits
 from cartload.learning import habits
 from cartload.operators import skew
+from cartload.quality import consistency
 from cartload.sources import sorted_files
-from tests.builders import basket, fact, rows
+from tests.builders import basket, fact, line, rows
 
 LINES, HELD_ROWS = 1200, 100
 
@@ -77,3 +78,18 @@ def test_purchases_are_put_in_sequence_in_small_tasks(histories, monkeypatch, ca
     intervals = shoppers.product_repurchase_interval(histories)
     assert "user_id, product_id, _block" in fixed_shuffles(capsys.readouterr().out)
     assert rows(intervals.where("product_id = 4")) == [(4, 180, 60, 7.0, 7.0)]
+
+
+def test_reorder_flags_are_audited_in_small_tasks(histories, capsys):
+    consistency.reorder_flag_audit(histories).explain()
+    expected = {"user_id, product_id, order_number", "user_id, product_id"}
+    assert fixed_shuffles(capsys.readouterr().out) == expected
+
+
+def test_a_flood_of_one_line_is_audited_in_parts(spark, histories, monkeypatch, capsys):
+    monkeypatch.setattr(skew, "ROWS_PER_KEY", HELD_ROWS)
+    flood = [line(product_id=99, reordered=1)] * 600 + [line(product_id=99, order_number=3)] * 200
+    audit = consistency.reorder_flag_audit(histories.union(fact(spark, flood)))
+    audit.explain()
+    assert "user_id, product_id, order_number, salt" in fixed_shuffles(capsys.readouterr().out)
+    assert rows(audit)[-1] == (99, 800, 600, 200, 600, 75.0, 100.0)
