@@ -8,6 +8,7 @@ from cartload.functions.columns import most_frequent
 from cartload.functions.loyalty import DEFAULT_SEGMENTS, Segments
 from cartload.operators.cumulative import EARLIER, WHOLE_GROUP, Cumulative
 from cartload.operators.quantiles import quantile, ranked_counts
+from cartload.operators.skew import spread_groups
 from cartload.schemas import GAP
 from cartload.workspace import staged
 
@@ -135,14 +136,11 @@ def basket_trend_by_order_number(fact: DataFrame, last_stage: int = 100) -> Data
     """
     is_own = F.col("shift") == 0
     sent = fact.select(*VISIT, "product_id", "reordered", F.explode(F.lit([0, 1])).alias("shift"))
-    products = (
-        sent.withColumn("order_number", F.col("order_number").cast("long") + F.col("shift"))
-        .groupBy(*VISIT, "product_id")
-        .agg(
-            F.bool_or(is_own).alias("bought"),
-            F.bool_or(is_own & (F.col("reordered") == 1)).alias("reordered"),
-            F.bool_or(~is_own).alias("bought_before"),
-        )
+    sent = sent.withColumn("order_number", F.col("order_number").cast("long") + F.col("shift"))
+    products = spread_groups(sent, [*VISIT, "product_id"], 2 * fact.count()).agg(
+        F.bool_or(is_own).alias("bought"),
+        F.bool_or(is_own & (F.col("reordered") == 1)).alias("reordered"),
+        F.bool_or(~is_own).alias("bought_before"),
     )
     visits = products.groupBy(*VISIT).agg(
         F.count_if("bought").alias("products"),

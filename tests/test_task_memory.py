@@ -93,3 +93,10 @@ def test_a_flood_of_one_line_is_audited_in_parts(spark, histories, monkeypatch,
     audit.explain()
     assert "user_id, product_id, order_number, salt" in fixed_shuffles(capsys.readouterr().out)
     assert rows(audit)[-1] == (99, 800, 600, 200, 600, 75.0, 100.0)
+
+
+def test_baskets_are_compared_in_small_tasks(histories, capsys):
+    trend = shoppers.basket_trend_by_order_number(histories)
+    trend.explain()
+    assert fixed_shuffles(capsys.readouterr().out) == {"user_id, order_number, product_id"}
+    assert rows(trend, "stage", "carryover_share") == [(1, None), (2, 0.8), (3, 0.8), (4, 0.8)]
