@@ -2,6 +2,7 @@
 
 import re
 import time
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -12,9 +13,13 @@ from cartload import session
 from cartload.analytics import shoppers, visits
 from cartload.learning import habits
 from cartload.operators import skew
+from cartload.plans.validate import validate_and_split
 from cartload.quality import consistency
 from cartload.sources import sorted_files
-from tests.builders import basket, fact, line, rows
+from cartload.sources.lake import OPEN_ZONE_FILES
+from cartload.sources.tables import RAW_LINES
+from cartload.streaming import zones
+from tests.builders import basket, fact, line, rows, write_tables
 
 LINES, HELD_ROWS = 1200, 100
 
@@ -100,3 +105,25 @@ def test_baskets_are_compared_in_small_tasks(histories, capsys):
     trend.explain()
     assert fixed_shuffles(capsys.readouterr().out) == {"user_id, order_number, product_id"}
     assert rows(trend, "stage", "carryover_share") == [(1, None), (2, 0.8), (3, 0.8), (4, 0.8)]
+
+
+@pytest.mark.parametrize("streamed", [True, False])
+def test_zones_are_written_while_lines_are_still_being_read(spark, lake, tmp_path, streamed):
+    data_dir = write_tables(tmp_path, raw_lines=[line(), line(order_dow=9)] * 1000)
+    output, open_zones = Path(lake.root), spark.sparkContext.accumulator(0)
+
+    def repeat_and_watch(batches):
+        yield from list(batches) * 10
+        deadline = time.monotonic() + 20
+        while len(list(output.rglob("zone=*"))) < 2 and time.monotonic() < deadline:
+            time.sleep(0.1)
+        open_zones.add(len(list(output.rglob("zone=*"))))
+
+    source = RAW_LINES.stream if streamed else RAW_LINES.read
+    lines = source(spark, data_dir).mapInArrow(repeat_and_watch, RAW_LINES.schema)
+    if streamed:
+        assert zones.incremental_validation(lines, lake.root).catch_up().count() == 20_000
+    else:
+        assert validate_and_split(lines, lake).raw == 20_000
+    assert open_zones.value == 2
+    assert all(spark.conf.get(name, None) is None for name in OPEN_ZONE_FILES)
